@@ -106,23 +106,30 @@ def _run_in_chunks(
     carried = {name: f"_carried_{name}" for name in [*chunk_key, *step]}
 
     # One row per chunk of a heavy key, which the plan bounds whatever the size of the input.
-    finals = rows.where(chunks.is_heavy).groupBy(*chunk_key)
-    finals = finals.agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
     across_chunks = Window.partitionBy(*keys).orderBy(_CHUNK)
-    carries = finals.withColumns(
-        {name: _of_other_chunks(aggregate, name).over(across_chunks) for name, aggregate in step.items()}
-    ).withColumnsRenamed(carried)
+    carries = (
+        rows.where(chunks.is_heavy)
+        .groupBy(*chunk_key)
+        .agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
+        .withColumns({name: _carry(aggregate, name).over(across_chunks) for name, aggregate in step.items()})
+        .withColumnsRenamed(carried)
+    )
 
     within_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
     same_chunk = all_of(F.col(name).eqNullSafe(F.col(carried[name])) for name in chunk_key)
     return (
         rows.withColumns({name: aggregate.over(within_chunk) for name, aggregate in step.items()})
         .join(F.broadcast(carries), same_chunk, "left")
-        .withColumns({name: aggregate.combine(F.col(carried[name]), F.col(name)) for name, aggregate in step.items()})
+        .withColumns({name: _with_carry(aggregate, carried[name], name) for name, aggregate in step.items()})
         .drop(*carried.values())
     )
 
 
-def _of_other_chunks(aggregate: Running, final_name: str) -> Running:
-    over_finals = replace(aggregate, value=F.col(final_name))
-    return over_finals if aggregate.frame == _WHOLE_KEY else over_finals.before()
+def _carry(aggregate: Running, chunk_final: str) -> Running:
+    """What a chunk needs from the others: the result of those before it, or that of the whole key."""
+    over_chunks = replace(aggregate, value=F.col(chunk_final))
+    return over_chunks if aggregate.frame == _WHOLE_KEY else over_chunks.before()
+
+
+def _with_carry(aggregate: Running, carry: str, own: str) -> Column:
+    return F.coalesce(carry, own) if aggregate.frame == _WHOLE_KEY else aggregate.combine(F.col(carry), F.col(own))

@@ -230,5 +230,5 @@ def _summary_topic(job: Job) -> KeyedTable:
 
 def _publish_revisions(job: Job, summary: DataFrame) -> KeyedTable:
     topic = _summary_topic(job)
-    job.start("summarise", _keyed(summary).writeStream.outputMode("update").foreachBatch(topic.upsert))
+    job.for_each_update("summarise", _keyed(summary), topic.upsert)
     return topic

@@ -21,8 +21,7 @@ def sensor_resend_dedup(spark: SparkSession, data_dir: str, settings: Settings =
     with Job("sensor_resend_dedup", spark, data_dir, settings) as job:
         readings = job.stream(SENSOR_TELEMETRY).where(all_present(*measurement)).select(*measurement, *POSITION, *MEASURES)
         topic = job.topic("sensor-telemetry-deduplicated", readings.schema)
-        firsts = first_arrivals(readings, measurement, ARRIVAL)
-        job.start("deduplicate", firsts.writeStream.outputMode("update").foreachBatch(topic.append))
+        job.for_each_update("deduplicate", first_arrivals(readings, measurement, ARRIVAL), topic.append)
     return topic.read()
 
 

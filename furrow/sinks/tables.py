@@ -27,14 +27,15 @@ class KeyedTable:
         self._snapshots = RecordLog(folder / "snapshots", stored)
         self._compact_after = compact_after
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply at most one change per key. Rows with a true `is_tombstone` delete their key."""
+    def upsert(self, changes: DataFrame, batch_id: int) -> bool:
+        """Apply at most one change per key, a true `is_tombstone` deleting it. False if the batch was applied before."""
         if TOMBSTONE not in changes.columns:
             changes = changes.withColumn(TOMBSTONE, F.lit(False))
-        self.changelog.append(changes, batch_id)
+        was_written = self.changelog.append(changes, batch_id)
         _, since_snapshot = self._parts(before=batch_id + 1)
         if len(since_snapshot) >= self._compact_after:
             self._snapshots.append(self.read(before=batch_id + 1).withColumn(TOMBSTONE, F.lit(False)), batch_id)
+        return was_written
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int, stamp: Mapping[str, Column] | None = None) -> None:
         """Swap the stored rows `old` for `new`, writing only what differs and deleting keys that vanish.

@@ -168,9 +168,19 @@ class Job:
     def maintain(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Start a stage that upserts the changed groups of a streaming aggregate into a table."""
         table = self.keyed_table(name, aggregate.schema, keys)
-        self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
+        self.for_each_update(name, aggregate, table.upsert)
         return table
 
+    def for_each_update(self, name: str, aggregate: DataFrame, write: Callable[[DataFrame, int], bool]) -> None:
+        """Start a stage that hands the changed groups of each batch to `write`, which says if it wrote them."""
+
+        def write_or_replay(changes: DataFrame, batch_id: int) -> None:
+            # Spark saves the aggregate's state only if the batch is computed, also when its rows are stored already.
+            if not write(changes, batch_id):
+                changes.write.format("noop").mode("append").save()
+
+        self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(write_or_replay))
+
     def for_each_batch(self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], object]) -> None:
         """Start a stage that calls `process(batch, batch_id)`. After a failure the last call is repeated."""
         self.start(name, stream.writeStream.foreachBatch(process))
