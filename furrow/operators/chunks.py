@@ -4,8 +4,9 @@ The cuts come from a bounded random sample. They decide only how work is spread:
 same results, because a row's chunk number never falls as its position rises.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +21,53 @@ DEFAULT_CHUNK_ROWS = 32_768
 MAX_CUTS = 16_384
 
 _SAMPLES_PER_CHUNK = 16
+_POSITION = "_position"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class Cut(NamedTuple):
+    """Where chunk `number` of a key begins. The position is JSON, which keeps any order column exact."""
+
+    key_hash: int
+    number: int
+    position: str
+
+
 @dataclass(frozen=True)
 class Chunks:
-    """Expressions that place a row. There are at most MAX_CUTS heavy keys, and twice as many chunks of them."""
+    """A plan with at most MAX_CUTS cuts, so at most that many heavy keys and twice as many chunks of them."""
+
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    cuts: Sequence[Cut]
+
+    @property
+    def is_heavy(self) -> Column:
+        """True for the rows of keys that are cut."""
+        hashes = sorted({cut.key_hash for cut in self.cuts})
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+    @property
+    def most_per_key(self) -> int:
+        return max(cut.number for cut in self.cuts) + 1
 
-    is_heavy: Column
-    number: Column
-    most_per_key: int
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's chunk number, which counts from 0 within its key.
+
+        A binary search counts the cuts at or before the row. Each level is a projection of its own that
+        holds only the cuts it can meet, which keeps the whole search in generated code.
+        """
+        rows = rows.withColumns({_POSITION: _position(self.keys, self.order), name: F.lit(0)})
+        positions = ArrayType(rows.schema[_POSITION].dataType.toNullable())
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = self.cuts[2**level - 1 :: 2 ** (level + 1)]
+            middle = F.get(_json_array((cut.position for cut in middles), positions), name)
+            rows = rows.withColumn(name, F.col(name) * 2 + F.when(middle <= F.col(_POSITION), 1).otherwise(0))
+
+        owners = _json_array((f"[{cut.key_hash},{cut.number}]" for cut in self.cuts), "array<array<bigint>>")
+        last_cut = F.get(owners, F.col(name) - 1)
+        number = F.when(last_cut[0] == F.col(_POSITION)["key"], last_cut[1]).otherwise(0)
+        return rows.withColumn(name, number.cast("int")).drop(_POSITION)
 
 
 def plan_chunks(
@@ -40,47 +78,33 @@ def plan_chunks(
 ) -> Chunks | None:
     """Scan the key and order columns once and plan the cuts; None if every key fits in one chunk.
 
-    A key's chunks are numbered from 0 along `order`. Rows that tie on all of `order` share a chunk,
-    so end it with something unique. The session option `spark.furrow.chunkRows` overrides the size.
+    Rows that tie on all of `order` share a chunk, so end it with something unique. The session option
+    `spark.furrow.chunkRows` overrides the size of a chunk.
     """
     chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_OPTION, str(default_rows)))
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
-    key_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
-    position = F.struct(
-        F.expr(key_hash).alias("key"),
-        *[as_column(column).alias(f"order_{index}") for index, column in enumerate(order)],
-    )
-
-    sample = (
-        rows.select(position.alias("position"), F.rand(0).alias("draw"))
+    cuts = (
+        rows.select(_position(keys, order).alias("position"), F.rand(0).alias("draw"))
         .where(F.col("draw") < per_chunk / chunk_rows)
         .orderBy("draw")
         .limit(MAX_CUTS * per_chunk)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
+        .where(F.col("rank") % per_chunk == 0)
+        .select("position.key", (F.col("rank") / per_chunk).cast("int"), F.to_json("position", _EXACT_TIMES))
+        .collect()
     )
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
-    cuts = ranked.where(F.col("rank") % per_chunk == 0).select(
-        "position", (F.col("rank") / per_chunk).cast("int").alias("number")
-    )
-    found = sorted(cuts.select("position.key", "number", F.to_json(F.struct("*"), _EXACT_TIMES)).collect())
-    if not found:
-        return None
+    return Chunks(keys, order, sorted(Cut(*cut) for cut in cuts)) if cuts else None
 
-    hashes, numbers, texts = zip(*found)
-    is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
-    cut_array = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(cuts.schema), _EXACT_TIMES)
-    number = F.when(is_heavy, _search(cut_array, len(found), position)).otherwise(0)
-    return Chunks(is_heavy, number, most_per_key=max(numbers) + 1)
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
 
-def _search(cuts: Column, size: int, position: Column) -> Column:
-    """Binary search for the last cut at or before `position`; its number if it is of the same key, else 0."""
-    strides = F.lit([1 << power for power in reversed(range(size.bit_length()))])
 
-    def advance(index: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, index + stride)["position"] <= position, index + stride).otherwise(index)
+def _position(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    places = [as_column(column).alias(f"order_{index}") for index, column in enumerate(order)]
+    return F.struct(F.expr(_key_hash(keys)).alias("key"), *places)
 
-    def number_at(index: Column) -> Column:
-        cut = F.get(cuts, index)
-        return F.when(cut["position"]["key"] == position["key"], cut["number"]).otherwise(0)
 
-    return F.aggregate(strides, F.lit(-1), advance, number_at)
+def _json_array(elements: Iterable[str], array_type: ArrayType | str) -> Column:
+    """An array that Catalyst folds into one literal, built without a call into the JVM per element."""
+    return F.from_json(F.lit(f"[{','.join(elements)}]"), array_type, _EXACT_TIMES)

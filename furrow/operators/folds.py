@@ -50,7 +50,7 @@ def ordered_fold(
         return fold_from(initial, rows.groupBy(*keys).agg(*pack))
 
     light = fold_from(initial, rows.where(~chunks.is_heavy).groupBy(*keys).agg(*pack))
-    heavy = rows.where(chunks.is_heavy).groupBy(*keys, chunks.number.alias("chunk")).agg(*pack)
+    heavy = chunks.assign(rows.where(chunks.is_heavy), "chunk").groupBy(*keys, "chunk").agg(*pack)
     heavy = materialize(heavy, partition_by=["chunk"])
     meet = [F.sum(total).alias(total) for total in sums]
     meet += [F.first(part, ignorenulls=True).alias(part) for part in (name, "_values")]

@@ -93,7 +93,7 @@ def with_running(
             rows = rows.withColumns({name: aggregate.over(window) for name, aggregate in step.items()})
         return rows
 
-    rows = rows.withColumn(_CHUNK, chunks.number)
+    rows = chunks.assign(rows, _CHUNK)
     for step in steps:
         rows = _run_in_chunks(rows, keys, order, step, chunks)
     return rows.drop(_CHUNK)
