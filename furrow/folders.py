@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from furrow.session import jvm_class
+
 
 class Folder:
     """A path with the few operations that jobs need beside Spark's readers and writers. None deletes."""
@@ -11,7 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = jvm_class(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -23,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
@@ -32,9 +37,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
-        if not self.exists():
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        if len(entries) == 0:
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Fetching the paths one by one is slow for a long log, so they come as one text: {parent/a,parent/b}
+        paths = jvm_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = jvm_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
     def staging(self) -> "Folder":
         """A new path below this folder that Spark's readers do not look into."""

@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 
 from furrow.formats import avro_bodies
 from furrow.formats.avro_bodies import Step, read_bodies
-from furrow.formats.schemas import SUBJECT_SUFFIX, Field, Registry, Schema, check_readable
+from furrow.formats.schemas import FRAME_BYTES, MAGIC, SUBJECT_SUFFIX, Field, Registry, Schema, check_readable
 from furrow.functions.columns import ColumnOrName, as_column, quoted
 from furrow.sources.tables import RAW_COLUMNS
 
 cloudpickle.register_pickle_by_value(avro_bodies)
 
-FRAME_BYTES = 5
-MAGIC = b"\x00"
+# What a quarantine keeps of a record that cannot be decoded.
+UNDECODED = (*RAW_COLUMNS, "schema_id")
 
 
 def is_framed(value: ColumnOrName = "record_value") -> Column:
@@ -88,9 +88,9 @@ def decode(records: DataFrame, registry: Registry, topic: str, reader: Sequence[
     return unpacked.withColumn("payload", F.when(is_decoded(), resolved))
 
 
-def undecodable(decoded: DataFrame) -> DataFrame:
-    """The records that have a `reason`, byte for byte, so that they can be repaired and replayed."""
-    return decoded.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason", "schema_id")
+def with_values(records: DataFrame) -> DataFrame:
+    """The raw records that are not tombstones."""
+    return records.where(F.isnotnull("record_value"))
 
 
 def typed_fields(reader: Sequence[Field]) -> list[Column]:
@@ -114,9 +114,7 @@ def _resolve(wanted: Field, writers: Sequence[Schema]) -> Column:
     sources = [written_value(field) for field in written.values()]
     lacking = [writer.id for writer in writers if writer.field(wanted.name) is None]
     if lacking:
-        is_bytes = wanted.type == "bytes" and wanted.default is not None
-        default = wanted.default.encode("latin-1") if is_bytes else wanted.default
-        sources.append(F.when(F.col("schema_id").isin(lacking), F.lit(default)))
+        sources.append(F.when(F.col("schema_id").isin(lacking), wanted.stored_default))
     return F.coalesce(*[source.cast(wanted.stored_type) for source in sources])
 
 
@@ -126,7 +124,7 @@ def _body_reader(writers: Sequence[Schema], names: Collection[str]):
         for writer in writers
     }
     kept = {_slot(field): field.stored_type for writer in writers for field in writer.fields if field.name in names}
-    result = StructType.fromDDL(", ".join(f"{quoted(name)} {type_}" for name, type_ in {"intact": "boolean", **kept}.items()))
+    result = StructType.fromDDL(", ".join(["intact boolean", *(f"{quoted(slot)} {kept[slot]}" for slot in kept)]))
     slots = to_arrow_schema(result)
 
     @F.arrow_udf(result)

@@ -6,44 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, TimestampNTZType, TimestampType
 
-from furrow.formats.avro_decode import MAGIC
-from furrow.formats.schemas import Field, Schema, SchemaError
-from furrow.functions.columns import all_of, floor_div, is_finite, quoted
+from furrow.formats.schemas import MAGIC, Field, Schema, SchemaError
+from furrow.functions.columns import all_of, is_finite
+from furrow.functions.time import local_to_epoch_millis
 
-_EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
+# For each floating-point type, the JVM method that gives its IEEE 754 bits, and its size in bytes.
+_FLOATING_POINT = {
+    "float": ("'java.lang.Float', 'floatToIntBits'", 4),
+    "double": ("'java.lang.Double', 'doubleToLongBits'", 8),
+}
 
-# Bits of exponent and of fraction in the IEEE 754 formats.
-_FLOAT_LAYOUTS = {"float": (8, 23), "double": (11, 52)}
 
-
-def encode(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Add `record_value`: the row's columns, matched to the schema's fields by name, as a framed record.
+def encode(rows: DataFrame, schema: Schema, name: str = "record_value") -> DataFrame:
+    """Add a column with the row's columns, matched to the schema's fields by name, as a framed record.
 
     The value is null where the row does not fit: a required field is null, a number is beyond its
     type, or a text is not a symbol of its enum. Times may be timestamps or stored milliseconds.
     """
-    return encode_by_writer(rows, {schema: F.lit(True)})
-
+    return encode_by_writer(rows, {schema: F.lit(True)}, name)
 
-def encode_by_writer(rows: DataFrame, writers: Mapping[Schema, Column]) -> DataFrame:
-    """Like `encode`, using for each row the first schema whose condition holds; null if none does."""
-    fields = dict.fromkeys(field for schema in writers for field in schema.fields)
-    types = {column.name: column.dataType for column in rows.schema}
-    names = {field: f"_stored_{number}" for number, field in enumerate(fields)}
-    given = {field: _given(field, types) for field in fields}
 
-    def fits(field: Field) -> Column:
-        return F.col(names[field]).isNotNull() | (given[field].isNull() & F.lit(field.nullable))
+def encode_by_writer(rows: DataFrame, writers: Mapping[Schema, Column], name: str = "record_value") -> DataFrame:
+    """Like `encode`, using for each row the first schema whose condition holds; null if none does.
 
-    encoded = {field: F.expr(_field_sql(field, quoted(names[field]))) for field in fields}
-    value = F.lit(None).cast("binary")
+    Each field's stored value and leading number get columns of their own. That computes them once, and
+    keeps the generated code small enough for the JVM to compile.
+    """
+    types = {column.name: column.dataType for column in rows.schema}
+    values, numbers, fits, encoded = {}, {}, {}, {}
+    for place, field in enumerate(dict.fromkeys(field for schema in writers for field in schema.fields)):
+        value, number, given = f"_value_{place}", f"_number_{place}", _given(field, types)
+        values[value] = _stored(field, given, types.get(field.name))
+        numbers[number] = F.expr(f"coalesce({_leading_number(field, value)}, 0L)")
+        fits[field] = F.isnotnull(value) | given.isNull() if field.nullable else F.isnotnull(value)
+        encoded[field] = F.expr(_field_bytes(field, value, number))
+
+    record = F.lit(None).cast("binary")
     for schema, applies in reversed(writers.items()):
         frame = F.lit(MAGIC + schema.id.to_bytes(4, "big", signed=True))
-        record = F.concat(frame, *[encoded[field] for field in schema.fields])
-        value = F.when(applies, F.when(all_of(map(fits, schema.fields)), record)).otherwise(value)
-
-    stored = {names[field]: _stored(field, given[field], types.get(field.name)) for field in fields}
-    return rows.withColumns(stored).withColumn("record_value", value).drop(*stored)
+        framed = F.concat(frame, *[encoded[field] for field in schema.fields])
+        record = F.when(applies, F.when(all_of(fits[field] for field in schema.fields), framed)).otherwise(record)
+    return rows.withColumns(values).withColumns(numbers).withColumn(name, record).drop(*values, *numbers)
 
 
 def _given(field: Field, types: Mapping[str, DataType]) -> Column:
@@ -51,85 +54,68 @@ def _given(field: Field, types: Mapping[str, DataType]) -> Column:
         return F.col(field.name)
     if not field.has_default:
         raise SchemaError(f"no column for field {field.name!r}, which has no default")
-    return F.lit(field.default)
+    return field.present(field.stored_default) if field.logical == "decimal" else field.stored_default
 
 
 def _stored(field: Field, value: Column, given_type: DataType | None) -> Column:
-    """The value in the form that is written, null if it has none. Enums and decimals become numbers."""
+    """The value in the form that is written, null if it has none. A symbol becomes its index."""
     if field.type == "enum":
         return F.nullif(F.array_position(F.lit(list(field.symbols)), value), F.lit(0)) - 1
     if field.logical == "decimal":
-        return (value.try_cast(DecimalType(field.precision, field.scale)) * 10**field.scale).cast("long")
+        unscaled = value.try_cast(DecimalType(field.precision, field.scale)) * 10**field.scale
+        return _twos_complement(unscaled.cast("long"))
     if field.type == "long" and isinstance(given_type, TimestampType):
         return F.unix_millis(value)
     if field.type == "long" and isinstance(given_type, TimestampNTZType):
-        seconds = (value - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
-        return floor_div((seconds * 1_000_000).cast("long"), 1000)
+        return local_to_epoch_millis(value)
     stored = value.try_cast(field.stored_type)
     if field.type == "float":
         return F.when(is_finite(stored) | ~is_finite(value.try_cast("double")), stored)
     return stored
 
 
-def _field_sql(field: Field, value: str) -> str:
-    if field.logical == "decimal":
-        encoded = _sized(_twos_complement(value))
+def _twos_complement(number: Column) -> Column:
+    """The fewest big-endian bytes that hold the number and its sign."""
+    size = F.shiftright(F.length(F.bin(F.greatest(number, F.bitwise_not(number)))), 3) + 1
+    return F.substr(F.lpad(F.unhex(F.hex(number)), 8, F.lit(b"\x00")), -size)
+
+
+def _leading_number(field: Field, value: str) -> str:
+    """SQL for the number that a field starts with: the bits of a float, or else its zigzagged value or length."""
+    if field.type in _FLOATING_POINT:
+        return f"bigint(reflect({_FLOATING_POINT[field.type][0]}, coalesce({value}, {field.type}(0))))"
+    if field.type == "boolean":
+        return f"bigint({value})"
+    number = f"bigint(octet_length({value}))" if field.type in ("string", "bytes") else f"bigint({value})"
+    return f"({number} << 1) ^ ({number} >> 63)"
+
+
+def _field_bytes(field: Field, value: str, number: str) -> str:
+    if field.type in _FLOATING_POINT:
+        low_first = [_byte(f"({number} >>> {8 * place}) & 255") for place in range(_FLOATING_POINT[field.type][1])]
+        encoded = f"concat({', '.join(low_first)})"
     elif field.type in ("string", "bytes"):
-        encoded = _sized(f"binary({value})")
-    elif field.type in _FLOAT_LAYOUTS:
-        encoded = _floating_point(value, *_FLOAT_LAYOUTS[field.type])
-    elif field.type == "boolean":
-        encoded = f"if({value}, X'01', X'00')"
+        encoded = f"concat({_varint(number, most_bytes=5)}, binary({value}))"
     else:
-        encoded = _varint(value, bits=64 if field.type == "long" else 32)
+        encoded = _varint(number, most_bytes=10 if field.type == "long" else 5)
     if not field.nullable:
         return encoded
     null_tag, value_tag = ("X'00'", "X'02'") if field.null_branch == 0 else ("X'02'", "X'00'")
     return f"if({value} IS NULL, {null_tag}, concat({value_tag}, {encoded}))"
 
 
-def _byte(number: str) -> str:
-    return f"substring({_EVERY_BYTE}, int({number}) + 1, 1)"
-
-
-def _varint(number: str, bits: int) -> str:
-    """Zigzag, then seven bits to a byte from the low end; the top bit says that more follow."""
-    zigzag = f"(shiftleft(bigint({number}), 1) ^ shiftright(bigint({number}), 63))"
-    encoded = None
-    for shift in reversed(range(0, bits, 7)):
-        rest = f"shiftrightunsigned({zigzag}, {shift})"
-        more = f"concat({_byte(f'{rest} & 127 | 128')}, {encoded})"
-        encoded = f"if(({rest} & -128) = 0, {_byte(rest)}, {more})" if encoded else _byte(rest)
-    return encoded
+def _varint(number: str, most_bytes: int) -> str:
+    """Seven bits to a byte from the low end, with the top bit set in all bytes but the last."""
 
+    def five_bytes(first: int) -> str:
+        placed = [f"((({number} >>> {7 * (first + place)}) & 127) << {32 - 8 * place})" for place in range(5)]
+        return f"unhex(hex({' | '.join(placed)} | {0x8080808080}))"
 
-def _sized(data: str) -> str:
-    return f"concat({_varint(f'length({data})', bits=32)}, {data})"
+    marked = f"concat({', '.join(five_bytes(first) for first in range(0, most_bytes, 5))})"
+    before_last = f"int((length(bin({number})) - 1) div 7)"
+    last = _byte(f"{number} >>> (7 * {before_last})")
+    return f"if(({number} >>> 7) = 0, {_byte(number)}, concat(substring({marked}, 1, {before_last}), {last}))"
 
 
-def _twos_complement(number: str) -> str:
-    """The fewest big-endian bytes that hold the number and its sign."""
-    size = " ".join(f"WHEN shiftright({number}, {8 * size - 1}) IN (0, -1) THEN {size}" for size in range(1, 8))
-    return f"substring(unhex(lpad(hex({number}), 16, '0')), -(CASE {size} ELSE 8 END))"
-
-
-def _floating_point(number: str, exponent_bits: int, fraction_bits: int) -> str:
-    """The little-endian IEEE 754 bytes. Scaling by powers of two is exact, so no bit is lost."""
-    size, width = f"abs(double({number}))", 1 + exponent_bits + fraction_bits
-    least_exponent = 2 - 2 ** (exponent_bits - 1)
-    infinity = (2**exponent_bits - 1) << fraction_bits
-    nearest = f"rint(log2({size}))"
-    exponent = f"greatest({nearest} - if({size} < pow(2, {nearest}), 1, 0), {least_exponent})"
-    # The leading 1 of a normal significand carries into the exponent field, which completes its bias.
-    finite = (
-        f"shiftleft(bigint({exponent} - ({least_exponent})), {fraction_bits})"
-        f" + bigint({size} / pow(2, {exponent} - {fraction_bits}))"
-    )
-    magnitude = (
-        f"CASE WHEN isnan({number}) THEN {infinity | 1 << (fraction_bits - 1)}L"
-        f" WHEN {size} = double('inf') THEN {infinity}L ELSE {finite} END"
-    )
-    bits = f"({magnitude}) | if(pow({number}, -1) < 0 OR {number} < 0, shiftleft(1L, {width - 1}), 0L)"
-    pairs = range(width // 8, 0, -1)
-    swap = f"'{'(..)' * len(pairs)}', '{''.join(f'${pair}' for pair in pairs)}'"
-    return f"unhex(regexp_replace(lpad(hex({bits}), {width // 4}, '0'), {swap}))"
+def _byte(number: str) -> str:
+    return f"unhex(hex({number}))"

@@ -31,6 +31,10 @@ PROMOTIONS = {
     "bytes": ("string",),
 }
 
+# A framed value starts with this byte and the writer's schema id in four more.
+MAGIC = b"\x00"
+FRAME_BYTES = 5
+
 SUBJECT_SUFFIX = "-value"
 MAX_SCHEMAS = 10_000
 _MAX_DECIMAL_DIGITS = 18
@@ -85,6 +89,12 @@ class Field:
     def stored_type(self) -> str:
         return STORED_TYPES[self.type]
 
+    @property
+    def stored_default(self) -> Column:
+        """The default as it would be stored. A schema spells bytes as text, one character for each."""
+        is_bytes = self.type == "bytes" and self.default is not None
+        return F.lit(self.default.encode("latin-1") if is_bytes else self.default).cast(self.stored_type)
+
     def takes_type_of(self, written: "Field") -> bool:
         """Whether the written type is this one or widens to it, nullability and symbols aside."""
         return self.type == written.type or self.type in PROMOTIONS.get(written.type, ())
@@ -167,7 +177,9 @@ class Registry:
         rows = schema_versions.limit(MAX_SCHEMAS + 1).collect()
         if len(rows) > MAX_SCHEMAS:
             raise SchemaError(f"the registry has over {MAX_SCHEMAS} schemas; filter it to the subjects in use")
-        return cls(Schema(row.schema_id, row.subject, row.schema_version, parse_fields(row.schema_json)) for row in rows)
+        return cls(
+            Schema(row.schema_id, row.subject, row.schema_version, parse_fields(row.schema_json)) for row in rows
+        )
 
     def versions(self, topic: str) -> list[Schema]:
         """Every version of the topic's subject, oldest first."""

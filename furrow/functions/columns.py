@@ -1,6 +1,6 @@
 """Small helpers for handling columns by name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -32,6 +32,14 @@ def all_present(*columns: ColumnOrName) -> Column:
     return all_of(F.isnotnull(column) for column in columns)
 
 
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+    """Keys led by their hash, for the aggregates and windows that Spark computes by sorting.
+
+    Its sort is fast while the first eight bytes decide, which for ids with a common prefix they do not.
+    """
+    return [F.xxhash64(*keys), *keys] if keys else []
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return F.abs(number) < float("inf")

@@ -13,6 +13,7 @@ HOUR = 3600
 DAY = 86400
 
 _EPOCH = datetime(1970, 1, 1)
+_LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def micros(seconds: float) -> int:
@@ -77,7 +78,13 @@ def from_epoch_millis(millis: ColumnOrName, first_year: int = 1) -> Column:
 def local_from_epoch_millis(millis: ColumnOrName, first_year: int = 1) -> Column:
     """Milliseconds after 1970-01-01 00:00 as a time without zone; null outside `first_year` to 9999."""
     elapsed = F.expr("INTERVAL '0.001' SECOND") * as_column(millis)
-    return F.when(_in_calendar(millis, first_year), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed)
+    return F.when(_in_calendar(millis, first_year), F.expr(_LOCAL_EPOCH) + elapsed)
+
+
+def local_to_epoch_millis(time: ColumnOrName) -> Column:
+    """The whole milliseconds from 1970-01-01 00:00 to a time without zone, rounded down."""
+    seconds = (as_column(time) - F.expr(_LOCAL_EPOCH)).cast("decimal(20,6)")
+    return floor_div((seconds * 1_000_000).cast("long"), 1000)
 
 
 def parse_utc(text: ColumnOrName, pattern: str) -> Column:

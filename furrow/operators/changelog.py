@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, all_present, any_of
+from furrow.functions.columns import ColumnOrName, all_present, any_of, hash_first
 from furrow.functions.time import latest_first
 from furrow.operators.running import latest, with_running
 
 TOMBSTONE = "is_tombstone"
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The last row of each key along `order`. Each task reduces its own rows before the shuffle."""
-    return _pick_by_key(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
+def without_tombstones(records: DataFrame) -> DataFrame:
+    """The records that have a value."""
+    return records.where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
 
 
-def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key along `order`."""
-    return _pick_by_key(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
+def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The last row of each key along `order`. Each task reduces its own rows before the shuffle."""
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*hash_first(keys)).agg(F.max_by(values, F.struct(*order)).alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(rows.columns)
 
 
 def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -29,7 +31,7 @@ def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def current_table(changes: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The table that a changelog leaves behind: the last change of each key, unless it is a tombstone."""
-    return last_changes(changes, keys, order).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+    return without_tombstones(last_changes(changes, keys, order))
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,12 +89,3 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], time: str, offset:
     ended = with_running(changes.where(all_present(*keys)), keys, backwards, {"valid_to": latest(time).before()})
     lasted = ~F.col("valid_to").eqNullSafe(F.col(time))
     return ended.where(lasted & ~F.col(TOMBSTONE)).withColumnRenamed(time, "valid_from").drop(TOMBSTONE)
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in keys])
-
-
-def _pick_by_key(rows: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
-    picked = rows.groupBy(*keys).agg(pick.alias("_picked"))
-    return picked.select(*[name if name in keys else F.col("_picked")[name].alias(name) for name in rows.columns])

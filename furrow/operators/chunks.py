@@ -4,11 +4,12 @@ The cuts come from a bounded random sample. They decide only how work is spread:
 same results, because a row's chunk number never falls as its position rises.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +22,7 @@ DEFAULT_CHUNK_ROWS = 32_768
 MAX_CUTS = 16_384
 
 _SAMPLES_PER_CHUNK = 16
+_FEW_PARTITIONS = 64
 _POSITION = "_position"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -48,8 +50,12 @@ class Chunks:
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
     @property
-    def most_per_key(self) -> int:
-        return max(cut.number for cut in self.cuts) + 1
+    def last_number(self) -> Column:
+        """The number of a heavy key's last chunk."""
+        numbers = {cut.key_hash: cut.number for cut in self.cuts}
+        hashes = _json_array(map(str, numbers), "array<bigint>")
+        lasts = _json_array(map(str, numbers.values()), "array<int>")
+        return F.try_element_at(F.map_from_arrays(hashes, lasts), F.expr(_key_hash(self.keys)))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's chunk number, which counts from 0 within its key.
@@ -70,24 +76,21 @@ class Chunks:
         return rows.withColumn(name, number.cast("int")).drop(_POSITION)
 
 
-def plan_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName] = (),
-    default_rows: int = DEFAULT_CHUNK_ROWS,
-) -> Chunks | None:
+def rows_per_chunk(spark: SparkSession, default: int = DEFAULT_CHUNK_ROWS) -> int:
+    """How many rows of one key a task should take: the session's `spark.furrow.chunkRows`, or `default`."""
+    return int(spark.conf.get(CHUNK_ROWS_OPTION, str(default)))
+
+
+def plan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> Chunks | None:
     """Scan the key and order columns once and plan the cuts; None if every key fits in one chunk.
 
-    Rows that tie on all of `order` share a chunk, so end it with something unique. The session option
-    `spark.furrow.chunkRows` overrides the size of a chunk.
+    Rows that tie on all of `order` share a chunk, so end it with something unique.
     """
-    chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_OPTION, str(default_rows)))
+    chunk_rows = rows_per_chunk(rows.sparkSession)
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
+    sample = rows.select(_position(keys, order).alias("position"), F.rand(0).alias("draw"))
     cuts = (
-        rows.select(_position(keys, order).alias("position"), F.rand(0).alias("draw"))
-        .where(F.col("draw") < per_chunk / chunk_rows)
-        .orderBy("draw")
-        .limit(MAX_CUTS * per_chunk)
+        _least_drawn(sample.where(F.col("draw") < per_chunk / chunk_rows), MAX_CUTS * per_chunk)
         .withColumn("rank", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
         .where(F.col("rank") % per_chunk == 0)
         .select("position.key", (F.col("rank") / per_chunk).cast("int"), F.to_json("position", _EXACT_TIMES))
@@ -96,6 +99,14 @@ def plan_chunks(
     return Chunks(keys, order, sorted(Cut(*cut) for cut in cuts)) if cuts else None
 
 
+def _least_drawn(sample: DataFrame, limit: int) -> DataFrame:
+    """Thin a sample to `limit` rows. A cluster does it in two steps, so that no task sees the whole sample."""
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _FEW_PARTITIONS:
+        sample = sample.repartition(math.isqrt(partitions), "draw")
+    return sample.orderBy("draw").limit(limit)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
 

@@ -32,7 +32,8 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of its neighbourhood."""
     both_ways = edges.union(edges.select("other", "node"))
-    return _pointing_down(_with_least_neighbour(both_ways).where(F.col("other") > F.col("node")).select("other", "least"))
+    larger = _with_least_neighbour(both_ways).where(F.col("other") > F.col("node"))
+    return _pointing_down(larger.select("other", "least"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

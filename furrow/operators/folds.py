@@ -6,10 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, as_column, floor_div
-from furrow.operators.chunks import plan_chunks
+from furrow.functions.columns import ColumnOrName, as_column, floor_div, hash_first
+from furrow.operators.chunks import rows_per_chunk
 from furrow.operators.running import count, with_running
-from furrow.session import materialize
+from furrow.session import materialize, new_shared_path
 
 _FOLD_CHUNK_ROWS = 500_000
 
@@ -34,31 +34,35 @@ def ordered_fold(
 
     Returns the keys, any plain `sums` taken in the same pass, and the final state as `name`.
 
-    The step need not be associative, so one key cannot be folded in parallel. A heavy key is sorted
-    and packed in parallel chunks, and its state is then handed from chunk to chunk, one pass each.
-    No task holds more than a chunk.
+    The step need not be associative, so one key cannot be folded in parallel. If a key has more rows than
+    a task should hold, the keys are sorted and packed into numbered chunks in parallel, and each key's state
+    is then handed from chunk to chunk. A pass reads only its own chunks and the keys that are still going.
     """
-    sums = sums or {}
-    chunks = plan_chunks(rows, keys, order, _FOLD_CHUNK_ROWS)
+    sums, limit = sums or {}, rows_per_chunk(rows.sparkSession, _FOLD_CHUNK_ROWS)
     in_order = F.sort_array(F.collect_list(F.struct(*order, as_column(value).alias("_value"))))["_value"]
     pack = [*(F.sum(addend).alias(total) for total, addend in sums.items()), in_order.alias("_values")]
 
     def fold_from(start: Column, packed: DataFrame) -> DataFrame:
-        return packed.select(*keys, *sums, F.coalesce(F.aggregate("_values", start, step), start).alias(name))
+        return packed.withColumn(name, F.aggregate("_values", start, step)).drop("_values")
 
-    if chunks is None:
-        return fold_from(initial, rows.groupBy(*keys).agg(*pack))
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        return fold_from(initial, rows.groupBy(*hash_first(keys)).agg(*pack)).select(*keys, *sums, name)
 
-    light = fold_from(initial, rows.where(~chunks.is_heavy).groupBy(*keys).agg(*pack))
-    heavy = chunks.assign(rows.where(chunks.is_heavy), "chunk").groupBy(*keys, "chunk").agg(*pack)
-    heavy = materialize(heavy, partition_by=["chunk"])
-    meet = [F.sum(total).alias(total) for total in sums]
+    ranked = with_running(rows, keys, order, {"_rank": count(), "_rows": count().overall()})
+    chunks = ranked.groupBy(*keys, floor_div(F.col("_rank") - 1, limit).alias("chunk"))
+    chunks = materialize(chunks.agg(*pack, F.bool_or(F.col("_rank") == F.col("_rows")).alias("_is_last")), ["chunk"])
+    meet = [*(F.sum(total).alias(total) for total in sums), F.bool_or("_is_last").alias("_is_last")]
     meet += [F.first(part, ignorenulls=True).alias(part) for part in (name, "_values")]
-    states = light.limit(0)
-    for number in range(chunks.most_per_key):
-        both = states.unionByName(heavy.where(F.col("chunk") == number), allowMissingColumns=True)
-        states = materialize(fold_from(F.coalesce(name, initial), both.groupBy(*keys).agg(*meet)))
-    return light.unionByName(states)
+
+    first = fold_from(initial, chunks.where(F.col("chunk") == 0).drop("chunk"))
+    folder, reader = new_shared_path(rows.sparkSession), rows.sparkSession.read.schema(first.schema)
+    first.write.parquet(f"{folder}/chunk=0")
+    for number in range(1, math.ceil(largest / limit)):
+        going = reader.parquet(f"{folder}/chunk={number - 1}").where(~F.col("_is_last"))
+        both = going.unionByName(chunks.where(F.col("chunk") == number), allowMissingColumns=True)
+        fold_from(F.col(name), both.groupBy(*keys).agg(*meet)).write.parquet(f"{folder}/chunk={number}")
+    return reader.parquet(folder).where("_is_last").select(*keys, *sums, name)
 
 
 def with_smoothed(
@@ -83,6 +87,7 @@ def with_smoothed(
 
     scale = F.pow(F.lit(decay), index - F.col("_block") * block_rows)
     share = as_column(value).cast("double") * F.when(index == 0, 1.0).otherwise(weight)
-    so_far = Window.partitionBy(*keys, "_block").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*hash_first([*keys, "_block"])).orderBy("_rank")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     smoothed = blocks.withColumn("smoothed", F.sum(share / scale).over(so_far) * scale)
     return smoothed.where(F.col("_block") == own_block).drop("_rank", "_block")

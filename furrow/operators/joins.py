@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from furrow.functions.columns import all_of, all_present
 from furrow.functions.time import latest_first, shift
 from furrow.operators.chunks import plan_chunks
-from furrow.operators.running import latest, maximum, total, with_running
+from furrow.operators.running import latest, maximum, minimum, total, with_running
 
 BROADCAST_BYTES_OPTION = "spark.furrow.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -30,13 +30,13 @@ class Lookup:
 
     A small table is broadcast. A large one is joined by shuffle, except for the rows of keys that are
     heavy among the events: those are few by construction, so they are broadcast and the heavy events
-    stay where they are.
+    stay where they are. `no_larger_than` is a cheaper table to measure instead, which bounds the size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], no_larger_than: DataFrame | None = None):
         self._table = table
         self._keys = list(keys)
-        self._is_small = fits_broadcast(table)
+        self._is_small = fits_broadcast(table if no_larger_than is None else no_larger_than)
 
     def enrich(self, events: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns to `events`. With `how="left"` unmatched events stay, with nulls."""
@@ -51,9 +51,15 @@ class Lookup:
         return heavy.unionByName(events.where(~chunks.is_heavy).join(self._table, self._keys, how))
 
 
-def lookup_join(events: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    events: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    no_larger_than: DataFrame | None = None,
+) -> DataFrame:
     """Join `events` once with a table that has one row per key; see `Lookup`."""
-    return Lookup(table, keys).enrich(events, how)
+    return Lookup(table, keys, no_larger_than).enrich(events, how)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -89,9 +95,9 @@ def asof_join(
     merged = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
         changes, allowMissingColumns=True
     )
-    current = {"version": latest("version"), "key_known": maximum(~F.col("_is_event")).overall()}
+    current = {"version": latest("version"), "key_known": maximum(F.when(~F.col("_is_event"), True)).overall()}
     matched = with_running(merged, keys, ["_time", "_is_event", *ties], current)
-    return matched.where("_is_event").drop("_time", "_is_event")
+    return matched.where("_is_event").withColumn("key_known", F.isnotnull("key_known")).drop("_time", "_is_event")
 
 
 def with_recent_partners(
@@ -100,8 +106,8 @@ def with_recent_partners(
     """Count, for every event, the partners of its key from `seconds` before it up to its own time.
 
     Adds `partner_count` and `first_partner_at`. No pairs are formed: time is swept backwards, and a
-    partner is counted in where its reach ends and counted out again just before its own time. The one
-    counted in most recently is the earliest in reach. `ties` tells events at one time apart.
+    partner is counted in where its reach ends and counted out again just before its own time. The earliest
+    one counted in so far is in reach if any is. `ties` tells events at one time apart.
     """
     enter, look, leave = 0, 1, 2
 
@@ -112,11 +118,12 @@ def with_recent_partners(
         *keys, *ties, time, F.inline(F.array(mark(shift(time, seconds), enter, 1), mark(F.col(time), leave, -1)))
     )
     looks = events.withColumns({"_time": F.col(time), "_phase": F.lit(look), "_change": F.lit(0)})
+    entering = F.when(F.col("_phase") == enter, F.col(time))
     swept = with_running(
         looks.unionByName(marks, allowMissingColumns=True),
         keys,
         [latest_first("_time"), "_phase", *ties],
-        {"partner_count": total("_change"), "first_partner_at": latest(F.when(F.col("_phase") == enter, F.col(time)))},
+        {"partner_count": total("_change"), "first_partner_at": minimum(entering)},
     )
     return (
         swept.where(F.col("_phase") == look)

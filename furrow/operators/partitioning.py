@@ -13,22 +13,21 @@ from furrow.operators.running import count, with_running
 from furrow.session import materialize
 
 
-def with_key_partition(records: DataFrame, order: Sequence[ColumnOrName], partitions: int) -> DataFrame:
-    """Add `new_partition`, the standard partition of `record_key`. Records without a key are spread by `order`.
-
-    Keys repeat, so each distinct key is hashed once and the records look theirs up.
-    """
+def with_key_partition(records: DataFrame, partitions: int) -> DataFrame:
+    """Add `new_partition`, the standard partition of `record_key`; null for records without a key."""
     _check_partitions(partitions)
-    homes = records.select("record_key").distinct()
-    homes = materialize(homes.withColumn("new_partition", standard_partition(utf8_bytes("record_key"), partitions)))
-    anywhere = F.pmod(F.hash(*order), F.lit(partitions))
-    placed = lookup_join(records, homes, ["record_key"], "left")
-    return placed.withColumn("new_partition", F.coalesce("new_partition", anywhere))
+    return records.withColumn("new_partition", standard_partition(utf8_bytes("record_key"), partitions))
 
 
 def partition_by_key(records: DataFrame, order: Sequence[ColumnOrName], partitions: int) -> DataFrame:
-    """Add `new_partition` by key and `new_offset`, which numbers each partition from 0 along `order`."""
-    placed = with_key_partition(records, order, partitions)
+    """Add `new_partition` by key and `new_offset`, which numbers each partition from 0 along `order`.
+
+    Keys repeat, so each distinct key is hashed once. Records without a key are spread over all partitions.
+    """
+    homes = materialize(with_key_partition(records.select("record_key").distinct(), partitions))
+    anywhere = F.pmod(F.hash(*order), F.lit(partitions))
+    placed = lookup_join(records, homes, ["record_key"], "left")
+    placed = placed.withColumn("new_partition", F.coalesce("new_partition", anywhere))
     numbered = with_running(placed, ["new_partition"], order, {"new_offset": count()})
     return numbered.withColumn("new_offset", F.col("new_offset") - 1)
 

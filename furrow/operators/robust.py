@@ -7,12 +7,15 @@ than the readings. A key with very many distinct values is still spread over tas
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from furrow.functions.columns import ColumnOrName, as_column
-from furrow.operators.chunks import plan_chunks
+from furrow.functions.columns import ColumnOrName, as_column, hash_first
+from furrow.operators.chunks import rows_per_chunk
+from furrow.operators.joins import lookup_join
 from furrow.operators.running import minimum, total, with_running
 from furrow.session import materialize
 
@@ -64,14 +67,20 @@ def clipped_moments(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, d
         raise ValueError("clipping at less than one standard deviation could remove every value")
     reach = deviations * _ROUNDING_SLACK
     counts = materialize(histogram(rows, keys, value))
-    chunks = plan_chunks(counts, keys, default_rows=_CLIP_CHUNK_ROWS)
-    if chunks is None:
+    limit = rows_per_chunk(rows.sparkSession, _CLIP_CHUNK_ROWS)
+    wide = counts.groupBy(*keys).count().where(F.col("count") > limit)
+    if wide.isEmpty():
         return _clip_in_tasks(counts, keys, reach)
-    light = _clip_in_tasks(counts.where(~chunks.is_heavy), keys, reach)
-    return light.unionByName(_clip_across_tasks(counts.where(chunks.is_heavy), keys, reach))
+    marked = lookup_join(counts, materialize(wide), keys, "left")
+    heavy = materialize(marked.where(F.isnotnull("count")).drop("count"))
+    light = _clip_in_tasks(marked.where(F.isnull("count")), keys, reach)
+    return light.unionByName(_clip_across_tasks(heavy, keys, reach))
 
 
 def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    result = StructType.fromDDL(_CLIPPED)
+    result_type = pa.struct(to_arrow_schema(result))
+
     def clip(values: np.ndarray, weights: np.ndarray) -> tuple[int, int, int, float, float]:
         everything, passes = weights.sum(), 0
         while True:
@@ -83,22 +92,23 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> Data
                 return kept, everything - kept, passes, mean, stddev
             values, weights, passes = values[stays], weights[stays], passes + 1
 
-    @F.pandas_udf(_CLIPPED)
-    def clip_histograms(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights), columns=["kept", "removed", "rounds", "mean", "stddev"])
+    @F.arrow_udf(result)
+    def clip_histograms(values: pa.Array, weights: pa.Array) -> pa.Array:
+        arrays = [column.to_numpy(zero_copy_only=False) for column in (values, weights)]
+        return pa.array(map(clip, *arrays), result_type)
 
-    packed = counts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("bins"))
-    return packed.select(*keys, clip_histograms("bins.value", "bins.weight").alias("clipped")).select(*keys, "clipped.*")
+    bins = F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("bins")
+    packed = counts.groupBy(*hash_first(keys)).agg(bins)
+    return packed.withColumn("clipped", clip_histograms("bins.value", "bins.weight")).select(*keys, "clipped.*")
 
 
 def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    """`counts` holds heavy keys only, whose number is bounded, so tables with a row per key are broadcast."""
     keys, value, weight = list(keys), F.col("value"), F.col("weight")
 
     def measure(remaining: DataFrame) -> DataFrame:
         centres = remaining.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("centre"))
         measured = (
-            remaining.join(F.broadcast(centres), keys)
+            lookup_join(remaining, materialize(centres), keys)
             .groupBy(*keys, "centre", "rounds")
             .agg(
                 F.sum(weight).alias("kept"),
@@ -114,7 +124,7 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], reach: float) ->
         }
         return materialize(measured.withColumns(exact))
 
-    def within_reach(name: str):
+    def within_reach(name: str) -> Column:
         return F.abs(F.col(name) - F.col("mean")) <= reach * F.col("stddev")
 
     has_outliers = ~within_reach("least") | ~within_reach("greatest")
@@ -122,7 +132,8 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], reach: float) ->
     while not state.where(has_outliers).isEmpty():
         stays = value.between(F.col("least"), F.col("greatest")) & within_reach("value")
         passes = (F.col("rounds") + has_outliers.cast("int")).alias("rounds")
-        state = measure(counts.join(F.broadcast(state), keys).where(stays).select(*keys, value, weight, passes))
+        state = measure(lookup_join(counts, state, keys).where(stays).select(*keys, value, weight, passes))
 
     state = state.join(first.select(*keys, F.col("kept").alias("everything")), keys)
-    return state.select(*keys, "kept", (F.col("everything") - F.col("kept")).alias("removed"), "rounds", "mean", "stddev")
+    removed = (F.col("everything") - F.col("kept")).alias("removed")
+    return state.select(*keys, "kept", removed, "rounds", "mean", "stddev")

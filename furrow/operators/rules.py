@@ -1,5 +1,6 @@
 """Threshold rules: one alert per record and rule that fires, and episodes of consecutive alerts."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import any_of
-from furrow.operators.running import latest, total, with_running
+from furrow.operators.running import count, latest, total, with_running
+from furrow.session import materialize
 
 
 @dataclass(frozen=True)
@@ -21,19 +23,28 @@ class ThresholdRule:
     details: str
 
     def fires(self) -> Column:
-        """Null and NaN never fire, although Spark orders NaN above every number."""
+        """Null and NaN never fire. Spark orders NaN above infinity, and unlike `isnan` that test reaches the scan."""
         value = F.col(self.measure)
-        return (value > self.limit) & ~F.isnan(value) if self.above else value < self.limit
+        return (value > self.limit) & (value <= math.inf) if self.above else value < self.limit
 
 
-def raise_alerts(records: DataFrame, rules: Sequence[ThresholdRule]) -> DataFrame:
-    """One row per record and firing rule, with `alert_type` and `details` added. One scan, no shuffle."""
-    alerts = [
-        F.when(rule.fires(), F.struct(F.lit(rule.alert_type).alias("alert_type"), F.lit(rule.details).alias("details")))
-        for rule in rules
-    ]
-    alarming = records.where(any_of(rule.fires() for rule in rules))
-    return alarming.select("*", F.inline(F.array(*alerts))).where(F.col("alert_type").isNotNull())
+def raise_alerts(records: DataFrame, rules: Sequence[ThresholdRule], pass_through: Column | None = None) -> DataFrame:
+    """One row per record and firing rule, with `alert_type` and `details` added. One scan, no shuffle.
+
+    A record for which `pass_through` holds also gives one row in which both are null.
+    """
+    outputs = [(rule.fires(), rule.alert_type, rule.details) for rule in rules]
+    if pass_through is not None:
+        outputs.append((pass_through, None, None))
+    conditions, alert_types, details = map(list, zip(*outputs))
+    places = F.array(*[F.when(condition, place) for place, condition in enumerate(conditions)])
+    return (
+        records.where(any_of(conditions))
+        .withColumn("_rule", F.explode(places))
+        .where(F.isnotnull("_rule"))
+        .withColumns({"alert_type": F.get(F.lit(alert_types), "_rule"), "details": F.get(F.lit(details), "_rule")})
+        .drop("_rule")
+    )
 
 
 def alert_episodes(
@@ -45,37 +56,33 @@ def alert_episodes(
     a run. Returns the keys, `alert_type`, `episode_no`, `started_at`, `last_alert_at`, `cleared_at`,
     `alerts` and `worst_value`.
     """
-    verdicts = [
-        F.struct(
-            F.lit(number).alias("rule"), F.col(rule.measure).alias("value"), rule.fires().alias("fires")
+    # Alerts with the same number of calm records before them are one episode, and the next calm record ends it.
+    streaks, verdicts = {}, []
+    for number, rule in enumerate(rules):
+        value, calm_before, fired_before = F.col(rule.measure), f"_calm_{number}", f"_fired_{number}"
+        fires = F.when(~F.isnan(value), rule.fires())
+        streaks |= {calm_before: total((~fires).cast("int")).before(), fired_before: latest(fires).before()}
+        verdict = F.struct(
+            F.lit(number).alias("rule"),
+            F.coalesce(calm_before, F.lit(0)).alias("streak"),
+            F.when(fires, value).alias("alert_value"),
         )
-        for number, rule in enumerate(rules)
-    ]
-    judged = records.select(*keys, time, *ties, F.inline(F.array(*verdicts)))
-    judged = judged.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-    fires, fired_before = F.col("fires"), F.coalesce("fired_before", F.lit(False))
-    numbered = with_running(
-        judged,
-        [*keys, "rule"],
-        [time, *ties],
-        {"fired_before": latest(fires).before()},
-        {"episode_no": total((fires & ~fired_before).cast("int"))},
-    )
+        verdicts.append(F.when(fires | (~fires & F.col(fired_before)), verdict))
 
-    # The record that clears an episode still carries the episode's number.
-    alert_time, alert_value = F.when(fires, F.col(time)), F.when(fires, F.col("value"))
-    is_above = F.get(F.lit([rule.above for rule in rules]), "rule")
+    is_alert, is_above = F.isnotnull("alert_value"), F.get(F.lit([rule.above for rule in rules]), "rule")
     episodes = (
-        numbered.where(fires | fired_before)
-        .groupBy(*keys, "rule", "episode_no")
+        with_running(records, keys, [time, *ties], streaks)
+        .select(*keys, time, F.inline(F.array(*verdicts)))
+        .where(F.isnotnull("rule"))
+        .groupBy(*keys, "rule", "streak")
         .agg(
-            F.min(alert_time).alias("started_at"),
-            F.max(alert_time).alias("last_alert_at"),
-            F.max(F.when(~fires, F.col(time))).alias("cleared_at"),
-            F.count_if(fires).alias("alerts"),
-            F.when(is_above, F.max(alert_value)).otherwise(F.min(alert_value)).alias("worst_value"),
+            F.min(F.when(is_alert, F.col(time))).alias("started_at"),
+            F.max(F.when(is_alert, F.col(time))).alias("last_alert_at"),
+            F.max(F.when(~is_alert, F.col(time))).alias("cleared_at"),
+            F.count("alert_value").alias("alerts"),
+            F.when(is_above, F.max("alert_value")).otherwise(F.min("alert_value")).alias("worst_value"),
         )
     )
-    alert_type = F.get(F.lit([rule.alert_type for rule in rules]), "rule")
-    return episodes.withColumn("rule", alert_type).withColumnRenamed("rule", "alert_type")
+    numbered = with_running(materialize(episodes), [*keys, "rule"], ["streak"], {"episode_no": count()})
+    alert_type = F.get(F.lit([rule.alert_type for rule in rules]), "rule").alias("alert_type")
+    return numbered.select(*keys, alert_type, "episode_no", *episodes.drop(*keys, "rule", "streak").columns)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, all_of, as_column
+from furrow.functions.columns import ColumnOrName, all_of, any_of, as_column, hash_first
 from furrow.operators.chunks import Chunks, plan_chunks
 
 _UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -46,18 +46,22 @@ class Running:
 
 
 def total(value: ColumnOrName) -> Running:
+    """The sum of the values that are not null."""
     return Running(as_column(value), F.sum, lambda v, _: F.sum(v), lambda a, b: F.coalesce(a + b, a, b))
 
 
 def count() -> Running:
+    """The number of rows."""
     return total(F.lit(1))
 
 
 def maximum(value: ColumnOrName) -> Running:
+    """The greatest value."""
     return Running(as_column(value), F.max, lambda v, _: F.max(v), F.greatest)
 
 
 def minimum(value: ColumnOrName) -> Running:
+    """The least value."""
     return Running(as_column(value), F.min, lambda v, _: F.min(v), F.least)
 
 
@@ -108,14 +112,12 @@ def _run_in_chunks(
     # One row per chunk of a heavy key, which the plan bounds whatever the size of the input.
     across_chunks = Window.partitionBy(*keys).orderBy(_CHUNK)
     carries = (
-        rows.where(chunks.is_heavy)
-        .groupBy(*chunk_key)
-        .agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
+        _chunk_finals(rows, keys, order, step, chunks)
         .withColumns({name: _carry(aggregate, name).over(across_chunks) for name, aggregate in step.items()})
         .withColumnsRenamed(carried)
     )
 
-    within_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
+    within_chunk = Window.partitionBy(*hash_first(chunk_key)).orderBy(*order)
     same_chunk = all_of(F.col(name).eqNullSafe(F.col(carried[name])) for name in chunk_key)
     return (
         rows.withColumns({name: aggregate.over(within_chunk) for name, aggregate in step.items()})
@@ -125,6 +127,27 @@ def _run_in_chunks(
     )
 
 
+def _chunk_finals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], step: Mapping[str, Running], chunks: Chunks
+) -> DataFrame:
+    """The aggregates over each chunk of a heavy key.
+
+    Rows without a value are filtered out first, which spares an as-of join a second scan of its events.
+    The chunks that this leaves empty are put back with nulls.
+    """
+    counts = any_of(aggregate.value.isNotNull() for aggregate in step.values())
+    finals = (
+        rows.where(chunks.is_heavy & counts)
+        .groupBy(F.col(_CHUNK).alias("_own"), *keys)
+        .agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
+    )
+    own, neighbours = F.col("_own"), Window.partitionBy(*keys).orderBy("_own")
+    first = F.lag(own, default=-1).over(neighbours) + 1
+    last = F.when(F.lead(own).over(neighbours).isNull(), chunks.last_number).otherwise(own)
+    filled = finals.withColumn("_stands_for", F.sequence(first, last)).withColumn(_CHUNK, F.explode("_stands_for"))
+    return filled.select(*keys, _CHUNK, *[F.when(own == F.col(_CHUNK), F.col(name)).alias(name) for name in step])
+
+
 def _carry(aggregate: Running, chunk_final: str) -> Running:
     """What a chunk needs from the others: the result of those before it, or that of the whole key."""
     over_chunks = replace(aggregate, value=F.col(chunk_final))

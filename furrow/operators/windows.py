@@ -6,13 +6,16 @@ a function of the log alone.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
-from furrow.functions.time import floor_time, shift
-from furrow.operators.running import Running, maximum, with_running
+from furrow.functions.time import floor_time, latest_first, shift
+from furrow.operators.joins import lookup_join
+from furrow.operators.running import maximum, minimum, with_running
+from furrow.session import materialize
 
 WINDOW = ("window_start", "window_end")
 
@@ -23,23 +26,72 @@ def with_window(rows: DataFrame, time: ColumnOrName, seconds: float) -> DataFram
     return rows.withColumns({"window_start": start, "window_end": shift(start, seconds)})
 
 
-def stream_time(time: ColumnOrName) -> dict[str, Running]:
-    """The running aggregate `stream_time`: the greatest time among the rows that arrived earlier."""
-    return {"stream_time": maximum(time).before()}
+def seeded_max(value: ColumnOrName, seed: float | None) -> Column:
+    """The maximum of a group that starts from `seed`; the true maximum if that is None."""
+    return F.max(value) if seed is None else F.greatest(F.max(value), F.lit(seed))
 
 
-def with_stream_time(
-    rows: DataFrame, clock_keys: Sequence[str], arrival: Sequence[ColumnOrName], time: ColumnOrName
-) -> DataFrame:
-    """Add `stream_time` to a whole log. Each value of `clock_keys` has a clock of its own."""
-    return with_running(rows, clock_keys, arrival, stream_time(time))
+@dataclass(frozen=True)
+class Clock:
+    """Records with equal `keys` share a stream time: the greatest `time` among those at a smaller `offset`."""
 
+    keys: Sequence[str]
+    offset: str
+    time: str
 
-def is_late(grace_seconds: float = 0) -> Column:
-    """True for a row whose window, grace included, had closed by the time the row arrived."""
-    return F.coalesce(F.col("stream_time") >= shift("window_end", grace_seconds), F.lit(False))
+    def with_stream_time(self, rows: DataFrame) -> DataFrame:
+        """Add `stream_time` to a whole log. This sorts the records; `ClosingWindows` finds late ones without."""
+        return with_running(rows, self.keys, [self.offset], {"stream_time": maximum(self.time).before()})
 
+    def furthest(self) -> list[Column]:
+        """The aggregates for a group's last offset and greatest time, under the names of those columns."""
+        return [F.max(name).alias(name) for name in (self.offset, self.time)]
 
-def seeded_max(value: ColumnOrName, seed: int | float | None) -> Column:
-    """The maximum of a group that starts from `seed`; the true maximum if that is None."""
-    return F.max(value) if seed is None else F.greatest(F.max(value), F.lit(seed))
+
+@dataclass(frozen=True)
+class ClosingWindows:
+    """Windows that close once their clock reaches their end plus a grace, of which several can be compared.
+
+    A window closes at one offset, and a record is late if it comes after that. Finding those offsets takes
+    an aggregate with a row per clock and window, so the records are neither sorted nor shuffled.
+    """
+
+    clock: Clock
+    seconds: float
+    graces: Sequence[float] = (0,)
+
+    def judge(self, rows: DataFrame, crossings: DataFrame | None = None) -> DataFrame:
+        """Add each record's window and what `is_late` needs. By default the crossings are those of `rows`."""
+        crossings = materialize(self.crossings(rows)) if crossings is None else crossings
+        earliest = {name: minimum(name) for name in map(self._closed_at, self.graces)}
+        window = [*self.clock.keys, "window_end"]
+        closings = with_running(crossings, self.clock.keys, [latest_first("window_end")], earliest)
+        windowed = with_window(rows, self.clock.time, self.seconds)
+        return lookup_join(windowed, closings.select(*window, *earliest), window, "left", no_larger_than=crossings)
+
+    def is_late(self, grace: float | None = None) -> Column:
+        """True for a judged record whose window had closed under that grace, by default the first."""
+        closed_at = F.col(self._closed_at(self.graces[0] if grace is None else grace))
+        return closed_at.isNotNull() & (F.col(self.clock.offset) > closed_at)
+
+    def crossings(self, rows: DataFrame) -> DataFrame:
+        """Reduce a log to a row per clock and `window_end`, which is all that decides when windows close.
+
+        For each grace the row has the first offset of a record that closes the windows up to just that end.
+        """
+        clock = self.clock
+        last_closed = [floor_time(shift(clock.time, -grace), self.seconds) for grace in self.graces]
+        own_end = shift(floor_time(clock.time, self.seconds), self.seconds)
+        first_offsets = {
+            self._closed_at(grace): F.min(F.when(F.col("_place") == place, F.col(clock.offset)))
+            for place, grace in enumerate(self.graces)
+        }
+        ends = F.posexplode(F.array(*last_closed, own_end)).alias("_place", "window_end")
+        return (
+            rows.select(*clock.keys, clock.offset, clock.time, ends)
+            .groupBy(*clock.keys, "window_end")
+            .agg(*[offset.alias(name) for name, offset in first_offsets.items()], *clock.furthest())
+        )
+
+    def _closed_at(self, grace: float) -> str:
+        return f"_closed_at_{list(self.graces).index(grace)}"

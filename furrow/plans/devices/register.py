@@ -9,6 +9,7 @@ from furrow.sinks.tables import KeyedTable
 from furrow.streaming.job import Job, Settings
 
 DEVICE_CHANGES = "device_changes"
+DEVICE_TOPIC = "devices"
 DEVICE_FIELDS = ("device_id", "serial_no", "firmware", "model", "temperature_threshold", "latitude", "longitude")
 
 _KEY = ["record_key"]
@@ -44,8 +45,8 @@ def device_fleet_counts(
     the groups it affects. A group that falls below the minimum is deleted from the table.
     """
     with Job("device_fleet_counts", spark, data_dir, settings) as job:
-        changes = job.stream(DEVICE_CHANGES).where(all_present(*_KEY))
-        changes = changes.select(*_KEY, *_ORDER, *_FLEET, "temperature_threshold", (~F.col(TOMBSTONE)).alias("is_live"))
+        changes = job.stream(DEVICE_CHANGES).where(all_present(*_KEY)).withColumn("is_live", ~F.col(TOMBSTONE))
+        changes = changes.select(*_KEY, *_ORDER, *_FLEET, "temperature_threshold", "is_live")
         devices = KeyedTable(job.state_folder("devices"), changes.schema, _KEY)
         sums = KeyedTable(job.state_folder("sums"), _add_up(_shares(changes, 1)).schema, _FLEET)
         fleets = job.keyed_table("fleets", _FLEET_COLUMNS, _FLEET)

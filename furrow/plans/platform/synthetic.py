@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.sources.generator import Iteration, Options, Pattern, Range, Rule, generate
+from furrow.sources.generator import Iteration, Options, Pattern, Range, Rule, generate, rules_from_schema
 from furrow.streaming.job import Job, Settings
 
 
@@ -82,9 +82,13 @@ def generate_topic(
     seed: int = 0,
     key_field: str | None = None,
     rules: Mapping[str, Rule | Mapping[str, Any]] | None = None,
+    schema_json: str | None = None,
 ) -> DataFrame:
-    """Write a repeatable keyed topic from per-column rules. What is not given comes from the topic's preset."""
-    preset = PRESETS.get(topic)
+    """Write a repeatable keyed topic from per-column rules. What is not given comes from the topic's preset.
+
+    The rules can also be annotations in the Avro schema `schema_json`; see `rules_from_schema`.
+    """
+    preset, rules = PRESETS.get(topic), rules_from_schema(schema_json) if schema_json else rules
     if preset is None and None in (rows, key_field, rules):
         raise ValueError(f"give rows, key_field and rules, or choose a topic from {', '.join(PRESETS)}")
     with Job("generate_topic", spark, data_dir, settings) as job:

@@ -10,6 +10,7 @@ from furrow.plans.sales.reports import (
     top_products,
 )
 from furrow.plans.sales.summary import (
+    late_sales_loss,
     sales_float_drift,
     sales_summary,
     sales_summary_backfill,
@@ -22,6 +23,7 @@ from furrow.plans.sales.summary import (
 __all__ = [
     "cursor_loss_audit",
     "feed_reconciliation",
+    "late_sales_loss",
     "sales_decimal_publish",
     "sales_demand_forecast",
     "sales_float_drift",

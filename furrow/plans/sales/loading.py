@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furrow.operators.joins import having_keys
 from furrow.operators.running import latest, with_running
 from furrow.plans.sales.table import SALE_KEY, SALE_VALUES, SALES_CONSTRAINTS, SALES_TABLE, TRANSACTION_FEED, as_sales
+from furrow.sinks.quarantine import all_refused
 from furrow.sinks.record_log import RecordLog
 from furrow.sinks.relational import RelationalTable
 from furrow.sources.tables import ARRIVAL, POSITION, SCHEMAS
@@ -58,8 +59,8 @@ def start_loader(job: Job, table: RelationalTable) -> RecordLog:
     replayed therefore keeps the outcomes it had, although the table may by then hold its rows.
     """
     feed = as_sales(job.stream(TRANSACTION_FEED))
-    columns = f"{feed.schema.toDDL()}, outcome string"
-    ledger, quarantine = job.topic("transaction-outcomes", columns), job.quarantine(TRANSACTION_FEED, columns)
+    ledger = job.topic("transaction-outcomes", f"{feed.schema.toDDL()}, outcome string")
+    quarantine = job.quarantine(TRANSACTION_FEED, all_refused(feed, F.lit("invalid")))
     is_inserted = F.col("outcome") == "inserted"
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +73,8 @@ def start_loader(job: Job, table: RelationalTable) -> RecordLog:
 
         decided = ledger.read_batch(batch_id)
         table.load(_as_new_rows(decided.where(is_inserted), stored), _OPENING_LOAD + 1 + batch_id)
-        quarantine.append(decided.where(~is_inserted), batch_id)
+        refused = decided.where(~is_inserted).withColumnRenamed("outcome", "reason")
+        quarantine.append(all_refused(refused, "reason"), batch_id)
 
     job.for_each_batch("load", feed, load)
     return ledger
@@ -112,7 +114,7 @@ def transactions_upsert(spark: SparkSession, data_dir: str, settings: Settings =
     is_valid = SALES_CONSTRAINTS.allow_row()
     with Job("transactions_upsert", spark, data_dir, settings) as job:
         sales = as_sales(job.table(TRANSACTION_FEED))
-        job.save_quarantine(TRANSACTION_FEED, sales.where(~is_valid).withColumn("outcome", F.lit("invalid")))
+        job.save_quarantine(TRANSACTION_FEED, all_refused(sales.where(~is_valid), F.lit("invalid")))
         return job.save_table(SALES_TABLE, merge_sales(sales.where(is_valid), job.table(SALES_TABLE)))
 
 

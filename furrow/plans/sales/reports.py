@@ -7,9 +7,8 @@ from furrow.functions.columns import all_present, floor_div
 from furrow.functions.money import revenue, total_or_zero
 from furrow.functions.time import DAY, HOUR, floor_time, instant, micros, shift, utc_date
 from furrow.operators.ranking import first_rows_per_group
-from furrow.operators.windows import with_stream_time
 from furrow.plans.sales.loading import side_by_side
-from furrow.plans.sales.table import SALES_TABLE, TRANSACTION_FEED, as_sales
+from furrow.plans.sales.table import COMMIT_CLOCK, SALES_TABLE, TRANSACTION_FEED, as_sales
 from furrow.session import materialize
 from furrow.sources.tables import read_table
 
@@ -74,7 +73,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cursor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the sales that an export on `sold_at` alone would miss if it polled after every commit."""
-    sales = with_stream_time(read_table(spark, data_dir, SALES_TABLE), [], ["row_id"], "sold_at")
+    sales = COMMIT_CLOCK.with_stream_time(read_table(spark, data_dir, SALES_TABLE))
     is_tied, is_behind = F.col("sold_at") == F.col("stream_time"), F.col("sold_at") < F.col("stream_time")
     return sales.groupBy(floor_time("sold_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("sale_count"),

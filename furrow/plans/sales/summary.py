@@ -5,23 +5,25 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.formats.avro_decode import decode, is_decoded, undecodable
+from furrow.formats.avro_decode import UNDECODED, decode, with_values
 from furrow.formats.avro_encode import encode
-from furrow.functions.money import exact_price, revenue
+from furrow.functions.money import exact_price, revenue, total_or_zero
 from furrow.functions.text import utf8_bytes
-from furrow.functions.time import DAY, MINUTE, floor_time, instant, micros, shift, time_literal, utc_date
+from furrow.functions.time import DAY, MINUTE, floor_time, instant, micros, shift, utc_date
 from furrow.operators.folds import ordered_fold
 from furrow.operators.running import count, total, with_running
-from furrow.operators.windows import WINDOW, is_late, stream_time, with_stream_time, with_window
-from furrow.plans.sales.table import SALES_TABLE
+from furrow.operators.windows import WINDOW, Clock, ClosingWindows, with_window
+from furrow.plans.sales.table import COMMIT_CLOCK, SALES_TABLE
 from furrow.session import cached
+from furrow.sinks.quarantine import accepted, all_refused, checked
 from furrow.sinks.tables import KeyedTable
-from furrow.sources.tables import read_table
+from furrow.sources.tables import TOPIC_RECORDS, read_table
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import RunningState, add_to_windows
+from furrow.streaming.state import StreamClock, add_to_windows
 
 SUMMARY_TOPIC = "sales-summary"
 
+_CATEGORY_CLOCK = Clock(["category"], "row_id", "sold_at")
 _GROUP = ["category", *WINDOW]
 _SUMMARY = (
     "category string, window_start timestamp, window_end timestamp, total_quantity bigint, total_revenue decimal(38,2)"
@@ -32,7 +34,7 @@ _SUMMARY_RECORD = f"record_key string, {_SUMMARY}"
 def summarise(sales: DataFrame, window_seconds: float = MINUTE) -> DataFrame:
     """The totals of a batch or stream of sales, with no sale dropped as late."""
     totals = [aggregate.alias(name) for name, aggregate in _totals().items()]
-    return _amounts(sales, window_seconds).groupBy(*_GROUP).agg(*totals)
+    return _amounts(with_window(sales, "sold_at", window_seconds)).groupBy(*_GROUP).agg(*totals)
 
 
 def start_summary(job: Job, sales: DataFrame, window_seconds: float = MINUTE) -> KeyedTable:
@@ -54,14 +56,15 @@ def sales_summary(
     carried that clock to the end of the sale's window, plus the grace.
     """
     with Job("sales_summary", spark, data_dir, settings) as job:
-        clocks = RunningState(job.state_folder("clocks"), ["category"], ["row_id"], stream_time("sold_at"))
-        topic = _summary_topic(job)
+        sales, topic = _sales_stream(job), _summary_topic(job)
+        windows = ClosingWindows(_CATEGORY_CLOCK, window_seconds, [grace_seconds])
+        clocks = StreamClock(job.state_folder("clocks"), windows, sales)
 
         def revise(batch: DataFrame, batch_id: int) -> None:
-            kept = _amounts(clocks.advance(batch, batch_id), window_seconds).where(~is_late(grace_seconds))
-            add_to_windows(topic, _keyed(kept), batch_id, _totals())
+            with clocks.on_time(batch, batch_id) as kept:
+                add_to_windows(topic, _keyed(_amounts(kept)), batch_id, _totals())
 
-        job.for_each_batch("summarise", _sales_stream(job), revise)
+        job.for_each_batch("summarise", sales, revise)
     return topic.read().drop("record_key")
 
 
@@ -75,22 +78,20 @@ def sales_summary_closed(
 ) -> DataFrame:
     """Publish each window's totals once, when the newest sale of any category has passed its end plus the grace."""
     with Job("sales_summary_closed", spark, data_dir, settings) as job:
-        clock = RunningState(job.state_folder("clock"), [], ["row_id"], stream_time("sold_at"))
-        windows = KeyedTable(job.state_folder("windows"), _SUMMARY, _GROUP)
-        topic = job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
+        sales, topic = _sales_stream(job), job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
+        windows = ClosingWindows(COMMIT_CLOCK, window_seconds, [grace_seconds])
+        clock = StreamClock(job.state_folder("clock"), windows, sales)
+        totals = KeyedTable(job.state_folder("totals"), _SUMMARY, _GROUP)
 
         def publish_closed(batch: DataFrame, batch_id: int) -> None:
-            kept = _amounts(clock.advance(batch, batch_id), window_seconds).where(~is_late(grace_seconds))
-            add_to_windows(windows, kept, batch_id, _totals())
-            was_closed_to, is_closed_to = (
-                shift(time_literal(clock.table(batch).read(before), F.max("stream_time")), -grace_seconds)
-                for before in (batch_id, batch_id + 1)
-            )
-            end = F.col("window_end")
-            closing = (end <= is_closed_to) & (was_closed_to.isNull() | (end > was_closed_to))
-            topic.append(_keyed(windows.read(before=batch_id + 1, where=closing)), batch_id)
-
-        job.for_each_batch("summarise", _sales_stream(job), publish_closed)
+            with clock.on_time(batch, batch_id) as kept:
+                add_to_windows(totals, _amounts(kept), batch_id, _totals())
+            was_closed = F.col("window_end") <= shift(clock.time_before(batch_id), -grace_seconds)
+            is_closed = F.col("window_end") <= shift(clock.time_before(batch_id + 1), -grace_seconds)
+            closing = is_closed & ~F.coalesce(was_closed, F.lit(False))
+            topic.append(_keyed(totals.read(before=batch_id + 1, where=closing)), batch_id)
+
+        job.for_each_batch("summarise", sales, publish_closed)
     return topic.read().drop("record_key")
 
 
@@ -108,8 +109,9 @@ def sales_summary_live(
     The cheapest summary to keep running: it needs no ordering, and forgets a window once the watermark
     has passed it. The watermark moves only between batches, so which late sales count depends on timing.
     """
-    timed = replace(settings, follow=True, trigger_seconds=publish_seconds)
-    with Job("sales_summary_live", spark, data_dir, timed if settings.follow else replace(timed, run_seconds=0)) as job:
+    run_seconds = settings.run_seconds if settings.follow else 0
+    timed = replace(settings, follow=True, trigger_seconds=publish_seconds, run_seconds=run_seconds)
+    with Job("sales_summary_live", spark, data_dir, timed) as job:
         revisions = (
             job.stream(SALES_TABLE)
             .withWatermark("sold_at", f"{micros(grace_seconds)} microseconds")
@@ -133,28 +135,29 @@ def sales_summary_wire(
     """
     with Job("sales_summary_wire", spark, data_dir, settings) as job:
         output_schema = job.registry.schema(SUMMARY_TOPIC)
-        records = decode(job.stream("topic_records"), job.registry, SALES_TABLE)
-        records = records.withColumn("price", exact_price("payload.price")).withColumn(
-            "reason", F.when(is_decoded() & F.isnull("price"), "unusable_price").otherwise(F.col("reason"))
-        )
+        records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, SALES_TABLE)
+        records = records.withColumn("price", exact_price("payload.price"))
+        records = records.withColumn("reason", F.coalesce("reason", F.when(F.isnull("price"), "unusable_price")))
+        sales = checked(records, ["payload.category", "payload.quantity", "price", "record_ts"], UNDECODED)
         totals = job.keyed_table("sales_summary", _SUMMARY, _GROUP)
+
+        def encoded(revisions: DataFrame) -> DataFrame:
+            unfit = F.when(F.isnull("record_value"), "value_out_of_range")
+            record = [utf8_bytes("category").alias("record_key"), "record_value"]
+            return checked(encode(revisions, output_schema).withColumn("reason", unfit), record, revisions.columns)
+
         topic = job.topic(SUMMARY_TOPIC, "record_key binary, record_value binary")
-        bad_records = job.quarantine(SALES_TABLE, undecodable(records).schema)
-        oversized = job.quarantine(SUMMARY_TOPIC, _SUMMARY)
+        bad_sales = job.quarantine(SALES_TABLE, sales)
+        oversized = job.quarantine(SUMMARY_TOPIC, all_refused(totals.read(), F.lit("value_out_of_range")))
 
         def revise(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                bad_records.append(undecodable(batch), batch_id)
-                sales = batch.where(F.isnotnull("price")).select(
-                    "payload.category", "payload.quantity", "price", F.col("record_ts").alias("sold_at")
-                )
-                add_to_windows(totals, _amounts(sales, window_seconds), batch_id, _totals())
-            revisions = totals.written_by(batch_id).withColumn("record_key", utf8_bytes("category"))
-            revisions = encode(revisions, output_schema)
-            topic.append(revisions.where(F.isnotnull("record_value")), batch_id)
-            oversized.append(revisions.where(F.isnull("record_value")), batch_id)
-
-        job.for_each_batch("summarise", records, revise)
+                bad_sales.append(batch, batch_id)
+                windowed = with_window(accepted(batch), "record_ts", window_seconds)
+                add_to_windows(totals, _amounts(windowed), batch_id, _totals())
+            oversized.sift(encoded(totals.written_by(batch_id)), batch_id, topic)
+
+        job.for_each_batch("summarise", sales, revise)
     return totals.read()
 
 
@@ -184,14 +187,28 @@ def sales_summary_backfill(
 
 def sales_summary_revisions(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
     """The full history of `sales_summary`: the window's totals after every sale that it accepts."""
-    sales = read_table(spark, data_dir, SALES_TABLE)
-    kept = _amounts(with_stream_time(sales, ["category"], ["row_id"], "sold_at"), window_seconds).where(~is_late())
+    sales, windows = read_table(spark, data_dir, SALES_TABLE), ClosingWindows(_CATEGORY_CLOCK, window_seconds)
+    kept = _amounts(windows.judge(sales).where(~windows.is_late()))
     so_far = {"revision": count(), "total_quantity": total("total_quantity"), "total_revenue": total("total_revenue")}
     group = ["category", "window_start"]
-    revisions = with_running(kept, group, ["row_id"], so_far, sample_from=_amounts(sales, window_seconds))
+    revisions = with_running(kept, group, ["row_id"], so_far, sample_from=with_window(sales, "sold_at", window_seconds))
     return revisions.select("row_id", *group, *so_far)
 
 
+def late_sales_loss(
+    spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE, grace_seconds: float = 0
+) -> DataFrame:
+    """Show per day and category the sales that `sales_summary` drops as late, and so which days need a backfill."""
+    windows = ClosingWindows(_CATEGORY_CLOCK, window_seconds, [grace_seconds])
+    sales = windows.judge(read_table(spark, data_dir, SALES_TABLE))
+    return sales.groupBy(utc_date("sold_at").alias("sale_date"), "category").agg(
+        F.count("*").alias("sale_count"),
+        F.count_if(windows.is_late()).alias("late_sales"),
+        F.sum(revenue()).alias("total_revenue"),
+        total_or_zero(F.when(windows.is_late(), revenue())).alias("late_revenue"),
+    )
+
+
 def sales_float_drift(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
     """Reproduce a revenue total that is added up in 32-bit floats in arrival order, beside the exact total."""
     return ordered_fold(
@@ -210,10 +227,9 @@ def _sales_stream(job: Job) -> DataFrame:
     return job.stream(SALES_TABLE).select("row_id", "category", "quantity", "price", "sold_at")
 
 
-def _amounts(sales: DataFrame, window_seconds: float) -> DataFrame:
+def _amounts(sales: DataFrame) -> DataFrame:
     """Each sale as a summary of itself alone."""
-    amounts = {"total_quantity": F.col("quantity").cast("long"), "total_revenue": revenue()}
-    return with_window(sales, "sold_at", window_seconds).withColumns(amounts)
+    return sales.withColumns({"total_quantity": F.col("quantity").cast("long"), "total_revenue": revenue()})
 
 
 def _totals() -> dict[str, Column]:

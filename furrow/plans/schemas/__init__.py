@@ -5,6 +5,7 @@ from furrow.plans.schemas.export import topic_export
 from furrow.plans.schemas.loading import (
     decode_quarantine,
     devices_inferred_stream,
+    devices_inferred_table,
     json_to_avro_migration,
     temperature_read_new_schema,
     temperature_read_old_schema,
@@ -14,6 +15,7 @@ __all__ = [
     "contract_audit",
     "decode_quarantine",
     "devices_inferred_stream",
+    "devices_inferred_table",
     "json_to_avro_migration",
     "schema_version_adoption",
     "temperature_read_new_schema",

@@ -17,7 +17,7 @@ from furrow.formats.avro_decode import (
 )
 from furrow.formats.schemas import Field, Registry, Schema
 from furrow.functions.time import utc_date
-from furrow.sources.tables import read_table
+from furrow.sources.tables import SCHEMA_VERSIONS, TOPIC_RECORDS, read_table
 
 # Reader fields that are under discussion, by topic, each written as in an Avro schema.
 PROPOSED_FIELDS = {
@@ -36,8 +36,8 @@ def contract_audit(
     spark: SparkSession, data_dir: str, *, proposals: Mapping[str, Sequence[dict[str, Any]]] = PROPOSED_FIELDS
 ) -> DataFrame:
     """Count, for each proposed reader field and by reason, the stored records that it could not read."""
-    registry = Registry.load(read_table(spark, data_dir, "schema_versions"))
-    records = read_table(spark, data_dir, "topic_records")
+    registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
     audits = [
         audit_topic(records, registry, topic, [Field.parse(field) for field in fields])
         for topic, fields in proposals.items()
@@ -70,11 +70,11 @@ def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the frame of each value is looked at, so nothing has to be decoded.
     """
-    registry = Registry.load(read_table(spark, data_dir, "schema_versions"))
+    registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
     latest_ids = list({schema.subject: schema.id for schema in registry.schemas}.values())
     version = writer_version(registry.schemas).alias("schema_version")
     daily = (
-        read_table(spark, data_dir, "topic_records")
+        read_table(spark, data_dir, TOPIC_RECORDS)
         .withColumn("schema_id", framed_schema_id())
         .where(is_own_schema(registry))
         .groupBy("topic", utc_date("record_ts").alias("record_date"), version)

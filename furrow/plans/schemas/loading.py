@@ -3,24 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.formats.avro_decode import decode, is_decoded, typed_fields, undecodable, unpack, writer_version
+from furrow.formats.avro_decode import UNDECODED, decode, is_decoded, typed_fields, unpack, with_values, writer_version
 from furrow.formats.avro_encode import encode
 from furrow.formats.json_values import with_json_members
 from furrow.functions.columns import all_present
 from furrow.functions.text import utf8_text, value_hex
+from furrow.operators.changelog import last_changes
 from furrow.plans.temperature.readings import TEMPERATURE_TOPIC
-from furrow.sources.tables import POSITION, RAW_COLUMNS
+from furrow.sinks.quarantine import checked
+from furrow.sources.tables import ARRIVAL, POSITION, RAW_COLUMNS, TOPIC_RECORDS
 from furrow.streaming.job import Job, Settings
-
-
-def bind_topic(job: Job, topic: str, version: int | None = None) -> DataFrame:
-    """A topic as a typed stream: position, key, and the columns of its latest or the given schema.
-
-    Tombstones and undecodable records are passed over. A topic without a subject is refused.
-    """
-    fields = job.registry.schema(topic, version).fields
-    decoded = decode(job.stream("topic_records"), job.registry, topic, fields).where(is_decoded())
-    return decoded.select(*POSITION, utf8_text("record_key").alias("record_key"), *typed_fields(fields))
+from furrow.streaming.topics import bind_changelog, bind_stream
 
 
 def devices_inferred_stream(
@@ -28,8 +21,17 @@ def devices_inferred_stream(
 ) -> DataFrame:
     """Persist an encoded topic as a typed stream, given only its name; the columns come from the registry."""
     with Job("devices_inferred_stream", spark, data_dir, settings) as job:
-        typed = job.publish(f"{topic}-typed", bind_topic(job, topic))
-    return typed.read()
+        typed = job.publish(f"{topic}-typed", bind_stream(job, topic))
+    return typed.read().drop("record_ts")
+
+
+def devices_inferred_table(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, topic: str = "devices"
+) -> DataFrame:
+    """Maintain the latest record per key of an encoded topic, given only its name. A tombstone deletes its key."""
+    with Job("devices_inferred_table", spark, data_dir, settings) as job:
+        table = job.maintain(topic, last_changes(bind_changelog(job, topic), ["record_key"], ARRIVAL), ["record_key"])
+    return table.read().drop("record_ts")
 
 
 def temperature_read_old_schema(
@@ -37,8 +39,8 @@ def temperature_read_old_schema(
 ) -> DataFrame:
     """Keep a consumer of an old schema version working although the topic's writers have moved on."""
     with Job("temperature_read_old_schema", spark, data_dir, settings) as job:
-        typed = job.publish(f"{TEMPERATURE_TOPIC}-v{version}", bind_topic(job, TEMPERATURE_TOPIC, version))
-    return typed.read().drop("record_key").withColumnRenamed("id", "device_id")
+        typed = job.publish(f"{TEMPERATURE_TOPIC}-v{version}", bind_stream(job, TEMPERATURE_TOPIC, version))
+    return typed.read().drop("record_ts", "record_key").withColumnRenamed("id", "device_id")
 
 
 def temperature_read_new_schema(
@@ -49,26 +51,20 @@ def temperature_read_new_schema(
         fields = job.registry.schema(TEMPERATURE_TOPIC, version).fields
         written_as = writer_version(job.registry.versions(TEMPERATURE_TOPIC)).alias("writer_version")
         columns = [*POSITION, utf8_text("record_key").alias("record_key"), written_as, *typed_fields(fields)]
-
-        def typed(decoded: DataFrame) -> DataFrame:
-            return decoded.where(is_decoded()).select(columns).withColumnRenamed("id", "device_id")
-
-        records = decode(job.stream("topic_records"), job.registry, TEMPERATURE_TOPIC, fields)
-        table, _ = job.publish_checked(f"{TEMPERATURE_TOPIC}-v{version}", records, typed, undecodable)
+        records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, TEMPERATURE_TOPIC, fields)
+        typed = checked(records, columns, UNDECODED).withColumnRenamed("id", "device_id")
+        table = job.publish_checked(f"{TEMPERATURE_TOPIC}-v{version}", typed)
     return table.read()
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Split all topics into a clean log and a quarantine of undecodable records, and list the latter."""
-
-    def clean(checked: DataFrame) -> DataFrame:
-        return checked.where(F.isnull("reason")).select(*RAW_COLUMNS)
-
     with Job("decode_quarantine", spark, data_dir, settings) as job:
-        records = unpack(job.stream("topic_records"), job.registry, job.registry.schemas).drop("payload")
-        _, quarantine = job.publish_checked("topic_records", records, clean, undecodable)
+        unpacked = unpack(job.stream(TOPIC_RECORDS), job.registry, job.registry.schemas)
+        records = checked(unpacked, RAW_COLUMNS, UNDECODED)
+        job.publish_checked(TOPIC_RECORDS, records)
     size = F.length("record_value").alias("value_bytes")
-    return quarantine.read().select("topic", *POSITION, "reason", "schema_id", size)
+    return job.quarantine(TOPIC_RECORDS, records).read().select("topic", *POSITION, "reason", "schema_id", size)
 
 
 def json_to_avro_migration(
@@ -80,7 +76,7 @@ def json_to_avro_migration(
     """
     with Job("json_to_avro_migration", spark, data_dir, settings) as job:
         target = job.registry.schema(TEMPERATURE_TOPIC, version)
-        records = decode(job.stream("topic_records"), job.registry, TEMPERATURE_TOPIC, target.fields)
+        records = decode(job.stream(TOPIC_RECORDS), job.registry, TEMPERATURE_TOPIC, target.fields)
         text = F.when(F.col("reason") == "bad_magic", utf8_text("record_value"))
         records = with_json_members(records, text, "id bigint, temperature int").withColumn(
             "source_format",
@@ -90,13 +86,8 @@ def json_to_avro_migration(
         )
         fields = {name: F.col("payload")[name] for name in target.names}
         fields |= {name: F.coalesce(fields[name], F.col("members")[name]) for name in ("id", "temperature")}
-
-        def converted(rows: DataFrame) -> DataFrame:
-            readable = rows.where(F.isnotnull("source_format")).withColumns(fields)
-            return encode(readable, target).select(*RAW_COLUMNS, "source_format")
-
-        def unconvertible(rows: DataFrame) -> DataFrame:
-            return undecodable(rows.where(F.isnull("source_format")))
-
-        topic, _ = job.publish_checked(TEMPERATURE_TOPIC, records, converted, unconvertible)
+        reason = F.when(F.isnull("source_format"), F.col("reason"))
+        converted = encode(records.withColumns({**fields, "reason": reason}), target, "converted")
+        columns = [F.col("converted").alias(name) if name == "record_value" else name for name in RAW_COLUMNS]
+        topic = job.publish_checked(TEMPERATURE_TOPIC, checked(converted, [*columns, "source_format"], UNDECODED))
     return topic.read().select(*POSITION, "source_format", value_hex())

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.formats.avro_decode import decode, is_decoded, undecodable
+from furrow.formats.avro_decode import UNDECODED, decode
 from furrow.formats.avro_encode import encode
 from furrow.functions.columns import all_of, all_present, any_of
 from furrow.functions.text import key_hex, value_hex
@@ -14,8 +14,9 @@ from furrow.functions.time import MINUTE, window_number
 from furrow.operators.joins import having_keys, with_recent_partners
 from furrow.operators.rules import ThresholdRule, alert_episodes, raise_alerts
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY
+from furrow.sinks.quarantine import REFUSED, checked
 from furrow.sinks.record_log import RecordLog
-from furrow.sources.tables import POSITION, read_table
+from furrow.sources.tables import POSITION, TOPIC_RECORDS, read_table
 from furrow.streaming.documents import Collection, as_documents
 from furrow.streaming.job import Job, Settings
 
@@ -34,9 +35,10 @@ def field_rules(
 ) -> tuple[ThresholdRule, ThresholdRule]:
     """The heat rule and the dryness rule."""
     # The alert types and texts that consumers of the alert topic match on. The mark in "ºC" is U+00BA.
+    too_hot, too_dry = f"Temperature exceeded {max_temperature:g}ºC", f"Humidity dropped below {min_humidity:g}%"
     return (
-        ThresholdRule("HIGH_TEMPERATURE", "temperature", max_temperature, True, f"Temperature exceeded {max_temperature:g}ºC"),
-        ThresholdRule("LOW_HUMIDITY", "humidity", min_humidity, False, f"Humidity dropped below {min_humidity:g}%"),
+        ThresholdRule("HIGH_TEMPERATURE", "temperature", max_temperature, above=True, details=too_hot),
+        ThresholdRule("LOW_HUMIDITY", "humidity", min_humidity, above=False, details=too_dry),
     )
 
 
@@ -81,14 +83,11 @@ def sensor_alerts_wire(
     """Run the alerter from encoded readings to encoded alerts, quarantining what cannot be decoded."""
     with Job("sensor_alerts_wire", spark, data_dir, settings) as job:
         rules, alert_schema = field_rules(max_temperature, min_humidity), job.registry.schema(ALERT_TOPIC)
-
-        def encoded_alerts(decoded: DataFrame) -> DataFrame:
-            readings = decoded.where(is_decoded()).select(*POSITION, "record_ts", "record_key", "payload.*")
-            alerts = encode(raise_alerts(readings, rules), alert_schema)
-            return alerts.select(*POSITION, "record_ts", "alert_type", "record_key", "record_value")
-
-        decoded = decode(job.stream("topic_records"), job.registry, SENSOR_TOPIC)
-        topic, _ = job.publish_checked(ALERT_TOPIC, decoded, encoded_alerts, undecodable)
+        decoded = decode(job.stream(TOPIC_RECORDS), job.registry, SENSOR_TOPIC)
+        readings = checked(decoded, [*POSITION, "record_ts", "record_key", "payload.*"], UNDECODED)
+        alerts = encode(raise_alerts(readings, rules, pass_through=F.isnotnull(REFUSED)), alert_schema)
+        records = alerts.select(*POSITION, "record_ts", "alert_type", "record_key", "record_value", REFUSED)
+        topic = job.publish_checked(ALERT_TOPIC, records)
     return topic.read().select(*POSITION, "alert_type", key_hex(), value_hex())
 
 
@@ -134,7 +133,8 @@ def sensor_flow_metrics(
         "dry_alerts": F.count_if(dryness.fires()),
         "alerts_out": F.count_if(heat.fires()) + F.count_if(dryness.fires()),
     }
-    metrics = [*(count.alias(name) for name, count in counts.items()), F.max(F.unix_micros("record_ts")).alias("latest")]
+    metrics = [count.alias(name) for name, count in counts.items()]
+    metrics.append(F.max(F.unix_micros("record_ts")).alias("latest"))
 
     with Job("sensor_flow_metrics", spark, data_dir, settings) as job:
         readings = job.stream(SENSOR_TELEMETRY)
@@ -145,7 +145,8 @@ def sensor_flow_metrics(
             observation = Observation()
             was_written = alerts.append(alert_records(batch.observe(observation, *metrics), rules), batch_id)
             measured = observation.get if was_written else batch.agg(*metrics).first().asDict()
-            history.append(spark.sql("SELECT 1").withColumns({name: F.lit(n) for name, n in measured.items()}), batch_id)
+            numbers = [F.lit(number).cast("long").alias(name) for name, number in measured.items()]
+            history.append(spark.range(1, numPartitions=1).select(numbers), batch_id)
             _log.info("batch %d: %s", batch_id, measured)
             if report:
                 report(batch_id, measured)
@@ -166,7 +167,8 @@ def heat_with_dry_alerts(
     alert = [*POSITION, "sensor_id", "measured_at"]
 
     def near(alerts: DataFrame, first: int, last: int) -> DataFrame:
-        return alerts.select("sensor_id", F.explode(F.sequence(F.col("slot") + first, F.col("slot") + last)).alias("slot"))
+        slots = F.sequence(F.col("slot") + first, F.col("slot") + last)
+        return alerts.select("sensor_id", F.explode(slots).alias("slot"))
 
     with Job("heat_with_dry_alerts", spark, data_dir, settings) as job:
         alerts = (
@@ -189,7 +191,8 @@ def heat_with_dry_alerts(
             # A dryness alert reaches into its own slot of time and the next, so only those are revisited.
             hot = new.where("is_hot").unionByName(having_keys(earlier.where("is_hot"), near(new.where("is_dry"), 0, 1)))
             dry = new.where("is_dry").unionByName(having_keys(earlier.where("is_dry"), near(new, -1, 1)))
-            matched = with_recent_partners(hot.select(alert), dry, ["sensor_id"], "measured_at", within_seconds, POSITION)
+            hot = hot.select(alert)
+            matched = with_recent_partners(hot, dry, ["sensor_id"], "measured_at", within_seconds, POSITION)
             matched = matched.withColumnsRenamed({"partner_count": "dry_alerts", "first_partner_at": "first_dry_at"})
             table.upsert(matched.where(F.col("dry_alerts") > 0), batch_id)
 

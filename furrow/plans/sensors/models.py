@@ -36,7 +36,9 @@ _MIN_SPREAD = 0.5
 _UNTRAINED_SPREAD = 5.0
 
 
-def sensor_climate_clusters(spark: SparkSession, data_dir: str, *, zones: int = 4, tolerance: float = 0.005) -> DataFrame:
+def sensor_climate_clusters(
+    spark: SparkSession, data_dir: str, *, zones: int = 4, tolerance: float = 0.005
+) -> DataFrame:
     """Group the sensors into climate zones by their mean temperature, humidity and soil fertility.
 
     K-means starts from equal bands of temperature and stops when at most the share `tolerance` of the
@@ -106,7 +108,8 @@ def heat_alert_forecast(
     examples = examples.withColumn("time_of_day", part_of_day("block_start", _FORECAST_BLOCK))
 
     is_training, rise = F.col("block_start") < instant(cutoff), F.col("peak") - F.col("mean")
-    model = examples.where(is_training).groupBy("time_of_day").agg(F.avg(rise).alias("rise"), F.stddev(rise).alias("spread"))
+    usual_rise = [F.avg(rise).alias("rise"), F.stddev(rise).alias("spread")]
+    model = examples.where(is_training).groupBy("time_of_day").agg(*usual_rise)
 
     margin = F.col("mean") + F.coalesce("rise", F.lit(0.0)) - max_temperature
     scale = F.greatest(F.coalesce("spread", F.lit(_UNTRAINED_SPREAD)), F.lit(_MIN_SPREAD)) * (math.sqrt(3) / math.pi)

@@ -12,14 +12,15 @@ from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, identified
 from furrow.sinks.tables import KeyedTable
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import first_arrivals, maintain_sessions
+from furrow.streaming.state import check_continues, first_arrivals, maintain_sessions
 
 
 def sensor_resend_dedup(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Pass each measurement on once: the first record of a sensor and time, however late its resends come."""
-    measurement = ["sensor_id", "measured_at"]
+    measurement = ["measured_at", "sensor_id"]
     with Job("sensor_resend_dedup", spark, data_dir, settings) as job:
-        readings = job.stream(SENSOR_TELEMETRY).where(all_present(*measurement)).select(*measurement, *POSITION, *MEASURES)
+        readings = job.stream(SENSOR_TELEMETRY).select("sensor_id", "measured_at", *POSITION, *MEASURES)
+        readings = readings.where(all_present(*measurement))
         topic = job.topic("sensor-telemetry-deduplicated", readings.schema)
         job.for_each_update("deduplicate", first_arrivals(readings, measurement, ARRIVAL), topic.append)
     return topic.read()
@@ -75,10 +76,12 @@ def sensor_smoothed_temperature(
         levels = KeyedTable(job.state_folder("levels"), "sensor_id string, level double", ["sensor_id"])
 
         def smooth(batch: DataFrame, batch_id: int) -> None:
+            check_continues(topic, batch, batch_id)
             # A series starts at its first value, so putting the stored level first continues it.
             stored = levels.read(before=batch_id, matching=batch.select("sensor_id"))
             series = batch.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnull("level"))
-            smoothed = with_smoothed(series, ["sensor_id"], ["is_new", *ARRIVAL], F.coalesce("level", "temperature"), weight)
+            value = F.coalesce("level", "temperature")
+            smoothed = with_smoothed(series, ["sensor_id"], ["is_new", *ARRIVAL], value, weight)
             topic.append(smoothed.where("is_new"), batch_id)
             written = topic.read_batch(batch_id).select("sensor_id", *ARRIVAL, F.col("smoothed").alias("level"))
             levels.upsert(latest_by_key(written, ["sensor_id"], ARRIVAL), batch_id)

@@ -3,31 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import is_finite
+from furrow.functions.columns import hash_first, is_finite
 from furrow.functions.time import DAY, instant, micros, millis_between, utc_date
 from furrow.operators.robust import clipped_moments
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, has_sound_clock, identified, plausible
 from furrow.sources.tables import read_table
 
 
-def sensor_quantiles_approx(spark: SparkSession, data_dir: str, *, accuracy: int = 1_000) -> DataFrame:
-    """Estimate each sensor's usual range for every measure. A rank is off by at most 1/`accuracy` of the readings."""
+def sensor_quantiles_approx(spark: SparkSession, data_dir: str, *, sketch_size: int = 1_024) -> DataFrame:
+    """Estimate each sensor's usual range for every measure, from KLL sketches that each task builds for itself.
+
+    Up to `sketch_size` readings the answer is exact. Beyond, at the default, a rank is off by about 0.3% at most.
+    """
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     summaries = [
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(plausible(measure)).alias("readings"),
-            F.percentile_approx(plausible(measure), list(quantiles.values()), accuracy).alias("estimates"),
+            F.kll_sketch_agg_float(plausible(measure), sketch_size).alias("sketch"),
         )
         for measure in MEASURES
     ]
     return (
         identified(read_table(spark, data_dir, SENSOR_TELEMETRY))
-        .groupBy("sensor_id")
+        .groupBy(*hash_first(["sensor_id"]))
         .agg(F.inline(F.array(*summaries)))
         .where(F.col("readings") > 0)
+        .withColumn("estimates", F.kll_sketch_get_quantile_float("sketch", F.lit(list(quantiles.values()))))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
-        .drop("estimates")
+        .select("sensor_id", "measure", "readings", *quantiles)
     )
 
 

@@ -3,6 +3,7 @@
 from furrow.plans.temperature.critical import (
     critical_alerts_by_model,
     critical_temperature,
+    critical_temperature_wire,
     readings_asof_join,
     readings_lookup_join,
     threshold_backtest,
@@ -10,6 +11,7 @@ from furrow.plans.temperature.critical import (
 from furrow.plans.temperature.publishing import table_auto_evolve, temperature_avro_publish, temperature_json_publish
 from furrow.plans.temperature.routing import (
     high_temperature,
+    high_temperature_wire,
     last_low_temperature,
     low_temperature,
     low_temperature_changelog,
@@ -20,8 +22,10 @@ from furrow.plans.temperature.windows import grace_period_sweep, late_readings,
 __all__ = [
     "critical_alerts_by_model",
     "critical_temperature",
+    "critical_temperature_wire",
     "grace_period_sweep",
     "high_temperature",
+    "high_temperature_wire",
     "last_low_temperature",
     "late_readings",
     "low_temperature",

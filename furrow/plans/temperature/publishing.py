@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from furrow.formats.avro_decode import framed_schema_id
 from furrow.formats.avro_encode import encode_by_writer
-from furrow.formats.json_values import json_text
+from furrow.formats.json_values import json_of_numbers
 from furrow.functions.columns import all_present
 from furrow.functions.text import header_text, make_headers, utf8_bytes, utf8_text, value_hex
-from furrow.operators.changelog import TOMBSTONE
-from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, without_tombstones
+from furrow.operators.changelog import TOMBSTONE, without_tombstones
+from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC
+from furrow.sinks.quarantine import checked
 from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job, Settings
 
@@ -26,21 +27,17 @@ def temperature_json_publish(
 ) -> DataFrame:
     """Publish the readings as JSON text, keyed by device id, with a header that names the sending client."""
     has_value = ~F.col(TOMBSTONE) & all_present("device_id", "temperature")
-
-    def as_json(records: DataFrame) -> DataFrame:
-        return records.where(has_value).select(
-            *POSITION,
-            "record_ts",
-            utf8_bytes("device_id").alias("record_key"),
-            utf8_bytes(json_text({"id": "device_id", "temperature": "temperature"})).alias("record_value"),
-            make_headers({"client": client}).alias("headers"),
-        )
-
-    def refused(records: DataFrame) -> DataFrame:
-        return records.where(~has_value).withColumn("reason", F.lit("no_value"))
-
+    record = [
+        *POSITION,
+        "record_ts",
+        utf8_bytes("device_id").alias("record_key"),
+        utf8_bytes(json_of_numbers({"id": "device_id", "temperature": "temperature"})).alias("record_value"),
+        make_headers({"client": client}).alias("headers"),
+    ]
     with Job("temperature_json_publish", spark, data_dir, settings) as job:
-        topic, _ = job.publish_checked(TEMPERATURE_TOPIC, job.stream(TEMPERATURE_TELEMETRY), as_json, refused)
+        readings = job.stream(TEMPERATURE_TELEMETRY)
+        judged = readings.withColumn("reason", F.when(~has_value, "no_value"))
+        topic = job.publish_checked(TEMPERATURE_TOPIC, checked(judged, record, readings.columns))
     return topic.read().select(
         *POSITION,
         utf8_text("record_key").alias("record_key"),
@@ -49,28 +46,26 @@ def temperature_json_publish(
     )
 
 
-def temperature_avro_publish(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def temperature_avro_publish(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, register: str | None = None
+) -> DataFrame:
     """Publish the readings as framed Avro, each under the registered schema version that its writer used.
 
     Tombstones stay tombstones. Readings of an unregistered version, or without a required field, are
-    quarantined; nothing is registered on the way.
+    quarantined. Nothing is registered, unless `register` gives the text of a schema to add first.
     """
     is_sound = F.col(TOMBSTONE) | F.col("record_value").isNotNull()
     with Job("temperature_avro_publish", spark, data_dir, settings) as job:
+        if register:
+            job.register_schema(TEMPERATURE_TOPIC, register)
         schemas = job.registry.versions(TEMPERATURE_TOPIC)
         writers = {schema: ~F.col(TOMBSTONE) & (F.col("schema_version") == schema.version) for schema in schemas}
-        records = encode_by_writer(job.stream(TEMPERATURE_TELEMETRY).withColumnRenamed("device_id", "id"), writers)
+        readings = job.stream(TEMPERATURE_TELEMETRY)
         is_registered = F.col("schema_version").isin([schema.version for schema in schemas])
-
-        def accepted(rows: DataFrame) -> DataFrame:
-            key = utf8_bytes("record_key").alias("record_key")
-            return rows.where(is_sound).select(*POSITION, "record_ts", key, "record_value")
-
-        def refused(rows: DataFrame) -> DataFrame:
-            reason = F.when(is_registered, "missing_field").otherwise("unregistered_version")
-            return rows.where(~is_sound).drop("record_value").withColumn("reason", reason)
-
-        topic, _ = job.publish_checked(TEMPERATURE_TOPIC, records, accepted, refused)
+        reason = F.when(is_sound, None).when(is_registered, "missing_field").otherwise("unregistered_version")
+        judged = encode_by_writer(readings.withColumn("id", F.col("device_id")), writers).withColumn("reason", reason)
+        record = [*POSITION, "record_ts", utf8_bytes("record_key").alias("record_key"), "record_value"]
+        topic = job.publish_checked(TEMPERATURE_TOPIC, checked(judged, record, readings.columns))
     key_text = utf8_text("record_key").alias("record_key")
     return topic.read().select(*POSITION, key_text, framed_schema_id().alias("schema_id"), value_hex())
 

@@ -1,19 +1,14 @@
 """Names and selections shared by the temperature jobs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_present
-from furrow.operators.changelog import TOMBSTONE
+from furrow.operators.changelog import without_tombstones
 
 TEMPERATURE_TELEMETRY = "temperature_telemetry"
 TEMPERATURE_TOPIC = "temperature-telemetry"
 
 
-def without_tombstones(records: DataFrame) -> DataFrame:
-    return records.where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
-
-
 def keyed_readings(records: DataFrame) -> DataFrame:
     """The records that give a temperature for some device key."""
     return without_tombstones(records).where(all_present("record_key", "temperature"))

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.changelog import TOMBSTONE, current_table, filter_changelog, latest_by_key
-from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, without_tombstones
-from furrow.sources.tables import ARRIVAL, POSITION, read_table
+from furrow.formats.avro_decode import UNDECODED, decode
+from furrow.functions.text import key_hex, value_hex
+from furrow.operators.changelog import TOMBSTONE, current_table, filter_changelog, latest_by_key, without_tombstones
+from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC
+from furrow.sinks.quarantine import checked
+from furrow.sources.tables import ARRIVAL, POSITION, RAW_COLUMNS, TOPIC_RECORDS, read_table
 from furrow.streaming.job import Job, Settings
 
 WARM_FROM = 30
@@ -30,6 +33,22 @@ def high_temperature(
     return topic.read().drop("record_ts")
 
 
+def high_temperature_wire(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, warm_from: int = WARM_FROM
+) -> DataFrame:
+    """Route the encoded readings of `warm_from` degrees or more byte for byte, so that no writer's field is lost.
+
+    Records that cannot be decoded are quarantined.
+    """
+    with Job("high_temperature_wire", spark, data_dir, settings) as job:
+        reader = [job.registry.schema(TEMPERATURE_TOPIC).field("temperature")]
+        decoded = decode(job.stream(TOPIC_RECORDS), job.registry, TEMPERATURE_TOPIC, reader)
+        routed = decoded.where((F.col("payload.temperature") >= warm_from) | F.isnotnull("reason"))
+        record = [name for name in RAW_COLUMNS if name != "topic"]
+        topic = job.publish_checked(f"{TEMPERATURE_TOPIC}-high-temperature", checked(routed, record, UNDECODED))
+    return topic.read().select(*POSITION, key_hex(), value_hex())
+
+
 def low_temperature(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, warm_from: int = WARM_FROM
 ) -> DataFrame:

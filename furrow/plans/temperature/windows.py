@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.time import DAY, HOUR, MINUTE, millis_between
-from furrow.operators.windows import is_late, seeded_max, stream_time, with_stream_time, with_window
+from furrow.operators.windows import Clock, ClosingWindows, seeded_max, with_window
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, keyed_readings
 from furrow.sources.tables import POSITION, read_table
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import RunningState, add_to_windows
+from furrow.streaming.state import StreamClock, add_to_windows
 
 GRACE_CANDIDATES = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
 
+_PARTITION_CLOCK = Clock(["log_partition"], "log_offset", "record_ts")
+
 
 def max_temperature(
     spark: SparkSession,
@@ -31,7 +33,8 @@ def max_temperature(
     """
     with Job("max_temperature", spark, data_dir, settings) as job:
         readings = keyed_readings(job.stream(TEMPERATURE_TELEMETRY))
-        clocks = RunningState(job.state_folder("clocks"), ["log_partition"], ["log_offset"], stream_time("record_ts"))
+        windows = ClosingWindows(_PARTITION_CLOCK, window_seconds, [grace_seconds])
+        clocks = StreamClock(job.state_folder("clocks"), windows, readings)
         maxima = job.revised_topic(
             f"{TEMPERATURE_TOPIC}-max-temperature",
             "record_key string, window_start timestamp, max_temperature string",
@@ -40,9 +43,9 @@ def max_temperature(
         highest = seeded_max(F.col("max_temperature").cast("int"), start_from).cast("string")
 
         def revise(batch: DataFrame, batch_id: int) -> None:
-            windowed = with_window(clocks.advance(batch, batch_id), "record_ts", window_seconds)
-            kept = windowed.where(~is_late(grace_seconds)).withColumnRenamed("temperature", "max_temperature")
-            add_to_windows(maxima, kept, batch_id, {"max_temperature": highest})
+            with clocks.on_time(batch, batch_id) as kept:
+                parts = kept.withColumnRenamed("temperature", "max_temperature")
+                add_to_windows(maxima, parts, batch_id, {"max_temperature": highest})
 
         job.for_each_batch("maxima", readings.select(*POSITION, "record_ts", "record_key", "temperature"), revise)
     return maxima.read()
@@ -50,7 +53,8 @@ def max_temperature(
 
 def late_readings(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
     """List the readings that windows without grace would drop, and how late each was."""
-    late = _timed_readings(spark, data_dir, window_seconds).where(is_late())
+    timed = _PARTITION_CLOCK.with_stream_time(keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY)))
+    late = with_window(timed, "record_ts", window_seconds).where(F.col("stream_time") >= F.col("window_end"))
     late_by = millis_between("window_end", "stream_time").alias("late_by_ms")
     return late.select(*POSITION, "record_key", "record_ts", "window_end", "stream_time", late_by)
 
@@ -59,10 +63,11 @@ def grace_period_sweep(
     spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE, graces: Sequence[int] = GRACE_CANDIDATES
 ) -> DataFrame:
     """Show how many readings and device windows each candidate grace period would lose, all in one pass."""
+    closing = ClosingWindows(_PARTITION_CLOCK, window_seconds, graces)
+    readings = closing.judge(keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY)))
     # Readings that even the shortest grace keeps only add to the total, so they share one group.
-    window = F.when(is_late(min(graces)), F.struct("record_key", "window_end"))
-    dropped = F.array(*[F.count_if(is_late(grace)) for grace in graces])
-    readings = _timed_readings(spark, data_dir, window_seconds)
+    window = F.when(closing.is_late(min(graces)), F.struct("record_key", "window_end"))
+    dropped = F.array(*[F.count_if(closing.is_late(grace)) for grace in graces])
     windows = readings.groupBy(window).agg(F.count("*").alias("readings"), dropped.alias("dropped"))
     losses = [
         F.struct(
@@ -74,9 +79,3 @@ def grace_period_sweep(
         for place, grace in enumerate(graces)
     ]
     return windows.agg(F.inline(F.array(*losses)))
-
-
-def _timed_readings(spark: SparkSession, data_dir: str, window_seconds: float) -> DataFrame:
-    readings = keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY))
-    timed = with_stream_time(readings, ["log_partition"], ["log_offset"], "record_ts")
-    return with_window(timed, "record_ts", window_seconds)

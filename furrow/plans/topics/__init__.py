@@ -1,9 +1,16 @@
 """Topics as logs of bytes: reading, rewriting, archiving and checking them without a schema."""
 
 from furrow.plans.topics.bridge import broker_export, broker_import
-from furrow.plans.topics.health import consumer_lag, hot_keys_approx, key_placement_audit, records_by_client
+from furrow.plans.topics.health import (
+    consumer_lag,
+    hot_keys_approx,
+    key_placement_audit,
+    records_by_client,
+    topic_partition_load,
+)
 from furrow.plans.topics.reading import topic_scan, topic_seek, topic_tail
 from furrow.plans.topics.rewriting import (
+    console_files_import,
     console_lines_load,
     topic_archive,
     topic_compact,
@@ -14,6 +21,7 @@ from furrow.plans.topics.rewriting import (
 __all__ = [
     "broker_export",
     "broker_import",
+    "console_files_import",
     "console_lines_load",
     "consumer_lag",
     "hot_keys_approx",
@@ -21,6 +29,7 @@ __all__ = [
     "records_by_client",
     "topic_archive",
     "topic_compact",
+    "topic_partition_load",
     "topic_rekey",
     "topic_round_robin",
     "topic_scan",

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.sources.broker import from_broker, to_broker
-from furrow.sources.tables import table_path
+from furrow.sources.tables import TOPIC_RECORDS, table_path
 from furrow.streaming.job import Job, Settings
 
 
@@ -16,8 +16,8 @@ def broker_import(
     with Job("broker_import", spark, data_dir, settings) as job:
         messages = spark.readStream.format("kafka").options(**options, includeHeaders=True).load()
         writer = from_broker(messages).writeStream.format("parquet")
-        job.start("import", writer.option("path", table_path(data_dir, "topic_records")))
-    return job.table("topic_records")
+        job.start("import", writer.option("path", table_path(data_dir, TOPIC_RECORDS)))
+    return job.table(TOPIC_RECORDS)
 
 
 def broker_export(

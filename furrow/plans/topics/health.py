@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.placement import standard_partition
 from furrow.functions.text import header_text, key_hex, lower_hex, total_bytes
 from furrow.operators.joins import lookup_join
-from furrow.operators.offsets import current_commits, with_lag
+from furrow.operators.offsets import PARTITION, current_commits, with_lag
 from furrow.session import materialize
-from furrow.sources.tables import read_table
+from furrow.sources.tables import TOPIC_RECORDS, read_table
 
 # Counters in the frequent-items sketch for every key that could be hot. With 64, a count is off by at
 # most a twentieth of the threshold.
@@ -19,7 +19,7 @@ _COUNTERS_PER_HOT_KEY = 64
 
 def records_by_client(spark: SparkSession, data_dir: str, *, header: str = "client") -> DataFrame:
     """Attribute each topic's traffic to the producing client that the record headers name."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
     return records.groupBy("topic", header_text("headers", header).alias("client")).agg(
         F.count("*").alias("records"),
         total_bytes("record_value").alias("value_bytes"),
@@ -28,9 +28,21 @@ def records_by_client(spark: SparkSession, data_dir: str, *, header: str = "clie
     )
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each partition holds, and by what factor it is fuller than the average one of its topic."""
+    partitions = read_table(spark, data_dir, TOPIC_RECORDS).groupBy(*PARTITION)
+    return partitions.agg(
+        F.count("*").alias("records"),
+        F.count_if(F.isnull("record_value")).alias("tombstones"),
+        total_bytes("record_value").alias("value_bytes"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+    ).withColumn("load_factor", F.col("records") / F.avg("records").over(Window.partitionBy("topic")))
+
+
 def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys with records outside their standard partition, which breaks per-key order and joins."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_table(spark, data_dir, TOPIC_RECORDS)
     topics = materialize(records.groupBy("topic").agg(F.count_distinct("log_partition").alias("partitions")))
     spread = (
         records.where(F.isnotnull("record_key"))
@@ -67,7 +79,7 @@ def hot_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0.015)
     counters = most * _COUNTERS_PER_HOT_KEY
     frequent = F.call_function("approx_top_k", lower_hex("record_key"), F.lit(most), F.lit(counters))
     return (
-        read_table(spark, data_dir, "topic_records")
+        read_table(spark, data_dir, TOPIC_RECORDS)
         .where(F.isnotnull("record_key"))
         .groupBy("topic")
         .agg(F.count("*").alias("topic_total"), F.inline(frequent))
@@ -79,4 +91,4 @@ def hot_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0.015)
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many stored records each reader group would have to catch up on after a restart."""
     commits = current_commits(read_table(spark, data_dir, "consumer_offsets"))
-    return with_lag(commits, read_table(spark, data_dir, "topic_records"))
+    return with_lag(commits, read_table(spark, data_dir, TOPIC_RECORDS))

@@ -9,7 +9,7 @@ from furrow.formats.avro_decode import is_framed
 from furrow.functions.text import lower_hex, utf8_text
 from furrow.operators.offsets import PARTITION, Seek, current_commits, end_offsets
 from furrow.sinks.record_log import RecordLog
-from furrow.sources.tables import POSITION, read_table
+from furrow.sources.tables import POSITION, TOPIC_RECORDS, read_table
 from furrow.streaming.job import Job, Settings
 
 _STARTS = "topic string, log_partition int, start_offset bigint"
@@ -38,7 +38,7 @@ def readable(records: DataFrame) -> DataFrame:
 
 def topic_scan(spark: SparkSession, data_dir: str, *, topic: str | None = None) -> DataFrame:
     """Inspect all topics, or one, without a schema: position, time, key and a readable form of every value."""
-    return readable(_of_topic(read_table(spark, data_dir, "topic_records"), topic))
+    return readable(_of_topic(read_table(spark, data_dir, TOPIC_RECORDS), topic))
 
 
 def topic_seek(
@@ -62,7 +62,7 @@ def topic_seek(
         starts = spark.createDataFrame(offsets, _STARTS)
     else:
         raise ValueError(f"start must be 'committed', 'earliest' or offsets by topic and partition, not {start!r}")
-    unread = Seek(starts).unread(read_table(spark, data_dir, "topic_records"))
+    unread = Seek(starts).unread(read_table(spark, data_dir, TOPIC_RECORDS))
     return unread.select("topic", *POSITION, "record_ts", "start_offset")
 
 
@@ -100,7 +100,7 @@ def topic_tail(
     Run it with `Settings(follow=True, run_seconds=...)`. Returns everything that was delivered.
     """
     with Job("topic_tail", spark, data_dir, settings) as job:
-        stored, live = _of_topic(job.table("topic_records"), topic), _of_topic(job.stream("topic_records"), topic)
+        stored, live = _of_topic(job.table(TOPIC_RECORDS), topic), _of_topic(job.stream(TOPIC_RECORDS), topic)
         delivered = start_tail(job, stored, live, deliver)
     return delivered.read()
 

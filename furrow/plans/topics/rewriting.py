@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.folders import Folder
 from furrow.functions.text import key_hex, split_once, total_bytes, utf8_bytes, utf8_text, value_hex
 from furrow.functions.time import utc_date
 from furrow.operators.changelog import last_changes
+from furrow.operators.joins import having_keys
 from furrow.operators.partitioning import partition_by_key, partition_round_robin, with_key_partition
 from furrow.operators.running import count
-from furrow.sources.tables import POSITION
+from furrow.session import cached
+from furrow.sinks.quarantine import all_refused
+from furrow.sources.lines import read_lines
+from furrow.sources.tables import POSITION, TOPIC_RECORDS, table_path
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.state import RunningState
 
+CONSOLE_LINES = "console_lines"
+
 _LINE = ["file_name", "line_no"]
 _LOADED_LINE = (
     "log_partition int, log_offset bigint, record_key binary, record_value binary, file_name string, line_no bigint"
@@ -23,10 +30,10 @@ def topic_compact(
 ) -> DataFrame:
     """Write a copy of all topics that keeps only the last record of each key in each partition, at its offset."""
     with Job("topic_compact", spark, data_dir, settings) as job:
-        survivors = last_changes(job.table("topic_records"), ["topic", "log_partition", "record_key"], ["log_offset"])
+        survivors = last_changes(job.table(TOPIC_RECORDS), ["topic", "log_partition", "record_key"], ["log_offset"])
         if not keep_tombstones:
             survivors = survivors.where(F.isnotnull("record_value"))
-        compacted = job.save_table("topic_records", survivors)
+        compacted = job.save_table(TOPIC_RECORDS, survivors)
     return compacted.select("topic", *POSITION, "record_ts", key_hex(), value_hex())
 
 
@@ -64,7 +71,7 @@ def topic_archive(spark: SparkSession, data_dir: str, settings: Settings = Setti
         "record_date": utc_date("record_ts"),
     }
     with Job("topic_archive", spark, data_dir, settings) as job:
-        path, records = f"{job.root}/archive", job.stream("topic_records").withColumns(folders)
+        path, records = f"{job.root}/archive", job.stream(TOPIC_RECORDS).withColumns(folders)
         job.start("archive", records.writeStream.format("parquet").option("path", path).partitionBy(*folders))
     archive = spark.read.schema(records.schema).parquet(path)
     return archive.groupBy("topic", "record_date", "log_partition").agg(
@@ -76,6 +83,17 @@ def topic_archive(spark: SparkSession, data_dir: str, settings: Settings = Setti
     )
 
 
+def console_files_import(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, files: str
+) -> DataFrame:
+    """Add the lines of the text files at `files` to the input table `console_lines`, skipping files that it has."""
+    with Job("console_files_import", spark, data_dir, settings) as job:
+        Folder(spark, table_path(data_dir, CONSOLE_LINES)).create()
+        known = job.table(CONSOLE_LINES).select("file_name")
+        job.add_input(CONSOLE_LINES, having_keys(read_lines(spark, files), known, "left_anti"))
+    return job.table(CONSOLE_LINES)
+
+
 def console_lines_load(
     spark: SparkSession,
     data_dir: str,
@@ -91,19 +109,20 @@ def console_lines_load(
     separator are quarantined.
     """
     key, value = split_once("line_text", separator)
+    no_separator = F.lit("no_separator")
     position = {"log_partition": F.col("new_partition"), "log_offset": F.col("size") - 1}
     with Job("console_lines_load", spark, data_dir, settings) as job:
-        lines = job.stream("console_lines")
+        lines = job.stream(CONSOLE_LINES)
         sizes = RunningState(job.state_folder(f"{topic}-sizes"), ["new_partition"], _LINE, {"size": count()})
-        loaded, quarantine = job.topic(topic, _LOADED_LINE), job.quarantine(topic, lines.schema)
+        loaded, quarantine = job.topic(topic, _LOADED_LINE), job.quarantine(topic, all_refused(lines, no_separator))
 
         def load(batch: DataFrame, batch_id: int) -> None:
             records = batch.where(key.isNotNull()).select(
                 *_LINE, utf8_bytes(key).alias("record_key"), utf8_bytes(value).alias("record_value")
             )
-            placed = sizes.advance(with_key_partition(records, _LINE, partitions), batch_id)
-            loaded.append(placed.withColumns(position), batch_id)
-            quarantine.append(batch.where(key.isNull()), batch_id)
+            with cached(with_key_partition(records, partitions)) as placed:
+                loaded.append(sizes.advance(placed, batch_id).withColumns(position), batch_id)
+            quarantine.append(all_refused(batch.where(key.isNull()), no_separator), batch_id)
 
         job.for_each_batch(topic, lines, load)
     texts = [utf8_text(name).alias(name) for name in ("record_key", "record_value")]

@@ -3,6 +3,7 @@
 from furrow.plans.users.export import users_export, users_export_v2
 from furrow.plans.users.reports import active_users_approx, user_first_ten, users_latest_ten
 from furrow.plans.users.streams import (
+    frequent_registrants,
     user_push_query,
     user_sessions,
     users_registration,
@@ -13,6 +14,7 @@ from furrow.plans.users.streams import (
 
 __all__ = [
     "active_users_approx",
+    "frequent_registrants",
     "user_first_ten",
     "user_push_query",
     "user_sessions",

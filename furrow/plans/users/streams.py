@@ -12,13 +12,19 @@ from furrow.operators.windows import WINDOW, with_window
 from furrow.sinks.record_log import RecordLog
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.sql import push, select
-from furrow.streaming.state import RunningState, maintain_sessions
+from furrow.streaming.sql import maintain_groups, push, select
+from furrow.streaming.state import RunningState, check_continues, maintain_sessions
 
 USER_REGISTRATIONS = "user_registrations"
 REGISTRATION_STREAM = "users_registration"
+_EVENTS = "registration_events"
 
 ONE_USER_QUERY = f"SELECT * FROM {REGISTRATION_STREAM} WHERE userid = :user"
+PER_REGION_QUERY = f"""
+    SELECT regionid, userid, count(*) AS registrations, max(record_ts) AS last_seen
+    FROM {_EVENTS}
+    GROUP BY regionid, userid
+"""
 
 
 def registration_times(events: DataFrame) -> DataFrame:
@@ -59,6 +65,17 @@ def users_registrations_per_minute(
     return table.read()
 
 
+def frequent_registrants(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, min_registrations: int = 10
+) -> DataFrame:
+    """Maintain the users who keep registering in a region, which points to a client stuck in a retry loop."""
+    with Job("frequent_registrants", spark, data_dir, settings) as job:
+        groups = select(PER_REGION_QUERY, {_EVENTS: job.stream(USER_REGISTRATIONS)})
+        having = f"registrations >= {min_registrations:d}"
+        table = maintain_groups(job, "frequent_registrants", groups, ["regionid", "userid"], having)
+    return table.read()
+
+
 def users_running_total(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Attach to each registration how many its user has made so far, this one included."""
     with Job("users_running_total", spark, data_dir, settings) as job:
@@ -67,6 +84,7 @@ def users_running_total(spark: SparkSession, data_dir: str, settings: Settings =
         topic = job.topic("users_running_total", f"{events.schema.toDDL()}, total_registrations bigint")
 
         def attach_totals(batch: DataFrame, batch_id: int) -> None:
+            check_continues(topic, batch, batch_id)
             topic.append(totals.advance(batch, batch_id), batch_id)
 
         job.for_each_batch("count", events, attach_totals)

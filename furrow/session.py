@@ -4,23 +4,39 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "furrow", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from `conf` or from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line behind every column would make building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(conf or {})}).getOrCreate()
 
 
+def jvm_class(spark: SparkSession, name: str) -> Any:
+    """A class in the session's JVM, for the few things that PySpark has no call for."""
+    return getattr(spark._jvm, name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="furrow-"))
     return context.getCheckpointDir()

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from furrow.session import jvm_class
 from furrow.sinks.relational import Constraints, RelationalTable
 
 # Standard SQL types, for the Spark types that the database's dialect has no type of its own for.
@@ -43,7 +44,7 @@ class JdbcTable(RelationalTable):
         self._spark = spark
         self._options = {"numPartitions": str(_DEFAULT_CONNECTIONS), **options}
         self._name = name
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
+        self._dialect = jvm_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(options["url"])
 
     def columns(self) -> StructType | None:
         return self._reader(self._name).load().schema if self._exists(self._name) else None
@@ -51,7 +52,8 @@ class JdbcTable(RelationalTable):
     def read(self) -> DataFrame:
         """All rows, split over the connections by the first whole-number column. Filters reach the database."""
         reader = self._reader(self._name)
-        split = next((column.name for column in reader.load().schema if isinstance(column.dataType, IntegralType)), None)
+        columns = reader.load().schema
+        split = next((column.name for column in columns if isinstance(column.dataType, IntegralType)), None)
         if split is None:
             return reader.load()
         column = self._quote(split)
@@ -92,7 +94,7 @@ class JdbcTable(RelationalTable):
         try:
             rows.write.format("jdbc").options(**self._options, dbtable=staging).mode("append").save()
             if self._numbers(f"SELECT COUNT(*) FROM {staging}")[0] != rows.count():
-                raise RuntimeError(f"a retried task staged rows twice; {self._name} is unchanged, so run the load again")
+                raise RuntimeError(f"a retried task staged rows twice; {self._name} is unchanged, so load it again")
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
@@ -117,7 +119,7 @@ class JdbcTable(RelationalTable):
         return f"{self._quote(column.name)} {sql_type}{' NOT NULL' if is_required else ''}"
 
     def _jvm_type(self, column: StructField) -> Any:
-        return self._spark._jvm.org.apache.spark.sql.types.DataType.fromJson(column.dataType.json())
+        return jvm_class(self._spark, "org.apache.spark.sql.types.DataType").fromJson(column.dataType.json())
 
     def _quote(self, name: str) -> str:
         return self._dialect.quoteIdentifier(name)
@@ -127,9 +129,9 @@ class JdbcTable(RelationalTable):
 
     def _connect(self) -> closing:
         """A connection made the way Spark makes its own, so the same options and jars apply."""
-        jvm = self._spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self._quote(self._name)})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        settings = {**self._options, "dbtable": self._quote(self._name)}
+        settings = jvm_class(self._spark, "org.apache.spark.api.python.PythonUtils").toScalaMap(settings)
+        options = jvm_class(self._spark, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
         return closing(self._dialect.createConnectionFactory(options).apply(-1))
 
     def _exists(self, name: str) -> bool:

@@ -43,16 +43,26 @@ class RecordLog:
     def batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH_ID}={batch_id}"
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self.batch_folder(batch_id).exists()
+
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = (), note: str | None = None) -> bool:
         """Commit the log's columns of `rows`, and `note` with them. False if the batch was already there."""
-        target = self.batch_folder(batch_id)
-        if target.exists():
+        if self.has_batch(batch_id):
             return False
         staged = self.folder.staging()
-        rows.select(*map(quoted, self.schema.names)).to(self.schema).write.parquet(staged.path, partitionBy=partition_by)
+        stored = rows.select(*map(quoted, self.schema.names)).to(self.schema)
+        stored.write.parquet(staged.path, partitionBy=partition_by)
         if note is not None:
             staged.write_text(_NOTE, note)
-        staged.publish_as(target)
+        return self.commit(staged, batch_id)
+
+    def commit(self, staged: Folder, batch_id: int) -> bool:
+        """Make a folder of written files the given batch. False if the batch was already there."""
+        if self.has_batch(batch_id):
+            return False
+        self.folder.create()
+        staged.publish_as(self.batch_folder(batch_id))
         return True
 
     def last_note(self) -> str | None:

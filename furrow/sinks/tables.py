@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.folders import Folder
-from furrow.operators.changelog import TOMBSTONE, changes_between, latest_by_key
+from furrow.operators.changelog import TOMBSTONE, changes_between, latest_by_key, without_tombstones
 from furrow.operators.joins import having_keys
 from furrow.sinks.record_log import BATCH_ID, RecordLog, as_schema, no_rows
 
@@ -28,7 +28,7 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
-        """Apply at most one change per key, a true `is_tombstone` deleting it. False if the batch was applied before."""
+        """Apply at most one change per key, a true `is_tombstone` deleting it. False for a repeated batch."""
         if TOMBSTONE not in changes.columns:
             changes = changes.withColumn(TOMBSTONE, F.lit(False))
         was_written = self.changelog.append(changes, batch_id)
@@ -47,13 +47,15 @@ class KeyedTable:
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
-        return self.changelog.read_batch(batch_id).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+        return without_tombstones(self.changelog.read_batch(batch_id))
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether nothing at all had been written by then."""
         return not any(self._parts(before))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table now, or as batch `before` found it.
 
         `matching` keeps the keys that agree with one of its rows, and `where` those that pass a test.
@@ -105,5 +107,7 @@ class VersionedTable:
             for name in folder.names()
             if name.startswith(f"{self._partition_by}=")
         }
+        if not newest:
+            return no_rows(versions.folder.spark, schema)
         reader = versions.folder.spark.read.schema(schema).option("basePath", versions.folder.path)
-        return reader.parquet(*newest.values()).select(schema.names) if newest else no_rows(versions.folder.spark, schema)
+        return reader.parquet(*newest.values()).select(schema.names)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import utf8_bytes
 from furrow.operators.changelog import TOMBSTONE
+from furrow.sinks.quarantine import REFUSED
+from furrow.sources.tables import RAW_COLUMNS
 
-_ENVELOPE = {"topic", "log_partition", "log_offset", "record_ts", "ts_type", "record_key", "headers", TOMBSTONE}
+_ENVELOPE = {*RAW_COLUMNS, TOMBSTONE, REFUSED}
 
 
 def from_broker(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from furrow.formats.schemas import Field
 
-_PATTERN_PIECE = re.compile(r"(?:\[(?P<set>[^]^\\]+)]|\\(?P<escaped>\W)|(?P<plain>[^][\\{}()|*+?.^$]))(?:\{(?P<times>\d+)})?")
+_PATTERN_PIECE = re.compile(
+    r"(?:\[(?P<set>[^]^\\]+)]|\\(?P<escaped>\W)|(?P<plain>[^][\\{}()|*+?.^$]))(?:\{(?P<times>\d+)})?"
+)
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ class Pattern:
             for piece in pieces
             for _ in range(int(piece["times"] or 1))
         ]
-        return F.concat(*[_one_of(alphabet, F.xxhash64(draw, F.lit(place))) for place, alphabet in enumerate(alphabets)])
+        draws = [F.xxhash64(draw, F.lit(place)) for place in range(len(alphabets))]
+        return F.concat(*map(_one_of, alphabets, draws))
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,8 @@ def generate(
     A rule may also be given as plain configuration, such as `{"rule": "range", "low": 0, "high": 80}`.
     """
     seq = F.col("seq")
-    columns = {name: _as_rule(rule).value(seq, F.xxhash64(F.lit(seed), F.lit(name), seq)) for name, rule in rules.items()}
+    draws = {name: F.xxhash64(F.lit(seed), F.lit(name), seq) for name in rules}
+    columns = {name: _as_rule(rule).value(seq, draws[name]) for name, rule in rules.items()}
     table = spark.range(rows).toDF("seq").withColumns(columns)
     return table.select("seq", F.col(key_field).cast("string").alias("record_key"), *rules)
 

@@ -11,6 +11,9 @@ from furrow.folders import Folder
 POSITION = ("log_partition", "log_offset")
 ARRIVAL = ("log_offset", "log_partition")
 
+TOPIC_RECORDS = "topic_records"
+SCHEMA_VERSIONS = "schema_versions"
+
 RAW_COLUMNS = ("topic", *POSITION, "record_ts", "ts_type", "record_key", "record_value", "headers")
 
 _LOG = "log_partition int, log_offset bigint, record_ts timestamp"

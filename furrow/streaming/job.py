@@ -13,17 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from furrow.folders import Folder
-from furrow.formats.schemas import Registry
-from furrow.session import cached, new_shared_path, session_defaults
+from furrow.formats.schemas import Registry, Schema
+from furrow.session import is_local, new_shared_path, session_defaults
 from furrow.sinks.jdbc import JdbcTable
+from furrow.sinks.quarantine import Quarantine, accepted
 from furrow.sinks.record_log import RecordLog
 from furrow.sinks.relational import FileTable, RelationalTable
 from furrow.sinks.tables import KeyedTable, VersionedTable
-from furrow.sources.tables import read_table, stream_table
+from furrow.sources.tables import SCHEMA_VERSIONS, SCHEMAS, read_table, stream_table, table_path
 from furrow.streaming.stages import PollStage, StreamStage
 
 # State lives off the heap and is checkpointed as changes. Times are stored in the Parquet type that has
-# statistics, so that filters on them skip row groups. The session's own settings take precedence.
+# statistics, so that filters on them skip row groups. A task that writes to a few folders keeps a file
+# open in each instead of sorting. The session's own settings take precedence.
 _SPARK_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,11 +33,17 @@ _SPARK_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 
-_WATCH_SECONDS = 0.1
+# The default checkpoint manager starts several processes for each file that it writes to a local disk.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-Selector = Callable[[DataFrame], DataFrame]
+_WATCH_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -51,7 +59,7 @@ class Settings:
         stop: When following, stop once this event is set.
         stop_grace_seconds: How long a stop waits for a batch in flight.
         files_per_batch: Work off a backlog in batches of this many files. Jobs that depend on arrival
-            order take later batches as later arrivals, so the files must have been written in log order.
+            order take later batches as later arrivals, and stop if the files are not in log order.
         jdbc: Options of Spark's JDBC source. With them relational tables live in that database, and
             without them in Parquet files.
         documents: Options of a document store's Spark connector, its name under `format`. Without them
@@ -85,7 +93,11 @@ class Job:
         self._scope = ExitStack()
 
     def __enter__(self) -> Self:
-        self._scope.enter_context(session_defaults(self.spark, _SPARK_DEFAULTS))
+        defaults = _SPARK_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.root.is_local() else {})
+        if is_local(self.spark):
+            # Every shuffle partition has a state store of its own, and 200 are too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(2 * self.spark.sparkContext.defaultParallelism)
+        self._scope.enter_context(session_defaults(self.spark, defaults))
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -96,32 +108,52 @@ class Job:
                 self._await_stop()
 
     def table(self, name: str) -> DataFrame:
+        """An input table as it is now."""
         return read_table(self.spark, self._data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
+        """An input table as a stream, from its first record."""
         return stream_table(self.spark, self._data_dir, name, self.settings.files_per_batch)
 
     @cached_property
     def registry(self) -> Registry:
-        return Registry.load(self.table("schema_versions"))
+        """The registered schemas, read when first needed."""
+        return Registry.load(self.table(SCHEMA_VERSIONS))
+
+    def register_schema(self, topic: str, schema_json: str) -> Schema:
+        """Add a schema to the registry as the topic's next version, unless it is there. See `Registry.propose`."""
+        schema = self.registry.propose(topic, schema_json)
+        if schema not in self.registry.schemas:
+            entry = (schema.id, schema.subject, schema.version, schema_json)
+            self.add_input(SCHEMA_VERSIONS, self.spark.createDataFrame([entry], SCHEMAS[SCHEMA_VERSIONS]))
+            del self.registry
+        return schema
+
+    def add_input(self, name: str, rows: DataFrame) -> None:
+        """Append rows to an input table that is a folder."""
+        rows.write.mode("append").parquet(table_path(self._data_dir, name))
 
     def topic_folder(self, name: str) -> Folder:
         return self.root / f"topics/{name}"
 
     def topic(self, name: str, schema: StructType | str) -> RecordLog:
+        """An output topic, to which a stage appends its batches."""
         return RecordLog(self.topic_folder(name), schema)
 
     def revised_topic(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """A topic of revisions: its changelog holds them all, and reading it gives the last of each key."""
         return KeyedTable(self.topic_folder(name), schema, keys)
 
-    def quarantine(self, name: str, schema: StructType | str) -> RecordLog:
-        return RecordLog(self.root / f"quarantine/{name}", schema)
+    def quarantine(self, name: str, like: DataFrame) -> Quarantine:
+        """The quarantine for checked rows shaped like `like`."""
+        return Quarantine(self.root / f"quarantine/{name}", like)
 
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+        """An output table that stages upsert into."""
         return KeyedTable(self.root / f"tables/{name}", schema, keys)
 
     def relational_table(self, name: str) -> RelationalTable:
+        """A table in the database that the settings name, or else in the job's folder."""
         if self.settings.jdbc:
             return JdbcTable(self.spark, self.settings.jdbc, name)
         return FileTable(self.root / f"tables/{name}")
@@ -151,19 +183,11 @@ class Job:
         self.start(name, stream.writeStream.format("parquet").option("path", topic.folder.path))
         return topic
 
-    def publish_checked(
-        self, name: str, stream: DataFrame, accepted: Selector, refused: Selector
-    ) -> tuple[RecordLog, RecordLog]:
-        """Start a stage that feeds a topic and its quarantine from one pass over a stream."""
-        topic, quarantine = self.topic(name, accepted(stream).schema), self.quarantine(name, refused(stream).schema)
-
-        def split(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                topic.append(accepted(batch), batch_id)
-                quarantine.append(refused(batch), batch_id)
-
-        self.for_each_batch(name, stream, split)
-        return topic, quarantine
+    def publish_checked(self, name: str, stream: DataFrame) -> RecordLog:
+        """Start a stage that feeds a topic and its quarantine from one pass over a stream of checked rows."""
+        topic, quarantine = self.topic(name, accepted(stream).schema), self.quarantine(name, stream)
+        self.for_each_batch(name, stream, lambda batch, batch_id: quarantine.sift(batch, batch_id, topic))
+        return topic
 
     def maintain(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """Start a stage that upserts the changed groups of a streaming aggregate into a table."""

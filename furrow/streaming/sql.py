@@ -45,7 +45,9 @@ def push(job: Job, name: str, results: DataFrame, deliver: Callable[[DataFrame],
     return topic
 
 
-def maintain_groups(job: Job, name: str, groups: DataFrame, keys: Sequence[str], having: str | None = None) -> KeyedTable:
+def maintain_groups(
+    job: Job, name: str, groups: DataFrame, keys: Sequence[str], having: str | None = None
+) -> KeyedTable:
     """Start a stage that keeps a streaming aggregate as a table. Groups with a null key are left out.
 
     Give a condition on the groups as `having` rather than in the query: a group that stops meeting it is

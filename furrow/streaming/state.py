@@ -5,7 +5,8 @@ in streaming aggregates or in keyed tables, and advanced with operators that spr
 reads the state as it found it the first time, so replaying it gives the same result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,66 @@ from furrow.functions.columns import ColumnOrName
 from furrow.functions.time import time_literal
 from furrow.operators.running import Running, with_running
 from furrow.operators.sessions import activity_spans, merge_spans
+from furrow.operators.windows import ClosingWindows
 from furrow.session import cached
+from furrow.sinks.record_log import RecordLog
 from furrow.sinks.tables import KeyedTable
 from furrow.streaming.job import Job
 
 _IS_NEW = "_is_new"
 
 
+class OutOfOrderError(RuntimeError):
+    """A batch holds records from before those already processed, in a job whose result depends on their order."""
+
+
+def check_log_order(earlier: DataFrame, batch: DataFrame, partition: Sequence[str], offset: str) -> None:
+    """Raise unless the batch continues each partition after the `earlier` records. Reads only their tail."""
+    starts = batch.groupBy(*partition).agg(F.min(offset).alias("start"))
+    tail = earlier.where(F.col(offset) >= F.lit(starts.agg(F.min("start")).first()[0]))
+    ends = tail.groupBy(*partition).agg(F.max(offset).alias("end"))
+    both = starts.unionByName(ends, allowMissingColumns=True).groupBy(*partition)
+    if clash := both.agg(F.min("start").alias("start"), F.max("end").alias("end")).where("start <= end").first():
+        raise OutOfOrderError(
+            f"{offset} {clash.start} arrived after {clash.end}; write the input files in log order, "
+            "or run the job into a new output folder without files_per_batch"
+        )
+
+
+def check_continues(topic: RecordLog, batch: DataFrame, batch_id: int) -> None:
+    """Like `check_log_order`, against the source positions that the batch before wrote to `topic`."""
+    if batch_id > 0:
+        check_log_order(topic.read_batch(batch_id - 1), batch, ["log_partition"], "log_offset")
+
+
+class StreamClock:
+    """Drops late records from batch to batch. The state is the last offset and greatest time of each clock."""
+
+    def __init__(self, folder: Folder, windows: ClosingWindows, like: DataFrame):
+        self._windows = windows
+        self._clock = clock = windows.clock
+        self._table = KeyedTable(folder, like.select(*clock.keys, clock.offset, clock.time).schema, clock.keys)
+
+    @contextmanager
+    def on_time(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Store the clocks after this batch, and lend out its records that are not late, with their windows."""
+        clock, ticks = self._clock, batch.select(self._table.schema.names)
+        if not self._table.is_empty(before=batch_id):
+            # A stored clock closes the same windows as one record that has its last offset and greatest time.
+            stored = self._table.read(before=batch_id)
+            check_log_order(stored, batch, clock.keys, clock.offset)
+            ticks = ticks.unionByName(stored)
+        with cached(self._windows.crossings(ticks)) as crossings:
+            self._table.upsert(crossings.groupBy(*clock.keys).agg(*clock.furthest()), batch_id)
+            yield self._windows.judge(batch, crossings).where(~self._windows.is_late())
+
+    def time_before(self, batch_id: int) -> Column:
+        """The greatest time that any clock had reached when that batch began, as a literal; null if none had."""
+        if self._table.is_empty(before=batch_id):
+            return F.lit(None).cast("timestamp")
+        return time_literal(self._table.read(before=batch_id), F.max(self._clock.time))
+
+
 class RunningState:
     """Running aggregates that continue from batch to batch. The state is one row per key."""
 
@@ -68,7 +122,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     values = [name for name in stream.columns if name not in keys]
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     firsts = stamped.groupBy(*keys).agg(
-        F.min_by(F.struct(*values), F.struct("_batch_time", *order)).alias("_first"),
+        F.min_by(F.struct(*values), F.struct(*order)).alias("_first"),
         (F.min("_batch_time") == F.max("_batch_time")).alias(_IS_NEW),
     )
     return firsts.where(_IS_NEW).select(*keys, "_first.*").select(stream.columns)

@@ -1,5 +1,14 @@
+"""Fixtures, and running the Spark tests side by side.
+
+A Spark job on a few rows spends its time planning on one thread. So every test gets a session and folders
+of its own, and tests that need nothing else are started ahead on a thread pool. `--workers 1` turns that off.
+"""
+
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,25 +16,58 @@ from pyspark.sql import SparkSession
 from furrow import Settings, build_session
 from furrow.operators.chunks import CHUNK_ROWS_OPTION
 from furrow.operators.joins import BROADCAST_BYTES_OPTION
+from furrow.plans.productions import titles_table
+from furrow.sinks.record_log import RecordLog
 from furrow.sources.tables import SCHEMAS
 from tests.support.awkward_tables import awkward_tables
 from tests.support.plain_avro import registry_records
-from tests.support.tables import DataFolder, options
+from tests.support.tables import DataFolder
+
+# The tests run thousands of tiny Spark jobs, for which the JVM's optimising compiler only costs time.
+_QUICK_START = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages"
+)
+
+# Under these options a key with a few dozen rows is heavy, and no table is small enough to broadcast.
+_AS_IF_LARGE = {CHUNK_ROWS_OPTION: 20, BROADCAST_BYTES_OPTION: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+_OWN_FIXTURES = {"spark", "data", "inputs", "settings", "scratch"}
+_SHARED_FIXTURES = {"sample", "awkward", "empty", "crashing_folders"}
+_STARTED = pytest.StashKey[Future]()
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--workers", type=int, default=min(os.cpu_count(), 8), help="Spark tests to run at a time")
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started ahead, instead of running it again."""
+    if _STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_STARTED].result()
+    return True
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A small local session, in a time zone that is neither UTC nor a whole number of hours from it."""
+def shared_spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A local session, in a time zone that is neither UTC nor a whole number of hours from it."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "furrow tests",
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {_QUICK_START}",
+            "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.maxMetadataStringLength": "10000",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,7 +82,7 @@ def sample() -> DataFolder:
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory) -> DataFolder:
+def awkward(shared_spark, tmp_path_factory) -> DataFolder:
     folder = DataFolder(tmp_path_factory.mktemp("awkward"))
     for name, rows in awkward_tables(seed=1).items():
         folder.add(name, rows)
@@ -48,7 +90,7 @@ def awkward(spark, tmp_path_factory) -> DataFolder:
 
 
 @pytest.fixture(scope="session")
-def empty(spark, tmp_path_factory) -> DataFolder:
+def empty(shared_spark, tmp_path_factory) -> DataFolder:
     """A registry, and no row in any other table."""
     folder = DataFolder(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
@@ -56,28 +98,86 @@ def empty(spark, tmp_path_factory) -> DataFolder:
     return folder
 
 
+@pytest.fixture(scope="session")
+def crashing_folders() -> Iterator[list[str]]:
+    """Output folders in which a job crashes right after each commit."""
+    folders, commit = [], RecordLog.commit
+
+    def commit_then_crash(log: RecordLog, *arguments: Any) -> bool:
+        was_new = commit(log, *arguments)
+        if was_new and log.folder.path.startswith(tuple(folders)):
+            raise RuntimeError("simulated crash")
+        return was_new
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RecordLog, "commit", commit_then_crash)
+        yield folders
+
+
+@pytest.fixture(scope="session")
+def start_ahead(request, shared_spark, empty) -> Iterator[None]:
+    workers = request.config.getoption("workers")
+    # PySpark sets up its callbacks during the first streaming job, and that is not safe to do twice at once.
+    titles_table(shared_spark, empty.path)
+    pool = ThreadPoolExecutor(workers)
+    for test in request.session.items if workers > 1 else ():
+        names, given = inspect.signature(test.function).parameters.keys(), _parameters(test)
+        if "spark" in names and names <= _OWN_FIXTURES | _SHARED_FIXTURES | given.keys() and _STARTED not in test.stash:
+            shared = {name: request.getfixturevalue(name) for name in names & _SHARED_FIXTURES}
+            arguments = given | shared | _own_fixtures(test, request)
+            test.stash[_STARTED] = pool.submit(test.function, **{name: arguments[name] for name in names})
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def large_data_paths(spark) -> Iterator[None]:
-    """Makes operators treat small test tables as they would huge ones: keys are heavy and nothing fits."""
-    with options(spark, {CHUNK_ROWS_OPTION: 20, BROADCAST_BYTES_OPTION: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield
+def own(request, start_ahead) -> dict[str, Any]:
+    return _own_fixtures(request.node, request)
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward as if large"])
-def data(request) -> DataFolder:
+@pytest.fixture
+def spark(own) -> SparkSession:
+    """A session whose options and views no other test sees."""
+    return own["spark"]
+
+
+@pytest.fixture(params=["sample", "awkward", pytest.param("awkward", marks=pytest.mark.as_if_large, id="as if large")])
+def data(own) -> DataFolder:
     """Each set of input tables in turn."""
-    if request.param.endswith("large"):
-        request.getfixturevalue("large_data_paths")
-    return request.getfixturevalue(request.param.split()[0])
+    return own["data"]
 
 
 @pytest.fixture
-def inputs(tmp_path) -> DataFolder:
+def inputs(own) -> DataFolder:
     """An empty input folder for a test to fill."""
-    return DataFolder(tmp_path / "inputs")
+    return own["inputs"]
 
 
 @pytest.fixture
-def settings(tmp_path) -> Settings:
+def settings(own) -> Settings:
     """Settings under which a second run of a job resumes the first."""
-    return Settings(output_dir=str(tmp_path / "outputs"))
+    return own["settings"]
+
+
+@pytest.fixture
+def scratch(own):
+    """A folder for anything else."""
+    return own["scratch"]
+
+
+def _parameters(test: pytest.Item) -> dict[str, Any]:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _own_fixtures(test: pytest.Item, request: pytest.FixtureRequest) -> dict[str, Any]:
+    session = request.getfixturevalue("shared_spark").newSession()
+    for name, value in _AS_IF_LARGE.items() if test.get_closest_marker("as_if_large") else ():
+        session.conf.set(name, value)
+    folder, tables = request.getfixturevalue("tmp_path_factory").mktemp("test"), _parameters(test).get("data")
+    return {
+        "spark": session,
+        "data": tables and request.getfixturevalue(tables),
+        "inputs": DataFolder(folder / "inputs"),
+        "settings": Settings(output_dir=str(folder / "outputs")),
+        "scratch": folder,
+    }

@@ -81,14 +81,16 @@ def _sensor_reading(draw: _Draw, position: Record) -> Record:
     return {
         "sensor_id": sensor,
         "measured_at": draw.mostly(on_grid, sent, None, before_epoch, sent + day, sent - day - timedelta.resolution),
-        "temperature": 21.3 if sensor == "stuck" else draw.mostly(round(draw.gauss(34, 3), 1), *_ODD_FLOATS, share=0.88),
+        "temperature": (
+            21.3 if sensor == "stuck" else draw.mostly(round(draw.gauss(34, 3), 1), *_ODD_FLOATS, share=0.88)
+        ),
         "humidity": draw.mostly(round(draw.gauss(31, 5), 1), *_ODD_FLOATS),
         "soil_fertility": 40.1 if sensor == "stuck" else draw.mostly(draw.uniform(30, 90), *_ODD_FLOATS),
     }
 
 
 def _temperature_reading(draw: _Draw) -> Record:
-    skipped_by_summer_time = datetime(2026, 10, 4, 2, 30)
+    skipped_by_summer_time, before_epoch = datetime(2026, 10, 4, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)
     return {
         "record_key": draw.mostly("7", *_DEVICE_KEYS, "unregistered", share=0.35),
         "is_tombstone": draw.random() < 0.1,
@@ -96,7 +98,7 @@ def _temperature_reading(draw: _Draw) -> Record:
         "device_id": draw.mostly(7, None, -1, 0, 64, 2**63 - 1, -(2**63)),
         "temperature": draw.mostly(draw.randint(25, 45), None, -5, -2, _INT_MAX, -_INT_MAX - 1),
         "humidity": draw.mostly(draw.randint(0, 99), None, -65),
-        "read_at": draw.choice([None, skipped_by_summer_time, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime.max]),
+        "read_at": draw.choice([None, skipped_by_summer_time, before_epoch, datetime.max]),
     }
 
 
@@ -194,12 +196,14 @@ def _topic_records(draw: _Draw) -> list[Record]:
         for position in draw.positions(130, partitions=1 if topic == "devices" else 3):
             value = frame(draw.choice(own), _payload(draw, has_float_measures=topic == "sensor-telemetry"))
             cut, noise = value[: draw.randrange(len(value))], value[:5] + draw.randbytes(draw.randrange(30))
-            damaged = [None, b"", cut, cut, noise, noise, value + b"more", b"\xff\xfe", b"\0\xff\xff\xff\xff" + value[5:]]
-            damaged += [frame(registry[0], {"id": 1, "temperature": 2}), frame(registry[0], {"id": 1, "temperature": 2**31})]
+            unknown_id = b"\0\xff\xff\xff\xff" + value[5:]
+            damaged = [None, b"", cut, cut, noise, noise, value + b"more", b"\xff\xfe", unknown_id]
+            damaged += [frame(registry[0], {"id": 1, "temperature": number}) for number in (2, 2**31)]
             if topic == "temperature-telemetry":
                 members = ["30", "30.0", '"30"', str(2**31), '1, "temperature": -2', '3, "humidity": 4', "3} x"]
                 damaged += [f' {{"id": {2**40}, "temperature": {text}}}\n'.encode() for text in members] * 2
-            clients = [{"header_key": "client", "header_value": name} for name in (b"java", b"Java", b"", b"\xff", None)]
+            names = (b"java", b"Java", b"", b"\xff", None)
+            clients = [{"header_key": "client", "header_value": name} for name in names]
             headers = draw.choices([*clients, {"header_key": "Client", "header_value": b"x"}], k=draw.randrange(4))
             record = {
                 "topic": topic,

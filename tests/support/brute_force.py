@@ -210,6 +210,45 @@ def devices_inferred_stream(data):
         yield *position(record), _text(record["record_key"]), *fields.values()
 
 
+def _changelog(data: DataFolder, topic: str) -> dict[str, list[Record]]:
+    """The tombstones and decodable records of each text key, with their `fields`."""
+    registry = data.records("schema_versions")
+    records = [
+        record | {"fields": unframe(record, registry)[2]}
+        for record in data.records("topic_records")
+        if record["topic"] == topic and _text(record["record_key"]) is not None and not unframe(record, registry)[0]
+    ]
+    return grouped(records, lambda record: _text(record["record_key"]))
+
+
+@job
+def devices_inferred_table(data):
+    for key, changes in _changelog(data, "devices").items():
+        if (last := max(changes, key=arrival))["fields"]:
+            yield *position(last), key, *last["fields"].values()
+
+
+@job
+def critical_temperature_wire(data):
+    devices = _changelog(data, "devices")
+    for record, _, reading in decoded(data, "temperature-telemetry"):
+        key = _text(record["record_key"])
+        earlier = [change for change in devices[key] if change["record_ts"] <= record["record_ts"]]
+        if earlier and (device := max(earlier, key=itemgetter("record_ts", "log_offset"))["fields"]):
+            threshold = device["temperature_threshold"]
+            if (excess := reading["temperature"] - threshold) > 0:
+                level = "HIGH" if excess >= 5 else "WARNING"
+                yield *position(record), key, reading["id"], reading["temperature"], threshold, excess, level
+
+
+@job
+def high_temperature_wire(data):
+    for record, _, reading in decoded(data, "temperature-telemetry"):
+        if reading["temperature"] >= 30:
+            key = None if record["record_key"] is None else record["record_key"].hex()
+            yield *position(record), key, record["record_value"].hex()
+
+
 @job
 def users_export(data):
     return [tuple(fields.values()) for _, _, fields in decoded(data, "users")]

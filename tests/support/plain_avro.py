@@ -26,6 +26,7 @@ def record_schema(**types: Any) -> str:
 def registry_records() -> list[Record]:
     """A registry for the built test tables. Its ids include a negative one and one above 16 bits."""
     reading = {"id": "long", "temperature": "int"}
+    humid_reading = reading | {"humidity": ["null", "int"]}
     user = {"userid": "string", "regionid": "string", "gender": "string"}
     sale = {"transaction_id": "string", "product_id": "string", "category": "string", "quantity": "int"}
     device = {"id": "long", "serial": "string", "firmware": "string", "model": "string", "temperature_threshold": "int"}
@@ -34,8 +35,8 @@ def registry_records() -> list[Record]:
     alert = {"sensor_id": "string", "alert_type": _ALERT_TYPE, "timestamp": _TIMESTAMP, "details": "string"}
     entries = [
         (1, "temperature-telemetry", 1, reading),
-        (2, "temperature-telemetry", 2, reading | {"humidity": ["null", "int"]}),
-        (70000, "temperature-telemetry", 3, reading | {"humidity": ["null", "int"], "read_at": ["null", _LOCAL_TIMESTAMP]}),
+        (2, "temperature-telemetry", 2, humid_reading),
+        (70000, "temperature-telemetry", 3, humid_reading | {"read_at": ["null", _LOCAL_TIMESTAMP]}),
         (-4, "sensor-telemetry", 1, {"sensor_id": "string", "timestamp": _TIMESTAMP} | measures),
         (5, "sensor-alerts", 1, alert),
         (8, "sales_transactions", 1, sale | {"price": "float", "timestamp": _TIMESTAMP}),
@@ -46,7 +47,7 @@ def registry_records() -> list[Record]:
         (23, "devices", 1, device | {"latitude": "double", "longitude": "double"}),
     ]
     return [
-        {"schema_id": id_, "subject": f"{topic}-value", "schema_version": version, "schema_json": record_schema(**types)}
+        dict(schema_id=id_, subject=f"{topic}-value", schema_version=version, schema_json=record_schema(**types))
         for id_, topic, version, types in entries
     ]
 

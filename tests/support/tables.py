@@ -3,12 +3,14 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ from furrow.sources.tables import SCHEMAS
 
 Record = dict[str, Any]
 
+# Runs a test as it is, and again with the operators taking their paths for huge tables.
+small_and_large = pytest.mark.parametrize("size", ["small", pytest.param("large", marks=pytest.mark.as_if_large)])
+
 
 class DataFolder:
     """A folder of input tables that a test can read, query with DuckDB, and add files to."""
@@ -68,6 +73,23 @@ def options(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, with `columns` as DDL."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def at(seconds: float) -> datetime:
+    """An instant that many seconds after a fixed UTC midnight."""
+    return datetime(2026, 7, 6, tzinfo=UTC) + timedelta(seconds=seconds)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, without running it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def records_of(result: DataFrame) -> list[Record]:
     return result.toArrow().to_pylist()
 
