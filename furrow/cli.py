@@ -21,6 +21,7 @@ from furrow.streaming.job import Settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line, by default on the arguments of this process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -79,7 +80,8 @@ def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None
             config[name] = getattr(arguments, name)
     if "data_dir" not in config:
         parser.error("give the input folder as --data-dir or as data_dir in the configuration")
-    data_dir, spark_conf = config.pop("data_dir"), config.pop("spark", {})
+    data_dir = config.pop("data_dir")
+    spark_conf = config.pop("spark", {})
     parameters = config.pop("parameters", {}) | dict(_parameter(text, signature) for text in arguments.set)
 
     def show(rows: DataFrame) -> None:

@@ -26,12 +26,14 @@ class Folder:
         return self._files.exists(self._location)
 
     def is_local(self) -> bool:
+        """Whether the path is on a disk of this machine, or one mounted on it."""
         return self._files.getScheme() == "file"
 
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
     def create(self) -> "Folder":
+        """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._location)
         return self
 
@@ -65,6 +67,7 @@ class Folder:
         staged.publish_as(self / name)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
         stream = self._files.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()

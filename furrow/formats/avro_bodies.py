@@ -104,7 +104,8 @@ class _Cursors:
     def _bytes(self, present: np.ndarray, is_text: bool) -> pa.Array:
         size = self._number(present, 0, np.iinfo(np.int64).max)
         self.intact &= size <= self.end - self.at
-        start, self.at = self.at, self.at + np.where(self.intact, size, 0)
+        start = self.at
+        self.at = self.at + np.where(self.intact, size, 0)
 
         # Seen through these offsets, the wanted values are every second element of the buffer.
         bounds = np.column_stack([start, self.at]).ravel()

@@ -22,6 +22,7 @@ UNDECODED = (*RAW_COLUMNS, "schema_id")
 
 
 def is_framed(value: ColumnOrName = "record_value") -> Column:
+    """Whether a value starts like framed Avro. Says nothing about its id or its body."""
     return (F.length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(MAGIC))
 
 

@@ -29,13 +29,14 @@ def encode(rows: DataFrame, schema: Schema, name: str = "record_value") -> DataF
 def encode_by_writer(rows: DataFrame, writers: Mapping[Schema, Column], name: str = "record_value") -> DataFrame:
     """Like `encode`, using for each row the first schema whose condition holds; null if none does.
 
-    Each field's stored value and leading number get columns of their own. That computes them once, and
-    keeps the generated code small enough for the JVM to compile.
+    Each field's stored value and leading number get columns of their own, so that they are computed once.
     """
     types = {column.name: column.dataType for column in rows.schema}
     values, numbers, fits, encoded = {}, {}, {}, {}
     for place, field in enumerate(dict.fromkeys(field for schema in writers for field in schema.fields)):
-        value, number, given = f"_value_{place}", f"_number_{place}", _given(field, types)
+        value = f"_value_{place}"
+        number = f"_number_{place}"
+        given = _given(field, types)
         values[value] = _stored(field, given, types.get(field.name))
         numbers[number] = F.expr(f"coalesce({_leading_number(field, value)}, 0L)")
         fits[field] = F.isnotnull(value) | given.isNull() if field.nullable else F.isnotnull(value)

@@ -60,7 +60,10 @@ class Field:
 
     @classmethod
     def parse(cls, entry: dict[str, Any]) -> "Field":
-        name, declared, null_branch = entry["name"], entry["type"], None
+        """A field from its entry in a schema's `fields`."""
+        name = entry["name"]
+        declared = entry["type"]
+        null_branch = None
         if isinstance(declared, list):
             if len(declared) != 2 or "null" not in declared:
                 raise SchemaError(f"field {name!r}: the only supported union is null with one other type")
@@ -123,6 +126,7 @@ class Schema:
     fields: tuple[Field, ...]
 
     def field(self, name: str) -> Field | None:
+        """The field of that name, if this version has it."""
         return next((field for field in self.fields if field.name == name), None)
 
     @property
@@ -131,6 +135,7 @@ class Schema:
 
 
 def parse_fields(schema_json: str) -> tuple[Field, ...]:
+    """The fields of a flat record schema. Raises `SchemaError` for any other schema."""
     schema = json.loads(schema_json)
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise SchemaError("only record schemas are supported")
@@ -162,6 +167,7 @@ def _mismatch(wanted: Field, written: Field | None) -> str | None:
 
 
 def subject_of(topic: str) -> str:
+    """The name under which the schemas of a topic's values are registered."""
     return topic + SUBJECT_SUFFIX
 
 

@@ -23,10 +23,12 @@ def lower_hex(data: ColumnOrName) -> Column:
 
 
 def key_hex() -> Column:
+    """The bytes of `record_key` for display, as the column `key_hex`."""
     return lower_hex("record_key").alias("key_hex")
 
 
 def value_hex() -> Column:
+    """The bytes of `record_value` for display, as the column `value_hex`."""
     return lower_hex("record_value").alias("value_hex")
 
 

@@ -26,15 +26,22 @@ def instant(moment: str | datetime) -> Column:
         moment = datetime.fromisoformat(moment)
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))
+    return _from_micros((moment - _EPOCH) // timedelta(microseconds=1))
 
 
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:
     """Compute one timestamp over `rows` now. As a literal it reaches the scans that it is compared with."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))
+    return _from_micros(rows.agg(F.unix_micros(aggregate)).first()[0])
+
+
+def within_times_of(rows: DataFrame, time: str) -> Column:
+    """A test for the column `time` to lie in the range that it has in `rows`, with bounds that reach a scan."""
+    bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.col(time).between(*map(_from_micros, bounds))
 
 
 def shift(time: ColumnOrName, seconds: float) -> Column:
+    """The instant that many seconds later, or earlier if they are negative."""
     return F.timestamp_micros(F.unix_micros(time) + micros(seconds))
 
 
@@ -57,6 +64,7 @@ def part_of_day(time: ColumnOrName, seconds: int) -> Column:
 
 
 def utc_date(time: ColumnOrName) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(window_number(time, DAY).cast("int"))
 
 
@@ -93,6 +101,10 @@ def parse_utc(text: ColumnOrName, pattern: str) -> Column:
     return F.when(_in_calendar(F.unix_millis(parsed), first_year=1), parsed)
 
 
+def _from_micros(since_epoch: int | None) -> Column:
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
+
+
 def _in_calendar(millis: ColumnOrName, first_year: int) -> Column:
     first, last = datetime(first_year, 1, 1), datetime.max
     step = timedelta(milliseconds=1)

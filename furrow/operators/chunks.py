@@ -16,11 +16,12 @@ from pyspark.sql.types import ArrayType
 from furrow.functions.columns import ColumnOrName, as_column, quoted
 
 CHUNK_ROWS_OPTION = "spark.furrow.chunkRows"
-DEFAULT_CHUNK_ROWS = 32_768
+DEFAULT_CHUNK_ROWS = 16_384
 
-# On inputs with more rows than MAX_CUTS chunks would hold, the chunks grow instead of the plan.
+# On inputs with more rows than this many chunks would hold, the chunks grow instead of the plan.
 MAX_CUTS = 16_384
 
+_CUTS_PER_PARTITION = 16
 _SAMPLES_PER_CHUNK = 16
 _FEW_PARTITIONS = 64
 _POSITION = "_position"
@@ -88,9 +89,15 @@ def plan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """
     chunk_rows = rows_per_chunk(rows.sparkSession)
     per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(_position(keys, order).alias("position"), F.rand(0).alias("draw"))
+    sample = sample.where(F.col("draw") < per_chunk / chunk_rows)
+    if partitions > _FEW_PARTITIONS:
+        # Each of these tasks applies the limit below first, so that no task has to read the whole sample.
+        sample = sample.repartition(math.isqrt(partitions), "draw")
     cuts = (
-        _least_drawn(sample.where(F.col("draw") < per_chunk / chunk_rows), MAX_CUTS * per_chunk)
+        sample.orderBy("draw")
+        .limit(_most_cuts(rows.sparkSession, partitions) * per_chunk)
         .withColumn("rank", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
         .where(F.col("rank") % per_chunk == 0)
         .select("position.key", (F.col("rank") / per_chunk).cast("int"), F.to_json("position", _EXACT_TIMES))
@@ -99,12 +106,9 @@ def plan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return Chunks(keys, order, sorted(Cut(*cut) for cut in cuts)) if cuts else None
 
 
-def _least_drawn(sample: DataFrame, limit: int) -> DataFrame:
-    """Thin a sample to `limit` rows. A cluster does it in two steps, so that no task sees the whole sample."""
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if partitions > _FEW_PARTITIONS:
-        sample = sample.repartition(math.isqrt(partitions), "draw")
-    return sample.orderBy("draw").limit(limit)
+def _most_cuts(spark: SparkSession, partitions: int) -> int:
+    """Enough cuts to load the partitions evenly, or as many as it takes if the session asks for a chunk size."""
+    return MAX_CUTS if spark.conf.get(CHUNK_ROWS_OPTION, None) else min(partitions * _CUTS_PER_PARTITION, MAX_CUTS)
 
 
 def _key_hash(keys: Sequence[str]) -> str:

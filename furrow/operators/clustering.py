@@ -23,7 +23,9 @@ def standardised(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 def with_equal_groups(rows: DataFrame, order: Sequence[ColumnOrName], groups: int, name: str) -> DataFrame:
     """Number `groups` runs of equal size along `order` from 0, like `ntile`, without one task sorting all."""
     ranked = with_running(rows, [], order, {"_rank": count(), "_rows": count().overall()})
-    index, size, larger = F.col("_rank") - 1, F.floor(F.col("_rows") / groups), F.col("_rows") % groups
+    index = F.col("_rank") - 1
+    size = F.floor(F.col("_rows") / groups)
+    larger = F.col("_rows") % groups
     group = F.when(index < larger * (size + 1), index / (size + 1)).otherwise((index - larger) / size)
     return ranked.select(*rows.columns, group.cast("int").alias(name))
 

@@ -38,7 +38,8 @@ def ordered_fold(
     a task should hold, the keys are sorted and packed into numbered chunks in parallel, and each key's state
     is then handed from chunk to chunk. A pass reads only its own chunks and the keys that are still going.
     """
-    sums, limit = sums or {}, rows_per_chunk(rows.sparkSession, _FOLD_CHUNK_ROWS)
+    sums = sums or {}
+    limit = rows_per_chunk(rows.sparkSession, _FOLD_CHUNK_ROWS)
     in_order = F.sort_array(F.collect_list(F.struct(*order, as_column(value).alias("_value"))))["_value"]
     pack = [*(F.sum(addend).alias(total) for total, addend in sums.items()), in_order.alias("_values")]
 
@@ -56,7 +57,8 @@ def ordered_fold(
     meet += [F.first(part, ignorenulls=True).alias(part) for part in (name, "_values")]
 
     first = fold_from(initial, chunks.where(F.col("chunk") == 0).drop("chunk"))
-    folder, reader = new_shared_path(rows.sparkSession), rows.sparkSession.read.schema(first.schema)
+    folder = new_shared_path(rows.sparkSession)
+    reader = rows.sparkSession.read.schema(first.schema)
     first.write.parquet(f"{folder}/chunk=0")
     for number in range(1, math.ceil(largest / limit)):
         going = reader.parquet(f"{folder}/chunk={number - 1}").where(~F.col("_is_last"))

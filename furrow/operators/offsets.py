@@ -7,6 +7,7 @@ from furrow.functions.columns import all_of
 from furrow.operators.changelog import latest_by_key
 from furrow.operators.joins import Lookup, fits_broadcast
 from furrow.operators.running import maximum, minimum, total, with_running
+from furrow.session import materialize
 
 PARTITION = ("topic", "log_partition")
 
@@ -53,7 +54,7 @@ def with_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     Commits and records are merged and swept from the end of each partition, so a record is counted once
     however many groups have yet to read it.
     """
-    stretches = _stretches_between_commits(records, commits)
+    stretches = materialize(_stretches_between_commits(records, commits))
     merged = commits.withColumns({"_offset": F.col("next_offset"), "_is_commit": F.lit(True)}).unionByName(
         stretches.withColumn("_is_commit", F.lit(False)), allowMissingColumns=True
     )

@@ -40,7 +40,8 @@ def median_and_spread(rows: DataFrame, keys: Sequence[str], value: ColumnOrName)
 
 
 def _with_median(counts: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
-    twice_so_far, everything = F.col("_so_far") * 2, F.col("_everything")
+    twice_so_far = F.col("_so_far") * 2
+    everything = F.col("_everything")
     middles = with_running(
         counts,
         keys,
@@ -103,7 +104,9 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> Data
 
 
 def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    keys, value, weight = list(keys), F.col("value"), F.col("weight")
+    keys = list(keys)
+    value = F.col("value")
+    weight = F.col("weight")
 
     def measure(remaining: DataFrame) -> DataFrame:
         centres = remaining.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("centre"))

@@ -59,7 +59,9 @@ def alert_episodes(
     # Alerts with the same number of calm records before them are one episode, and the next calm record ends it.
     streaks, verdicts = {}, []
     for number, rule in enumerate(rules):
-        value, calm_before, fired_before = F.col(rule.measure), f"_calm_{number}", f"_fired_{number}"
+        value = F.col(rule.measure)
+        calm_before = f"_calm_{number}"
+        fired_before = f"_fired_{number}"
         fires = F.when(~F.isnan(value), rule.fires())
         streaks |= {calm_before: total((~fires).cast("int")).before(), fired_before: latest(fires).before()}
         verdict = F.struct(
@@ -69,7 +71,8 @@ def alert_episodes(
         )
         verdicts.append(F.when(fires | (~fires & F.col(fired_before)), verdict))
 
-    is_alert, is_above = F.isnotnull("alert_value"), F.get(F.lit([rule.above for rule in rules]), "rule")
+    is_alert = F.isnotnull("alert_value")
+    is_above = F.get(F.lit([rule.above for rule in rules]), "rule")
     episodes = (
         with_running(records, keys, [time, *ties], streaks)
         .select(*keys, time, F.inline(F.array(*verdicts)))

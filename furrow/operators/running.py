@@ -42,6 +42,7 @@ class Running:
         return self.in_group(self.value, F.struct(*order))
 
     def over(self, window: WindowSpec) -> Column:
+        """The aggregate over its frame of an ordered window."""
         return self.in_window(self.value).over(window.rowsBetween(*self.frame))
 
 
@@ -141,7 +142,8 @@ def _chunk_finals(
         .groupBy(F.col(_CHUNK).alias("_own"), *keys)
         .agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
     )
-    own, neighbours = F.col("_own"), Window.partitionBy(*keys).orderBy("_own")
+    own = F.col("_own")
+    neighbours = Window.partitionBy(*keys).orderBy("_own")
     first = F.lag(own, default=-1).over(neighbours) + 1
     last = F.when(F.lead(own).over(neighbours).isNull(), chunks.last_number).otherwise(own)
     filled = finals.withColumn("_stands_for", F.sequence(first, last)).withColumn(_CHUNK, F.explode("_stands_for"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.time import from_epoch_millis, parse_utc
 
+TransformChain = Sequence[Mapping[str, Any]]
+
 
 def value_to_key(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Make `record_key` a struct of value fields."""
@@ -43,7 +45,7 @@ TRANSFORMS = {
 }
 
 
-def apply_transforms(records: DataFrame, chain: Sequence[Mapping[str, Any]]) -> DataFrame:
+def apply_transforms(records: DataFrame, chain: TransformChain) -> DataFrame:
     """Apply transforms in order. Each step names one under `type`; its other entries are the arguments."""
     for step in chain:
         arguments = dict(step)

@@ -1,7 +1,8 @@
-"""Running the whole farm: the flows end to end, jobs given as SQL, and synthetic data."""
+"""Running the whole farm: the flows end to end, jobs given as SQL, general connectors and synthetic data."""
 
+from furrow.plans.platform.connectors import database_import, topic_documents
 from furrow.plans.platform.flows import all_flows, all_jobs_launch, sales_feed_to_summary
-from furrow.plans.platform.statements import create_stream_as, create_table_as
+from furrow.plans.platform.statements import create_stream_as, create_table_as, pull_query
 from furrow.plans.platform.synthetic import generate_sensor_table, generate_topic
 
 __all__ = [
@@ -9,7 +10,10 @@ __all__ = [
     "all_jobs_launch",
     "create_stream_as",
     "create_table_as",
+    "database_import",
     "generate_sensor_table",
     "generate_topic",
+    "pull_query",
     "sales_feed_to_summary",
+    "topic_documents",
 ]

@@ -1,5 +1,6 @@
 """The sensor flow and the sales flow, each a chain of stages that resume on their own."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -28,6 +29,13 @@ from furrow.streaming.job import Job, Settings
 OUTPUT_TOPICS = (ALERT_TOPIC, SALES_TABLE, SUMMARY_TOPIC)
 
 
+def row_counts(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each output, with its `output_name` and `row_count`."""
+    row_count = F.count("*").alias("row_count")
+    counts = [rows.agg(F.lit(name).alias("output_name"), row_count) for name, rows in outputs.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def set_up(job: Job) -> RelationalTable:
     """Check that the output topics have schemas, then create whatever topic or table is missing."""
     for topic in OUTPUT_TOPICS:
@@ -80,11 +88,7 @@ def all_flows(
         "sales_topic": sales,
         "sales_summary": summary,
     }
-    counts = [
-        output.read().agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-        for name, output in outputs.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts({name: output.read() for name, output in outputs.items()})
 
 
 def all_jobs_launch(spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options: float) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs given as Spark SQL text, in which input tables appear under their own names."""
+"""Jobs given as Spark SQL text.
+
+A query names its sources in `streams`, which it follows, and in `tables`, which it reads whole. A source is an
+input table, or a topic or keyed table that another job keeps under the same `output_dir`.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -6,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.sql import maintain_groups, select
+from furrow.streaming.sql import maintain_groups, open_sources, select
 
 
 def create_stream_as(
@@ -20,9 +24,9 @@ def create_stream_as(
     tables: Sequence[str] = (),
     args: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Persist the result of a query over `streams` as a topic. `tables` are inputs to be read whole, for joins."""
+    """Persist the result of a SQL query over streams as a topic that later queries can name."""
     with Job(name, spark, data_dir, settings) as job:
-        topic = job.publish(name, select(query, _inputs(job, streams, tables), args))
+        topic = job.publish(name, select(query, open_sources(job, streams, tables), args))
     return topic.read()
 
 
@@ -39,14 +43,23 @@ def create_table_as(
     having: str | None = None,
     args: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Maintain a GROUP BY query over `streams` as a table with the given `keys`, and return its current state.
+    """Maintain a GROUP BY query over streams as a table with the given `keys`, and return its current state.
 
     A group is in the table only while it meets the SQL condition `having`.
     """
     with Job(name, spark, data_dir, settings) as job:
-        table = maintain_groups(job, name, select(query, _inputs(job, streams, tables), args), keys, having)
+        table = maintain_groups(job, name, select(query, open_sources(job, streams, tables), args), keys, having)
     return table.read()
 
 
-def _inputs(job: Job, streams: Sequence[str], tables: Sequence[str]) -> dict[str, DataFrame]:
-    return {name: job.stream(name) for name in streams} | {name: job.table(name) for name in tables}
+def pull_query(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    query: str,
+    tables: Sequence[str],
+    args: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Answer a SQL query once from the current state of tables and topics, also while their jobs run."""
+    return select(query, open_sources(Job("pull_query", spark, data_dir, settings), tables=tables), args)

@@ -88,7 +88,8 @@ def generate_topic(
 
     The rules can also be annotations in the Avro schema `schema_json`; see `rules_from_schema`.
     """
-    preset, rules = PRESETS.get(topic), rules_from_schema(schema_json) if schema_json else rules
+    preset = PRESETS.get(topic)
+    rules = rules_from_schema(schema_json) if schema_json else rules
     if preset is None and None in (rows, key_field, rules):
         raise ValueError(f"give rows, key_field and rules, or choose a topic from {', '.join(PRESETS)}")
     with Job("generate_topic", spark, data_dir, settings) as job:

@@ -1,6 +1,6 @@
 """Shop sales: into the database, back out to a topic, and summarised per category and minute."""
 
-from furrow.plans.sales.export import sales_decimal_publish, sales_incremental_ingest
+from furrow.plans.sales.export import sales_decimal_publish, sales_incremental_ingest, sales_ingest_wire
 from furrow.plans.sales.loading import transactions_load, transactions_upsert
 from furrow.plans.sales.reports import (
     cursor_loss_audit,
@@ -28,6 +28,7 @@ __all__ = [
     "sales_demand_forecast",
     "sales_float_drift",
     "sales_incremental_ingest",
+    "sales_ingest_wire",
     "sales_rollup",
     "sales_summary",
     "sales_summary_backfill",

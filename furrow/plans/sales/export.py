@@ -1,7 +1,6 @@
 """From the sales table out to a topic."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,10 @@ from pyspark.sql import functions as F
 from furrow.formats.avro_encode import encode
 from furrow.functions.money import exact_price
 from furrow.functions.text import utf8_bytes, utf8_text, value_hex
-from furrow.operators.transforms import apply_transforms
+from furrow.operators.transforms import TransformChain, apply_transforms
 from furrow.plans.sales.table import SALE_VALUES, SALES_TABLE
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.polling import TablePoller
-
-TransformChain = Sequence[Mapping[str, Any]]
+from furrow.streaming.polling import TablePoller, TableReader
 
 KEY_BY_TRANSACTION: TransformChain = (
     {"type": "value_to_key", "fields": ["transaction_id"]},
@@ -28,7 +25,7 @@ EXACT_TOPIC = "sales-exact"
 
 def sales_poller(
     job: Job,
-    read_sales: Callable[[], DataFrame],
+    read_sales: TableReader,
     cursor: Sequence[str] = TIME_AND_ID,
     transforms: TransformChain = WITH_FLOAT_PRICE,
     topic_prefix: str = "",
@@ -40,7 +37,7 @@ def sales_poller(
         records = apply_transforms(sales, transforms)
         return records.select(F.lit(name).alias("topic"), "record_key", "transaction_id", *SALE_VALUES, "sold_at")
 
-    return TablePoller(read_sales, cursor, job.topic(name, as_records(read_sales()).schema), as_records)
+    return TablePoller(read_sales, cursor, job.topic(name, as_records(read_sales(None)).schema), as_records)
 
 
 def sales_incremental_ingest(
@@ -58,12 +55,28 @@ def sales_incremental_ingest(
     `cursor=["sold_at"]` for a table without an id, and `["row_id"]` where sales can commit late.
     """
     with Job("sales_incremental_ingest", spark, data_dir, settings) as job:
-        read_sales = job.relational_table(SALES_TABLE).read if settings.jdbc else lambda: job.table(SALES_TABLE)
-        poller = sales_poller(job, read_sales, cursor, transforms, topic_prefix)
+        poller = sales_poller(job, _sales_reader(job), cursor, transforms, topic_prefix)
         job.poll(poller.poll)
     return poller.topic.read()
 
 
+def sales_ingest_wire(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, cursor: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Poll the sales table into the encoded topic that `sales_summary_wire` reads, timed by each sale."""
+    with Job("sales_ingest_wire", spark, data_dir, settings) as job:
+        schema = job.registry.schema(SALES_TABLE)
+        key = utf8_bytes("transaction_id").alias("record_key")
+
+        def as_records(sales: DataFrame) -> DataFrame:
+            encoded = encode(sales.withColumn("timestamp", F.col("sold_at")), schema)
+            return encoded.select("row_id", F.col("sold_at").alias("record_ts"), key, "record_value")
+
+        topic = job.topic(SALES_TABLE, "row_id bigint, record_ts timestamp, record_key binary, record_value binary")
+        job.poll(TablePoller(_sales_reader(job), cursor, topic, as_records).poll)
+    return topic.read().select("row_id", "record_ts", utf8_text("record_key").alias("record_key"), value_hex())
+
+
 def sales_decimal_publish(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Publish the sales as framed Avro with exact decimal prices, marking those that a float would have changed."""
     differs = ~exact_price(F.col("price").cast("float")).eqNullSafe(F.col("price"))
@@ -77,3 +90,7 @@ def sales_decimal_publish(spark: SparkSession, data_dir: str, settings: Settings
         )
         topic = job.publish(EXACT_TOPIC, records)
     return topic.read().select("row_id", utf8_text("record_key").alias("record_key"), value_hex(), "float_would_differ")
+
+
+def _sales_reader(job: Job) -> TableReader:
+    return job.relational_table(SALES_TABLE).read if job.settings.jdbc else lambda _: job.table(SALES_TABLE)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.time import within_times_of
 from furrow.operators.joins import having_keys
 from furrow.operators.running import latest, with_running
 from furrow.plans.sales.table import SALE_KEY, SALE_VALUES, SALES_CONSTRAINTS, SALES_TABLE, TRANSACTION_FEED, as_sales
@@ -64,7 +65,9 @@ def start_loader(job: Job, table: RelationalTable) -> RecordLog:
     is_inserted = F.col("outcome") == "inserted"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier, stored = ledger.read_before(batch_id), table.read()
+        could_clash = within_times_of(batch, "sold_at")
+        earlier = ledger.read_before(batch_id).where(could_clash)
+        stored = table.read().where(could_clash)
         delivered_before = having_keys(earlier.select(*POSITION), batch.select(*POSITION))
         fresh = having_keys(batch, delivered_before, "left_anti")
         loaded_keys = having_keys(earlier.where(is_inserted).select(*SALE_KEY), batch.select(*SALE_KEY))
@@ -72,7 +75,8 @@ def start_loader(job: Job, table: RelationalTable) -> RecordLog:
         ledger.append(with_outcome(fresh, stored_keys, loaded_keys), batch_id)
 
         decided = ledger.read_batch(batch_id)
-        table.load(_as_new_rows(decided.where(is_inserted), stored), _OPENING_LOAD + 1 + batch_id)
+        new_rows = _with_row_ids(decided.where(is_inserted), above=table.last_id("row_id"))
+        table.load(new_rows.select(stored.columns), _OPENING_LOAD + 1 + batch_id)
         refused = decided.where(~is_inserted).withColumnRenamed("outcome", "reason")
         quarantine.append(all_refused(refused, "reason"), batch_id)
 
@@ -118,9 +122,9 @@ def transactions_upsert(spark: SparkSession, data_dir: str, settings: Settings =
         return job.save_table(SALES_TABLE, merge_sales(sales.where(is_valid), job.table(SALES_TABLE)))
 
 
-def _as_new_rows(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """Table rows with unique ids above all stored ones. Tasks interleave their ids, so no shuffle is needed."""
-    greatest = stored.agg(F.max("row_id")).first()[0] or 0
-    task, row = F.shiftright("row_id", _ROW_BITS), F.col("row_id") % 2**_ROW_BITS
+def _with_row_ids(sales: DataFrame, above: int) -> DataFrame:
+    """Add a unique `row_id`. Tasks interleave their ids, so no shuffle is needed."""
+    task = F.shiftright("row_id", _ROW_BITS)
+    row = F.col("row_id") % 2**_ROW_BITS
     numbered = sales.withColumn("row_id", F.monotonically_increasing_id())
-    return numbered.withColumn("row_id", F.shiftleft(row, _TASK_BITS) + task + (greatest + 1)).select(stored.columns)
+    return numbered.withColumn("row_id", F.shiftleft(row, _TASK_BITS) + task + (above + 1))

@@ -74,7 +74,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per hour the sales that an export on `sold_at` alone would miss if it polled after every commit."""
     sales = COMMIT_CLOCK.with_stream_time(read_table(spark, data_dir, SALES_TABLE))
-    is_tied, is_behind = F.col("sold_at") == F.col("stream_time"), F.col("sold_at") < F.col("stream_time")
+    is_tied = F.col("sold_at") == F.col("stream_time")
+    is_behind = F.col("sold_at") < F.col("stream_time")
     return sales.groupBy(floor_time("sold_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("sale_count"),
         F.count_if(is_tied).alias("missed_tied"),
@@ -100,7 +101,8 @@ def sales_demand_forecast(
         .groupBy("category", hour.alias("hour"))
         .agg(F.count("*").alias("sales"))
     )
-    is_training, hour_of_day = F.col("hour") < 0, F.pmod("hour", F.lit(_HOURS_PER_DAY))
+    is_training = F.col("hour") < 0
+    hour_of_day = F.pmod("hour", F.lit(_HOURS_PER_DAY))
 
     observed = dict(hourly.where(is_training).groupBy(hour_of_day).sum("sales").collect())
     weights = [observed.get(place, 0) + _PRIOR_SALES for place in range(_HOURS_PER_DAY)]

@@ -78,7 +78,8 @@ def sales_summary_closed(
 ) -> DataFrame:
     """Publish each window's totals once, when the newest sale of any category has passed its end plus the grace."""
     with Job("sales_summary_closed", spark, data_dir, settings) as job:
-        sales, topic = _sales_stream(job), job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
+        sales = _sales_stream(job)
+        topic = job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
         windows = ClosingWindows(COMMIT_CLOCK, window_seconds, [grace_seconds])
         clock = StreamClock(job.state_folder("clock"), windows, sales)
         totals = KeyedTable(job.state_folder("totals"), _SUMMARY, _GROUP)
@@ -175,7 +176,8 @@ def sales_summary_backfill(
     `first_day` and `last_day` (ISO dates, UTC, both included) narrow the run to windows that start then.
     """
     with Job("sales_summary_backfill", spark, data_dir, settings) as job:
-        sales, start = job.table(SALES_TABLE), floor_time("sold_at", window_seconds)
+        sales = job.table(SALES_TABLE)
+        start = floor_time("sold_at", window_seconds)
         if first_day:
             sales = sales.where((F.col("sold_at") >= instant(first_day)) & (start >= instant(first_day)))
         if last_day:
@@ -187,7 +189,8 @@ def sales_summary_backfill(
 
 def sales_summary_revisions(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
     """The full history of `sales_summary`: the window's totals after every sale that it accepts."""
-    sales, windows = read_table(spark, data_dir, SALES_TABLE), ClosingWindows(_CATEGORY_CLOCK, window_seconds)
+    sales = read_table(spark, data_dir, SALES_TABLE)
+    windows = ClosingWindows(_CATEGORY_CLOCK, window_seconds)
     kept = _amounts(windows.judge(sales).where(~windows.is_late()))
     so_far = {"revision": count(), "total_quantity": total("total_quantity"), "total_revenue": total("total_revenue")}
     group = ["category", "window_start"]

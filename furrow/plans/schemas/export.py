@@ -33,7 +33,8 @@ def start_table_export(
     rows = checked(records, [value.alias(name) for name, value in columns.items()], UNDECODED)
 
     table_name = table_pattern.format(topic=topic)
-    table, quarantine = job.relational_table(table_name), job.quarantine(table_name, rows)
+    table = job.relational_table(table_name)
+    quarantine = job.quarantine(table_name, rows)
     table.ensure(accepted(rows).schema, Constraints(required=[field.name for field in fields if not field.nullable]))
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -1,13 +1,13 @@
 """Field sensors: alerts, cleaned and summarised readings, and models of what is usual."""
 
 from furrow.plans.sensors.alerts import (
-    heat_with_dry_alerts,
     sensor_alert_documents,
     sensor_alert_episodes,
     sensor_alerts,
     sensor_alerts_wire,
     sensor_flow_metrics,
 )
+from furrow.plans.sensors.correlation import heat_with_dry_alerts
 from furrow.plans.sensors.models import heat_alert_forecast, sensor_anomalies, sensor_climate_clusters
 from furrow.plans.sensors.monitoring import (
     sensor_hourly_stats,

@@ -10,8 +10,6 @@ from furrow.formats.avro_decode import UNDECODED, decode
 from furrow.formats.avro_encode import encode
 from furrow.functions.columns import all_of, all_present, any_of
 from furrow.functions.text import key_hex, value_hex
-from furrow.functions.time import MINUTE, window_number
-from furrow.operators.joins import having_keys, with_recent_partners
 from furrow.operators.rules import ThresholdRule, alert_episodes, raise_alerts
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY
 from furrow.sinks.quarantine import REFUSED, checked
@@ -35,7 +33,8 @@ def field_rules(
 ) -> tuple[ThresholdRule, ThresholdRule]:
     """The heat rule and the dryness rule."""
     # The alert types and texts that consumers of the alert topic match on. The mark in "ºC" is U+00BA.
-    too_hot, too_dry = f"Temperature exceeded {max_temperature:g}ºC", f"Humidity dropped below {min_humidity:g}%"
+    too_hot = f"Temperature exceeded {max_temperature:g}ºC"
+    too_dry = f"Humidity dropped below {min_humidity:g}%"
     return (
         ThresholdRule("HIGH_TEMPERATURE", "temperature", max_temperature, above=True, details=too_hot),
         ThresholdRule("LOW_HUMIDITY", "humidity", min_humidity, above=False, details=too_dry),
@@ -49,10 +48,12 @@ def alert_records(readings: DataFrame, rules: Sequence[ThresholdRule]) -> DataFr
 
 
 def start_alerter(job: Job, rules: Sequence[ThresholdRule]) -> RecordLog:
+    """Start a stage that publishes the alerts of the sensor stream, and return their topic."""
     return job.publish(ALERT_TOPIC, alert_records(job.stream(SENSOR_TELEMETRY), rules))
 
 
 def start_document_writer(job: Job, alerts: RecordLog) -> Collection:
+    """Start a stage that stores each record of the alert topic as one document."""
     stamped = alerts.read_stream().withColumnRenamed("measured_at", "timestamp")
     documents = as_documents(stamped, [*POSITION, "alert_type"], ["sensor_id", "alert_type", "timestamp", "details"])
     return Collection(job, ALERT_COLLECTION, documents)
@@ -82,7 +83,8 @@ def sensor_alerts_wire(
 ) -> DataFrame:
     """Run the alerter from encoded readings to encoded alerts, quarantining what cannot be decoded."""
     with Job("sensor_alerts_wire", spark, data_dir, settings) as job:
-        rules, alert_schema = field_rules(max_temperature, min_humidity), job.registry.schema(ALERT_TOPIC)
+        rules = field_rules(max_temperature, min_humidity)
+        alert_schema = job.registry.schema(ALERT_TOPIC)
         decoded = decode(job.stream(TOPIC_RECORDS), job.registry, SENSOR_TOPIC)
         readings = checked(decoded, [*POSITION, "record_ts", "record_key", "payload.*"], UNDECODED)
         alerts = encode(raise_alerts(readings, rules, pass_through=F.isnotnull(REFUSED)), alert_schema)
@@ -156,50 +158,6 @@ def sensor_flow_metrics(
     return history.read().agg(*totals, F.timestamp_micros(F.max("latest")).alias("latest_record_ts"))
 
 
-def heat_with_dry_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, within_seconds: float = 30 * MINUTE
-) -> DataFrame:
-    """Keep the heat alerts that come soon after a dryness alert of the same sensor, when crops suffer most.
-
-    No alert is too late: a dryness alert that arrives afterwards revises the heat alerts it precedes.
-    """
-    heat, dryness = field_rules()
-    alert = [*POSITION, "sensor_id", "measured_at"]
-
-    def near(alerts: DataFrame, first: int, last: int) -> DataFrame:
-        slots = F.sequence(F.col("slot") + first, F.col("slot") + last)
-        return alerts.select("sensor_id", F.explode(slots).alias("slot"))
-
-    with Job("heat_with_dry_alerts", spark, data_dir, settings) as job:
-        alerts = (
-            job.stream(SENSOR_TELEMETRY)
-            .where(all_present("sensor_id", "measured_at") & (heat.fires() | dryness.fires()))
-            .select(
-                *alert,
-                window_number("measured_at", within_seconds).alias("slot"),
-                heat.fires().alias("is_hot"),
-                dryness.fires().alias("is_dry"),
-            )
-        )
-        seen = RecordLog(job.state_folder("alerts"), alerts.schema)
-        columns = f"{alerts.select(alert).schema.toDDL()}, dry_alerts bigint, first_dry_at timestamp"
-        table = job.keyed_table("heat_with_dry_alerts", columns, POSITION)
-
-        def correlate(batch: DataFrame, batch_id: int) -> None:
-            seen.append(batch, batch_id)
-            new, earlier = seen.read_batch(batch_id), seen.read_before(batch_id)
-            # A dryness alert reaches into its own slot of time and the next, so only those are revisited.
-            hot = new.where("is_hot").unionByName(having_keys(earlier.where("is_hot"), near(new.where("is_dry"), 0, 1)))
-            dry = new.where("is_dry").unionByName(having_keys(earlier.where("is_dry"), near(new, -1, 1)))
-            hot = hot.select(alert)
-            matched = with_recent_partners(hot, dry, ["sensor_id"], "measured_at", within_seconds, POSITION)
-            matched = matched.withColumnsRenamed({"partner_count": "dry_alerts", "first_partner_at": "first_dry_at"})
-            table.upsert(matched.where(F.col("dry_alerts") > 0), batch_id)
-
-        job.for_each_batch("correlate", alerts, correlate)
-    return table.read()
-
-
 def sensor_alert_episodes(
     spark: SparkSession, data_dir: str, *, max_temperature: float = MAX_TEMPERATURE, min_humidity: float = MIN_HUMIDITY
 ) -> DataFrame:

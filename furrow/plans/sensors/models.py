@@ -107,7 +107,8 @@ def heat_alert_forecast(
     examples = blocks.drop("mean").join(blocks_before, ["sensor_id", "block_start"])
     examples = examples.withColumn("time_of_day", part_of_day("block_start", _FORECAST_BLOCK))
 
-    is_training, rise = F.col("block_start") < instant(cutoff), F.col("peak") - F.col("mean")
+    is_training = F.col("block_start") < instant(cutoff)
+    rise = F.col("peak") - F.col("mean")
     usual_rise = [F.avg(rise).alias("rise"), F.stddev(rise).alias("spread")]
     model = examples.where(is_training).groupBy("time_of_day").agg(*usual_rise)
 

@@ -99,7 +99,8 @@ def critical_temperature(
     A device change that arrives late revises the alerts it governs; see `start_critical_alerter`.
     """
     with Job("critical_temperature", spark, data_dir, settings) as job:
-        readings, changes = job.stream(TEMPERATURE_TELEMETRY), job.stream(DEVICE_CHANGES)
+        readings = job.stream(TEMPERATURE_TELEMETRY)
+        changes = job.stream(DEVICE_CHANGES)
         alerts = start_critical_alerter(job, readings, changes, high_excess, clock)
     return alerts.read()
 
@@ -109,7 +110,8 @@ def critical_temperature_wire(
 ) -> DataFrame:
     """Raise critical alerts straight from the encoded reading and device topics, passing over undecodable records."""
     with Job("critical_temperature_wire", spark, data_dir, settings) as job:
-        readings, changes = bind_changelog(job, TEMPERATURE_TOPIC), bind_changelog(job, DEVICE_TOPIC)
+        readings = bind_changelog(job, TEMPERATURE_TOPIC)
+        changes = bind_changelog(job, DEVICE_TOPIC)
         alerts = start_critical_alerter(job, readings.withColumnRenamed("id", "device_id"), changes, high_excess)
     return alerts.read().drop("alert_timestamp")
 
@@ -126,7 +128,8 @@ def readings_lookup_join(
         register = materialize(current_devices(job.table(DEVICE_CHANGES)).select(*_KEY, *device))
         readings = without_tombstones(job.stream(TEMPERATURE_TELEMETRY)).select(*POSITION, *_KEY, "temperature")
         columns = f"{readings.schema.toDDL()}, {register.select(device).schema.toDDL()}"
-        topic, lookup = job.topic(f"{TEMPERATURE_TOPIC}-enriched", columns), Lookup(register, _KEY)
+        topic = job.topic(f"{TEMPERATURE_TOPIC}-enriched", columns)
+        lookup = Lookup(register, _KEY)
 
         def enrich(batch: DataFrame, batch_id: int) -> None:
             topic.append(lookup.enrich(batch, "left" if keep_unknown else "inner"), batch_id)

@@ -100,7 +100,8 @@ def topic_tail(
     Run it with `Settings(follow=True, run_seconds=...)`. Returns everything that was delivered.
     """
     with Job("topic_tail", spark, data_dir, settings) as job:
-        stored, live = _of_topic(job.table(TOPIC_RECORDS), topic), _of_topic(job.stream(TOPIC_RECORDS), topic)
+        stored = _of_topic(job.table(TOPIC_RECORDS), topic)
+        live = _of_topic(job.stream(TOPIC_RECORDS), topic)
         delivered = start_tail(job, stored, live, deliver)
     return delivered.read()
 

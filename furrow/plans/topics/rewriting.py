@@ -19,6 +19,7 @@ from furrow.streaming.state import RunningState
 
 CONSOLE_LINES = "console_lines"
 
+_LONGEST_FOLDER_TOPIC = 80
 _LINE = ["file_name", "line_no"]
 _LOADED_LINE = (
     "log_partition int, log_offset bigint, record_key binary, record_value binary, file_name string, line_no bigint"
@@ -65,13 +66,13 @@ def topic_round_robin(
 
 def topic_archive(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Archive all topics byte for byte into folders by topic and UTC day, and report what the archive holds."""
-    folders = {
-        # The true name stays in the files; the folder takes a form that every file system accepts.
-        "topic_name": F.regexp_replace(F.left("topic", F.lit(200)), "[^A-Za-z0-9._-]", "_"),
-        "record_date": utc_date("record_ts"),
-    }
+    # The true name stays in the files. Spark escapes ASCII for a folder's name, but not every file system takes more.
+    name = F.left("topic", F.lit(_LONGEST_FOLDER_TOPIC))
+    in_ascii = F.when(F.octet_length(name) == F.length(name), name).otherwise(F.regexp_replace(name, "[^ -~]", "_"))
+    folders = {"topic_name": in_ascii, "record_date": utc_date("record_ts")}
     with Job("topic_archive", spark, data_dir, settings) as job:
-        path, records = f"{job.root}/archive", job.stream(TOPIC_RECORDS).withColumns(folders)
+        path = f"{job.root}/archive"
+        records = job.stream(TOPIC_RECORDS).withColumns(folders)
         job.start("archive", records.writeStream.format("parquet").option("path", path).partitionBy(*folders))
     archive = spark.read.schema(records.schema).parquet(path)
     return archive.groupBy("topic", "record_date", "log_partition").agg(
@@ -114,7 +115,8 @@ def console_lines_load(
     with Job("console_lines_load", spark, data_dir, settings) as job:
         lines = job.stream(CONSOLE_LINES)
         sizes = RunningState(job.state_folder(f"{topic}-sizes"), ["new_partition"], _LINE, {"size": count()})
-        loaded, quarantine = job.topic(topic, _LOADED_LINE), job.quarantine(topic, all_refused(lines, no_separator))
+        loaded = job.topic(topic, _LOADED_LINE)
+        quarantine = job.quarantine(topic, all_refused(lines, no_separator))
 
         def load(batch: DataFrame, batch_id: int) -> None:
             records = batch.where(key.isNotNull()).select(

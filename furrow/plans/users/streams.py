@@ -35,6 +35,7 @@ def registration_times(events: DataFrame) -> DataFrame:
 
 
 def start_registration_stream(job: Job) -> RecordLog:
+    """Start a stage that persists `registration_times`, and return its topic."""
     return job.publish(REGISTRATION_STREAM, registration_times(job.stream(USER_REGISTRATIONS)))
 
 

@@ -49,7 +49,7 @@ class JdbcTable(RelationalTable):
     def columns(self) -> StructType | None:
         return self._reader(self._name).load().schema if self._exists(self._name) else None
 
-    def read(self) -> DataFrame:
+    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
         """All rows, split over the connections by the first whole-number column. Filters reach the database."""
         reader = self._reader(self._name)
         columns = reader.load().schema
@@ -58,8 +58,12 @@ class JdbcTable(RelationalTable):
             return reader.load()
         column = self._quote(split)
         least, greatest = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {self._quote(self._name)}")
+        least = min((wanted_from or {}).get(split, least), greatest)
         return reader.options(partitionColumn=split, lowerBound=least, upperBound=greatest).load()
 
+    def last_id(self, column: str) -> int:
+        return self._numbers(f"SELECT MAX({self._quote(column)}) FROM {self._quote(self._name)}")[0]
+
     def _holds(self, stored: StructField, given: StructField) -> bool:
         """Many databases have one type for times with and without a zone."""
         both = {stored.dataType.simpleString(), given.dataType.simpleString()}
@@ -106,7 +110,8 @@ class JdbcTable(RelationalTable):
         return f"CREATE TABLE {self._quote(name)} ({', '.join(parts)})"
 
     def _definition(self, column: StructField, constraints: Constraints) -> str:
-        spark_type, own_type = column.dataType.simpleString(), self._dialect.getJDBCType(self._jvm_type(column))
+        spark_type = column.dataType.simpleString()
+        own_type = self._dialect.getJDBCType(self._jvm_type(column))
         if column.name in constraints.text_lengths:
             sql_type = f"VARCHAR({constraints.text_lengths[column.name]})"
         elif spark_type in _MYSQL_TYPES and self._options["url"].startswith("jdbc:mysql:"):

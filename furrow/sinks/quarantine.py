@@ -49,4 +49,5 @@ class Quarantine:
         topic.commit((staged / "is_refused=false").create(), batch_id)
 
     def read(self) -> DataFrame:
+        """The refused records with their `reason`."""
         return self._log.read().select(f"{REFUSED}.*")

@@ -1,6 +1,7 @@
 """An append-only Parquet folder: the stored form of topics, quarantines and table changelogs."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ _NOTE = "_note.json"
 
 
 def as_schema(schema: StructType | str) -> StructType:
+    """A schema, possibly given as DDL, with every column nullable as Parquet reads it back."""
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
@@ -33,7 +35,13 @@ class RecordLog:
         self.schema = as_schema(schema)
         self._spark = folder.spark
 
+    @classmethod
+    def open(cls, folder: Folder) -> Self:
+        """An existing log, with the columns that its files have."""
+        return cls(folder, folder.spark.read.parquet(folder.path).drop(BATCH_ID).schema)
+
     def batch_ids(self, before: int | None = None) -> list[int]:
+        """The committed batches in order, optionally only those before a given one."""
         ids = [int(name.partition("=")[2]) for name in self.folder.names() if name.startswith(f"{BATCH_ID}=")]
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
@@ -65,10 +73,14 @@ class RecordLog:
         staged.publish_as(self.batch_folder(batch_id))
         return True
 
+    def note(self, batch_id: int) -> str:
+        """The text that was committed with a batch, such as how far a source had been read."""
+        return self.batch_folder(batch_id).read_text(_NOTE)
+
     def last_note(self) -> str | None:
-        """The note committed with the latest batch, such as how far a source had been read."""
+        """The note of the latest batch; None before the first."""
         ids = self.batch_ids()
-        return self.batch_folder(ids[-1]).read_text(_NOTE) if ids else None
+        return self.note(ids[-1]) if ids else None
 
     def read(self) -> DataFrame:
         """Everything committed so far."""
@@ -78,8 +90,9 @@ class RecordLog:
 
     def read_stream(self) -> DataFrame:
         """The log as a stream, from its first record."""
-        stream = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return stream.parquet(self.folder.create().path)
+        # Spark can take columns from folder names only if such folders exist when the stream starts.
+        reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", not self.read().inputFiles())
+        return reader.parquet(self.folder.create().path).select(*map(quoted, self.schema.names))
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their `batch_id`."""
@@ -90,6 +103,7 @@ class RecordLog:
         return self._spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
         return self.read_batches([batch_id]).drop(BATCH_ID)
 
     def read_before(self, batch_id: int) -> DataFrame:

@@ -40,8 +40,12 @@ class RelationalTable(ABC):
         """The stored columns; None if the table does not exist."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """All rows."""
+    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
+        """All rows. A caller that will keep only those from some column values on can say so, to spread the work."""
+
+    @abstractmethod
+    def last_id(self, column: str) -> int:
+        """The greatest value of a whole-number column that rises with every load; 0 without rows."""
 
     @abstractmethod
     def _create(self, schema: StructType, constraints: Constraints) -> None: ...
@@ -76,7 +80,8 @@ class RelationalTable(ABC):
         self._insert(rows.to(as_schema(StructType([stored[name] for name in rows.columns]))), load_id)
 
     def _holds(self, stored: StructField, given: StructField) -> bool:
-        held, offered = stored.dataType.simpleString(), given.dataType.simpleString()
+        held = stored.dataType.simpleString()
+        offered = given.dataType.simpleString()
         return held == offered or held in _WIDER_TYPES.get(offered, ())
 
 
@@ -94,11 +99,19 @@ class FileTable(RelationalTable):
         versions = [name for name in self._definitions.names() if name.endswith(".json")]
         return StructType.fromJson(json.loads(self._definitions.read_text(versions[-1]))) if versions else None
 
-    def read(self) -> DataFrame:
+    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
+        return self._loads().read()
+
+    def last_id(self, column: str) -> int:
+        loads = self._loads()
+        greatest = (loads.read_batch(load_id).agg(F.max(column)).first()[0] for load_id in reversed(loads.batch_ids()))
+        return next((number for number in greatest if number is not None), 0)
+
+    def _loads(self) -> RecordLog:
         columns = self.columns()
         if columns is None:
             raise FileNotFoundError(f"no table at {self._folder}")
-        return RecordLog(self._folder, columns).read()
+        return RecordLog(self._folder, columns)
 
     def _create(self, schema: StructType, constraints: Constraints) -> None:
         self._define(schema)

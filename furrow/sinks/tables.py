@@ -1,6 +1,8 @@
 """Tables that change over time, kept as Parquet folders that only ever gain files."""
 
+import json
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from furrow.operators.changelog import TOMBSTONE, changes_between, latest_by_key
 from furrow.operators.joins import having_keys
 from furrow.sinks.record_log import BATCH_ID, RecordLog, as_schema, no_rows
 
+CHANGES = "changes"
+
 
 class KeyedTable:
     """One row per key, stored as its own changelog: each batch writes only the keys it changes.
@@ -23,15 +27,21 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = StructType([field for field in as_schema(schema) if field.name != TOMBSTONE])
         stored = StructType(list(self.schema)).add(TOMBSTONE, "boolean")
-        self.changelog = RecordLog(folder / "changes", stored)
+        self.changelog = RecordLog(folder / CHANGES, stored)
         self._snapshots = RecordLog(folder / "snapshots", stored)
         self._compact_after = compact_after
 
+    @classmethod
+    def open(cls, folder: Folder) -> Self:
+        """An existing table, with the columns and keys that it was written with."""
+        changelog = RecordLog.open(folder / CHANGES)
+        return cls(folder, changelog.schema, json.loads(changelog.note(0)))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply at most one change per key, a true `is_tombstone` deleting it. False for a repeated batch."""
         if TOMBSTONE not in changes.columns:
             changes = changes.withColumn(TOMBSTONE, F.lit(False))
-        was_written = self.changelog.append(changes, batch_id)
+        was_written = self.changelog.append(changes, batch_id, note=json.dumps(self.keys) if batch_id == 0 else None)
         _, since_snapshot = self._parts(before=batch_id + 1)
         if len(since_snapshot) >= self._compact_after:
             self._snapshots.append(self.read(before=batch_id + 1).withColumn(TOMBSTONE, F.lit(False)), batch_id)
@@ -59,7 +69,7 @@ class KeyedTable:
         """The table now, or as batch `before` found it.
 
         `matching` keeps the keys that agree with one of its rows, and `where` those that pass a test.
-        Both must use only columns that never change for a key, and are applied before the shuffle.
+        Both are applied before the shuffle, so a key that passes them once must pass in all later versions.
         """
         snapshot, since_snapshot = self._parts(before)
         if not snapshot and not since_snapshot:
@@ -75,6 +85,10 @@ class KeyedTable:
             rows = latest_by_key(rows, self.keys, [BATCH_ID])
         return rows.where(~F.col(TOMBSTONE)).select(self.schema.names)
 
+    def read_stream(self) -> DataFrame:
+        """Every upsert and delete as a stream."""
+        return self.changelog.read_stream()
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batch_ids(before)[-1:]
         covered = max(snapshot, default=-1)
@@ -91,13 +105,15 @@ class VersionedTable:
         self._versions = RecordLog(folder, schema)
         self._partition_by = partition_by
 
-    def replace(self, rows: DataFrame) -> "VersionedTable":
+    def replace(self, rows: DataFrame) -> Self:
+        """Store `rows` as the next version."""
         if self._partition_by:
             rows = rows.hint("rebalance", self._partition_by)
         self._versions.append(rows, self._versions.next_batch_id(), [self._partition_by] if self._partition_by else [])
         return self
 
     def read(self) -> DataFrame:
+        """The newest version, or the newest version of each partition."""
         versions, schema = self._versions, self._versions.schema
         if not self._partition_by:
             return versions.read_batches(versions.batch_ids()[-1:]).drop(BATCH_ID)

@@ -49,12 +49,14 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a declared table lies."""
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}; choose from {', '.join(SCHEMAS)}")
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as it is now, under its declared schema."""
     path = table_path(data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

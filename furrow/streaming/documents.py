@@ -41,4 +41,5 @@ class Collection:
         job.start(f"{name}-documents", documents.writeStream.format(self._format).options(**self._options))
 
     def read(self) -> DataFrame:
+        """The documents as the store holds them now."""
         return self._spark.read.format(self._format).schema(self._schema).options(**self._options).load()

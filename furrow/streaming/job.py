@@ -23,17 +23,20 @@ from furrow.sinks.tables import KeyedTable, VersionedTable
 from furrow.sources.tables import SCHEMA_VERSIONS, SCHEMAS, read_table, stream_table, table_path
 from furrow.streaming.stages import PollStage, StreamStage
 
-# State lives off the heap and is checkpointed as changes. Times are stored in the Parquet type that has
-# statistics, so that filters on them skip row groups. A task that writes to a few folders keeps a file
-# open in each instead of sorting. The session's own settings take precedence.
+# These apply while a job runs, unless the session sets them itself.
 _SPARK_DEFAULTS = {
+    # State lives off the heap and is checkpointed as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This Parquet type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few folders keeps a file open in each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "64",
+    # The JVM only interprets longer methods, so a stage that encodes many fields is faster when not fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # The default checkpoint manager starts several processes for each file that it writes to a local disk.
@@ -59,7 +62,7 @@ class Settings:
         stop: When following, stop once this event is set.
         stop_grace_seconds: How long a stop waits for a batch in flight.
         files_per_batch: Work off a backlog in batches of this many files. Jobs that depend on arrival
-            order take later batches as later arrivals, and stop if the files are not in log order.
+            order take later batches as later arrivals, so the files must have been written in log order.
         jdbc: Options of Spark's JDBC source. With them relational tables live in that database, and
             without them in Parquet files.
         documents: Options of a document store's Spark connector, its name under `format`. Without them
@@ -87,7 +90,8 @@ class Job:
     def __init__(self, name: str, spark: SparkSession, data_dir: str, settings: Settings = Settings()):
         self.spark = spark
         self.settings = settings
-        self.root = Folder(spark, settings.output_dir or new_shared_path(spark)) / name
+        self.output_folder = Folder(spark, settings.output_dir or new_shared_path(spark))
+        self.root = self.output_folder / name
         self._data_dir = data_dir
         self._stages: list[StreamStage | PollStage] = []
         self._scope = ExitStack()
@@ -185,7 +189,8 @@ class Job:
 
     def publish_checked(self, name: str, stream: DataFrame) -> RecordLog:
         """Start a stage that feeds a topic and its quarantine from one pass over a stream of checked rows."""
-        topic, quarantine = self.topic(name, accepted(stream).schema), self.quarantine(name, stream)
+        topic = self.topic(name, accepted(stream).schema)
+        quarantine = self.quarantine(name, stream)
         self.for_each_batch(name, stream, lambda batch, batch_id: quarantine.sift(batch, batch_id, topic))
         return topic
 
@@ -235,7 +240,8 @@ class Job:
             stage.catch_up()
 
     def _await_stop(self) -> None:
-        stop, limit = self.settings.stop or threading.Event(), self.settings.run_seconds
+        stop = self.settings.stop or threading.Event()
+        limit = self.settings.run_seconds
         deadline = float("inf") if limit is None else time.monotonic() + limit
         while time.monotonic() < deadline and all(stage.is_running() for stage in self._stages):
             if stop.wait(_WATCH_SECONDS):

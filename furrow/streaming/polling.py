@@ -1,7 +1,7 @@
 """Export the rows that a table gains, by polling it with a cursor."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,12 @@ from pyspark.sql.types import TimestampType
 
 from furrow.sinks.record_log import RecordLog
 
+# Gives the whole table as it is now. The saved cursor, if there is one, says where the new rows start.
+TableReader = Callable[[Mapping[str, int] | None], DataFrame]
+
 
 class TablePoller:
-    """Appends a table's new rows to a topic. `read_table` must show the table as it is at each call.
+    """Appends a table's new rows to a topic.
 
     `cursor` names timestamp or whole-number columns that together rise with every commit. A timestamp
     alone misses rows that commit later with the same time, so add an id where the table has one.
@@ -21,7 +24,7 @@ class TablePoller:
 
     def __init__(
         self,
-        read_table: Callable[[], DataFrame],
+        read_table: TableReader,
         cursor: Sequence[str],
         topic: RecordLog,
         shape: Callable[[DataFrame], DataFrame],
@@ -44,12 +47,13 @@ class TablePoller:
 
     def unexported(self) -> DataFrame:
         """The rows past the saved cursor, as a filter that reaches the files or the database."""
-        rows, saved = self._read_table(), self.topic.last_note()
+        saved = self.topic.last_note()
         if saved is None:
-            return rows
+            return self._read_table(None)
         position = json.loads(saved)
         if list(position) != self._cursor:
             raise ValueError(f"{self.topic.folder} was exported with the cursor {list(position)}, not {self._cursor}")
+        rows = self._read_table(position)
         return rows.where(_is_after(rows, position))
 
 

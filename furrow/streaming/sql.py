@@ -6,13 +6,28 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import all_present
+from furrow.functions.columns import all_present, quoted
 from furrow.operators.changelog import TOMBSTONE
+from furrow.sinks.quarantine import REFUSED
 from furrow.sinks.record_log import RecordLog
-from furrow.sinks.tables import KeyedTable
+from furrow.sinks.tables import CHANGES, KeyedTable
+from furrow.sources.tables import SCHEMAS
 from furrow.streaming.job import Job
 
 
+def open_sources(job: Job, streams: Sequence[str] = (), tables: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Sources by name: input tables, or topics and keyed tables that some job keeps in the same output folder.
+
+    Followed as a stream, a keyed table gives its changes, with `is_tombstone` marking the deletes.
+    """
+    sources = {}
+    for name in streams:
+        sources[name] = job.stream(name) if name in SCHEMAS else _find_output(job, name).read_stream().drop(REFUSED)
+    for name in tables:
+        sources[name] = job.table(name) if name in SCHEMAS else _find_output(job, name).read().drop(REFUSED)
+    return sources
+
+
 def select(query: str, streams: Mapping[str, DataFrame], args: Mapping[str, Any] | None = None) -> DataFrame:
     """Plan a query in which the given names are tables and `:name` marks a parameter from `args`.
 
@@ -21,7 +36,7 @@ def select(query: str, streams: Mapping[str, DataFrame], args: Mapping[str, Any]
     spark, created = next(iter(streams.values())).sparkSession, []
     try:
         for name, stream in streams.items():
-            stream.createTempView(name)
+            stream.createTempView(quoted(name))
             created.append(name)
         return spark.sql(query, dict(args or {}))
     finally:
@@ -57,3 +72,19 @@ def maintain_groups(
     if having:
         groups = groups.withColumn(TOMBSTONE, ~F.coalesce(F.expr(having), F.lit(False)))
     return job.maintain(name, groups, keys)
+
+
+def _find_output(job: Job, name: str) -> RecordLog | KeyedTable:
+    """Where several jobs have an output of the name, the job of that same name is meant."""
+    owners = job.output_folder.names()
+    places = [f"{owner}/{kind}/{name}" for owner in owners for kind in ("topics", "tables")]
+    found = [place for place in places if (job.output_folder / place).exists()]
+    meant = [place for place in found if place.startswith(f"{name}/")] or found
+    if len(meant) != 1:
+        raise ValueError(f"{name!r} must be an input table or one output below {job.output_folder}; found {found}")
+    folder = job.output_folder / meant[0]
+    if (folder / CHANGES).exists():
+        return KeyedTable.open(folder)
+    if "/tables/" in meant[0]:
+        raise ValueError(f"{folder} is neither a topic nor a keyed table")
+    return RecordLog.open(folder)

@@ -29,7 +29,8 @@ class StreamStage:
 
         A batch that outlasts the grace is interrupted, and the next run replays it.
         """
-        deadline, finished = time.monotonic() + grace_seconds, self._last_batch()
+        deadline = time.monotonic() + grace_seconds
+        finished = self._last_batch()
         while self._is_busy() and self._last_batch() == finished and time.monotonic() < deadline:
             time.sleep(_CHECK_SECONDS)
         failure = self._query.exception()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.folders import Folder
 from furrow.functions.columns import ColumnOrName
-from furrow.functions.time import time_literal
+from furrow.functions.time import shift, time_literal, within_times_of
 from furrow.operators.running import Running, with_running
 from furrow.operators.sessions import activity_spans, merge_spans
 from furrow.operators.windows import ClosingWindows
@@ -60,7 +60,8 @@ class StreamClock:
     @contextmanager
     def on_time(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Store the clocks after this batch, and lend out its records that are not late, with their windows."""
-        clock, ticks = self._clock, batch.select(self._table.schema.names)
+        clock = self._clock
+        ticks = batch.select(self._table.schema.names)
         if not self._table.is_empty(before=batch_id):
             # A stored clock closes the same windows as one record that has its last offset and greatest time.
             stored = self._table.read(before=batch_id)
@@ -91,7 +92,8 @@ class RunningState:
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the state after this batch, and return the batch with its running columns."""
         table = self.table(batch)
-        rows, aggregates = batch.withColumn(_IS_NEW, F.lit(True)), self._aggregates
+        rows = batch.withColumn(_IS_NEW, F.lit(True))
+        aggregates = self._aggregates
         if not table.is_empty(before=batch_id):
             # A key's stored state joins the batch as one more row, ahead of all the others.
             stored = table.read(before=batch_id, matching=batch.select(self._keys) if self._keys else None)
@@ -132,7 +134,7 @@ def add_to_windows(table: KeyedTable, parts: DataFrame, batch_id: int, merge: Ma
     """Fold a batch into a table of aggregates whose key includes `window_start`.
 
     `parts` has the table's columns, with any number of rows per key; `merge` gives the aggregate that
-    combines each value column. Stored windows older than all of the batch are not read.
+    combines each value column. Stored windows outside the times of the batch are not read.
     """
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -142,8 +144,7 @@ def add_to_windows(table: KeyedTable, parts: DataFrame, batch_id: int, merge: Ma
         table.upsert(combine(parts), batch_id)
         return
     with cached(combine(parts)) as new:
-        is_recent = F.col("window_start") >= time_literal(new, F.min("window_start"))
-        stored = table.read(before=batch_id, matching=new.select(table.keys), where=is_recent)
+        stored = table.read(batch_id, matching=new.select(table.keys), where=within_times_of(new, "window_start"))
         table.upsert(combine(new.unionByName(stored)), batch_id)
 
 
@@ -158,9 +159,17 @@ def maintain_sessions(
     schema = activity_spans(events, [key, *details], time, gap_seconds).schema
     table = job.keyed_table(name, schema, [key, *details, "span_start"])
 
+    def sessions_in_reach(spans: DataFrame, batch_id: int) -> DataFrame:
+        if table.is_empty(before=batch_id):
+            return table.read(batch_id)
+        is_recent = F.col("span_last") >= shift(time_literal(spans, F.min("span_start")), -gap_seconds)
+        recent = table.read(batch_id, matching=spans.select(key), where=is_recent)
+        # A session that is still open may also have rows for details that it has not seen lately.
+        return table.read(batch_id, matching=recent.select(key, "span_start")) if details else recent
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(activity_spans(batch, [key, *details], time, gap_seconds)) as spans:
-            stored = table.read(before=batch_id, matching=spans.select(key))
+            stored = sessions_in_reach(spans, batch_id)
             both = spans.withColumn(_IS_NEW, F.lit(True)).unionByName(stored.withColumn(_IS_NEW, F.lit(False)))
             table.replace(stored, merge_spans(both, [key], gap_seconds, details, ties=[_IS_NEW]), batch_id)
 

@@ -17,7 +17,8 @@ def bind_changelog(job: Job, topic: str, version: int | None = None) -> DataFram
     """
     fields = job.registry.schema(topic, version).fields
     sound = decode(job.stream(TOPIC_RECORDS), job.registry, topic, fields).where(F.isnull("reason"))
-    key, is_tombstone = utf8_text("record_key").alias("record_key"), F.isnull("record_value").alias(TOMBSTONE)
+    key = utf8_text("record_key").alias("record_key")
+    is_tombstone = F.isnull("record_value").alias(TOMBSTONE)
     return sound.select(*POSITION, "record_ts", key, is_tombstone, *typed_fields(fields))
 
 

@@ -169,6 +169,14 @@ def sales_decimal_publish(data):
         yield sale["row_id"], sale["transaction_id"], value.hex(), differs
 
 
+@job
+def sales_ingest_wire(data):
+    schema = _versions(data, "sales_transactions")[1]
+    for sale in data.records("sales_transactions"):
+        value = frame(schema, sale | {"price": float(sale["price"]), "timestamp": _millis(sale["sold_at"])})
+        yield sale["row_id"], sale["sold_at"], sale["transaction_id"], value.hex()
+
+
 @job
 def sales_float_drift(data):
     sales = sorted(data.records("sales_transactions"), key=itemgetter("row_id"))
