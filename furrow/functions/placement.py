@@ -19,20 +19,22 @@ def murmur2(key: ColumnOrName) -> Column:
     """The 32-bit MurmurHash2 of a binary column, as an unsigned number."""
     key = as_column(key)
     size = F.length(key)
+    starts = F.slice(F.sequence(F.lit(0), size, F.lit(4)), 1, F.shiftright(size, 2))
+    blocks = F.transform(starts, lambda start: _multiply(_word_at(key, start)))
 
-    def absorb(state: Column, start: Column) -> Column:
-        word = _little_endian(F.substring(key, start + 1, 4))
-        return (
-            F.when(start + 4 <= size, _multiply(state).bitwiseXOR(_stir(_multiply(word), 24)))
-            .when(start < size, _multiply(state.bitwiseXOR(word)))
-            .otherwise(state)
-        )
+    def absorb(state: Column, block: Column) -> Column:
+        return _multiply(state).bitwiseXOR(_stir(block, 24))
+
+    def absorb_rest(state: Column) -> Column:
+        return F.when(size % 4 == 0, state).otherwise(_multiply(state.bitwiseXOR(_word_at(key, size - size % 4))))
 
     def finish(state: Column) -> Column:
         stirred = _stir(state, 13)
         return stirred.bitwiseXOR(F.shiftright(stirred, 15))
 
-    return F.aggregate(F.sequence(F.lit(0), size, F.lit(4)), size.cast("long").bitwiseXOR(_SEED), absorb, finish)
+    absorbed = F.aggregate(blocks, size.cast("long").bitwiseXOR(_SEED), absorb, absorb_rest)
+    # As the argument of a lambda the state is computed once, however often `finish` uses it.
+    return F.transform(F.array(absorbed), finish)[0]
 
 
 def _multiply(word: Column) -> Column:
@@ -43,6 +45,7 @@ def _stir(word: Column, bits: int) -> Column:
     return _multiply(word.bitwiseXOR(F.shiftright(word, bits)))
 
 
-def _little_endian(piece: Column) -> Column:
-    backwards = F.concat(*[F.substring(piece, place, 1) for place in (4, 3, 2, 1)])
+def _word_at(key: Column, start: Column) -> Column:
+    """The up to four bytes from `start`, counted from 0, as a little-endian number."""
+    backwards = F.concat(*[F.substring(key, start + place, 1) for place in (4, 3, 2, 1)])
     return F.conv(F.hex(backwards), 16, 10).cast("long")

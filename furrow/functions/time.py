@@ -5,13 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, as_column, floor_div
+from furrow.functions.columns import ColumnOrName, any_of, as_column, floor_div
 
 MILLISECOND = 0.001
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
+_MAX_RANGES = 32
 _EPOCH = datetime(1970, 1, 1)
 _LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -34,10 +35,20 @@ def time_literal(rows: DataFrame, aggregate: Column) -> Column:
     return _from_micros(rows.agg(F.unix_micros(aggregate)).first()[0])
 
 
-def within_times_of(rows: DataFrame, time: str) -> Column:
-    """A test for the column `time` to lie in the range that it has in `rows`, with bounds that reach a scan."""
-    bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return F.col(time).between(*map(_from_micros, bounds))
+def within_times_of(rows: DataFrame, time: str, margin_seconds: float = 0) -> Column:
+    """A test for the column `time` to lie near the values that it has in `rows`, with bounds that reach a scan.
+
+    Each day gets a range of its own, so one wrong clock does not widen the test to years. If the days are
+    too many, longer periods are used.
+    """
+    period = DAY
+    bounds = [F.unix_micros(F.min(time)), F.unix_micros(F.max(time))]
+    while len(ranges := rows.groupBy(window_number(time, period)).agg(*bounds).take(_MAX_RANGES + 1)) > _MAX_RANGES:
+        period *= _MAX_RANGES
+    return any_of(
+        F.col(time).between(shift(_from_micros(first), -margin_seconds), shift(_from_micros(last), margin_seconds))
+        for _, first, last in ranges
+    )
 
 
 def shift(time: ColumnOrName, seconds: float) -> Column:

@@ -1,6 +1,6 @@
 """Read a log of keyed changes as a table, as a filtered changelog, as events or as a history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ def without_tombstones(records: DataFrame) -> DataFrame:
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The last row of each key along `order`. Each task reduces its own rows before the shuffle."""
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*hash_first(keys)).agg(F.max_by(values, F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(rows.columns)
+    return _one_per_group(rows, keys, hash_first(keys), F.max_by, order)
+
+
+def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key along `order`. Each task gives its rows sorted by key."""
+    return _one_per_group(rows, keys, keys, F.min_by, order)
 
 
 def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -89,3 +92,15 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], time: str, offset:
     ended = with_running(changes.where(all_present(*keys)), keys, backwards, {"valid_to": latest(time).before()})
     lasted = ~F.col("valid_to").eqNullSafe(F.col(time))
     return ended.where(lasted & ~F.col(TOMBSTONE)).withColumnRenamed(time, "valid_from").drop(TOMBSTONE)
+
+
+def _one_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    grouping: Sequence[ColumnOrName],
+    pick: Callable[[Column, Column], Column],
+    order: Sequence[ColumnOrName],
+) -> DataFrame:
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*grouping).agg(pick(values, F.struct(*order)).alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(rows.columns)

@@ -45,6 +45,7 @@ def device_fleet_counts(
     the groups it affects. A group that falls below the minimum is deleted from the table.
     """
     with Job("device_fleet_counts", spark, data_dir, settings) as job:
+        job.pin(min_devices=min_devices)
         changes = job.stream(DEVICE_CHANGES).where(all_present(*_KEY)).withColumn("is_live", ~F.col(TOMBSTONE))
         changes = changes.select(*_KEY, *_ORDER, *_FLEET, "temperature_threshold", "is_live")
         devices = KeyedTable(job.state_folder("devices"), changes.schema, _KEY)

@@ -51,6 +51,7 @@ def start_sales_flow(job: Job, table: RelationalTable, window_seconds: float) ->
     The export follows `row_id`, because a late feed record enters the table with an old `sold_at`. It
     keeps prices as decimals, so that the summary adds up to the table.
     """
+    job.pin(window_seconds=window_seconds)
     start_loader(job, table)
     exporter = sales_poller(job, table.read, cursor=["row_id"], transforms=KEY_BY_TRANSACTION)
     job.poll(exporter.poll)

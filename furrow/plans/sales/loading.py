@@ -1,12 +1,12 @@
 """From the transaction feed into the sales table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.time import within_times_of
-from furrow.operators.joins import having_keys
-from furrow.operators.running import latest, with_running
+from furrow.operators.joins import having_keys, lookup_join
 from furrow.plans.sales.table import SALE_KEY, SALE_VALUES, SALES_CONSTRAINTS, SALES_TABLE, TRANSACTION_FEED, as_sales
+from furrow.session import cached
 from furrow.sinks.quarantine import all_refused
 from furrow.sinks.record_log import RecordLog
 from furrow.sinks.relational import RelationalTable
@@ -27,32 +27,6 @@ def create_sales_table(job: Job) -> RelationalTable:
     return table
 
 
-def with_outcome(sales: DataFrame, stored_keys: DataFrame, loaded_keys: DataFrame) -> DataFrame:
-    """One row per feed position, with the `outcome` of inserting it: invalid, exists, duplicate or inserted.
-
-    `stored_keys` are the primary keys in the table, and `loaded_keys` those that the feed put there.
-    Each holder of a key leaves a verdict for whoever comes next, so one ordered pass decides them all.
-    """
-    is_valid, feed_turn = SALES_CONSTRAINTS.allow_row(), 2
-
-    def holders(rows: DataFrame, turn: int, verdict: Column) -> DataFrame:
-        return rows.withColumns({"turn": F.lit(turn), "verdict": verdict})
-
-    arriving = holders(sales, feed_turn, F.when(is_valid, "duplicate"))
-    claims = (
-        arriving.distinct()
-        .unionByName(holders(stored_keys, 0, F.lit("exists")), allowMissingColumns=True)
-        .unionByName(holders(loaded_keys, 1, F.lit("duplicate")), allowMissingColumns=True)
-    )
-    conflicts = {
-        "with_table": latest(F.when(F.col("turn") < feed_turn, F.col("verdict"))),
-        "within_batch": latest("verdict").before(),
-    }
-    decided = with_running(claims, SALE_KEY, ["turn", *ARRIVAL], conflicts, sample_from=arriving)
-    outcome = F.when(~is_valid, "invalid").otherwise(F.coalesce(*conflicts, F.lit("inserted")))
-    return decided.where(F.col("turn") == feed_turn).select(*sales.columns, outcome.alias("outcome"))
-
-
 def start_loader(job: Job, table: RelationalTable) -> RecordLog:
     """Start a stage that inserts the feed into `table`, and return the ledger of every record's outcome.
 
@@ -70,9 +44,9 @@ def start_loader(job: Job, table: RelationalTable) -> RecordLog:
         stored = table.read().where(could_clash)
         delivered_before = having_keys(earlier.select(*POSITION), batch.select(*POSITION))
         fresh = having_keys(batch, delivered_before, "left_anti")
-        loaded_keys = having_keys(earlier.where(is_inserted).select(*SALE_KEY), batch.select(*SALE_KEY))
-        stored_keys = having_keys(stored.select(*SALE_KEY), batch.select(*SALE_KEY))
-        ledger.append(with_outcome(fresh, stored_keys, loaded_keys), batch_id)
+        loaded = earlier.where(is_inserted)
+        with cached(_contested_keys(fresh, stored.select(*SALE_KEY), loaded.select(*SALE_KEY))) as contests:
+            ledger.append(_with_outcome(fresh, contests), batch_id)
 
         decided = ledger.read_batch(batch_id)
         new_rows = _with_row_ids(decided.where(is_inserted), above=table.last_id("row_id"))
@@ -122,6 +96,38 @@ def transactions_upsert(spark: SparkSession, data_dir: str, settings: Settings =
         return job.save_table(SALES_TABLE, merge_sales(sales.where(is_valid), job.table(SALES_TABLE)))
 
 
+def _contested_keys(sales: DataFrame, stored_keys: DataFrame, loaded_keys: DataFrame) -> DataFrame:
+    """The primary keys that a valid feed record wants although the table or another record has them too.
+
+    `stored_keys` are the keys in the table, and `loaded_keys` those that the feed put there.
+    """
+    wanted = sales.where(SALES_CONSTRAINTS.allow_row()).select(*SALE_KEY, F.struct(*ARRIVAL).alias("arrival"))
+    return (
+        wanted.unionByName(stored_keys.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        .unionByName(loaded_keys.withColumn("was_loaded", F.lit(True)), allowMissingColumns=True)
+        .groupBy("sold_at", "transaction_id")
+        .agg(
+            F.min("arrival").alias("first_arrival"),
+            (F.count("arrival") > 1).alias("is_repeated"),
+            F.bool_or("is_stored").alias("is_stored"),
+            F.bool_or("was_loaded").alias("was_loaded"),
+        )
+        .where(F.isnotnull("first_arrival") & (F.col("is_repeated") | F.col("is_stored") | F.col("was_loaded")))
+    )
+
+
+def _with_outcome(sales: DataFrame, contests: DataFrame) -> DataFrame:
+    """One row per feed position, with the `outcome` of inserting it: invalid, exists, duplicate or inserted."""
+    outcome = (
+        F.when(~SALES_CONSTRAINTS.allow_row(), "invalid")
+        .when(F.col("was_loaded"), "duplicate")
+        .when(F.col("is_stored"), "exists")
+        .when(F.struct(*ARRIVAL) != F.col("first_arrival"), "duplicate")
+        .otherwise("inserted")
+    )
+    return lookup_join(sales, contests, SALE_KEY, "left").select(*sales.columns, outcome.alias("outcome")).distinct()
+
+
 def _with_row_ids(sales: DataFrame, above: int) -> DataFrame:
     """Add a unique `row_id`. Tasks interleave their ids, so no shuffle is needed."""
     task = F.shiftright("row_id", _ROW_BITS)

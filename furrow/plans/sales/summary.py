@@ -56,6 +56,7 @@ def sales_summary(
     carried that clock to the end of the sale's window, plus the grace.
     """
     with Job("sales_summary", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds)
         sales, topic = _sales_stream(job), _summary_topic(job)
         windows = ClosingWindows(_CATEGORY_CLOCK, window_seconds, [grace_seconds])
         clocks = StreamClock(job.state_folder("clocks"), windows, sales)
@@ -78,6 +79,7 @@ def sales_summary_closed(
 ) -> DataFrame:
     """Publish each window's totals once, when the newest sale of any category has passed its end plus the grace."""
     with Job("sales_summary_closed", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds)
         sales = _sales_stream(job)
         topic = job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
         windows = ClosingWindows(COMMIT_CLOCK, window_seconds, [grace_seconds])
@@ -113,6 +115,7 @@ def sales_summary_live(
     run_seconds = settings.run_seconds if settings.follow else 0
     timed = replace(settings, follow=True, trigger_seconds=publish_seconds, run_seconds=run_seconds)
     with Job("sales_summary_live", spark, data_dir, timed) as job:
+        job.pin(window_seconds=window_seconds)
         revisions = (
             job.stream(SALES_TABLE)
             .withWatermark("sold_at", f"{micros(grace_seconds)} microseconds")
@@ -135,6 +138,7 @@ def sales_summary_wire(
     output schema's narrower types cannot hold, rather than being wrapped around.
     """
     with Job("sales_summary_wire", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds)
         output_schema = job.registry.schema(SUMMARY_TOPIC)
         records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, SALES_TABLE)
         records = records.withColumn("price", exact_price("payload.price"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_present
-from furrow.functions.time import MINUTE, window_number
+from furrow.functions.time import MINUTE, window_number, within_times_of
 from furrow.operators.joins import having_keys, with_recent_partners
 from furrow.plans.sensors.alerts import field_rules
 from furrow.plans.sensors.readings import SENSOR_TELEMETRY
@@ -13,7 +13,6 @@ from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job, Settings
 
 _ALERT = [*POSITION, "sensor_id", "measured_at"]
-_MAX_PUSHED_SLOTS = 1_000
 
 
 def heat_with_dry_alerts(
@@ -24,20 +23,21 @@ def heat_with_dry_alerts(
     No alert is too late: a dryness alert that arrives afterwards revises the heat alerts it precedes.
     """
     with Job("heat_with_dry_alerts", spark, data_dir, settings) as job:
+        job.pin(within_seconds=within_seconds)
         alerts = _slotted_alerts(job.stream(SENSOR_TELEMETRY), within_seconds)
         seen = RecordLog(job.state_folder("alerts"), alerts.schema)
         columns = f"{alerts.select(_ALERT).schema.toDDL()}, dry_alerts bigint, first_dry_at timestamp"
         table = job.keyed_table("heat_with_dry_alerts", columns, POSITION)
 
         def correlate(batch: DataFrame, batch_id: int) -> None:
-            seen.append(batch, batch_id)
+            seen.append(batch.sortWithinPartitions("measured_at"), batch_id)
             new = seen.read_batch(batch_id)
             hot, dry = new.where("is_hot"), new.where("is_dry")
             if batch_id > 0:
+                earlier = seen.read_before(batch_id).where(within_times_of(new, "measured_at", 2 * within_seconds))
                 # A dryness alert reaches into its own slot and the next, so only those are revisited.
-                earlier = _in_slots(seen.read_before(batch_id), _slots_near(new, -1, 1))
                 hot = hot.unionByName(having_keys(earlier.where("is_hot"), _slots_near(dry, 0, 1)))
-                dry = dry.unionByName(earlier.where("is_dry"))
+                dry = dry.unionByName(having_keys(earlier.where("is_dry"), _slots_near(new, -1, 1)))
             table.upsert(_with_dry_partners(hot, dry, within_seconds), batch_id)
 
         job.for_each_batch("correlate", alerts, correlate)
@@ -65,11 +65,3 @@ def _with_dry_partners(hot: DataFrame, dry: DataFrame, within_seconds: float) ->
 def _slots_near(alerts: DataFrame, first: int, last: int) -> DataFrame:
     """Each alert's sensor with the slots from `first` to `last`, counted from the alert's own."""
     return alerts.select("sensor_id", F.explode(F.sequence(F.col("slot") + first, F.col("slot") + last)).alias("slot"))
-
-
-def _in_slots(alerts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The alerts in the wanted slots of their sensors. If the slots are few, the scan skips all others."""
-    slots = [row.slot for row in wanted.select("slot").distinct().take(_MAX_PUSHED_SLOTS + 1)]
-    if len(slots) <= _MAX_PUSHED_SLOTS:
-        alerts = alerts.where(F.col("slot").isin(slots))
-    return having_keys(alerts, wanted)

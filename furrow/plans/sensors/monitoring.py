@@ -12,17 +12,15 @@ from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, identified
 from furrow.sinks.tables import KeyedTable
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import check_continues, first_arrivals, maintain_sessions
+from furrow.streaming.state import check_continues, deduplicate, maintain_sessions
 
 
 def sensor_resend_dedup(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Pass each measurement on once: the first record of a sensor and time, however late its resends come."""
-    measurement = ["measured_at", "sensor_id"]
     with Job("sensor_resend_dedup", spark, data_dir, settings) as job:
         readings = job.stream(SENSOR_TELEMETRY).select("sensor_id", "measured_at", *POSITION, *MEASURES)
-        readings = readings.where(all_present(*measurement))
-        topic = job.topic("sensor-telemetry-deduplicated", readings.schema)
-        job.for_each_update("deduplicate", first_arrivals(readings, measurement, ARRIVAL), topic.append)
+        readings = readings.where(all_present("sensor_id", "measured_at"))
+        topic = deduplicate(job, "sensor-telemetry-deduplicated", readings, "sensor_id", "measured_at")
     return topic.read()
 
 
@@ -53,6 +51,7 @@ def sensor_silences(
     are the gaps between the spells, and between the last one and the newest record of any sensor.
     """
     with Job("sensor_silences", spark, data_dir, settings) as job:
+        job.pin(silent_seconds=silent_seconds)
         records = job.stream(SENSOR_TELEMETRY)
         table = maintain_sessions(job, "sensor_activity", records, "sensor_id", "record_ts", silent_seconds)
     spells = table.read()

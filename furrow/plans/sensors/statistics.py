@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import hash_first, is_finite
+from furrow.functions.columns import has_third_value, hash_first, is_finite
 from furrow.functions.time import DAY, instant, micros, millis_between, utc_date
 from furrow.operators.robust import clipped_moments
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, has_sound_clock, identified, plausible
@@ -60,8 +60,6 @@ def soil_fertility_trend(spark: SparkSession, data_dir: str, *, start: str = "20
     fertility = F.col("soil_fertility").cast("double")
     days = (F.unix_micros("measured_at") - F.unix_micros(instant(start))) / micros(DAY)
     is_flat = F.min(fertility) == F.max(fertility)
-    # The smallest sketch still counts up to 16 values one by one, and spares a shuffle of every time.
-    distinct_times = F.theta_sketch_estimate(F.theta_sketch_agg(F.unix_micros("measured_at"), 4))
     return (
         identified(read_table(spark, data_dir, SENSOR_TELEMETRY))
         .where(F.col("soil_fertility").between(0, 100) & has_sound_clock())
@@ -70,10 +68,10 @@ def soil_fertility_trend(spark: SparkSession, data_dir: str, *, start: str = "20
             F.count("*").alias("readings"),
             F.when(is_flat, 0.0).otherwise(F.regr_slope(fertility, days)).alias("slope_per_day"),
             F.when(is_flat, F.min(fertility)).otherwise(F.regr_intercept(fertility, days)).alias("level_at_start"),
-            distinct_times.alias("distinct_times"),
+            has_third_value("measured_at").alias("is_determined"),
         )
-        .where(F.col("distinct_times") >= 3)
-        .drop("distinct_times")
+        .where("is_determined")
+        .drop("is_determined")
     )
 
 

@@ -32,6 +32,7 @@ def max_temperature(
     maximum. Readings that arrive after their window has closed are dropped.
     """
     with Job("max_temperature", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds, start_from=start_from)
         readings = keyed_readings(job.stream(TEMPERATURE_TELEMETRY))
         windows = ClosingWindows(_PARTITION_CLOCK, window_seconds, [grace_seconds])
         clocks = StreamClock(job.state_folder("clocks"), windows, readings)

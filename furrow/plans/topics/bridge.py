@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.folders import Folder
+from furrow.sinks.record_log import RecordLog
 from furrow.sources.broker import from_broker, to_broker
 from furrow.sources.tables import TOPIC_RECORDS, table_path
 from furrow.streaming.job import Job, Settings
@@ -27,9 +29,7 @@ def broker_export(
 
     `options` are those of the Kafka sink, and name the destination under `topic`.
     """
-    path = f"{data_dir}/{folder}"
-    stored = spark.read.parquet(path, recursiveFileLookup=True)
+    topic = RecordLog.open(Folder(spark, data_dir) / folder)
     with Job("broker_export", spark, data_dir, settings) as job:
-        records = spark.readStream.schema(stored.schema).parquet(path, recursiveFileLookup=True)
-        job.start(options["topic"], to_broker(records).writeStream.format("kafka").options(**options))
-    return to_broker(stored)
+        job.start(options["topic"], to_broker(topic.read_stream()).writeStream.format("kafka").options(**options))
+    return to_broker(topic.read())

@@ -44,29 +44,19 @@ def key_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys with records outside their standard partition, which breaks per-key order and joins."""
     records = read_table(spark, data_dir, TOPIC_RECORDS)
     topics = materialize(records.groupBy("topic").agg(F.count_distinct("log_partition").alias("partitions")))
-    spread = (
-        records.where(F.isnotnull("record_key"))
-        .groupBy("topic", "record_key", "log_partition")
-        .count()
-        .groupBy("topic", "record_key")
-        .agg(
-            F.sum("count").alias("records"),
-            F.map_from_entries(F.collect_list(F.struct("log_partition", "count"))).alias("by_partition"),
-        )
-    )
-    in_place = F.coalesce(F.try_element_at("by_partition", "expected_partition"), F.lit(0))
+    places = records.where(F.isnotnull("record_key")).groupBy("topic", "record_key", "log_partition").count()
+    is_misplaced = F.col("log_partition") != F.col("expected_partition")
     return (
-        lookup_join(spread, topics, ["topic"])
+        lookup_join(places, topics, ["topic"])
         .withColumn("expected_partition", standard_partition("record_key", F.col("partitions")))
-        .select(
-            "topic",
-            key_hex(),
-            "expected_partition",
-            "records",
-            (F.col("records") - in_place).alias("misplaced"),
-            F.size("by_partition").alias("partitions_used"),
+        .groupBy("topic", "record_key", "expected_partition")
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.when(is_misplaced, F.col("count"))).alias("misplaced"),
+            F.count("*").cast("int").alias("partitions_used"),
         )
         .where(F.col("misplaced") > 0)
+        .select("topic", key_hex(), "expected_partition", "records", "misplaced", "partitions_used")
     )
 
 

@@ -60,6 +60,7 @@ def users_registrations_per_minute(
 ) -> DataFrame:
     """Maintain the number of registrations per user and window of record time. No record is too late."""
     with Job("users_registrations_per_minute", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds)
         events = with_window(_of_known_users(job.stream(USER_REGISTRATIONS)), "record_ts", window_seconds)
         counts = events.groupBy("userid", *WINDOW).agg(F.count("*").alias("registrations"))
         table = job.maintain("users_registrations_per_minute", counts, ["userid", "window_start"])
@@ -71,6 +72,7 @@ def frequent_registrants(
 ) -> DataFrame:
     """Maintain the users who keep registering in a region, which points to a client stuck in a retry loop."""
     with Job("frequent_registrants", spark, data_dir, settings) as job:
+        job.pin(min_registrations=min_registrations)
         groups = select(PER_REGION_QUERY, {_EVENTS: job.stream(USER_REGISTRATIONS)})
         having = f"registrations >= {min_registrations:d}"
         table = maintain_groups(job, "frequent_registrants", groups, ["regionid", "userid"], having)
@@ -97,6 +99,7 @@ def user_sessions(
 ) -> DataFrame:
     """Group each user's events into sessions that end after a quiet time. A late event can join two into one."""
     with Job("user_sessions", spark, data_dir, settings) as job:
+        job.pin(quiet_seconds=quiet_seconds)
         events = _of_known_users(job.stream(USER_REGISTRATIONS))
         table = maintain_sessions(job, "user_sessions", events, "userid", "record_ts", quiet_seconds, ["regionid"])
     sessions = table.read().groupBy("userid", F.col("span_start").alias("session_start"))

@@ -28,6 +28,7 @@ _SQL_TYPES = {
 # MySQL keeps only whole seconds unless a column asks for more.
 _MYSQL_TYPES = {"timestamp": "TIMESTAMP(6)", "timestamp_ntz": "DATETIME(6)"}
 
+_LEDGER_COLUMNS = "writer CHAR(32) NOT NULL, load_id BIGINT NOT NULL, PRIMARY KEY (writer, load_id)"
 _TIME_TYPES = {"timestamp", "timestamp_ntz"}
 _DEFAULT_CONNECTIONS = 8
 
@@ -37,11 +38,12 @@ class JdbcTable(RelationalTable):
 
     Executors write a load into a staging table in parallel. One transaction then moves it into the
     table and records its number in `<table>_loads`, so a load that is repeated after a failure is
-    applied once.
+    applied once. Loads are numbered separately for each `writer`, so that several jobs can share a table.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], name: str):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], name: str, writer: str = ""):
         self._spark = spark
+        self._writer = uuid.uuid5(uuid.NAMESPACE_URL, writer).hex
         self._options = {"numPartitions": str(_DEFAULT_CONNECTIONS), **options}
         self._name = name
         self._dialect = jvm_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(options["url"])
@@ -79,13 +81,14 @@ class JdbcTable(RelationalTable):
     def _insert(self, rows: DataFrame, load_id: int) -> None:
         ledger = self._quote(f"{self._name}_loads")
         if not self._exists(f"{self._name}_loads"):
-            self._execute(f"CREATE TABLE {ledger} (load_id BIGINT NOT NULL PRIMARY KEY)")
-        if self._numbers(f"SELECT COUNT(*) FROM {ledger} WHERE load_id = {int(load_id)}")[0]:
+            self._execute(f"CREATE TABLE {ledger} ({_LEDGER_COLUMNS})")
+        is_this_load = f"writer = '{self._writer}' AND load_id = {load_id:d}"
+        if self._numbers(f"SELECT COUNT(*) FROM {ledger} WHERE {is_this_load}")[0]:
             return
         names = ", ".join(map(self._quote, rows.columns))
         with self._staged(rows) as staging:
             self._execute(
-                f"INSERT INTO {ledger} VALUES ({int(load_id)})",
+                f"INSERT INTO {ledger} VALUES ('{self._writer}', {load_id:d})",
                 f"INSERT INTO {self._quote(self._name)} ({names}) SELECT {names} FROM {staging}",
             )
 

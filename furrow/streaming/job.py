@@ -1,7 +1,10 @@
 """A job's inputs, outputs and checkpoints, and the lifetime of its streaming queries."""
 
+import json
+import logging
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -23,6 +26,8 @@ from furrow.sinks.tables import KeyedTable, VersionedTable
 from furrow.sources.tables import SCHEMA_VERSIONS, SCHEMAS, read_table, stream_table, table_path
 from furrow.streaming.stages import PollStage, StreamStage
 
+_log = logging.getLogger(__name__)
+
 # These apply while a job runs, unless the session sets them itself.
 _SPARK_DEFAULTS = {
     # State lives off the heap and is checkpointed as changes.
@@ -97,6 +102,7 @@ class Job:
         self._scope = ExitStack()
 
     def __enter__(self) -> Self:
+        _log.info("writing to %s", self.root)
         defaults = _SPARK_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.root.is_local() else {})
         if is_local(self.spark):
             # Every shuffle partition has a state store of its own, and 200 are too many for one machine.
@@ -111,6 +117,12 @@ class Job:
             if self._stages and not error_type:
                 self._await_stop()
 
+    def pin(self, **parameters: object) -> None:
+        """Remember the parameters that shape the job's state, and refuse to resume it with others."""
+        pinned = json.loads(self._remember("_parameters.json", json.dumps(parameters)))
+        if pinned != parameters:
+            raise ValueError(f"{self.root} was started with {pinned}; use a new output folder for {parameters}")
+
     def table(self, name: str) -> DataFrame:
         """An input table as it is now."""
         return read_table(self.spark, self._data_dir, name)
@@ -159,7 +171,7 @@ class Job:
     def relational_table(self, name: str) -> RelationalTable:
         """A table in the database that the settings name, or else in the job's folder."""
         if self.settings.jdbc:
-            return JdbcTable(self.spark, self.settings.jdbc, name)
+            return JdbcTable(self.spark, self.settings.jdbc, name, writer=self._identity)
         return FileTable(self.root / f"tables/{name}")
 
     def state_folder(self, name: str) -> Folder:
@@ -216,6 +228,7 @@ class Job:
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start any streaming write as a stage, with a checkpoint under its name."""
+        _log.info("starting stage %s", name)
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
         if self.settings.follow:
             interval = f"{round(self.settings.trigger_seconds * 1000)} milliseconds"
@@ -239,6 +252,18 @@ class Job:
         for stage in self._stages:
             stage.catch_up()
 
+    @cached_property
+    def _identity(self) -> str:
+        """The same for all runs that share the job's checkpoints, and so its batch numbers."""
+        return self._remember("_identity", uuid.uuid4().hex)
+
+    def _remember(self, name: str, first_text: str) -> str:
+        """The text that the job's first run stored under the name."""
+        if (self.root / name).exists():
+            return self.root.read_text(name)
+        self.root.write_text(name, first_text)
+        return first_text
+
     def _await_stop(self) -> None:
         stop = self.settings.stop or threading.Event()
         limit = self.settings.run_seconds

@@ -1,8 +1,8 @@
 """State for stages whose result depends on the order of records, or that must take results back.
 
 Spark's arbitrary stateful operators hand all of a key's rows in a batch to one task. Here state is kept
-in streaming aggregates or in keyed tables, and advanced with operators that spread a heavy key. A batch
-reads the state as it found it the first time, so replaying it gives the same result.
+in stored tables, and advanced with operators that spread a heavy key. A batch reads the state as it found
+it the first time, so replaying it gives the same result.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from furrow.folders import Folder
 from furrow.functions.columns import ColumnOrName
 from furrow.functions.time import shift, time_literal, within_times_of
+from furrow.operators.changelog import first_by_key
 from furrow.operators.running import Running, with_running
 from furrow.operators.sessions import activity_spans, merge_spans
 from furrow.operators.windows import ClosingWindows
 from furrow.session import cached
 from furrow.sinks.record_log import RecordLog
 from furrow.sinks.tables import KeyedTable
+from furrow.sources.tables import ARRIVAL
 from furrow.streaming.job import Job
 
 _IS_NEW = "_is_new"
@@ -91,7 +93,7 @@ class RunningState:
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the state after this batch, and return the batch with its running columns."""
-        table = self.table(batch)
+        table = self._table(batch)
         rows = batch.withColumn(_IS_NEW, F.lit(True))
         aggregates = self._aggregates
         if not table.is_empty(before=batch_id):
@@ -105,7 +107,7 @@ class RunningState:
         table.upsert(self._finals(rows, aggregates), batch_id)
         return with_running(rows, self._keys, self._order, aggregates).where(_IS_NEW).drop(_IS_NEW)
 
-    def table(self, like: DataFrame) -> KeyedTable:
+    def _table(self, like: DataFrame) -> KeyedTable:
         """The stored state for input shaped like `like`: the keys, and each aggregate over all rows so far."""
         schema = self._finals(like.withColumn(_IS_NEW, F.lit(True)), self._aggregates).schema
         return KeyedTable(self._folder, schema, self._keys)
@@ -115,19 +117,25 @@ class RunningState:
         return rows.groupBy(*self._keys).agg(*finals)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row, once, when written in update mode. Keys are remembered without a time limit.
+def deduplicate(job: Job, name: str, records: DataFrame, key: str, time: str) -> RecordLog:
+    """Start a stage that publishes only the first record of each key and time, however late a repeat comes.
 
-    `dropDuplicates` would keep any one of the rows that share a batch; this keeps the first by `order`.
-    The batch's time is fixed in the checkpoint, and tells a key that is new from one seen before.
+    `dropDuplicates` would keep any one of the records that share a batch, and hold every key on the
+    executors for ever. Here the topic is its own memory: its files are sorted by time, so a batch reads
+    back only the stretches that it could repeat.
     """
-    values = [name for name in stream.columns if name not in keys]
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    firsts = stamped.groupBy(*keys).agg(
-        F.min_by(F.struct(*values), F.struct(*order)).alias("_first"),
-        (F.min("_batch_time") == F.max("_batch_time")).alias(_IS_NEW),
-    )
-    return firsts.where(_IS_NEW).select(*keys, "_first.*").select(stream.columns)
+    topic = job.topic(name, records.schema)
+
+    def publish_new(batch: DataFrame, batch_id: int) -> None:
+        check_continues(topic, batch, batch_id)
+        firsts = first_by_key(batch, [time, key], ARRIVAL)
+        if batch_id > 0:
+            published = topic.read_before(batch_id).where(within_times_of(batch, time))
+            firsts = firsts.join(published, [time, key], "left_anti")
+        topic.append(firsts, batch_id)
+
+    job.for_each_batch(name, records, publish_new)
+    return topic
 
 
 def add_to_windows(table: KeyedTable, parts: DataFrame, batch_id: int, merge: Mapping[str, Column]) -> None:
