@@ -1,6 +1,6 @@
 """Small helpers for handling columns by name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, computing `costly` once however often `use` mentions it."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

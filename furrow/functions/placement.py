@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, as_column
+from furrow.functions.columns import ColumnOrName, as_column, let
 
 # MurmurHash2's multiplier, and the seed that the standard producers give it.
 _MULTIPLIER = 0x5BD1E995
@@ -32,9 +32,7 @@ def murmur2(key: ColumnOrName) -> Column:
         stirred = _stir(state, 13)
         return stirred.bitwiseXOR(F.shiftright(stirred, 15))
 
-    absorbed = F.aggregate(blocks, size.cast("long").bitwiseXOR(_SEED), absorb, absorb_rest)
-    # As the argument of a lambda the state is computed once, however often `finish` uses it.
-    return F.transform(F.array(absorbed), finish)[0]
+    return let(F.aggregate(blocks, size.cast("long").bitwiseXOR(_SEED), absorb, absorb_rest), finish)
 
 
 def _multiply(word: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, any_of, as_column, floor_div
+from furrow.functions.columns import ColumnOrName, any_of, as_column, floor_div, let
 
 MILLISECOND = 0.001
 MINUTE = 60
@@ -109,7 +109,7 @@ def local_to_epoch_millis(time: ColumnOrName) -> Column:
 def parse_utc(text: ColumnOrName, pattern: str) -> Column:
     """Text that is exactly a real UTC time in the given pattern; null for anything else."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
-    return F.when(_in_calendar(F.unix_millis(parsed), first_year=1), parsed)
+    return let(parsed, lambda time: F.when(_in_calendar(F.unix_millis(time), first_year=1), time))
 
 
 def _from_micros(since_epoch: int | None) -> Column:

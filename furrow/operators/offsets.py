@@ -21,8 +21,8 @@ def current_commits(commits: DataFrame) -> DataFrame:
 
 
 def end_offsets(records: DataFrame) -> DataFrame:
-    """The `start_offset` of a reader that wants only records which do not exist yet."""
-    return records.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("start_offset"))
+    """The offset of each partition's last record, as a `start_offset`."""
+    return records.groupBy(*PARTITION).agg(F.max("log_offset").alias("start_offset"))
 
 
 class Seek:

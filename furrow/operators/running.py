@@ -85,8 +85,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column for each named aggregate, running along ascending `order` within `keys`.
 
-    Later steps may use the columns of earlier ones; all share one shuffle of the rows. Null is a key
-    like any other, and no keys means one order over the whole table.
+    Later steps may use the columns of earlier ones, and shuffle only the rows of heavy keys again. Null
+    is a key like any other, and no keys means one order over the whole table.
 
     `rows` is scanned once more to find heavy keys. If that is costly, give a cheaper table with about
     the same keys and order values as `sample_from`.
@@ -136,9 +136,9 @@ def _chunk_finals(
     Rows without a value are filtered out first, which spares an as-of join a second scan of its events.
     The chunks that this leaves empty are put back with nulls.
     """
-    counts = any_of(aggregate.value.isNotNull() for aggregate in step.values())
+    has_value = any_of(aggregate.value.isNotNull() for aggregate in step.values())
     finals = (
-        rows.where(chunks.is_heavy & counts)
+        rows.where(chunks.is_heavy & has_value)
         .groupBy(F.col(_CHUNK).alias("_own"), *keys)
         .agg(*[aggregate.final(order).alias(name) for name, aggregate in step.items()])
     )

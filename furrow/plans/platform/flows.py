@@ -92,12 +92,21 @@ def all_flows(
     return row_counts({name: output.read() for name, output in outputs.items()})
 
 
-def all_jobs_launch(spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options: float) -> DataFrame:
+def all_jobs_launch(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    max_temperature: float = MAX_TEMPERATURE,
+    min_humidity: float = MIN_HUMIDITY,
+    window_seconds: float = MINUTE,
+) -> DataFrame:
     """Launch both flows through a restart, as a deployment does, and count what each output holds.
 
     All stages are started side by side and stopped after their first batch, which leaves records in
-    flight between them. They are then restarted under `settings`. `options` are those of `all_flows`.
+    flight between them. They are then restarted under `settings`.
     """
+    parameters = {"max_temperature": max_temperature, "min_humidity": min_humidity, "window_seconds": window_seconds}
     settings = replace(settings, output_dir=settings.output_dir or new_shared_path(spark))
-    all_flows(spark, data_dir, replace(settings, follow=True, run_seconds=0), **options)
-    return all_flows(spark, data_dir, settings, **options)
+    all_flows(spark, data_dir, replace(settings, follow=True, run_seconds=0), **parameters)
+    return all_flows(spark, data_dir, settings, **parameters)

@@ -99,7 +99,16 @@ def generate_topic(
 
 
 def generate_sensor_table(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), **options: Any
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    rows: int | None = None,
+    seed: int = 0,
+    key_field: str | None = None,
+    rules: Mapping[str, Rule | Mapping[str, Any]] | None = None,
 ) -> DataFrame:
     """Write synthetic sensor readings, by default as many as there are real ones. See `generate_topic`."""
-    return generate_topic(spark, data_dir, settings, topic="sensor-telemetry", **options)
+    return generate_topic(
+        spark, data_dir, settings, topic="sensor-telemetry", rows=rows, seed=seed, key_field=key_field, rules=rules
+    )

@@ -129,8 +129,8 @@ def _with_outcome(sales: DataFrame, contests: DataFrame) -> DataFrame:
 
 
 def _with_row_ids(sales: DataFrame, above: int) -> DataFrame:
-    """Add a unique `row_id`. Tasks interleave their ids, so no shuffle is needed."""
+    """Add a unique `row_id`, null if the ids are used up. Tasks interleave their ids, so no shuffle is needed."""
     task = F.shiftright("row_id", _ROW_BITS)
     row = F.col("row_id") % 2**_ROW_BITS
     numbered = sales.withColumn("row_id", F.monotonically_increasing_id())
-    return numbered.withColumn("row_id", F.shiftleft(row, _TASK_BITS) + task + (above + 1))
+    return numbered.withColumn("row_id", F.try_add(F.lit(above), F.shiftleft(row, _TASK_BITS) + task + 1))

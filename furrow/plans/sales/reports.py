@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_present, floor_div
 from furrow.functions.money import revenue, total_or_zero
-from furrow.functions.time import DAY, HOUR, floor_time, instant, micros, shift, utc_date
+from furrow.functions.time import DAY, HOUR, floor_time, instant, latest_first, micros, shift, utc_date
+from furrow.operators.joins import lookup_join
 from furrow.operators.ranking import first_rows_per_group
+from furrow.operators.running import minimum, with_running
 from furrow.plans.sales.loading import side_by_side
-from furrow.plans.sales.table import COMMIT_CLOCK, SALES_TABLE, TRANSACTION_FEED, as_sales
+from furrow.plans.sales.table import SALES_TABLE, TRANSACTION_FEED, as_sales
 from furrow.session import materialize
 from furrow.sources.tables import read_table
 
@@ -72,10 +74,17 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per hour the sales that an export on `sold_at` alone would miss if it polled after every commit."""
-    sales = COMMIT_CLOCK.with_stream_time(read_table(spark, data_dir, SALES_TABLE))
-    is_tied = F.col("sold_at") == F.col("stream_time")
-    is_behind = F.col("sold_at") < F.col("stream_time")
+    """Count per hour the sales that an export on `sold_at` alone would miss if it polled after every commit.
+
+    The cursor reaches a time with its first sale, and leaves it with the first sale of any later time. Both
+    come from a table of the distinct times, so the sales are not sorted.
+    """
+    sales = read_table(spark, data_dir, SALES_TABLE)
+    times = materialize(sales.groupBy("sold_at").agg(F.min("row_id").alias("reached_by")))
+    passages = with_running(times, [], [latest_first("sold_at")], {"left_by": minimum("reached_by").before()})
+    sales = lookup_join(sales, passages, ["sold_at"], no_larger_than=times)
+    is_behind = F.isnotnull("left_by") & (F.col("row_id") > F.col("left_by"))
+    is_tied = ~is_behind & (F.col("row_id") > F.col("reached_by"))
     return sales.groupBy(floor_time("sold_at", HOUR).alias("hour_start")).agg(
         F.count("*").alias("sale_count"),
         F.count_if(is_tied).alias("missed_tied"),

@@ -13,7 +13,7 @@ from furrow.functions.time import DAY, MINUTE, floor_time, instant, micros, shif
 from furrow.operators.folds import ordered_fold
 from furrow.operators.running import count, total, with_running
 from furrow.operators.windows import WINDOW, Clock, ClosingWindows, with_window
-from furrow.plans.sales.table import COMMIT_CLOCK, SALES_TABLE
+from furrow.plans.sales.table import SALES_TABLE
 from furrow.session import cached
 from furrow.sinks.quarantine import accepted, all_refused, checked
 from furrow.sinks.tables import KeyedTable
@@ -24,6 +24,7 @@ from furrow.streaming.state import StreamClock, add_to_windows
 SUMMARY_TOPIC = "sales-summary"
 
 _CATEGORY_CLOCK = Clock(["category"], "row_id", "sold_at")
+_SHOP_CLOCK = Clock([], "row_id", "sold_at")
 _GROUP = ["category", *WINDOW]
 _SUMMARY = (
     "category string, window_start timestamp, window_end timestamp, total_quantity bigint, total_revenue decimal(38,2)"
@@ -82,7 +83,7 @@ def sales_summary_closed(
         job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds)
         sales = _sales_stream(job)
         topic = job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
-        windows = ClosingWindows(COMMIT_CLOCK, window_seconds, [grace_seconds])
+        windows = ClosingWindows(_SHOP_CLOCK, window_seconds, [grace_seconds])
         clock = StreamClock(job.state_folder("clock"), windows, sales)
         totals = KeyedTable(job.state_folder("totals"), _SUMMARY, _GROUP)
 

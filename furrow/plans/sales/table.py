@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from furrow.functions.money import exact_price
 from furrow.functions.time import floor_time
-from furrow.operators.windows import Clock
 from furrow.sinks.relational import Constraints
 
 SALES_TABLE = "sales_transactions"
@@ -13,9 +12,6 @@ TRANSACTION_FEED = "transaction_feed"
 SALE_KEY = ("transaction_id", "sold_at")
 SALE_VALUES = ("product_id", "category", "quantity", "price")
 
-# The newest time of sale committed so far, whatever the category.
-COMMIT_CLOCK = Clock([], "row_id", "sold_at")
-
 SALES_CONSTRAINTS = Constraints(
     primary_key=SALE_KEY,
     required=SALE_VALUES,

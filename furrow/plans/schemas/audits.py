@@ -1,7 +1,7 @@
 """What the stored records say about changing or retiring a schema."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,32 +37,27 @@ def contract_audit(
 ) -> DataFrame:
     """Count, for each proposed reader field and by reason, the stored records that it could not read."""
     registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
-    records = read_table(spark, data_dir, TOPIC_RECORDS)
-    audits = [
-        audit_topic(records, registry, topic, [Field.parse(field) for field in fields])
-        for topic, fields in proposals.items()
-    ]
-    return reduce(DataFrame.unionByName, audits)
+    proposed = [(topic, Field.parse(field)) for topic, fields in proposals.items() for field in fields]
+    return audit_fields(read_table(spark, data_dir, TOPIC_RECORDS), registry, proposed)
 
 
-def audit_topic(records: DataFrame, registry: Registry, topic: str, proposed: Sequence[Field]) -> DataFrame:
-    """One row per proposed field, from one pass over the topic's decodable records."""
-    writers = registry.versions(topic)
-    unpacked = unpack(records.where(F.col("topic") == topic), registry, writers, {field.name for field in proposed})
-    obstacles = unpacked.where(is_decoded()).select(
-        *[_obstacle(field, writers).alias(f"obstacle_{place}") for place, field in enumerate(proposed)]
-    )
+def audit_fields(records: DataFrame, registry: Registry, proposed: Sequence[tuple[str, Field]]) -> DataFrame:
+    """One row per topic and proposed field, from one pass over the decodable records."""
+    writers = {topic: registry.versions(topic) for topic, _ in proposed}
+    names = {field.name for _, field in proposed}
+    unpacked = unpack(records.where(F.col("topic").isin(*writers)), registry, list(chain(*writers.values())), names)
+    obstacles = {f"obstacle_{place}": _obstacle(field, writers[topic]) for place, (topic, field) in enumerate(proposed)}
     findings = [
         F.struct(
             F.lit(topic).alias("topic"),
             F.lit(field.name).alias("field_name"),
-            F.count("*").alias("records"),
+            F.count_if(F.col("topic") == topic).alias("records"),
             *[F.count_if(F.col(column) == obstacle).alias(obstacle) for obstacle in _OBSTACLES],
             (F.count(column) == 0).alias("readable"),
         )
-        for field, column in zip(proposed, obstacles.columns)
+        for (topic, field), column in zip(proposed, obstacles)
     ]
-    return obstacles.agg(F.inline(F.array(*findings)))
+    return unpacked.where(is_decoded()).withColumns(obstacles).agg(F.inline(F.array(*findings)))
 
 
 def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +66,8 @@ def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the frame of each value is looked at, so nothing has to be decoded.
     """
     registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
-    latest_ids = list({schema.subject: schema.id for schema in registry.schemas}.values())
+    latest = {schema.subject: schema.version for schema in registry.schemas}
+    latest_ids = [schema.id for schema in registry.schemas if schema.version == latest[schema.subject]]
     version = writer_version(registry.schemas).alias("schema_version")
     daily = (
         read_table(spark, data_dir, TOPIC_RECORDS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.time import time_literal, utc_date
 from furrow.operators.changelog import TOMBSTONE, without_tombstones
-from furrow.operators.joins import Lookup, asof_join, having_keys, lookup_join
+from furrow.operators.joins import Lookup, asof_join, fits_broadcast, having_keys, lookup_join
 from furrow.plans.devices.register import DEVICE_CHANGES, DEVICE_TOPIC, current_devices
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, keyed_readings
 from furrow.session import materialize
@@ -47,10 +47,21 @@ def with_excess(readings: DataFrame, changes: DataFrame, fields: Sequence[str] =
     )
 
 
+def could_exceed(readings: DataFrame, changes: DataFrame, by: int = 0) -> DataFrame:
+    """Spare the as-of join the readings that are not more than `by` above the lowest threshold their device ever had.
+
+    That is most of them. It pays only without a shuffle, so with too many devices to broadcast all readings stay.
+    """
+    lowest = changes.groupBy(*_KEY).agg(F.min("temperature_threshold").cast("long").alias("_lowest"))
+    if not fits_broadcast(lowest):
+        return readings
+    return readings.join(F.broadcast(lowest), _KEY).where(F.col("temperature") > F.col("_lowest") + by).drop("_lowest")
+
+
 def critical_alerts(readings: DataFrame, changes: DataFrame, high_excess: int = HIGH_EXCESS) -> DataFrame:
     """One alert for each reading above the threshold that its device had at that moment."""
     level = F.when(F.col("excess") >= high_excess, "HIGH").otherwise("WARNING").alias("alert_level")
-    exceeding = with_excess(readings, changes).where(F.col("excess") > 0)
+    exceeding = with_excess(could_exceed(readings, changes), changes).where(F.col("excess") > 0)
     return exceeding.select(*POSITION, *_KEY, "device_id", "temperature", "temperature_threshold", "excess", level)
 
 
@@ -164,9 +175,10 @@ def readings_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_alerts_by_model(spark: SparkSession, data_dir: str, *, high_excess: int = HIGH_EXCESS) -> DataFrame:
     """Compare daily critical alert rates across device models and firmware versions."""
+    readings = keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY))
     excess = F.col("excess")
     return (
-        _all_excesses(spark, data_dir, ["model", "firmware"])
+        with_excess(readings, read_table(spark, data_dir, DEVICE_CHANGES), ["model", "firmware"])
         .groupBy(utc_date("record_ts").alias("reading_date"), "model", "firmware")
         .agg(
             F.count("*").alias("readings"),
@@ -182,9 +194,11 @@ def threshold_backtest(
     spark: SparkSession, data_dir: str, *, shifts: Sequence[int] = range(-5, 6), high_excess: int = HIGH_EXCESS
 ) -> DataFrame:
     """Replay history to count the critical alerts there would have been with every threshold shifted."""
+    readings = keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY))
+    changes = read_table(spark, data_dir, DEVICE_CHANGES)
     excess = F.col("excess")
     devices = (
-        _all_excesses(spark, data_dir)
+        with_excess(could_exceed(readings, changes, by=min(shifts)), changes)
         .where(excess > min(shifts))
         .groupBy(*_KEY)
         .agg(
@@ -203,11 +217,6 @@ def threshold_backtest(
     return devices.agg(F.inline(F.array(*outcomes)))
 
 
-def _all_excesses(spark: SparkSession, data_dir: str, fields: Sequence[str] = ()) -> DataFrame:
-    readings = keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY))
-    return with_excess(readings, read_table(spark, data_dir, DEVICE_CHANGES), fields)
-
-
 def _readings_and_changes(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
     kind = F.col("kind")
     return merged.where(kind == "reading").select(_READING), merged.where(kind == "change").select(_THRESHOLD_CHANGE)

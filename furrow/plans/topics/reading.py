@@ -79,7 +79,8 @@ def start_tail(
     delivered = job.topic("tail", readable(live).schema)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        delivered.append(readable(seek.unread(batch)), batch_id)
+        new = seek.unread(batch).where(~F.col("log_offset").eqNullSafe(F.col("start_offset")))
+        delivered.append(readable(new), batch_id)
         if deliver:
             deliver(delivered.read_batch(batch_id))
 
