@@ -38,11 +38,11 @@ def all_present(*columns: ColumnOrName) -> Column:
 
 
 def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
-    """Keys led by their hash, for the aggregates and windows that Spark computes by sorting.
+    """Keys led by their hash, for aggregates into sketches or lists, which Spark computes by sorting.
 
     Its sort is fast while the first eight bytes decide, which for ids with a common prefix they do not.
     """
-    return [F.xxhash64(*keys), *keys] if keys else []
+    return [F.hash(*keys), *keys] if keys else []
 
 
 def has_third_value(column: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, all_present, any_of, hash_first
+from furrow.functions.columns import ColumnOrName, all_present, any_of
 from furrow.functions.time import latest_first
 from furrow.operators.running import latest, with_running
 
@@ -19,12 +19,12 @@ def without_tombstones(records: DataFrame) -> DataFrame:
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The last row of each key along `order`. Each task reduces its own rows before the shuffle."""
-    return _one_per_group(rows, keys, hash_first(keys), F.max_by, order)
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
 def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key along `order`. Each task gives its rows sorted by key."""
-    return _one_per_group(rows, keys, keys, F.min_by, order)
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def last_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -94,13 +94,9 @@ def validity_periods(changes: DataFrame, keys: Sequence[str], time: str, offset:
     return ended.where(lasted & ~F.col(TOMBSTONE)).withColumnRenamed(time, "valid_from").drop(TOMBSTONE)
 
 
-def _one_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    grouping: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
-    order: Sequence[ColumnOrName],
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*grouping).agg(pick(values, F.struct(*order)).alias("_picked"))
+    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(rows.columns)

@@ -89,7 +89,7 @@ def with_smoothed(
 
     scale = F.pow(F.lit(decay), index - F.col("_block") * block_rows)
     share = as_column(value).cast("double") * F.when(index == 0, 1.0).otherwise(weight)
-    in_block = Window.partitionBy(*hash_first([*keys, "_block"])).orderBy("_rank")
+    in_block = Window.partitionBy("_block", *keys).orderBy("_rank")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     smoothed = blocks.withColumn("smoothed", F.sum(share / scale).over(so_far) * scale)
     return smoothed.where(F.col("_block") == own_block).drop("_rank", "_block")

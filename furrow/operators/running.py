@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ColumnOrName, all_of, any_of, as_column, hash_first
+from furrow.functions.columns import ColumnOrName, all_of, any_of, as_column
 from furrow.operators.chunks import Chunks, plan_chunks
 
 _UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
@@ -107,7 +107,7 @@ def with_running(
 def _run_in_chunks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], step: Mapping[str, Running], chunks: Chunks
 ) -> DataFrame:
-    chunk_key = [*keys, _CHUNK]
+    chunk_key = [_CHUNK, *keys]
     carried = {name: f"_carried_{name}" for name in [*chunk_key, *step]}
 
     # One row per chunk of a heavy key, which the plan bounds whatever the size of the input.
@@ -118,7 +118,7 @@ def _run_in_chunks(
         .withColumnsRenamed(carried)
     )
 
-    within_chunk = Window.partitionBy(*hash_first(chunk_key)).orderBy(*order)
+    within_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
     same_chunk = all_of(F.col(name).eqNullSafe(F.col(carried[name])) for name in chunk_key)
     return (
         rows.withColumns({name: aggregate.over(within_chunk) for name, aggregate in step.items()})

@@ -31,7 +31,7 @@ def topic_compact(
 ) -> DataFrame:
     """Write a copy of all topics that keeps only the last record of each key in each partition, at its offset."""
     with Job("topic_compact", spark, data_dir, settings) as job:
-        survivors = last_changes(job.table(TOPIC_RECORDS), ["topic", "log_partition", "record_key"], ["log_offset"])
+        survivors = last_changes(job.table(TOPIC_RECORDS), ["record_key", "topic", "log_partition"], ["log_offset"])
         if not keep_tombstones:
             survivors = survivors.where(F.isnotnull("record_value"))
         compacted = job.save_table(TOPIC_RECORDS, survivors)
