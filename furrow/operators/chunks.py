@@ -54,29 +54,39 @@ class Chunks:
     def last_number(self) -> Column:
         """The number of a heavy key's last chunk."""
         numbers = {cut.key_hash: cut.number for cut in self.cuts}
-        hashes = _json_array(map(str, numbers), "array<bigint>")
-        lasts = _json_array(map(str, numbers.values()), "array<int>")
+        hashes = json_array(map(str, numbers), "array<bigint>")
+        lasts = json_array(map(str, numbers.values()), "array<int>")
         return F.try_element_at(F.map_from_arrays(hashes, lasts), F.expr(_key_hash(self.keys)))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's chunk number, which counts from 0 within its key.
-
-        A binary search counts the cuts at or before the row. Each level is a projection of its own that
-        holds only the cuts it can meet, which keeps the whole search in generated code.
-        """
-        rows = rows.withColumns({_POSITION: _position(self.keys, self.order), name: F.lit(0)})
-        positions = ArrayType(rows.schema[_POSITION].dataType.toNullable())
-        for level in reversed(range(len(self.cuts).bit_length())):
-            middles = self.cuts[2**level - 1 :: 2 ** (level + 1)]
-            middle = F.get(_json_array((cut.position for cut in middles), positions), name)
-            rows = rows.withColumn(name, F.col(name) * 2 + F.when(middle <= F.col(_POSITION), 1).otherwise(0))
-
-        owners = _json_array((f"[{cut.key_hash},{cut.number}]" for cut in self.cuts), "array<array<bigint>>")
+        """Add each row's chunk number, which counts from 0 within its key."""
+        rows = rows.withColumn(_POSITION, _position(self.keys, self.order))
+        rows = with_bounds_passed(rows, _POSITION, [cut.position for cut in self.cuts], name)
+        owners = json_array((f"[{cut.key_hash},{cut.number}]" for cut in self.cuts), "array<array<bigint>>")
         last_cut = F.get(owners, F.col(name) - 1)
         number = F.when(last_cut[0] == F.col(_POSITION)["key"], last_cut[1]).otherwise(0)
         return rows.withColumn(name, number.cast("int")).drop(_POSITION)
 
 
+def as_bound(value: ColumnOrName) -> Column:
+    """A struct as the exact JSON that `with_bounds_passed` takes."""
+    return F.to_json(value, _EXACT_TIMES)
+
+
+def with_bounds_passed(rows: DataFrame, value: str, bounds: Sequence[str], name: str) -> DataFrame:
+    """Add how many of the ascending `bounds` lie at or before the struct column `value`.
+
+    Each level of the binary search is a projection of its own that holds only the bounds it can meet,
+    which keeps the whole search in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    array_type = ArrayType(rows.schema[value].dataType.toNullable())
+    for level in reversed(range(len(bounds).bit_length())):
+        middle = F.get(json_array(bounds[2**level - 1 :: 2 ** (level + 1)], array_type), name)
+        rows = rows.withColumn(name, F.col(name) * 2 + F.when(middle <= F.col(value), 1).otherwise(0))
+    return rows
+
+
 def rows_per_chunk(spark: SparkSession, default: int = DEFAULT_CHUNK_ROWS) -> int:
     """How many rows of one key a task should take: the session's `spark.furrow.chunkRows`, or `default`."""
     return int(spark.conf.get(CHUNK_ROWS_OPTION, str(default)))
@@ -100,7 +110,7 @@ def plan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
         .limit(_most_cuts(rows.sparkSession, partitions) * per_chunk)
         .withColumn("rank", F.row_number().over(Window.partitionBy("position.key").orderBy("position")))
         .where(F.col("rank") % per_chunk == 0)
-        .select("position.key", (F.col("rank") / per_chunk).cast("int"), F.to_json("position", _EXACT_TIMES))
+        .select("position.key", (F.col("rank") / per_chunk).cast("int"), as_bound("position"))
         .collect()
     )
     return Chunks(keys, order, sorted(Cut(*cut) for cut in cuts)) if cuts else None
@@ -120,6 +130,6 @@ def _position(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     return F.struct(F.expr(_key_hash(keys)).alias("key"), *places)
 
 
-def _json_array(elements: Iterable[str], array_type: ArrayType | str) -> Column:
+def json_array(elements: Iterable[str], array_type: ArrayType | str) -> Column:
     """An array that Catalyst folds into one literal, built without a call into the JVM per element."""
     return F.from_json(F.lit(f"[{','.join(elements)}]"), array_type, _EXACT_TIMES)
