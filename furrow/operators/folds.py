@@ -1,24 +1,20 @@
 """Folds whose result depends on the order of a key's rows."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName, as_column, floor_div, hash_first
-from furrow.operators.chunks import rows_per_chunk
+from furrow.operators.chunks import plan_chunks, rows_per_chunk
 from furrow.operators.running import count, with_running
 from furrow.session import materialize, new_shared_path
 
 _FOLD_CHUNK_ROWS = 500_000
 
-# A value whose weight has decayed by this many binary places is far below what a double can show.
-_FADED_BITS = 128
-
-# Weights inside a block span (1 + _BLOCK_MEMORIES) * _FADED_BITS binary places, which a double can hold.
-_BLOCK_MEMORIES = 6
-
 
 def ordered_fold(
     rows: DataFrame,
@@ -72,24 +68,62 @@ def with_smoothed(
 ) -> DataFrame:
     """Add `smoothed`: a key's first value, and then `weight` of each value plus the rest of the last result.
 
-    The recurrence unrolls into a running sum of values scaled by powers of the decay. Those powers
-    would overflow over a long series, so the series is cut into blocks, and each block starts early
-    enough for everything before it to have faded. Values must be finite and not null.
+    The rows are shuffled once. A heavy key is cut into chunks, and each is smoothed as if the series began
+    there. The error of that start decays by a known factor with every row, so one carried number per chunk
+    takes it out again. Values must be finite and not null.
     """
     if not 0 < weight < 1:
         raise ValueError(f"the smoothing weight must lie strictly between 0 and 1, not {weight}")
-    decay = 1 - weight
-    memory = math.floor(_FADED_BITS / -math.log2(decay))
-    block_rows = _BLOCK_MEMORIES * memory
-
-    ranked = with_running(rows, keys, order, {"_rank": count()})
-    index = F.col("_rank") - 1
-    own_block = floor_div(index, block_rows)
-    blocks = ranked.withColumn("_block", F.explode(F.sequence(own_block, floor_div(index + memory, block_rows))))
-
-    scale = F.pow(F.lit(decay), index - F.col("_block") * block_rows)
-    share = as_column(value).cast("double") * F.when(index == 0, 1.0).otherwise(weight)
-    in_block = Window.partitionBy("_block", *keys).orderBy("_rank")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    smoothed = blocks.withColumn("smoothed", F.sum(share / scale).over(so_far) * scale)
-    return smoothed.where(F.col("_block") == own_block).drop("_rank", "_block")
+    columns = [*rows.columns, "smoothed"]
+    rows = rows.withColumn("smoothed", as_column(value).cast("double"))
+    chunks = plan_chunks(rows, keys, order)
+    if chunks is None:
+        return _smooth_series(rows, keys, order, weight).select(columns)
+
+    light = _smooth_series(rows.where(~chunks.is_heavy), keys, order, weight)
+    heavy = _smooth_series(chunks.assign(rows.where(chunks.is_heavy), "_chunk"), ["_chunk", *keys], order, weight)
+    heavy = materialize(heavy).withColumn("_key", F.struct(*keys))
+    corrected = heavy.join(F.broadcast(_start_errors(heavy, 1 - weight)), ["_key", "_chunk"]).withColumn(
+        "smoothed", F.col("smoothed") + F.col("_error") * F.pow(F.lit(1 - weight), "_rank")
+    )
+    return light.select(columns).union(corrected.select(columns))
+
+
+def _smooth_series(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: float) -> DataFrame:
+    """Smooth the column `smoothed` in place, each key on its own, and add each row's `_rank` from 1."""
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = 0.0
+        for batch in batches:
+            # A row maps the level before it to `kept * level + added`. Such maps compose in doubling strides.
+            is_first = batch["_rank"].to_numpy() == 1
+            kept = np.where(is_first, 0.0, 1 - weight)
+            added = np.where(is_first, 1.0, weight) * batch["smoothed"].to_numpy()
+            for stride in 2 ** np.arange((len(batch) - 1).bit_length()):
+                added[stride:] += kept[stride:] * added[:-stride]
+                kept[stride:] = kept[stride:] * kept[:-stride]
+            levels = kept * last + added
+            last = levels[-1]
+            yield batch.set_column(batch.schema.get_field_index("smoothed"), "smoothed", pa.array(levels))
+
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.mapInArrow(smooth, ranked.schema.toNullable())
+
+
+def _start_errors(chunks: DataFrame, decay: float) -> DataFrame:
+    """Per chunk, how far the true level before it lies from its first value. The plan of chunks bounds this table."""
+    ends = chunks.groupBy("_key", "_chunk").agg(
+        F.min_by("smoothed", "_rank").alias("first"),
+        F.max_by("smoothed", "_rank").alias("last"),
+        F.pow(F.lit(decay), F.max("_rank")).alias("kept"),
+    )
+    in_order = Window.partitionBy("_key").orderBy("_chunk")
+    jump = F.zeroifnull(F.lag("last").over(in_order) - F.col("first"))
+    step = F.struct("_chunk", jump.alias("jump"), F.lag("kept", default=0.0).over(in_order).alias("kept"))
+    steps = ends.withColumn("step", step).groupBy("_key").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+
+    def carry(errors: Column, step: Column) -> Column:
+        return F.array_append(errors, step["jump"] + step["kept"] * F.zeroifnull(F.try_element_at(errors, F.lit(-1))))
+
+    errors = steps.select("_key", "steps._chunk", F.aggregate("steps", F.array().cast("array<double>"), carry))
+    return errors.toDF("_key", "_chunk", "_error").select("_key", F.inline(F.arrays_zip("_chunk", "_error")))

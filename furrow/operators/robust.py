@@ -4,26 +4,32 @@ All work on a histogram of distinct values, which measurements of limited resolu
 than the readings. A key with very many distinct values is still spread over tasks.
 """
 
+import itertools
+import operator
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from furrow.functions.columns import ColumnOrName, as_column, hash_first
+from furrow.operators import exact_moments
 from furrow.operators.chunks import rows_per_chunk
+from furrow.operators.exact_moments import Moments
 from furrow.operators.joins import lookup_join
 from furrow.operators.running import minimum, total, with_running
 from furrow.session import materialize
 
-_CLIPPED = "kept bigint, removed bigint, rounds int, mean double, stddev double"
-_CLIP_CHUNK_ROWS = 500_000
+cloudpickle.register_pickle_by_value(exact_moments)
 
-# A value that lies exactly on the limit stays, even if rounding puts it a hair beyond.
-_ROUNDING_SLACK = 1 + 1e-12
+_CLIPPED = pa.struct(
+    {"kept": pa.int64(), "removed": pa.int64(), "rounds": pa.int32(), "mean": pa.float64(), "stddev": pa.float64()}
+)
+_MEASURED = pa.struct({"kept": pa.int64()} | dict.fromkeys(["mean", "stddev", "low", "high"], pa.float64()))
+_CLIP_CHUNK_ROWS = 500_000
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
@@ -62,81 +68,77 @@ def clipped_moments(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, d
     population `stddev` of what was kept. Keys must not be null, and values must be finite.
 
     A key whose histogram fits in a chunk does all its passes inside one task. The few others do them
-    together, one Spark aggregation per pass.
+    together, one Spark aggregation per pass. Both use the exact arithmetic of `Moments`.
     """
     if deviations < 1:
         raise ValueError("clipping at less than one standard deviation could remove every value")
-    reach = deviations * _ROUNDING_SLACK
     counts = materialize(histogram(rows, keys, value))
     limit = rows_per_chunk(rows.sparkSession, _CLIP_CHUNK_ROWS)
     wide = counts.groupBy(*keys).count().where(F.col("count") > limit)
     if wide.isEmpty():
-        return _clip_in_tasks(counts, keys, reach)
+        return _clip_in_tasks(counts, keys, deviations)
     marked = lookup_join(counts, materialize(wide), keys, "left")
-    heavy = materialize(marked.where(F.isnotnull("count")).drop("count"))
-    light = _clip_in_tasks(marked.where(F.isnull("count")), keys, reach)
-    return light.unionByName(_clip_across_tasks(heavy, keys, reach))
+    chunk = F.pmod(F.xxhash64("value"), F.ceil(F.col("count") / limit))
+    heavy = _packed(marked.where(F.isnotnull("count")).withColumn("_chunk", chunk), [*keys, "_chunk"])
+    light = _clip_in_tasks(marked.where(F.isnull("count")), keys, deviations)
+    return light.unionByName(_clip_across_tasks(materialize(heavy), list(keys), deviations))
+
 
+def _packed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    bins = F.collect_list(F.struct("value", "weight")).alias("bins")
+    return counts.groupBy(*hash_first(keys)).agg(bins).select(*keys, "bins")
 
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    result = StructType.fromDDL(_CLIPPED)
-    result_type = pa.struct(to_arrow_schema(result))
 
+def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     def clip(values: np.ndarray, weights: np.ndarray) -> tuple[int, int, int, float, float]:
-        everything, passes = weights.sum(), 0
-        while True:
-            kept = weights.sum()
-            mean = values[0] + (values - values[0]) @ weights / kept
-            stddev = np.sqrt((values - mean) ** 2 @ weights / kept)
-            stays = np.abs(values - mean) <= reach * stddev
+        everything = kept = Moments.of(values, weights)
+        for passes in itertools.count():
+            low, high = kept.limits(deviations)
+            stays = (low <= values) & (values <= high)
             if stays.all():
-                return kept, everything - kept, passes, mean, stddev
-            values, weights, passes = values[stays], weights[stays], passes + 1
+                return kept.size, everything.size - kept.size, passes, kept.mean(), kept.stddev()
+            kept = Moments(*map(operator.sub, kept, Moments.of(values[~stays], weights[~stays])))
+            values, weights = values[stays], weights[stays]
 
-    @F.arrow_udf(result)
+    @F.arrow_udf(from_arrow_type(_CLIPPED))
     def clip_histograms(values: pa.Array, weights: pa.Array) -> pa.Array:
         arrays = [column.to_numpy(zero_copy_only=False) for column in (values, weights)]
-        return pa.array(map(clip, *arrays), result_type)
+        return pa.array(map(clip, *arrays), _CLIPPED)
 
-    bins = F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("bins")
-    packed = counts.groupBy(*hash_first(keys)).agg(bins)
-    return packed.withColumn("clipped", clip_histograms("bins.value", "bins.weight")).select(*keys, "clipped.*")
+    clipped = _packed(counts, keys).withColumn("clipped", clip_histograms("bins.value", "bins.weight"))
+    return clipped.select(*keys, "clipped.*")
 
 
-def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    keys = list(keys)
-    value = F.col("value")
-    weight = F.col("weight")
+def _clip_across_tasks(chunks: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    @F.arrow_udf("array<string>")
+    def moments_as_text(values: pa.Array, weights: pa.Array) -> pa.Array:
+        arrays = [column.to_numpy(zero_copy_only=False) for column in (values, weights)]
+        return pa.array([list(map(hex, part)) for part in map(Moments.of, *arrays)], pa.list_(pa.string()))
+
+    @F.arrow_udf(from_arrow_type(_MEASURED))
+    def add_up(parts: pa.Array) -> pa.Array:
+        sums = [Moments(*[sum(int(text, 16) for text in texts) for texts in zip(*key)]) for key in parts.to_pylist()]
+        return pa.array([(key.size, key.mean(), key.stddev(), *key.limits(deviations)) for key in sums], _MEASURED)
 
     def measure(remaining: DataFrame) -> DataFrame:
-        centres = remaining.groupBy(*keys).agg((F.sum(value * weight) / F.sum(weight)).alias("centre"))
-        measured = (
-            lookup_join(remaining, materialize(centres), keys)
-            .groupBy(*keys, "centre", "rounds")
-            .agg(
-                F.sum(weight).alias("kept"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
-                F.sqrt(F.sum((value - F.col("centre")) ** 2 * weight) / F.sum(weight)).alias("stddev"),
+        parts = remaining.select(*keys, moments_as_text("bins.value", "bins.weight").alias("part"))
+        return parts.groupBy(*keys).agg(add_up(F.collect_list("part")).alias("new"))
+
+    state = measure(chunks).select(*keys, "new.*", F.lit(0).alias("rounds"), F.lit(0).cast("long").alias("removed"))
+    state = materialize(state.withColumn("is_open", F.lit(True)))
+    within = F.filter("bins", lambda entry: entry["value"].between(F.col("low"), F.col("high")))
+    lost = F.col("kept") - F.col("new.kept")
+    while not state.where("is_open").isEmpty():
+        measured = measure(lookup_join(chunks, state, keys).withColumn("bins", within))
+        state = materialize(
+            state.join(measured, keys).select(
+                *keys,
+                *[f"new.{name}" for name in ("kept", "mean", "stddev")],
+                F.greatest("low", "new.low").alias("low"),
+                F.least("high", "new.high").alias("high"),
+                (F.col("rounds") + (lost > 0).cast("int")).alias("rounds"),
+                (F.col("removed") + lost).alias("removed"),
+                (lost > 0).alias("is_open"),
             )
         )
-        is_flat = F.col("least") == F.col("greatest")
-        exact = {
-            "mean": F.when(is_flat, F.col("least")).otherwise(F.col("centre")),
-            "stddev": F.when(is_flat, 0.0).otherwise(F.col("stddev")),
-        }
-        return materialize(measured.withColumns(exact))
-
-    def within_reach(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("mean")) <= reach * F.col("stddev")
-
-    has_outliers = ~within_reach("least") | ~within_reach("greatest")
-    first = state = measure(counts.withColumn("rounds", F.lit(0)))
-    while not state.where(has_outliers).isEmpty():
-        stays = value.between(F.col("least"), F.col("greatest")) & within_reach("value")
-        passes = (F.col("rounds") + has_outliers.cast("int")).alias("rounds")
-        state = measure(lookup_join(counts, state, keys).where(stays).select(*keys, value, weight, passes))
-
-    state = state.join(first.select(*keys, F.col("kept").alias("everything")), keys)
-    removed = (F.col("everything") - F.col("kept")).alias("removed")
-    return state.select(*keys, "kept", removed, "rounds", "mean", "stddev")
+    return state.select(*keys, "kept", "removed", "rounds", "mean", "stddev")
