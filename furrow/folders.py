@@ -47,6 +47,10 @@ class Folder:
         listing = jvm_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def staging(self) -> "Folder":
         """A new path below this folder that Spark's readers do not look into."""
         return self / f"_staging/{uuid.uuid4().hex}"

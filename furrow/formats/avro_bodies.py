@@ -23,6 +23,7 @@ class Step(NamedTuple):
     type: str
     null_branch: int | None
     symbols: tuple[str, ...]
+    decimal_digits: int | None = None
 
 
 def read_bodies(
@@ -59,7 +60,10 @@ class _Cursors:
             present &= self._number(present, 0, 1) != step.null_branch
             present &= self.intact
         if step.type in ("string", "bytes"):
-            return self._bytes(present, is_text=step.type == "string")
+            values = self._bytes(present, is_text=step.type == "string")
+            if step.decimal_digits:
+                self.intact[_too_many_digits(values, step.decimal_digits)] = False
+            return values
         if step.type == "enum":
             index = self._number(present, 0, len(step.symbols) - 1)
             return pa.array(step.symbols, pa.string()).take(self._array(index, present))
@@ -119,6 +123,14 @@ class _Cursors:
         return values
 
 
+def _too_many_digits(values: pa.Array, digits: int) -> list[int]:
+    """The places of the two's complement numbers that are too large. Only those with enough bytes are looked at."""
+    limit = 10**digits
+    long = np.flatnonzero(8 * pc.fill_null(pc.binary_length(values), 0).to_numpy() >= limit.bit_length())
+    numbers = (int.from_bytes(value, signed=True) for value in values.take(long).to_pylist())
+    return [place for place, number in zip(long, numbers) if abs(number) >= limit]
+
+
 def _invalid_text(values: pa.Array, first: int = 0) -> list[int]:
     """The places of values that are not UTF-8. Arrow only checks whole arrays, so halve until it passes."""
     try:

@@ -32,11 +32,16 @@ def framed_schema_id(value: ColumnOrName = "record_value") -> Column:
     return F.when(is_framed(value), F.shiftright(F.shiftleft(unsigned, 32), 32))
 
 
-def is_own_schema(registry: Registry) -> Column:
-    """Whether `schema_id` is registered under the subject of the row's `topic`; null if it is not registered."""
-    ids = F.lit([schema.id for schema in registry.schemas]).cast("array<bigint>")
-    subjects = F.lit([schema.subject for schema in registry.schemas]).cast("array<string>")
-    return F.try_element_at(F.map_from_arrays(ids, subjects), "schema_id") == F.concat("topic", F.lit(SUBJECT_SUFFIX))
+def _is_own_schema(writers: Sequence[Schema]) -> Column:
+    """Whether `schema_id` is that of a writer under the subject of the row's `topic`."""
+    ids = F.lit([schema.id for schema in writers]).cast("array<bigint>")
+    subjects = F.lit([schema.subject for schema in writers]).cast("array<string>")
+    subject = F.try_element_at(F.map_from_arrays(ids, subjects), "schema_id")
+    return subject.eqNullSafe(F.concat("topic", F.lit(SUBJECT_SUFFIX)))
+
+
+def _has_schema_among(ids: Collection[int]) -> Column:
+    return F.expr(f"schema_id IN ({', '.join(f'{id_:d}L' for id_ in ids)})") if ids else F.lit(False)
 
 
 def is_decoded() -> Column:
@@ -52,13 +57,13 @@ def unpack(records: DataFrame, registry: Registry, writers: Sequence[Schema], na
     or bad_body. Fields that are not kept are still checked.
     """
     value = F.col("record_value")
-    in_subject = is_own_schema(registry)
+    in_subject = _is_own_schema(writers)
     body = F.substr(value, F.lit(FRAME_BYTES + 1))
     reason = (
         F.when(value.isNull() | is_decoded(), None)
         .when((F.length(value) > 0) & (F.substring(value, 1, 1) != F.lit(MAGIC)), "bad_magic")
         .when(F.length(value) < FRAME_BYTES, "short_frame")
-        .when(in_subject.isNull(), "unknown_schema")
+        .when(~_has_schema_among(registry.ids), "unknown_schema")
         .when(~in_subject, "wrong_subject")
         .otherwise("bad_body")
     )
@@ -69,6 +74,13 @@ def unpack(records: DataFrame, registry: Registry, writers: Sequence[Schema], na
     )
 
 
+def unpack_any(records: DataFrame, registry: Registry, writers: Sequence[Schema], names: Collection[str]) -> DataFrame:
+    """Like `unpack`, where `writers` are all supported schemas. Any other registered one is an unsupported_schema."""
+    is_unsupported = _has_schema_among(set(registry.ids) - {writer.id for writer in writers})
+    reason = F.when(is_unsupported, "unsupported_schema").otherwise(F.col("reason"))
+    return unpack(records, registry, writers, names).withColumn("reason", reason)
+
+
 def written_value(written: Field, payload: ColumnOrName = "payload") -> Column:
     """What `unpack` found in a writer's field; null for records of writers without that name and type."""
     return as_column(payload)[_slot(written)]
@@ -110,6 +122,11 @@ def _slot(field: Field) -> str:
     return f"{field.name}_as_{field.type}"
 
 
+def _step(field: Field) -> Step:
+    digits = field.precision if field.logical == "decimal" else None
+    return Step(_slot(field), field.type, field.null_branch, field.symbols, digits)
+
+
 def _resolve(wanted: Field, writers: Sequence[Schema]) -> Column:
     written = {_slot(field): field for writer in writers if (field := writer.field(wanted.name))}
     sources = [written_value(field) for field in written.values()]
@@ -120,10 +137,7 @@ def _resolve(wanted: Field, writers: Sequence[Schema]) -> Column:
 
 
 def _body_reader(writers: Sequence[Schema], names: Collection[str]):
-    layouts = {
-        writer.id: [Step(_slot(field), field.type, field.null_branch, field.symbols) for field in writer.fields]
-        for writer in writers
-    }
+    layouts = {writer.id: list(map(_step, writer.fields)) for writer in writers}
     kept = {_slot(field): field.stored_type for writer in writers for field in writer.fields if field.name in names}
     result = StructType.fromDDL(", ".join(["intact boolean", *(f"{quoted(slot)} {kept[slot]}" for slot in kept)]))
     slots = to_arrow_schema(result)

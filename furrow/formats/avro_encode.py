@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DecimalType, TimestampNTZType, Timestamp
 
 from furrow.formats.schemas import MAGIC, Field, Schema, SchemaError
 from furrow.functions.columns import all_of, is_finite
+from furrow.functions.decimals import to_twos_complement
 from furrow.functions.time import local_to_epoch_millis
 
 # For each floating-point type, the JVM method that gives its IEEE 754 bits, and its size in bytes.
@@ -63,8 +64,7 @@ def _stored(field: Field, value: Column, given_type: DataType | None) -> Column:
     if field.type == "enum":
         return F.nullif(F.array_position(F.lit(list(field.symbols)), value), F.lit(0)) - 1
     if field.logical == "decimal":
-        unscaled = value.try_cast(DecimalType(field.precision, field.scale)) * 10**field.scale
-        return _twos_complement(unscaled.cast("long"))
+        return to_twos_complement(value.try_cast(DecimalType(field.precision, field.scale)))
     if field.type == "long" and isinstance(given_type, TimestampType):
         return F.unix_millis(value)
     if field.type == "long" and isinstance(given_type, TimestampNTZType):
@@ -75,12 +75,6 @@ def _stored(field: Field, value: Column, given_type: DataType | None) -> Column:
     return stored
 
 
-def _twos_complement(number: Column) -> Column:
-    """The fewest big-endian bytes that hold the number and its sign."""
-    size = F.shiftright(F.length(F.bin(F.greatest(number, F.bitwise_not(number)))), 3) + 1
-    return F.substr(F.lpad(F.unhex(F.hex(number)), 8, F.lit(b"\x00")), -size)
-
-
 def _leading_number(field: Field, value: str) -> str:
     """SQL for the number that a field starts with: the bits of a float, or else its zigzagged value or length."""
     if field.type in _FLOATING_POINT:

@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from furrow.functions.decimals import from_twos_complement
 from furrow.functions.time import from_epoch_millis, local_from_epoch_millis
 
 # The Spark type that holds each Avro type as stored, before a logical type gives it a meaning.
@@ -36,8 +39,9 @@ MAGIC = b"\x00"
 FRAME_BYTES = 5
 
 SUBJECT_SUFFIX = "-value"
-MAX_SCHEMAS = 10_000
-_MAX_DECIMAL_DIGITS = 18
+
+# Spark has no wider decimal type.
+_MAX_DECIMAL_DIGITS = 38
 
 
 class SchemaError(ValueError):
@@ -109,10 +113,7 @@ class Field:
         if self.logical == "local-timestamp-millis":
             return local_from_epoch_millis(stored)
         if self.logical == "decimal":
-            digits = F.hex(stored)
-            sign_extended = F.right(F.concat(F.when(digits >= "8", "F" * 16).otherwise("0"), digits), F.lit(16))
-            number = F.concat(F.conv(sign_extended, 16, -10), F.lit(f"E-{self.scale}"))
-            return number.try_cast(f"decimal({self.precision},{self.scale})")
+            return from_twos_complement(stored, self.precision, self.scale)
         return stored
 
 
@@ -136,7 +137,10 @@ class Schema:
 
 def parse_fields(schema_json: str) -> tuple[Field, ...]:
     """The fields of a flat record schema. Raises `SchemaError` for any other schema."""
-    schema = json.loads(schema_json)
+    try:
+        schema = json.loads(schema_json)
+    except json.JSONDecodeError as error:
+        raise SchemaError(f"only Avro schemas are supported: {error}") from error
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise SchemaError("only record schemas are supported")
     return tuple(Field.parse(entry) for entry in schema["fields"])
@@ -172,24 +176,28 @@ def subject_of(topic: str) -> str:
 
 
 class Registry:
-    """The registered schemas, held beside the plan because they decide its columns."""
+    """Registered schemas, held beside the plan because they decide its columns."""
 
     def __init__(self, schemas: Iterable[Schema]):
-        self.schemas = sorted(schemas, key=lambda schema: (schema.subject, schema.version, schema.id))
+        self._schemas = list(schemas)
 
-    @classmethod
-    def load(cls, schema_versions: DataFrame) -> "Registry":
-        """Read a table of `schema_id`, `subject`, `schema_version` and `schema_json`."""
-        rows = schema_versions.limit(MAX_SCHEMAS + 1).collect()
-        if len(rows) > MAX_SCHEMAS:
-            raise SchemaError(f"the registry has over {MAX_SCHEMAS} schemas; filter it to the subjects in use")
-        return cls(
-            Schema(row.schema_id, row.subject, row.schema_version, parse_fields(row.schema_json)) for row in rows
-        )
+    @cached_property
+    def ids(self) -> list[int]:
+        """The id of every schema, whatever its subject."""
+        return [schema.id for schema in self._schemas]
+
+    def of_subject(self, subject: str) -> list[Schema]:
+        """The versions of a subject, oldest first; none if it is unknown."""
+        versions = [schema for schema in self._schemas if schema.subject == subject]
+        return sorted(versions, key=lambda schema: (schema.version, schema.id))
+
+    def supported(self) -> list[Schema]:
+        """The schemas of all subjects, but for any that are not flat records."""
+        return self._schemas
 
     def versions(self, topic: str) -> list[Schema]:
         """Every version of the topic's subject, oldest first."""
-        versions = [schema for schema in self.schemas if schema.subject == subject_of(topic)]
+        versions = self.of_subject(subject_of(topic))
         if not versions:
             raise SchemaError(f"no schema is registered under subject {subject_of(topic)!r}")
         return versions
@@ -207,9 +215,42 @@ class Registry:
         A new version must be able to read the records of all earlier ones.
         """
         fields = parse_fields(schema_json)
-        earlier = [schema for schema in self.schemas if schema.subject == subject_of(topic)]
+        earlier = self.of_subject(subject_of(topic))
         if same := [schema for schema in earlier if schema.fields == fields]:
             return same[-1]
         check_readable(fields, earlier)
-        next_id = max((schema.id for schema in self.schemas), default=0) + 1
+        next_id = max(self.ids, default=0) + 1
         return Schema(next_id, subject_of(topic), earlier[-1].version + 1 if earlier else 1, fields)
+
+
+class StoredRegistry(Registry):
+    """A table of `schema_id`, `subject`, `schema_version` and `schema_json`.
+
+    A subject is read when it is first asked for, so the size and content of the others do not matter.
+    """
+
+    def __init__(self, entries: DataFrame):
+        super().__init__([])
+        self._entries = entries
+        self._read_subjects: set[str] = set()
+
+    @cached_property
+    def ids(self) -> list[int]:
+        return [row.schema_id for row in self._entries.select("schema_id").collect()]
+
+    def of_subject(self, subject: str) -> list[Schema]:
+        if subject not in self._read_subjects:
+            self._schemas += list(map(_parse_entry, self._entries.where(F.col("subject") == subject).collect()))
+            self._read_subjects.add(subject)
+        return super().of_subject(subject)
+
+    def supported(self) -> list[Schema]:
+        schemas = []
+        for entry in self._entries.collect():
+            with suppress(SchemaError):
+                schemas.append(_parse_entry(entry))
+        return schemas
+
+
+def _parse_entry(entry: Row) -> Schema:
+    return Schema(entry.schema_id, entry.subject, entry.schema_version, parse_fields(entry.schema_json))

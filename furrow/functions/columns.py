@@ -45,20 +45,6 @@ def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
     return [F.hash(*keys), *keys] if keys else []
 
 
-def has_third_value(column: ColumnOrName) -> Column:
-    """An aggregate that says whether a group has three or more distinct values, without collecting them.
-
-    A value besides the least and the greatest shows as a bit of its hash that differs from both of theirs.
-    Over 192 bits, the chance that it has no such bit is below one in 10**23.
-    """
-    shows = []
-    for salt in range(3):
-        each, least, greatest = (F.xxhash64(F.lit(salt), value) for value in (column, F.min(column), F.max(column)))
-        each = F.when(F.isnotnull(column), each)
-        shows += [F.bit_or(each) != least.bitwiseOR(greatest), F.bit_and(each) != least.bitwiseAND(greatest)]
-    return any_of(shows)
-
-
 def is_finite(number: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return F.abs(number) < float("inf")

@@ -51,8 +51,8 @@ def header_text(headers: ColumnOrName, name: str) -> Column:
     return utf8_text(F.try_element_at(named, F.lit(-1))["header_value"])
 
 
-def make_headers(values: Mapping[str, str]) -> Column:
-    """A header list that is the same for every record."""
+def make_headers(values: Mapping[str, str | Column]) -> Column:
+    """A header list of fixed texts, or of the text forms of columns."""
     return F.array(
         *[
             F.struct(F.lit(name).alias("header_key"), utf8_bytes(F.lit(value)).alias("header_value"))

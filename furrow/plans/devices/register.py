@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_present
 from furrow.operators.changelog import TOMBSTONE, current_table, last_changes, latest_by_key
-from furrow.sinks.tables import KeyedTable
+from furrow.sinks.tables import KeyedTable, Parts
 from furrow.streaming.job import Job, Settings
 
 DEVICE_CHANGES = "device_changes"
@@ -48,7 +48,7 @@ def device_fleet_counts(
         job.pin(min_devices=min_devices)
         changes = job.stream(DEVICE_CHANGES).where(all_present(*_KEY)).withColumn("is_live", ~F.col(TOMBSTONE))
         changes = changes.select(*_KEY, *_ORDER, *_FLEET, "temperature_threshold", "is_live")
-        devices = KeyedTable(job.state_folder("devices"), changes.schema, _KEY)
+        devices = KeyedTable(job.state_folder("devices"), changes.schema, _KEY, Parts.by_bucket(changes, _KEY))
         sums = KeyedTable(job.state_folder("sums"), _add_up(_shares(changes, 1)).schema, _FLEET)
         fleets = job.keyed_table("fleets", _FLEET_COLUMNS, _FLEET)
 

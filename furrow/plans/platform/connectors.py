@@ -1,17 +1,19 @@
 """Any database table into a topic, and any encoded topic into a document collection."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from furrow.formats.documents import document_fields
 from furrow.operators.transforms import TransformChain, apply_transforms
 from furrow.plans.platform.flows import row_counts
-from furrow.sources.tables import POSITION
-from furrow.streaming.documents import Collection, as_documents
+from furrow.sinks.record_log import as_schema, no_rows
+from furrow.sources.tables import TOPIC_RECORDS
+from furrow.streaming.documents import TopicCollections
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.polling import TablePoller
-from furrow.streaming.topics import bind_stream
 
 
 def database_import(
@@ -41,10 +43,27 @@ def database_import(
 
 
 def topic_documents(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, topic: str, collection: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, collections: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Store each decodable record of an encoded topic as a document, by default in a collection of its name."""
+    """Store each decodable record of encoded topics as a document with its writer's fields, and list those fields.
+
+    `collections` names a collection for each topic. By default every topic that has a record, or a producer in the
+    settings, goes to a collection of its own name. See `document_fields` for the result's columns.
+    """
     with Job("topic_documents", spark, data_dir, settings) as job:
-        documents = as_documents(bind_stream(job, topic), POSITION, job.registry.schema(topic).names)
-        stored = Collection(job, collection or topic, documents)
-    return stored.read()
+        if collections is None:
+            stored = [row.topic for row in job.table(TOPIC_RECORDS).select("topic").distinct().collect()]
+            collections = {topic: topic for topic in [*stored, *settings.producers]}
+        else:
+            job.pin(collections=dict(collections))
+        delivery = TopicCollections(job, collections)
+    delivery.check_counts()
+    lines = [delivery.read(topic).withColumn("topic", F.lit(topic)) for topic in collections]
+    documents = reduce(DataFrame.union, lines, no_rows(spark, as_schema("value string, topic string")))
+    position = F.split("doc_id", ":")
+    return document_fields(documents, "value").select(
+        "topic",
+        position[0].cast("int").alias("log_partition"),
+        position[1].cast("long").alias("log_offset"),
+        *("field_name", "doc_id", "value_kind", "text_value", "whole_value", "real_value"),
+    )

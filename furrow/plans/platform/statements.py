@@ -1,7 +1,8 @@
 """Jobs given as Spark SQL text.
 
-A query names its sources in `streams`, which it follows, and in `tables`, which it reads whole. A source is an
-input table, or a topic or keyed table that another job keeps under the same `output_dir`.
+A script declares its own sources. A single query names its sources in `streams`, which it follows, and in `tables`,
+which it reads whole. A source is an input table, or a topic or keyed table that another job keeps
+under the same `output_dir`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,70 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.streaming.job import Job, Settings
+from furrow.streaming.script import Script
 from furrow.streaming.sql import maintain_groups, open_sources, select
 
+READINGS_WITH_DEVICES_SCRIPT = """
+CREATE STREAM readings (id BIGINT, temperature INT) WITH (topic = 'temperature-telemetry', format = 'json');
+
+CREATE TABLE devices WITH (topic = 'devices', format = 'avro');
+
+CREATE STREAM readings_with_devices AS
+SELECT r.log_partition, r.log_offset, lower(hex(r.record_key)) AS key_hex, r.id AS device_id, r.temperature,
+       d.model, d.firmware, d.temperature_threshold
+FROM readings r LEFT JOIN devices d ON r.record_key = d.record_key;
+"""
+
+REGISTRATION_COUNTS_SCRIPT = """
+CREATE STREAM users WITH (topic = 'users', format = 'avro');
+
+CREATE STREAM registration_times AS
+SELECT log_partition, log_offset, userid, registertime AS registered_at,
+       unix_micros(record_ts) - pmod(unix_micros(record_ts), 60000000) AS minute
+FROM users;
+
+CREATE TABLE registrations_per_user AS
+SELECT userid, count(*) AS registrations FROM registration_times GROUP BY userid;
+
+CREATE TABLE registrations_per_minute AS
+SELECT userid, minute, count(*) AS registrations FROM registration_times GROUP BY userid, minute;
+
+CREATE STREAM counted_registrations AS
+SELECT u.log_partition, u.log_offset, u.userid, u.registertime AS registered_at, c.registrations AS total_registrations,
+       unix_micros(u.record_ts) - pmod(unix_micros(u.record_ts), 60000000) AS minute
+FROM users u JOIN registrations_per_user c ON u.userid = c.userid;
+
+SELECT log_partition, log_offset, userid, registered_at, total_registrations,
+       whole.registrations AS final_registrations, part.registrations AS minute_registrations
+FROM counted_registrations
+JOIN registrations_per_user whole USING (userid)
+JOIN registrations_per_minute part USING (userid, minute);
+"""
+
+
+def sql_script(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, name: str, script: str
+) -> DataFrame:
+    """Run a SQL script that declares encoded topics, derives streams and tables from them, and pulls a result.
+
+    See `furrow.streaming.script` for the statements. `pull_query` can read the script's streams and tables by
+    their names, also while it runs.
+    """
+    with Job(name, spark, data_dir, settings) as job:
+        statements = Script(job, script)
+        statements.start()
+    return statements.pull()
+
+
+def sql_changing_table_join(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Give each JSON reading, in SQL, the model, firmware and threshold that its device had at that moment."""
+    return sql_script(spark, data_dir, settings, name="sql_changing_table_join", script=READINGS_WITH_DEVICES_SCRIPT)
+
+
+def users_sql_script(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Count, in SQL, each user's registrations so far, in all, and in the minute of each registration."""
+    return sql_script(spark, data_dir, settings, name="users_sql_script", script=REGISTRATION_COUNTS_SCRIPT)
+
 
 def create_stream_as(
     spark: SparkSession,

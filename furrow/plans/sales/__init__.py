@@ -18,6 +18,7 @@ from furrow.plans.sales.summary import (
     sales_summary_live,
     sales_summary_revisions,
     sales_summary_wire,
+    sales_topic_chain,
 )
 
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "sales_summary_live",
     "sales_summary_revisions",
     "sales_summary_wire",
+    "sales_topic_chain",
     "top_products",
     "transactions_load",
     "transactions_upsert",

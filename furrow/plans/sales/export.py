@@ -10,6 +10,8 @@ from furrow.functions.money import exact_price
 from furrow.functions.text import utf8_bytes, utf8_text, value_hex
 from furrow.operators.transforms import TransformChain, apply_transforms
 from furrow.plans.sales.table import SALE_VALUES, SALES_TABLE
+from furrow.sinks.record_log import RecordLog
+from furrow.sinks.topics import in_envelope
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.polling import TablePoller, TableReader
 
@@ -19,14 +21,14 @@ KEY_BY_TRANSACTION: TransformChain = (
 )
 WITH_FLOAT_PRICE: TransformChain = (*KEY_BY_TRANSACTION, {"type": "cast_fields", "types": {"price": "float"}})
 
-TIME_AND_ID = ("sold_at", "row_id")
+COMMIT_ORDER = ("row_id",)
 EXACT_TOPIC = "sales-exact"
 
 
 def sales_poller(
     job: Job,
     read_sales: TableReader,
-    cursor: Sequence[str] = TIME_AND_ID,
+    cursor: Sequence[str] = COMMIT_ORDER,
     transforms: TransformChain = WITH_FLOAT_PRICE,
     topic_prefix: str = "",
 ) -> TablePoller:
@@ -45,14 +47,15 @@ def sales_incremental_ingest(
     data_dir: str,
     settings: Settings = Settings(),
     *,
-    cursor: Sequence[str] = TIME_AND_ID,
+    cursor: Sequence[str] = COMMIT_ORDER,
     transforms: TransformChain = WITH_FLOAT_PRICE,
     topic_prefix: str = "",
 ) -> DataFrame:
     """Poll the sales table for new rows and publish each once, keyed by transaction id, with a float price.
 
-    The table is that of `Settings.jdbc` if a database is named, and otherwise the input table. Use
-    `cursor=["sold_at"]` for a table without an id, and `["row_id"]` where sales can commit late.
+    The table is that of `Settings.jdbc` if a database is named, and otherwise the input table. The
+    default cursor sees every row. `["sold_at", "row_id"]` misses sales that commit late, and `["sold_at"]`, for a
+    table without an id, also those that share the last exported second.
     """
     with Job("sales_incremental_ingest", spark, data_dir, settings) as job:
         poller = sales_poller(job, _sales_reader(job), cursor, transforms, topic_prefix)
@@ -60,20 +63,25 @@ def sales_incremental_ingest(
     return poller.topic.read()
 
 
+def start_encoded_export(job: Job, cursor: Sequence[str] = COMMIT_ORDER) -> RecordLog:
+    """Start a stage that polls the sales table into a topic of framed Avro, keyed by transaction and timed by sale."""
+    schema = job.registry.schema(SALES_TABLE)
+    envelope = {"record_ts": F.col("sold_at"), "record_key": utf8_bytes("transaction_id")}
+
+    def as_records(sales: DataFrame) -> DataFrame:
+        return encode(sales.withColumn("timestamp", F.col("sold_at")), schema).withColumns(envelope)
+
+    topic = job.numbered_topic(SALES_TABLE, order=COMMIT_ORDER, extra="row_id bigint")
+    job.poll(TablePoller(_sales_reader(job), cursor, topic, as_records).poll)
+    return topic
+
+
 def sales_ingest_wire(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, cursor: Sequence[str] = ("row_id",)
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, cursor: Sequence[str] = COMMIT_ORDER
 ) -> DataFrame:
-    """Poll the sales table into the encoded topic that `sales_summary_wire` reads, timed by each sale."""
+    """Poll the sales table into an encoded topic, which any decoding job can read through `Settings.producers`."""
     with Job("sales_ingest_wire", spark, data_dir, settings) as job:
-        schema = job.registry.schema(SALES_TABLE)
-        key = utf8_bytes("transaction_id").alias("record_key")
-
-        def as_records(sales: DataFrame) -> DataFrame:
-            encoded = encode(sales.withColumn("timestamp", F.col("sold_at")), schema)
-            return encoded.select("row_id", F.col("sold_at").alias("record_ts"), key, "record_value")
-
-        topic = job.topic(SALES_TABLE, "row_id bigint, record_ts timestamp, record_key binary, record_value binary")
-        job.poll(TablePoller(_sales_reader(job), cursor, topic, as_records).poll)
+        topic = start_encoded_export(job, cursor)
     return topic.read().select("row_id", "record_ts", utf8_text("record_key").alias("record_key"), value_hex())
 
 
@@ -83,13 +91,16 @@ def sales_decimal_publish(spark: SparkSession, data_dir: str, settings: Settings
     with Job("sales_decimal_publish", spark, data_dir, settings) as job:
         sales = job.stream(SALES_TABLE).withColumnRenamed("sold_at", "timestamp")
         records = encode(sales, job.registry.schema(EXACT_TOPIC)).select(
-            "row_id",
+            F.lit(0).alias("log_partition"),
+            F.col("row_id").alias("log_offset"),
+            F.col("timestamp").alias("record_ts"),
             utf8_bytes("transaction_id").alias("record_key"),
             "record_value",
             differs.alias("float_would_differ"),
         )
-        topic = job.publish(EXACT_TOPIC, records)
-    return topic.read().select("row_id", utf8_text("record_key").alias("record_key"), value_hex(), "float_would_differ")
+        topic = job.publish(EXACT_TOPIC, in_envelope(records, EXACT_TOPIC))
+    key = utf8_text("record_key").alias("record_key")
+    return topic.read().select(F.col("log_offset").alias("row_id"), key, value_hex(), "float_would_differ")
 
 
 def _sales_reader(job: Job) -> TableReader:

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from furrow.functions.time import within_times_of
 from furrow.operators.joins import having_keys, lookup_join
+from furrow.operators.running import count, with_running
 from furrow.plans.sales.table import SALE_KEY, SALE_VALUES, SALES_CONSTRAINTS, SALES_TABLE, TRANSACTION_FEED, as_sales
 from furrow.session import cached
 from furrow.sinks.quarantine import all_refused
-from furrow.sinks.record_log import RecordLog
 from furrow.sinks.relational import RelationalTable
+from furrow.sinks.tables import KeyedTable, Parts
 from furrow.sources.tables import ARRIVAL, POSITION, SCHEMAS
 from furrow.streaming.job import Job, Settings
+from furrow.streaming.state import OUT_OF_ORDER
 
 _OPENING_LOAD = 0
 
-# `monotonically_increasing_id` holds a task's row number in its low bits and the task's number above them.
-_ROW_BITS = 33
-_TASK_BITS = 22
-
 
 def create_sales_table(job: Job) -> RelationalTable:
     """The job's sales table, created if it is missing."""
@@ -27,34 +25,36 @@ def create_sales_table(job: Job) -> RelationalTable:
     return table
 
 
-def start_loader(job: Job, table: RelationalTable) -> RecordLog:
+def start_loader(job: Job, table: RelationalTable) -> KeyedTable:
     """Start a stage that inserts the feed into `table`, and return the ledger of every record's outcome.
 
     The ledger is committed first, and the table and the quarantine are filled from it. A batch that is
-    replayed therefore keeps the outcomes it had, although the table may by then hold its rows.
+    replayed therefore keeps the outcomes and ids it had, although the table may by then hold its rows.
+
+    Of records with one primary key the first in the log is inserted. If that one is delivered only after
+    another has gone into the table, its outcome is out_of_order.
     """
-    feed = as_sales(job.stream(TRANSACTION_FEED))
-    ledger = job.topic("transaction-outcomes", f"{feed.schema.toDDL()}, outcome string")
+    feed = as_sales(job.stream(TRANSACTION_FEED, in_order=True))
+    columns = f"{feed.schema.toDDL()}, outcome string, ids_above bigint"
+    ledger = job.keyed_table("transaction_outcomes", columns, ["sold_at", *POSITION], Parts.by_day("sold_at"))
     quarantine = job.quarantine(TRANSACTION_FEED, all_refused(feed, F.lit("invalid")))
     is_inserted = F.col("outcome") == "inserted"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         could_clash = within_times_of(batch, "sold_at")
-        earlier = ledger.read_before(batch_id).where(could_clash)
+        earlier = ledger.read(batch_id, matching=batch.select("sold_at"), where=could_clash)
         stored = table.read().where(could_clash)
-        delivered_before = having_keys(earlier.select(*POSITION), batch.select(*POSITION))
-        fresh = having_keys(batch, delivered_before, "left_anti")
-        loaded = earlier.where(is_inserted)
-        with cached(_contested_keys(fresh, stored.select(*SALE_KEY), loaded.select(*SALE_KEY))) as contests:
-            ledger.append(_with_outcome(fresh, contests), batch_id)
-
-        decided = ledger.read_batch(batch_id)
-        new_rows = _with_row_ids(decided.where(is_inserted), above=table.last_id("row_id"))
-        table.load(new_rows.select(stored.columns), _OPENING_LOAD + 1 + batch_id)
-        refused = decided.where(~is_inserted).withColumnRenamed("outcome", "reason")
+        fresh = having_keys(batch, earlier.select(*POSITION), "left_anti")
+        with cached(_contested_keys(fresh, stored.select(*SALE_KEY), earlier.where(is_inserted))) as contests:
+            outcomes = _with_outcome(fresh, contests)
+            ledger.upsert(outcomes.withColumn("ids_above", F.lit(table.last_id("row_id"))), batch_id)
+
+        decided = ledger.written_by(batch_id)
+        table.load(_with_row_ids(decided.where(is_inserted)).select(stored.columns), _OPENING_LOAD + 1 + batch_id)
+        refused = decided.where(~is_inserted).drop("ids_above").withColumnRenamed("outcome", "reason")
         quarantine.append(all_refused(refused, "reason"), batch_id)
 
-    job.for_each_batch("load", feed, load)
+    job.for_each_in_order("load", feed, "log_offset", load)
     return ledger
 
 
@@ -96,31 +96,33 @@ def transactions_upsert(spark: SparkSession, data_dir: str, settings: Settings =
         return job.save_table(SALES_TABLE, merge_sales(sales.where(is_valid), job.table(SALES_TABLE)))
 
 
-def _contested_keys(sales: DataFrame, stored_keys: DataFrame, loaded_keys: DataFrame) -> DataFrame:
+def _contested_keys(sales: DataFrame, stored_keys: DataFrame, loaded: DataFrame) -> DataFrame:
     """The primary keys that a valid feed record wants although the table or another record has them too.
 
-    `stored_keys` are the keys in the table, and `loaded_keys` those that the feed put there.
+    `stored_keys` are the keys in the table, and `loaded` the records that the feed put there.
     """
     wanted = sales.where(SALES_CONSTRAINTS.allow_row()).select(*SALE_KEY, F.struct(*ARRIVAL).alias("arrival"))
+    loaded = loaded.select(*SALE_KEY, F.struct(*ARRIVAL).alias("loaded_from"))
     return (
         wanted.unionByName(stored_keys.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-        .unionByName(loaded_keys.withColumn("was_loaded", F.lit(True)), allowMissingColumns=True)
+        .unionByName(loaded, allowMissingColumns=True)
         .groupBy("sold_at", "transaction_id")
         .agg(
             F.min("arrival").alias("first_arrival"),
             (F.count("arrival") > 1).alias("is_repeated"),
             F.bool_or("is_stored").alias("is_stored"),
-            F.bool_or("was_loaded").alias("was_loaded"),
+            F.min("loaded_from").alias("loaded_from"),
         )
-        .where(F.isnotnull("first_arrival") & (F.col("is_repeated") | F.col("is_stored") | F.col("was_loaded")))
+        .where(F.isnotnull("first_arrival") & (F.col("is_repeated") | F.col("is_stored") | F.isnotnull("loaded_from")))
     )
 
 
 def _with_outcome(sales: DataFrame, contests: DataFrame) -> DataFrame:
-    """One row per feed position, with the `outcome` of inserting it: invalid, exists, duplicate or inserted."""
+    """One row per feed position, with the `outcome` of inserting it."""
     outcome = (
         F.when(~SALES_CONSTRAINTS.allow_row(), "invalid")
-        .when(F.col("was_loaded"), "duplicate")
+        .when(F.struct(*ARRIVAL) < F.col("loaded_from"), OUT_OF_ORDER)
+        .when(F.isnotnull("loaded_from"), "duplicate")
         .when(F.col("is_stored"), "exists")
         .when(F.struct(*ARRIVAL) != F.col("first_arrival"), "duplicate")
         .otherwise("inserted")
@@ -128,9 +130,8 @@ def _with_outcome(sales: DataFrame, contests: DataFrame) -> DataFrame:
     return lookup_join(sales, contests, SALE_KEY, "left").select(*sales.columns, outcome.alias("outcome")).distinct()
 
 
-def _with_row_ids(sales: DataFrame, above: int) -> DataFrame:
-    """Add a unique `row_id`, null if the ids are used up. Tasks interleave their ids, so no shuffle is needed."""
-    task = F.shiftright("row_id", _ROW_BITS)
-    row = F.col("row_id") % 2**_ROW_BITS
-    numbered = sales.withColumn("row_id", F.monotonically_increasing_id())
-    return numbered.withColumn("row_id", F.try_add(F.lit(above), F.shiftleft(row, _TASK_BITS) + task + 1))
+def _with_row_ids(sales: DataFrame) -> DataFrame:
+    """Number the sales densely from `ids_above` on, in the order of arrival. Running out of ids is an error."""
+    numbered = with_running(sales, [], ARRIVAL, {"row_id": count()})
+    used_up = F.raise_error(F.lit("the sales table has run out of row ids"))
+    return numbered.withColumn("row_id", F.coalesce(F.try_add("ids_above", "row_id"), used_up))

@@ -1,6 +1,7 @@
 """Quantity and revenue per category and window, under each policy for sales that arrive late."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from furrow.formats.avro_decode import UNDECODED, decode, with_values
 from furrow.formats.avro_encode import encode
 from furrow.functions.money import exact_price, revenue, total_or_zero
-from furrow.functions.text import utf8_bytes
+from furrow.functions.text import utf8_bytes, value_hex
 from furrow.functions.time import DAY, MINUTE, floor_time, instant, micros, shift, utc_date
+from furrow.operators.changelog import latest_by_key
 from furrow.operators.folds import ordered_fold
 from furrow.operators.running import count, total, with_running
 from furrow.operators.windows import WINDOW, Clock, ClosingWindows, with_window
+from furrow.plans.sales.export import start_encoded_export
 from furrow.plans.sales.table import SALES_TABLE
 from furrow.session import cached
 from furrow.sinks.quarantine import accepted, all_refused, checked
-from furrow.sinks.tables import KeyedTable
-from furrow.sources.tables import TOPIC_RECORDS, read_table
+from furrow.sinks.record_log import RecordLog
+from furrow.sinks.tables import KeyedTable, Parts
+from furrow.sources.tables import read_table
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import StreamClock, add_to_windows
+from furrow.streaming.state import BY_WINDOW_DAY, StreamClock, add_to_windows
 
 SUMMARY_TOPIC = "sales-summary"
 
@@ -58,15 +62,15 @@ def sales_summary(
     """
     with Job("sales_summary", spark, data_dir, settings) as job:
         job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds)
-        sales, topic = _sales_stream(job), _summary_topic(job)
+        sales, topic = _sales_stream(job), _summary_topic(job, BY_WINDOW_DAY)
         windows = ClosingWindows(_CATEGORY_CLOCK, window_seconds, [grace_seconds])
-        clocks = StreamClock(job.state_folder("clocks"), windows, sales)
+        clocks = StreamClock(job, SALES_TABLE, windows, sales)
 
         def revise(batch: DataFrame, batch_id: int) -> None:
             with clocks.on_time(batch, batch_id) as kept:
                 add_to_windows(topic, _keyed(_amounts(kept)), batch_id, _totals())
 
-        job.for_each_batch("summarise", sales, revise)
+        job.for_each_in_order("summarise", sales, "row_id", revise)
     return topic.read().drop("record_key")
 
 
@@ -84,8 +88,8 @@ def sales_summary_closed(
         sales = _sales_stream(job)
         topic = job.topic(f"{SUMMARY_TOPIC}-closed", _SUMMARY_RECORD)
         windows = ClosingWindows(_SHOP_CLOCK, window_seconds, [grace_seconds])
-        clock = StreamClock(job.state_folder("clock"), windows, sales)
-        totals = KeyedTable(job.state_folder("totals"), _SUMMARY, _GROUP)
+        clock = StreamClock(job, SALES_TABLE, windows, sales)
+        totals = KeyedTable(job.state_folder("totals"), _SUMMARY, _GROUP, BY_WINDOW_DAY)
 
         def publish_closed(batch: DataFrame, batch_id: int) -> None:
             with clock.on_time(batch, batch_id) as kept:
@@ -95,7 +99,7 @@ def sales_summary_closed(
             closing = is_closed & ~F.coalesce(was_closed, F.lit(False))
             topic.append(_keyed(totals.read(before=batch_id + 1, where=closing)), batch_id)
 
-        job.for_each_batch("summarise", sales, publish_closed)
+        job.for_each_in_order("summarise", sales, "row_id", publish_closed)
     return topic.read().drop("record_key")
 
 
@@ -130,41 +134,65 @@ def sales_summary_live(
     return topic.read().drop("record_key")
 
 
+def start_encoded_summary(job: Job, records: DataFrame, window_seconds: float) -> tuple[KeyedTable, RecordLog]:
+    """Start a stage that summarises raw sales records by their time. Returns the exact totals and the revisions' topic.
+
+    A revision is keyed by its category and timed by its window's start. Records that cannot be decoded or have no
+    usable price are quarantined. So is a revision that the output schema's narrower types cannot hold, rather than
+    being wrapped around.
+    """
+    job.pin(window_seconds=window_seconds)
+    output_schema = job.registry.schema(SUMMARY_TOPIC)
+    records = decode(with_values(records), job.registry, SALES_TABLE).withColumn("price", exact_price("payload.price"))
+    records = records.withColumn("reason", F.coalesce("reason", F.when(F.isnull("price"), "unusable_price")))
+    sales = checked(records, ["payload.category", "payload.quantity", "price", "record_ts"], UNDECODED)
+    totals = job.keyed_table("sales_summary", _SUMMARY, _GROUP, BY_WINDOW_DAY)
+    topic = job.numbered_topic(SUMMARY_TOPIC, order=["window_start", "category"])
+    envelope = {"record_ts": F.col("window_start"), "record_key": utf8_bytes("category")}
+    out_of_range = F.lit("value_out_of_range")
+    bad_sales = job.quarantine(SALES_TABLE, sales)
+    oversized = job.quarantine(SUMMARY_TOPIC, all_refused(totals.read(before=0), out_of_range))
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            bad_sales.append(batch, batch_id)
+            windowed = with_window(accepted(batch), "record_ts", window_seconds)
+            add_to_windows(totals, _amounts(windowed), batch_id, _totals())
+        revisions = encode(totals.written_by(batch_id), output_schema)
+        unfit = revisions.where(F.isnull("record_value")).drop("record_value")
+        oversized.append(all_refused(unfit, out_of_range), batch_id)
+        topic.append(revisions.where(F.isnotnull("record_value")).withColumns(envelope), batch_id)
+
+    job.for_each_batch("summarise", sales, revise)
+    return totals, topic
+
+
 def sales_summary_wire(
     spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, window_seconds: float = MINUTE
 ) -> DataFrame:
-    """Summarise the encoded sales topic by record time, publish encoded revisions, and return the exact totals.
-
-    Records that cannot be decoded or have no usable price are quarantined. So is a revision that the
-    output schema's narrower types cannot hold, rather than being wrapped around.
-    """
+    """Summarise the encoded sales topic by record time, publish encoded revisions, and return the exact totals."""
     with Job("sales_summary_wire", spark, data_dir, settings) as job:
-        job.pin(window_seconds=window_seconds)
-        output_schema = job.registry.schema(SUMMARY_TOPIC)
-        records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, SALES_TABLE)
-        records = records.withColumn("price", exact_price("payload.price"))
-        records = records.withColumn("reason", F.coalesce("reason", F.when(F.isnull("price"), "unusable_price")))
-        sales = checked(records, ["payload.category", "payload.quantity", "price", "record_ts"], UNDECODED)
-        totals = job.keyed_table("sales_summary", _SUMMARY, _GROUP)
-
-        def encoded(revisions: DataFrame) -> DataFrame:
-            unfit = F.when(F.isnull("record_value"), "value_out_of_range")
-            record = [utf8_bytes("category").alias("record_key"), "record_value"]
-            return checked(encode(revisions, output_schema).withColumn("reason", unfit), record, revisions.columns)
-
-        topic = job.topic(SUMMARY_TOPIC, "record_key binary, record_value binary")
-        bad_sales = job.quarantine(SALES_TABLE, sales)
-        oversized = job.quarantine(SUMMARY_TOPIC, all_refused(totals.read(), F.lit("value_out_of_range")))
+        totals, _ = start_encoded_summary(job, job.records(SALES_TABLE), window_seconds)
+    return totals.read()
 
-        def revise(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                bad_sales.append(batch, batch_id)
-                windowed = with_window(accepted(batch), "record_ts", window_seconds)
-                add_to_windows(totals, _amounts(windowed), batch_id, _totals())
-            oversized.sift(encoded(totals.written_by(batch_id)), batch_id, topic)
 
-        job.for_each_batch("summarise", sales, revise)
-    return totals.read()
+def sales_topic_chain(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, window_seconds: float = MINUTE
+) -> DataFrame:
+    """Export the sales table to an encoded topic, and summarise that topic into encoded totals per window.
+
+    These are the stages of `sales_ingest_wire` and `sales_summary_wire`, and each resumes on its own. Returns the
+    exact totals with the last value published for each, which is null for a total that has outgrown its schema.
+    """
+    with Job("sales_topic_chain", spark, data_dir, settings) as job:
+        totals, topic = start_encoded_summary(job, start_encoded_export(job).read_stream(), window_seconds)
+    window = [F.col("record_key").cast("string").alias("category"), F.col("record_ts").alias("window_start")]
+    revisions = topic.read().select(*window, "log_offset", value_hex())
+    published = latest_by_key(revisions, ["category", "window_start"], ["log_offset"])
+    checked_totals = encode(totals.read(), job.registry.schema(SUMMARY_TOPIC))
+    return checked_totals.join(published, ["category", "window_start"], "left").select(
+        *totals.schema.names, F.when(F.isnotnull("record_value"), F.col("value_hex")).alias("value_hex")
+    )
 
 
 def sales_summary_backfill(
@@ -189,7 +217,9 @@ def sales_summary_backfill(
             end = shift(instant(last_day), DAY)
             sales = sales.where((F.col("sold_at") < shift(end, window_seconds)) & (start < end))
         summary = summarise(sales, window_seconds).withColumn("day", utc_date("window_start"))
-        return job.save_table("sales_summary", summary, partition_by="day").drop("day")
+        first, last = date.fromisoformat(first_day or str(date.min)), date.fromisoformat(last_day or str(date.max))
+        table = job.versioned_table("sales_summary", summary.schema, partition_by="day")
+        return table.replace(summary, covers=lambda day: str(first) <= day <= str(last)).read().drop("day")
 
 
 def sales_summary_revisions(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
@@ -232,7 +262,7 @@ def sales_float_drift(spark: SparkSession, data_dir: str, *, window_seconds: flo
 
 
 def _sales_stream(job: Job) -> DataFrame:
-    return job.stream(SALES_TABLE).select("row_id", "category", "quantity", "price", "sold_at")
+    return job.stream(SALES_TABLE, in_order=True).select("row_id", "category", "quantity", "price", "sold_at")
 
 
 def _amounts(sales: DataFrame) -> DataFrame:
@@ -248,8 +278,8 @@ def _keyed(summary: DataFrame) -> DataFrame:
     return summary.withColumn("record_key", F.col("category"))
 
 
-def _summary_topic(job: Job) -> KeyedTable:
-    return job.revised_topic(SUMMARY_TOPIC, _SUMMARY_RECORD, ["record_key", *_GROUP])
+def _summary_topic(job: Job, parts: Parts | None = None) -> KeyedTable:
+    return job.revised_topic(SUMMARY_TOPIC, _SUMMARY_RECORD, ["record_key", *_GROUP], parts)
 
 
 def _publish_revisions(job: Job, summary: DataFrame) -> KeyedTable:

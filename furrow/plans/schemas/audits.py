@@ -7,17 +7,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.formats.avro_decode import (
-    framed_schema_id,
-    is_decoded,
-    is_own_schema,
-    unpack,
-    writer_version,
-    written_value,
-)
-from furrow.formats.schemas import Field, Registry, Schema
+from furrow.formats.avro_decode import framed_schema_id, is_decoded, unpack, written_value
+from furrow.formats.schemas import SUBJECT_SUFFIX, Field, Registry, Schema, StoredRegistry
 from furrow.functions.time import utc_date
-from furrow.sources.tables import SCHEMA_VERSIONS, TOPIC_RECORDS, read_table
+from furrow.operators.joins import lookup_join
+from furrow.sources.tables import TOPIC_RECORDS, read_table, registry_entries
 
 # Reader fields that are under discussion, by topic, each written as in an Avro schema.
 PROPOSED_FIELDS = {
@@ -36,7 +30,7 @@ def contract_audit(
     spark: SparkSession, data_dir: str, *, proposals: Mapping[str, Sequence[dict[str, Any]]] = PROPOSED_FIELDS
 ) -> DataFrame:
     """Count, for each proposed reader field and by reason, the stored records that it could not read."""
-    registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
+    registry = StoredRegistry(registry_entries(spark, data_dir))
     proposed = [(topic, Field.parse(field)) for topic, fields in proposals.items() for field in fields]
     return audit_fields(read_table(spark, data_dir, TOPIC_RECORDS), registry, proposed)
 
@@ -65,20 +59,15 @@ def schema_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the frame of each value is looked at, so nothing has to be decoded.
     """
-    registry = Registry.load(read_table(spark, data_dir, SCHEMA_VERSIONS))
-    latest = {schema.subject: schema.version for schema in registry.schemas}
-    latest_ids = [schema.id for schema in registry.schemas if schema.version == latest[schema.subject]]
-    version = writer_version(registry.schemas).alias("schema_version")
+    entries = registry_entries(spark, data_dir).drop("schema_json")
+    is_latest = F.col("schema_version") == F.max("schema_version").over(Window.partitionBy("subject"))
+    framed = read_table(spark, data_dir, TOPIC_RECORDS).withColumns(
+        {"schema_id": framed_schema_id(), "subject": F.concat("topic", F.lit(SUBJECT_SUFFIX))}
+    )
     daily = (
-        read_table(spark, data_dir, TOPIC_RECORDS)
-        .withColumn("schema_id", framed_schema_id())
-        .where(is_own_schema(registry))
-        .groupBy("topic", utc_date("record_ts").alias("record_date"), version)
-        .agg(
-            F.count("*").alias("records"),
-            F.bool_or(F.col("schema_id").isin(latest_ids)).alias("is_latest"),
-            F.count_distinct("record_key").alias("distinct_keys"),
-        )
+        lookup_join(framed, entries.withColumn("is_latest", is_latest), ["schema_id", "subject"], "inner", entries)
+        .groupBy("topic", utc_date("record_ts").alias("record_date"), "schema_version", "is_latest")
+        .agg(F.count("*").alias("records"), F.count_distinct("record_key").alias("distinct_keys"))
     )
     share = F.col("records") / F.sum("records").over(Window.partitionBy("topic", "record_date"))
     return daily.select(

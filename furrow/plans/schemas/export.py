@@ -7,10 +7,8 @@ from furrow.formats.avro_decode import UNDECODED, decode, with_values
 from furrow.formats.schemas import Field
 from furrow.functions.columns import any_of
 from furrow.functions.time import local_from_epoch_millis
-from furrow.session import cached
 from furrow.sinks.quarantine import accepted, checked
 from furrow.sinks.relational import Constraints, RelationalTable
-from furrow.sources.tables import TOPIC_RECORDS
 from furrow.streaming.job import Job, Settings
 
 # Common databases promise their date-and-time type only from this year on.
@@ -28,7 +26,7 @@ def start_table_export(
     fields = job.registry.schema(topic, version).fields
     columns = {field.name: _table_value(field) for field in fields}
     is_lossy = any_of(F.col("payload")[name].isNotNull() & value.isNull() for name, value in columns.items())
-    records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, topic, fields)
+    records = decode(with_values(job.records(topic)), job.registry, topic, fields)
     records = records.withColumn("reason", F.coalesce("reason", F.when(is_lossy, "value_out_of_range")))
     rows = checked(records, [value.alias(name) for name, value in columns.items()], UNDECODED)
 
@@ -36,13 +34,7 @@ def start_table_export(
     table = job.relational_table(table_name)
     quarantine = job.quarantine(table_name, rows)
     table.ensure(accepted(rows).schema, Constraints(required=[field.name for field in fields if not field.nullable]))
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.load(accepted(batch), batch_id)
-            quarantine.append(batch, batch_id)
-
-    job.for_each_batch(table_name, rows, load)
+    job.for_each_batch(table_name, rows, lambda batch, batch_id: table.load_checked(batch, batch_id, quarantine))
     return table
 
 

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.formats.avro_decode import UNDECODED, decode, is_decoded, typed_fields, unpack, with_values, writer_version
+from furrow.formats.avro_decode import (
+    UNDECODED,
+    decode,
+    is_decoded,
+    typed_fields,
+    unpack_any,
+    with_values,
+    writer_version,
+)
 from furrow.formats.avro_encode import encode
 from furrow.formats.json_values import with_json_members
 from furrow.functions.columns import all_present
@@ -51,7 +59,7 @@ def temperature_read_new_schema(
         fields = job.registry.schema(TEMPERATURE_TOPIC, version).fields
         written_as = writer_version(job.registry.versions(TEMPERATURE_TOPIC)).alias("writer_version")
         columns = [*POSITION, utf8_text("record_key").alias("record_key"), written_as, *typed_fields(fields)]
-        records = decode(with_values(job.stream(TOPIC_RECORDS)), job.registry, TEMPERATURE_TOPIC, fields)
+        records = decode(with_values(job.records(TEMPERATURE_TOPIC)), job.registry, TEMPERATURE_TOPIC, fields)
         typed = checked(records, columns, UNDECODED).withColumnRenamed("id", "device_id")
         table = job.publish_checked(f"{TEMPERATURE_TOPIC}-v{version}", typed)
     return table.read()
@@ -60,7 +68,7 @@ def temperature_read_new_schema(
 def decode_quarantine(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Split all topics into a clean log and a quarantine of undecodable records, and list the latter."""
     with Job("decode_quarantine", spark, data_dir, settings) as job:
-        unpacked = unpack(job.stream(TOPIC_RECORDS), job.registry, job.registry.schemas)
+        unpacked = unpack_any(job.stream(TOPIC_RECORDS), job.registry, job.registry.supported(), names=())
         records = checked(unpacked, RAW_COLUMNS, UNDECODED)
         job.publish_checked(TOPIC_RECORDS, records)
     size = F.length("record_value").alias("value_bytes")
@@ -76,7 +84,7 @@ def json_to_avro_migration(
     """
     with Job("json_to_avro_migration", spark, data_dir, settings) as job:
         target = job.registry.schema(TEMPERATURE_TOPIC, version)
-        records = decode(job.stream(TOPIC_RECORDS), job.registry, TEMPERATURE_TOPIC, target.fields)
+        records = decode(job.records(TEMPERATURE_TOPIC), job.registry, TEMPERATURE_TOPIC, target.fields)
         text = F.when(F.col("reason") == "bad_magic", utf8_text("record_value"))
         records = with_json_members(records, text, "id bigint, temperature int").withColumn(
             "source_format",

@@ -14,7 +14,8 @@ from furrow.operators.rules import ThresholdRule, alert_episodes, raise_alerts
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY
 from furrow.sinks.quarantine import REFUSED, checked
 from furrow.sinks.record_log import RecordLog
-from furrow.sources.tables import POSITION, TOPIC_RECORDS, read_table
+from furrow.sinks.topics import in_envelope
+from furrow.sources.tables import POSITION, read_table
 from furrow.streaming.documents import Collection, as_documents
 from furrow.streaming.job import Job, Settings
 
@@ -27,6 +28,8 @@ ALERT_COLLECTION = "sensor_alerts"
 MAX_TEMPERATURE = 35.0
 MIN_HUMIDITY = 30.0
 
+_ALERT_SOURCE = ("reading_offset", "alert_type")
+
 
 def field_rules(
     max_temperature: float = MAX_TEMPERATURE, min_humidity: float = MIN_HUMIDITY
@@ -85,12 +88,16 @@ def sensor_alerts_wire(
     with Job("sensor_alerts_wire", spark, data_dir, settings) as job:
         rules = field_rules(max_temperature, min_humidity)
         alert_schema = job.registry.schema(ALERT_TOPIC)
-        decoded = decode(job.stream(TOPIC_RECORDS), job.registry, SENSOR_TOPIC)
+        decoded = decode(job.records(SENSOR_TOPIC), job.registry, SENSOR_TOPIC)
         readings = checked(decoded, [*POSITION, "record_ts", "record_key", "payload.*"], UNDECODED)
         alerts = encode(raise_alerts(readings, rules, pass_through=F.isnotnull(REFUSED)), alert_schema)
-        records = alerts.select(*POSITION, "record_ts", "alert_type", "record_key", "record_value", REFUSED)
-        topic = job.publish_checked(ALERT_TOPIC, records)
-    return topic.read().select(*POSITION, "alert_type", key_hex(), value_hex())
+        # A reading can raise both alerts, so each of its offsets makes room for two.
+        offset = F.shiftleft("log_offset", 1) + (F.col("alert_type") == rules[1].alert_type).cast("int")
+        alerts = alerts.withColumns({"reading_offset": F.col("log_offset"), "log_offset": offset})
+        records = alerts.select(*POSITION, "record_ts", "record_key", "record_value", *_ALERT_SOURCE, REFUSED)
+        topic = job.publish_checked(ALERT_TOPIC, in_envelope(records, ALERT_TOPIC))
+    published = topic.read().select("log_partition", *_ALERT_SOURCE, key_hex(), value_hex())
+    return published.withColumnRenamed("reading_offset", "log_offset")
 
 
 def sensor_alert_documents(

@@ -1,14 +1,16 @@
 """Heat alerts set against the dryness alerts of the same sensor."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import all_present
-from furrow.functions.time import MINUTE, window_number, within_times_of
-from furrow.operators.joins import having_keys, with_recent_partners
+from furrow.functions.time import DAY, MINUTE, window_number, within_times_of
+from furrow.operators.joins import with_recent_partners
 from furrow.plans.sensors.alerts import field_rules
 from furrow.plans.sensors.readings import SENSOR_TELEMETRY
-from furrow.sinks.record_log import RecordLog
+from furrow.sinks.tables import KeyedTable, Parts
 from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job, Settings
 
@@ -25,19 +27,20 @@ def heat_with_dry_alerts(
     with Job("heat_with_dry_alerts", spark, data_dir, settings) as job:
         job.pin(within_seconds=within_seconds)
         alerts = _slotted_alerts(job.stream(SENSOR_TELEMETRY), within_seconds)
-        seen = RecordLog(job.state_folder("alerts"), alerts.schema)
+        by_day = Parts(["slot"], f"slot div {math.ceil(DAY / within_seconds)}")
+        seen = KeyedTable(job.state_folder("alerts"), alerts.schema, ["slot", "sensor_id", *POSITION], by_day)
         columns = f"{alerts.select(_ALERT).schema.toDDL()}, dry_alerts bigint, first_dry_at timestamp"
         table = job.keyed_table("heat_with_dry_alerts", columns, POSITION)
 
         def correlate(batch: DataFrame, batch_id: int) -> None:
-            seen.append(batch.sortWithinPartitions("measured_at"), batch_id)
-            new = seen.read_batch(batch_id)
+            seen.upsert(batch, batch_id)
+            new = seen.written_by(batch_id)
             hot, dry = new.where("is_hot"), new.where("is_dry")
             if batch_id > 0:
-                earlier = seen.read_before(batch_id).where(within_times_of(new, "measured_at", 2 * within_seconds))
+                is_near = within_times_of(new, "measured_at", 2 * within_seconds)
                 # A dryness alert reaches into its own slot and the next, so only those are revisited.
-                hot = hot.unionByName(having_keys(earlier.where("is_hot"), _slots_near(dry, 0, 1)))
-                dry = dry.unionByName(having_keys(earlier.where("is_dry"), _slots_near(new, -1, 1)))
+                hot = hot.unionByName(seen.read(batch_id, _slots_near(dry, 0, 1), is_near & F.col("is_hot")))
+                dry = dry.unionByName(seen.read(batch_id, _slots_near(new, -1, 1), is_near & F.col("is_dry")))
             table.upsert(_with_dry_partners(hot, dry, within_seconds), batch_id)
 
         job.for_each_batch("correlate", alerts, correlate)

@@ -9,16 +9,16 @@ from furrow.operators.changelog import latest_by_key
 from furrow.operators.folds import with_smoothed
 from furrow.operators.running import latest, with_running
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, identified, is_plausible, plausible
-from furrow.sinks.tables import KeyedTable
+from furrow.sinks.tables import KeyedTable, Parts
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import check_continues, deduplicate, maintain_sessions
+from furrow.streaming.state import REACHED, Strays, deduplicate, maintain_sessions
 
 
 def sensor_resend_dedup(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Pass each measurement on once: the first record of a sensor and time, however late its resends come."""
     with Job("sensor_resend_dedup", spark, data_dir, settings) as job:
-        readings = job.stream(SENSOR_TELEMETRY).select("sensor_id", "measured_at", *POSITION, *MEASURES)
+        readings = job.stream(SENSOR_TELEMETRY, in_order=True).select("sensor_id", "measured_at", *POSITION, *MEASURES)
         readings = readings.where(all_present("sensor_id", "measured_at"))
         topic = deduplicate(job, "sensor-telemetry-deduplicated", readings, "sensor_id", "measured_at")
     return topic.read()
@@ -69,21 +69,25 @@ def sensor_smoothed_temperature(
 ) -> DataFrame:
     """Carry an exponentially smoothed temperature per sensor along the stream, in arrival order."""
     with Job("sensor_smoothed_temperature", spark, data_dir, settings) as job:
-        readings = identified(job.stream(SENSOR_TELEMETRY)).where(is_plausible("temperature"))
-        readings = readings.select(*POSITION, "sensor_id", "temperature")
+        job.pin(weight=weight)
+        readings = identified(job.stream(SENSOR_TELEMETRY, in_order=True)).where(is_plausible("temperature"))
+        readings, key = readings.select(*POSITION, "sensor_id", "temperature"), ["sensor_id"]
         topic = job.topic("sensor-smoothed-temperature", f"{readings.schema.toDDL()}, smoothed double")
-        levels = KeyedTable(job.state_folder("levels"), "sensor_id string, level double", ["sensor_id"])
+        state = [*key, F.struct(*ARRIVAL).alias(REACHED), F.col("smoothed").alias("level")]
+        columns = readings.withColumn("smoothed", F.lit(0.0)).select(state).schema
+        levels = KeyedTable(job.state_folder("levels"), columns, key, Parts.by_bucket(readings, key))
+        strays = Strays(job, SENSOR_TELEMETRY, readings, key, ARRIVAL)
 
         def smooth(batch: DataFrame, batch_id: int) -> None:
-            check_continues(topic, batch, batch_id)
+            stored = levels.read(before=batch_id, matching=batch.select(key))
+            if not levels.is_empty(before=batch_id):
+                batch = strays.without(batch, stored, batch_id)
             # A series starts at its first value, so putting the stored level first continues it.
-            stored = levels.read(before=batch_id, matching=batch.select("sensor_id"))
-            series = batch.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnull("level"))
-            value = F.coalesce("level", "temperature")
-            smoothed = with_smoothed(series, ["sensor_id"], ["is_new", *ARRIVAL], value, weight)
+            series = batch.unionByName(stored.drop(REACHED), allowMissingColumns=True)
+            series = series.withColumn("is_new", F.isnull("level"))
+            smoothed = with_smoothed(series, key, ["is_new", *ARRIVAL], F.coalesce("level", "temperature"), weight)
             topic.append(smoothed.where("is_new"), batch_id)
-            written = topic.read_batch(batch_id).select("sensor_id", *ARRIVAL, F.col("smoothed").alias("level"))
-            levels.upsert(latest_by_key(written, ["sensor_id"], ARRIVAL), batch_id)
+            levels.upsert(latest_by_key(topic.read_batch(batch_id).select(state), key, [REACHED]), batch_id)
 
-        job.for_each_batch("smooth", readings, smooth)
+        job.for_each_in_order("smooth", readings, "log_offset", smooth)
     return topic.read()

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import has_third_value, hash_first, is_finite
+from furrow.functions.columns import hash_first, is_finite
 from furrow.functions.time import DAY, instant, micros, millis_between, utc_date
+from furrow.operators.joins import lookup_join
 from furrow.operators.robust import clipped_moments
 from furrow.plans.sensors.readings import MEASURES, SENSOR_TELEMETRY, has_sound_clock, identified, plausible
+from furrow.session import materialize
 from furrow.sources.tables import read_table
 
 
@@ -60,15 +62,19 @@ def soil_fertility_trend(spark: SparkSession, data_dir: str, *, start: str = "20
     fertility = F.col("soil_fertility").cast("double")
     days = (F.unix_micros("measured_at") - F.unix_micros(instant(start))) / micros(DAY)
     is_flat = F.min(fertility) == F.max(fertility)
+    readings = identified(read_table(spark, data_dir, SENSOR_TELEMETRY))
+    readings = readings.where(F.col("soil_fertility").between(0, 100) & has_sound_clock())
+    # A second scan finds a time between a sensor's first and last; counting distinct times would shuffle them all.
+    spans = readings.groupBy("sensor_id").agg(F.min("measured_at").alias("first"), F.max("measured_at").alias("last"))
+    is_between = (F.col("first") < F.col("measured_at")) & (F.col("measured_at") < F.col("last"))
     return (
-        identified(read_table(spark, data_dir, SENSOR_TELEMETRY))
-        .where(F.col("soil_fertility").between(0, 100) & has_sound_clock())
+        lookup_join(readings, materialize(spans), ["sensor_id"])
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("readings"),
             F.when(is_flat, 0.0).otherwise(F.regr_slope(fertility, days)).alias("slope_per_day"),
             F.when(is_flat, F.min(fertility)).otherwise(F.regr_intercept(fertility, days)).alias("level_at_start"),
-            has_third_value("measured_at").alias("is_determined"),
+            F.bool_or(is_between).alias("is_determined"),
         )
         .where("is_determined")
         .drop("is_determined")

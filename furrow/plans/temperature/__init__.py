@@ -1,13 +1,13 @@
 """Device temperature readings: routing, tables, windows, alerts against device thresholds, and publishing."""
 
+from furrow.plans.temperature.alerting import critical_temperature, critical_temperature_wire
 from furrow.plans.temperature.critical import (
     critical_alerts_by_model,
-    critical_temperature,
-    critical_temperature_wire,
     readings_asof_join,
     readings_lookup_join,
     threshold_backtest,
 )
+from furrow.plans.temperature.fanout import temperature_topic_fanout
 from furrow.plans.temperature.publishing import table_auto_evolve, temperature_avro_publish, temperature_json_publish
 from furrow.plans.temperature.routing import (
     high_temperature,
@@ -37,5 +37,6 @@ __all__ = [
     "table_auto_evolve",
     "temperature_avro_publish",
     "temperature_json_publish",
+    "temperature_topic_fanout",
     "threshold_backtest",
 ]

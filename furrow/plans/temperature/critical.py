@@ -2,31 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.time import time_literal, utc_date
+from furrow.functions.time import utc_date
 from furrow.operators.changelog import TOMBSTONE, without_tombstones
-from furrow.operators.joins import Lookup, asof_join, fits_broadcast, having_keys, lookup_join
-from furrow.plans.devices.register import DEVICE_CHANGES, DEVICE_TOPIC, current_devices
+from furrow.operators.joins import Lookup, asof_join, fits_broadcast
+from furrow.plans.devices.register import DEVICE_CHANGES, current_devices
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, keyed_readings
 from furrow.session import materialize
-from furrow.sinks.record_log import RecordLog
-from furrow.sinks.tables import KeyedTable
 from furrow.sources.tables import POSITION, read_table
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.topics import bind_changelog
 
 # The excess over a device's threshold, in degrees, from which an alert is HIGH rather than a WARNING.
 HIGH_EXCESS = 5
 
 _KEY = ["record_key"]
-_READING = [*POSITION, "record_ts", *_KEY, "device_id", "temperature"]
-_THRESHOLD_CHANGE = ["log_offset", "record_ts", *_KEY, TOMBSTONE, "temperature_threshold"]
-_ALERT = (
-    "log_partition int, log_offset bigint, record_key string, device_id bigint, temperature int, "
-    "temperature_threshold int, excess bigint, alert_level string, alert_timestamp timestamp_ntz"
-)
 
 
 def with_device_version(readings: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -62,69 +53,7 @@ def critical_alerts(readings: DataFrame, changes: DataFrame, high_excess: int =
     """One alert for each reading above the threshold that its device had at that moment."""
     level = F.when(F.col("excess") >= high_excess, "HIGH").otherwise("WARNING").alias("alert_level")
     exceeding = with_excess(could_exceed(readings, changes), changes).where(F.col("excess") > 0)
-    return exceeding.select(*POSITION, *_KEY, "device_id", "temperature", "temperature_threshold", "excess", level)
-
-
-def start_critical_alerter(
-    job: Job, readings: DataFrame, changes: DataFrame, high_excess: int = HIGH_EXCESS, clock: Column | None = None
-) -> KeyedTable:
-    """Start a stage that judges a stream of readings by a stream of device changes, and return the alert topic.
-
-    The two streams need not be in step. If a device change arrives after readings that it governs, those
-    are judged again, and their alerts are revised or withdrawn. `alert_timestamp` is the local time of
-    processing, or `clock` if that is given.
-    """
-    stamp = {"alert_timestamp": F.localtimestamp() if clock is None else clock}
-    readings = keyed_readings(readings).select(*_READING, F.lit("reading").alias("kind"))
-    changes = changes.select(*_THRESHOLD_CHANGE, F.lit("change").alias("kind"))
-    merged = readings.unionByName(changes, allowMissingColumns=True)
-    seen = RecordLog(job.state_folder("inputs"), merged.schema)
-    alerts = job.revised_topic(f"{TEMPERATURE_TOPIC}-critical-temperature", _ALERT, POSITION)
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id, partition_by=["kind"])
-        due, history = _readings_and_changes(seen.read_batch(batch_id))
-        overtaken = due.limit(0)
-        if not alerts.is_empty(before=batch_id):
-            old_readings, old_changes = _readings_and_changes(seen.read_before(batch_id))
-            overtaken = _readings_after(old_readings, history)
-            due = due.unionByName(overtaken)
-            history = history.unionByName(having_keys(old_changes, seen.read_batch(batch_id).select(_KEY)))
-        published = alerts.read(before=batch_id, matching=overtaken.select(*POSITION))
-        alerts.replace(published, critical_alerts(due, history, high_excess), batch_id, stamp)
-
-    job.for_each_batch("judge", merged, judge)
-    return alerts
-
-
-def critical_temperature(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = Settings(),
-    *,
-    high_excess: int = HIGH_EXCESS,
-    clock: Column | None = None,
-) -> DataFrame:
-    """Alert when a reading exceeds the threshold that its device had at that moment.
-
-    A device change that arrives late revises the alerts it governs; see `start_critical_alerter`.
-    """
-    with Job("critical_temperature", spark, data_dir, settings) as job:
-        readings = job.stream(TEMPERATURE_TELEMETRY)
-        changes = job.stream(DEVICE_CHANGES)
-        alerts = start_critical_alerter(job, readings, changes, high_excess, clock)
-    return alerts.read()
-
-
-def critical_temperature_wire(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, high_excess: int = HIGH_EXCESS
-) -> DataFrame:
-    """Raise critical alerts straight from the encoded reading and device topics, passing over undecodable records."""
-    with Job("critical_temperature_wire", spark, data_dir, settings) as job:
-        readings = bind_changelog(job, TEMPERATURE_TOPIC)
-        changes = bind_changelog(job, DEVICE_TOPIC)
-        alerts = start_critical_alerter(job, readings.withColumnRenamed("id", "device_id"), changes, high_excess)
-    return alerts.read().drop("alert_timestamp")
+    return exceeding.select(*readings.columns, "temperature_threshold", "excess", level)
 
 
 def readings_lookup_join(
@@ -215,15 +144,3 @@ def threshold_backtest(
         for place, shift in enumerate(shifts)
     ]
     return devices.agg(F.inline(F.array(*outcomes)))
-
-
-def _readings_and_changes(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    kind = F.col("kind")
-    return merged.where(kind == "reading").select(_READING), merged.where(kind == "change").select(_THRESHOLD_CHANGE)
-
-
-def _readings_after(readings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The readings taken at or after some change of their device."""
-    earliest = changes.groupBy(*_KEY).agg(F.min("record_ts").alias("changed_at"))
-    recent = readings.where(F.col("record_ts") >= time_literal(changes, F.min("record_ts")))
-    return lookup_join(recent, earliest, _KEY).where(F.col("record_ts") >= F.col("changed_at")).select(_READING)

@@ -11,6 +11,7 @@ from furrow.functions.text import header_text, make_headers, utf8_bytes, utf8_te
 from furrow.operators.changelog import TOMBSTONE, without_tombstones
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC
 from furrow.sinks.quarantine import checked
+from furrow.sinks.topics import in_envelope
 from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job, Settings
 
@@ -37,7 +38,8 @@ def temperature_json_publish(
     with Job("temperature_json_publish", spark, data_dir, settings) as job:
         readings = job.stream(TEMPERATURE_TELEMETRY)
         judged = readings.withColumn("reason", F.when(~has_value, "no_value"))
-        topic = job.publish_checked(TEMPERATURE_TOPIC, checked(judged, record, readings.columns))
+        records = in_envelope(checked(judged, record, readings.columns), TEMPERATURE_TOPIC)
+        topic = job.publish_checked(TEMPERATURE_TOPIC, records)
     return topic.read().select(
         *POSITION,
         utf8_text("record_key").alias("record_key"),
@@ -65,7 +67,8 @@ def temperature_avro_publish(
         reason = F.when(is_sound, None).when(is_registered, "missing_field").otherwise("unregistered_version")
         judged = encode_by_writer(readings.withColumn("id", F.col("device_id")), writers).withColumn("reason", reason)
         record = [*POSITION, "record_ts", utf8_bytes("record_key").alias("record_key"), "record_value"]
-        topic = job.publish_checked(TEMPERATURE_TOPIC, checked(judged, record, readings.columns))
+        records = in_envelope(checked(judged, record, readings.columns), TEMPERATURE_TOPIC)
+        topic = job.publish_checked(TEMPERATURE_TOPIC, records)
     key_text = utf8_text("record_key").alias("record_key")
     return topic.read().select(*POSITION, key_text, framed_schema_id().alias("schema_id"), value_hex())
 

@@ -8,11 +8,15 @@ from furrow.functions.text import key_hex, value_hex
 from furrow.operators.changelog import TOMBSTONE, current_table, filter_changelog, latest_by_key, without_tombstones
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC
 from furrow.sinks.quarantine import checked
-from furrow.sources.tables import ARRIVAL, POSITION, RAW_COLUMNS, TOPIC_RECORDS, read_table
+from furrow.sinks.topics import in_envelope
+from furrow.sources.tables import ARRIVAL, POSITION, RAW_COLUMNS, read_table
 from furrow.streaming.job import Job, Settings
 
 WARM_FROM = 30
 
+HIGH_TOPIC = f"{TEMPERATURE_TOPIC}-high-temperature"
+LOW_TOPIC = f"{TEMPERATURE_TOPIC}-low-temperature"
+
 _KEY = ["record_key"]
 _VALUE = ["device_id", "temperature"]
 _RECORD = [*POSITION, "record_ts", *_KEY, TOMBSTONE, *_VALUE]
@@ -29,7 +33,7 @@ def high_temperature(
     """Route the readings of `warm_from` degrees or more to a topic of their own."""
     with Job("high_temperature", spark, data_dir, settings) as job:
         readings = without_tombstones(job.stream(TEMPERATURE_TELEMETRY).select(_RECORD))
-        topic = job.publish(f"{TEMPERATURE_TOPIC}-high-temperature", readings.where(F.col("temperature") >= warm_from))
+        topic = job.publish(HIGH_TOPIC, readings.where(F.col("temperature") >= warm_from))
     return topic.read().drop("record_ts")
 
 
@@ -42,10 +46,9 @@ def high_temperature_wire(
     """
     with Job("high_temperature_wire", spark, data_dir, settings) as job:
         reader = [job.registry.schema(TEMPERATURE_TOPIC).field("temperature")]
-        decoded = decode(job.stream(TOPIC_RECORDS), job.registry, TEMPERATURE_TOPIC, reader)
+        decoded = decode(job.records(TEMPERATURE_TOPIC), job.registry, TEMPERATURE_TOPIC, reader)
         routed = decoded.where((F.col("payload.temperature") >= warm_from) | F.isnotnull("reason"))
-        record = [name for name in RAW_COLUMNS if name != "topic"]
-        topic = job.publish_checked(f"{TEMPERATURE_TOPIC}-high-temperature", checked(routed, record, UNDECODED))
+        topic = job.publish_checked(HIGH_TOPIC, in_envelope(checked(routed, RAW_COLUMNS, UNDECODED), HIGH_TOPIC))
     return topic.read().select(*POSITION, key_hex(), value_hex())
 
 
@@ -55,7 +58,7 @@ def low_temperature(
     """Publish every update of the table of cool devices, leaving out its deletes."""
     with Job("low_temperature", spark, data_dir, settings) as job:
         updates = without_tombstones(cool_changelog(job.stream(TEMPERATURE_TELEMETRY), warm_from))
-        topic = job.publish(f"{TEMPERATURE_TOPIC}-low-temperature", updates)
+        topic = job.publish(LOW_TOPIC, updates)
     return topic.read().drop("record_ts")
 
 
@@ -65,7 +68,7 @@ def low_temperature_changelog(
     """Publish the changes of the table of cool devices with its deletes, so that a downstream copy stays right."""
     with Job("low_temperature_changelog", spark, data_dir, settings) as job:
         changes = cool_changelog(job.stream(TEMPERATURE_TELEMETRY), warm_from)
-        topic = job.publish(f"{TEMPERATURE_TOPIC}-low-temperature-changelog", changes)
+        topic = job.publish(f"{LOW_TOPIC}-changelog", changes)
     return topic.read().drop("record_ts").withColumnRenamed(TOMBSTONE, "is_delete")
 
 

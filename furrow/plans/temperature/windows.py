@@ -1,6 +1,7 @@
 """Per-minute maxima, and what their strictness about late readings costs. Each partition has its own clock."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,29 @@ from pyspark.sql import functions as F
 from furrow.functions.time import DAY, HOUR, MINUTE, millis_between
 from furrow.operators.windows import Clock, ClosingWindows, seeded_max, with_window
 from furrow.plans.temperature.readings import TEMPERATURE_TELEMETRY, TEMPERATURE_TOPIC, keyed_readings
+from furrow.sinks.tables import KeyedTable
 from furrow.sources.tables import POSITION, read_table
 from furrow.streaming.job import Job, Settings
-from furrow.streaming.state import StreamClock, add_to_windows
+from furrow.streaming.state import BY_WINDOW_DAY, StreamClock, add_to_windows
 
 GRACE_CANDIDATES = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
 
-_PARTITION_CLOCK = Clock(["log_partition"], "log_offset", "record_ts")
+PARTITION_CLOCK = Clock(["log_partition"], "log_offset", "record_ts")
+
+MAXIMA_TOPIC = f"{TEMPERATURE_TOPIC}-max-temperature"
+TIMED_READING = (*POSITION, "record_ts", "record_key", "temperature")
+DEVICE_WINDOW = ("record_key", "window_start")
+MAXIMUM = "window_start timestamp, record_ts timestamp, record_value string"
+
+
+def revise_maxima(
+    clocks: StreamClock, maxima: KeyedTable, start_from: int | None, readings: DataFrame, batch_id: int
+) -> None:
+    """Fold the readings that are on time into each window's highest temperature, as text, and its latest time."""
+    highest = seeded_max(F.col("record_value").cast("int"), start_from).cast("string")
+    with clocks.on_time(readings, batch_id) as kept:
+        parts = kept.withColumnRenamed("temperature", "record_value")
+        add_to_windows(maxima, parts, batch_id, {"record_ts": F.max("record_ts"), "record_value": highest})
 
 
 def max_temperature(
@@ -33,28 +50,17 @@ def max_temperature(
     """
     with Job("max_temperature", spark, data_dir, settings) as job:
         job.pin(window_seconds=window_seconds, grace_seconds=grace_seconds, start_from=start_from)
-        readings = keyed_readings(job.stream(TEMPERATURE_TELEMETRY))
-        windows = ClosingWindows(_PARTITION_CLOCK, window_seconds, [grace_seconds])
-        clocks = StreamClock(job.state_folder("clocks"), windows, readings)
-        maxima = job.revised_topic(
-            f"{TEMPERATURE_TOPIC}-max-temperature",
-            "record_key string, window_start timestamp, max_temperature string",
-            ["record_key", "window_start"],
-        )
-        highest = seeded_max(F.col("max_temperature").cast("int"), start_from).cast("string")
-
-        def revise(batch: DataFrame, batch_id: int) -> None:
-            with clocks.on_time(batch, batch_id) as kept:
-                parts = kept.withColumnRenamed("temperature", "max_temperature")
-                add_to_windows(maxima, parts, batch_id, {"max_temperature": highest})
-
-        job.for_each_batch("maxima", readings.select(*POSITION, "record_ts", "record_key", "temperature"), revise)
-    return maxima.read()
+        readings = keyed_readings(job.stream(TEMPERATURE_TELEMETRY, in_order=True)).select(*TIMED_READING)
+        windows = ClosingWindows(PARTITION_CLOCK, window_seconds, [grace_seconds])
+        clocks = StreamClock(job, TEMPERATURE_TELEMETRY, windows, readings)
+        maxima = job.revised_topic(MAXIMA_TOPIC, f"record_key string, {MAXIMUM}", DEVICE_WINDOW, BY_WINDOW_DAY)
+        job.for_each_in_order("maxima", readings, "log_offset", partial(revise_maxima, clocks, maxima, start_from))
+    return maxima.read().select(*DEVICE_WINDOW, F.col("record_value").alias("max_temperature"))
 
 
 def late_readings(spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE) -> DataFrame:
     """List the readings that windows without grace would drop, and how late each was."""
-    timed = _PARTITION_CLOCK.with_stream_time(keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY)))
+    timed = PARTITION_CLOCK.with_stream_time(keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY)))
     late = with_window(timed, "record_ts", window_seconds).where(F.col("stream_time") >= F.col("window_end"))
     late_by = millis_between("window_end", "stream_time").alias("late_by_ms")
     return late.select(*POSITION, "record_key", "record_ts", "window_end", "stream_time", late_by)
@@ -64,7 +70,7 @@ def grace_period_sweep(
     spark: SparkSession, data_dir: str, *, window_seconds: float = MINUTE, graces: Sequence[int] = GRACE_CANDIDATES
 ) -> DataFrame:
     """Show how many readings and device windows each candidate grace period would lose, all in one pass."""
-    closing = ClosingWindows(_PARTITION_CLOCK, window_seconds, graces)
+    closing = ClosingWindows(PARTITION_CLOCK, window_seconds, graces)
     readings = closing.judge(keyed_readings(read_table(spark, data_dir, TEMPERATURE_TELEMETRY)))
     # Readings that even the shortest grace keeps only add to the total, so they share one group.
     window = F.when(closing.is_late(min(graces)), F.struct("record_key", "window_end"))

@@ -12,8 +12,9 @@ from furrow.operators.partitioning import partition_by_key, partition_round_robi
 from furrow.operators.running import count
 from furrow.session import cached
 from furrow.sinks.quarantine import all_refused
+from furrow.sinks.topics import in_envelope
 from furrow.sources.lines import read_lines
-from furrow.sources.tables import POSITION, TOPIC_RECORDS, table_path
+from furrow.sources.tables import POSITION, SCHEMAS, TOPIC_RECORDS, table_path
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.state import RunningState
 
@@ -21,9 +22,7 @@ CONSOLE_LINES = "console_lines"
 
 _LONGEST_FOLDER_TOPIC = 80
 _LINE = ["file_name", "line_no"]
-_LOADED_LINE = (
-    "log_partition int, log_offset bigint, record_key binary, record_value binary, file_name string, line_no bigint"
-)
+_LOADED_LINE = f"{SCHEMAS[TOPIC_RECORDS]}, file_name string, line_no bigint"
 
 
 def topic_compact(
@@ -66,10 +65,11 @@ def topic_round_robin(
 
 def topic_archive(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Archive all topics byte for byte into folders by topic and UTC day, and report what the archive holds."""
-    # The true name stays in the files. Spark escapes ASCII for a folder's name, but not every file system takes more.
-    name = F.left("topic", F.lit(_LONGEST_FOLDER_TOPIC))
-    in_ascii = F.when(F.octet_length(name) == F.length(name), name).otherwise(F.regexp_replace(name, "[^ -~]", "_"))
-    folders = {"topic_name": in_ascii, "record_date": utc_date("record_ts")}
+    # A name that some file system would refuse is cleaned up, and told from all others by its hash.
+    cleaned = F.left(F.regexp_replace("topic", r"[^\w.-]", "_"), F.lit(_LONGEST_FOLDER_TOPIC))
+    is_plain = (cleaned == F.col("topic")) & (cleaned != "")
+    name = F.when(is_plain, cleaned).otherwise(F.concat_ws("~", cleaned, F.sha2("topic", 256)))
+    folders = {"topic_name": name, "record_date": utc_date("record_ts")}
     with Job("topic_archive", spark, data_dir, settings) as job:
         path = f"{job.root}/archive"
         records = job.stream(TOPIC_RECORDS).withColumns(folders)
@@ -111,7 +111,7 @@ def console_lines_load(
     """
     key, value = split_once("line_text", separator)
     no_separator = F.lit("no_separator")
-    position = {"log_partition": F.col("new_partition"), "log_offset": F.col("size") - 1}
+    position = {"log_partition": F.col("new_partition"), "log_offset": F.col("size") - 1, "record_ts": F.now()}
     with Job("console_lines_load", spark, data_dir, settings) as job:
         lines = job.stream(CONSOLE_LINES)
         sizes = RunningState(job.state_folder(f"{topic}-sizes"), ["new_partition"], _LINE, {"size": count()})
@@ -123,7 +123,7 @@ def console_lines_load(
                 *_LINE, utf8_bytes(key).alias("record_key"), utf8_bytes(value).alias("record_value")
             )
             with cached(with_key_partition(records, partitions)) as placed:
-                loaded.append(sizes.advance(placed, batch_id).withColumns(position), batch_id)
+                loaded.append(in_envelope(sizes.advance(placed, batch_id).withColumns(position), topic), batch_id)
             quarantine.append(all_refused(batch.where(key.isNull()), no_separator), batch_id)
 
         job.for_each_batch(topic, lines, load)

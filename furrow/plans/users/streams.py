@@ -13,7 +13,7 @@ from furrow.sinks.record_log import RecordLog
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.sql import maintain_groups, push, select
-from furrow.streaming.state import RunningState, check_continues, maintain_sessions
+from furrow.streaming.state import RunningState, Strays, maintain_sessions
 
 USER_REGISTRATIONS = "user_registrations"
 REGISTRATION_STREAM = "users_registration"
@@ -82,15 +82,16 @@ def frequent_registrants(
 def users_running_total(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Attach to each registration how many its user has made so far, this one included."""
     with Job("users_running_total", spark, data_dir, settings) as job:
-        events = _of_known_users(job.stream(USER_REGISTRATIONS)).select(*POSITION, "userid", "registertime")
-        totals = RunningState(job.state_folder("totals"), ["userid"], ARRIVAL, {"total_registrations": count()})
+        events = _of_known_users(job.stream(USER_REGISTRATIONS, in_order=True))
+        events = events.select(*POSITION, "userid", "registertime")
+        strays = Strays(job, USER_REGISTRATIONS, events, ["userid"], ARRIVAL)
+        totals = RunningState(job.state_folder("totals"), ["userid"], ARRIVAL, {"total_registrations": count()}, strays)
         topic = job.topic("users_running_total", f"{events.schema.toDDL()}, total_registrations bigint")
 
         def attach_totals(batch: DataFrame, batch_id: int) -> None:
-            check_continues(topic, batch, batch_id)
             topic.append(totals.advance(batch, batch_id), batch_id)
 
-        job.for_each_batch("count", events, attach_totals)
+        job.for_each_in_order("count", events, "log_offset", attach_totals)
     return topic.read()
 
 

@@ -6,10 +6,13 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType, TimestampType
 
-from furrow.session import jvm_class
-from furrow.sinks.relational import Constraints, RelationalTable
+from furrow.functions.columns import quoted
+from furrow.operators.running import count, with_running
+from furrow.session import jvm_class, materialize
+from furrow.sinks.relational import Constraints, Cursor, RelationalTable
 
 # Standard SQL types, for the Spark types that the database's dialect has no type of its own for.
 _SQL_TYPES = {
@@ -28,7 +31,15 @@ _SQL_TYPES = {
 # MySQL keeps only whole seconds unless a column asks for more.
 _MYSQL_TYPES = {"timestamp": "TIMESTAMP(6)", "timestamp_ntz": "DATETIME(6)"}
 
-_LEDGER_COLUMNS = "writer CHAR(32) NOT NULL, load_id BIGINT NOT NULL, PRIMARY KEY (writer, load_id)"
+_LEDGER_COLUMNS = (
+    "writer CHAR(32) NOT NULL, load_id BIGINT NOT NULL, first_row BIGINT NOT NULL, last_row BIGINT NOT NULL, "
+    "PRIMARY KEY (writer, load_id, first_row)"
+)
+
+# A staged row has its number in the load, and a stamp that tells it from any copy which a retried task writes.
+_ROW, _STAMP = "staged_row", "staged_stamp"
+_STAGING = Constraints(primary_key=[_ROW, _STAMP], text_lengths={_STAMP: 36})
+
 _TIME_TYPES = {"timestamp", "timestamp_ntz"}
 _DEFAULT_CONNECTIONS = 8
 
@@ -36,12 +47,16 @@ _DEFAULT_CONNECTIONS = 8
 class JdbcTable(RelationalTable):
     """A database table. `options` are those of Spark's JDBC source; `numPartitions` caps the connections.
 
-    Executors write a load into a staging table in parallel. One transaction then moves it into the
-    table and records its number in `<table>_loads`, so a load that is repeated after a failure is
-    applied once. Loads are numbered separately for each `writer`, so that several jobs can share a table.
+    Executors write a load into a staging table in parallel. It then moves into the table in slices of at
+    most `slice_rows`, in the order of its columns. Each slice is one transaction that also enters it in
+    `<table>_slices`, so a load that is repeated after a failure goes on where it stopped. Loads are
+    numbered separately for each `writer`, so that several jobs can share a table.
     """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], name: str, writer: str = ""):
+    def __init__(
+        self, spark: SparkSession, options: Mapping[str, str], name: str, writer: str = "", slice_rows: int = 100_000
+    ):
+        self._slice_rows = slice_rows
         self._spark = spark
         self._writer = uuid.uuid5(uuid.NAMESPACE_URL, writer).hex
         self._options = {"numPartitions": str(_DEFAULT_CONNECTIONS), **options}
@@ -51,16 +66,25 @@ class JdbcTable(RelationalTable):
     def columns(self) -> StructType | None:
         return self._reader(self._name).load().schema if self._exists(self._name) else None
 
-    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
-        """All rows, split over the connections by the first whole-number column. Filters reach the database."""
-        reader = self._reader(self._name)
-        columns = reader.load().schema
-        split = next((column.name for column in columns if isinstance(column.dataType, IntegralType)), None)
+    def read(self, cursor: Cursor | None = None) -> DataFrame:
+        """All rows, split over the connections. Filters reach the database.
+
+        The split follows the cursor's first column from where it stands. Without a cursor it follows the
+        first whole number or time in the primary key, or else in the table.
+        """
+        reader, cursor = self._reader(self._name), cursor or {}
+        types = {column.name: column.dataType for column in reader.load().schema}
+        times = {name for name, kind in types.items() if isinstance(kind, TimestampType)}
+        candidates = [*(cursor or self._primary_key()), *types]
+        split = next((name for name in candidates if name in times or isinstance(types[name], IntegralType)), None)
         if split is None:
             return reader.load()
-        column = self._quote(split)
-        least, greatest = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {self._quote(self._name)}")
-        least = min((wanted_from or {}).get(split, least), greatest)
+        start = cursor.get(split)
+        if start is not None and split in times:
+            start = jvm_class(self._spark, "java.sql.Timestamp")(start // 1000)
+        least, greatest = self._range_of(split, start)
+        if least == greatest:
+            return reader.load()
         return reader.options(partitionColumn=split, lowerBound=least, upperBound=greatest).load()
 
     def last_id(self, column: str) -> int:
@@ -79,33 +103,58 @@ class JdbcTable(RelationalTable):
         self._execute(*[f"ALTER TABLE {table} ADD {self._definition(column, Constraints())}" for column in added])
 
     def _insert(self, rows: DataFrame, load_id: int) -> None:
-        ledger = self._quote(f"{self._name}_loads")
-        if not self._exists(f"{self._name}_loads"):
+        ledger = self._quote(f"{self._name}_slices")
+        if not self._exists(f"{self._name}_slices"):
             self._execute(f"CREATE TABLE {ledger} ({_LEDGER_COLUMNS})")
         is_this_load = f"writer = '{self._writer}' AND load_id = {load_id:d}"
-        if self._numbers(f"SELECT COUNT(*) FROM {ledger} WHERE {is_this_load}")[0]:
+        done = self._numbers(f"SELECT MAX(last_row) FROM {ledger} WHERE {is_this_load}")[0]
+        # Numbered by their content, the rows fall into the same slices whenever the load is repeated.
+        numbered = materialize(with_running(rows, [], list(map(quoted, rows.columns)), {_ROW: count()}))
+        size = numbered.count()
+        if done >= size:
             return
-        names = ", ".join(map(self._quote, rows.columns))
-        with self._staged(rows) as staging:
-            self._execute(
-                f"INSERT INTO {ledger} VALUES ('{self._writer}', {load_id:d})",
-                f"INSERT INTO {self._quote(self._name)} ({names}) SELECT {names} FROM {staging}",
-            )
+        names, row, stamp = ", ".join(map(self._quote, rows.columns)), self._quote(_ROW), self._quote(_STAMP)
+        with self._staged(numbered.where(F.col(_ROW) > done)) as staging:
+            earlier_copy = f"SELECT 1 FROM {staging} b WHERE b.{row} = a.{row} AND b.{stamp} < a.{stamp}"
+            for first in range(done + 1, size + 1, self._slice_rows):
+                last = min(first + self._slice_rows - 1, size)
+                self._execute(
+                    f"INSERT INTO {ledger} VALUES ('{self._writer}', {load_id:d}, {first}, {last})",
+                    f"INSERT INTO {self._quote(self._name)} ({names}) SELECT {names} FROM {staging} a "
+                    f"WHERE a.{row} BETWEEN {first} AND {last} AND NOT EXISTS ({earlier_copy})",
+                )
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds exactly `rows`. A task that commits and is then retried would add more."""
+        """A new table that holds `rows`, some of them twice if a task committed and was then retried."""
+        # Spark's own `uuid` is seeded, and would give a retried task the same stamps.
+        rows = rows.withColumn(_STAMP, F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
         name = f"staging_{uuid.uuid4().hex}"
         staging = self._quote(name)
-        self._execute(self._create_statement(name, rows.schema, Constraints()))
+        self._execute(self._create_statement(name, rows.schema, _STAGING))
         try:
             rows.write.format("jdbc").options(**self._options, dbtable=staging).mode("append").save()
-            if self._numbers(f"SELECT COUNT(*) FROM {staging}")[0] != rows.count():
-                raise RuntimeError(f"a retried task staged rows twice; {self._name} is unchanged, so load it again")
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _primary_key(self) -> list[str]:
+        with self._connect() as connection:
+            keys = connection.getMetaData().getPrimaryKeys(connection.getCatalog(), connection.getSchema(), self._name)
+            return [keys.getString("COLUMN_NAME") for _ in iter(keys.next, False)]
+
+    def _range_of(self, name: str, start: Any) -> tuple[str | None, str | None]:
+        """The least and greatest value of a column, from `start` on if that is given, as the database spells them."""
+        column = self._quote(name)
+        query = f"SELECT MIN({column}), MAX({column}) FROM {self._quote(self._name)}"
+        with self._connect() as connection:
+            statement = connection.prepareStatement(query if start is None else f"{query} WHERE {column} >= ?")
+            if start is not None:
+                statement.setObject(1, start)
+            result = statement.executeQuery()
+            result.next()
+            return result.getString(1), result.getString(2)
+
     def _create_statement(self, name: str, schema: StructType, constraints: Constraints) -> str:
         parts = [self._definition(column, constraints) for column in schema]
         if constraints.primary_key:

@@ -10,6 +10,7 @@ from furrow.folders import Folder
 from furrow.functions.columns import quoted
 
 BATCH_ID = "batch_id"
+PART = "table_part"
 _NOTE = "_note.json"
 
 
@@ -20,7 +21,7 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that Catalyst knows to be empty, so unions and joins with it cost nothing."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.read.schema(schema).parquet().where("false")
 
 
 class RecordLog:
@@ -38,7 +39,7 @@ class RecordLog:
     @classmethod
     def open(cls, folder: Folder) -> Self:
         """An existing log, with the columns that its files have."""
-        return cls(folder, folder.spark.read.parquet(folder.path).drop(BATCH_ID).schema)
+        return cls(folder, folder.spark.read.parquet(folder.path).drop(BATCH_ID, PART).schema)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The committed batches in order, optionally only those before a given one."""
@@ -104,8 +105,4 @@ class RecordLog:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one committed batch."""
-        return self.read_batches([batch_id]).drop(BATCH_ID)
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The log as a batch found it, also when that batch is being replayed."""
-        return self.read_batches(self.batch_ids(before=batch_id)).drop(BATCH_ID)
+        return self.read_batches([batch_id]).drop(BATCH_ID, PART)

@@ -12,8 +12,13 @@ from pyspark.sql.types import StructField, StructType
 from furrow.folders import Folder
 from furrow.formats.schemas import SchemaError
 from furrow.functions.columns import all_of, all_present
+from furrow.session import cached
+from furrow.sinks.quarantine import Quarantine, accepted
 from furrow.sinks.record_log import RecordLog, as_schema
 
+# How far some columns have been read, times in microseconds; None where reading starts at the beginning.
+Cursor = Mapping[str, int | None]
+
 # The wider column types that take a narrower value without changing it.
 _WIDER_TYPES = {"int": ("bigint", "double"), "float": ("double",)}
 
@@ -40,8 +45,8 @@ class RelationalTable(ABC):
         """The stored columns; None if the table does not exist."""
 
     @abstractmethod
-    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
-        """All rows. A caller that will keep only those from some column values on can say so, to spread the work."""
+    def read(self, cursor: Cursor | None = None) -> DataFrame:
+        """All rows. A caller that will keep only those past a cursor can say so, to spread that work."""
 
     @abstractmethod
     def last_id(self, column: str) -> int:
@@ -79,6 +84,12 @@ class RelationalTable(ABC):
         stored = self.ensure(rows.schema)
         self._insert(rows.to(as_schema(StructType([stored[name] for name in rows.columns]))), load_id)
 
+    def load_checked(self, rows: DataFrame, load_id: int, quarantine: Quarantine) -> None:
+        """Load the accepted ones of checked `rows` and quarantine the others, computing each row once."""
+        with cached(rows):
+            self.load(accepted(rows), load_id)
+            quarantine.append(rows, load_id)
+
     def _holds(self, stored: StructField, given: StructField) -> bool:
         held = stored.dataType.simpleString()
         offered = given.dataType.simpleString()
@@ -99,7 +110,7 @@ class FileTable(RelationalTable):
         versions = [name for name in self._definitions.names() if name.endswith(".json")]
         return StructType.fromJson(json.loads(self._definitions.read_text(versions[-1]))) if versions else None
 
-    def read(self, wanted_from: Mapping[str, int] | None = None) -> DataFrame:
+    def read(self, cursor: Cursor | None = None) -> DataFrame:
         return self._loads().read()
 
     def last_id(self, column: str) -> int:
@@ -107,6 +118,15 @@ class FileTable(RelationalTable):
         greatest = (loads.read_batch(load_id).agg(F.max(column)).first()[0] for load_id in reversed(loads.batch_ids()))
         return next((number for number in greatest if number is not None), 0)
 
+    def load_checked(self, rows: DataFrame, load_id: int, quarantine: Quarantine) -> None:
+        """Rows that have the stored types already are split by the one write, with nothing cached."""
+        given = accepted(rows).schema
+        stored = self.ensure(given)
+        if all(stored[column.name].dataType == column.dataType for column in given):
+            quarantine.sift(rows, load_id, self._loads())
+        else:
+            super().load_checked(rows, load_id, quarantine)
+
     def _loads(self) -> RecordLog:
         columns = self.columns()
         if columns is None:

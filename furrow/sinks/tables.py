@@ -1,50 +1,99 @@
 """Tables that change over time, kept as Parquet folders that only ever gain files."""
 
 import json
-from collections.abc import Mapping, Sequence
-from typing import Self
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.folders import Folder
+from furrow.functions.columns import quoted
+from furrow.functions.time import DAY, micros
 from furrow.operators.changelog import TOMBSTONE, changes_between, latest_by_key, without_tombstones
 from furrow.operators.joins import having_keys
-from furrow.sinks.record_log import BATCH_ID, RecordLog, as_schema, no_rows
+from furrow.sinks.record_log import BATCH_ID, PART, RecordLog, as_schema, no_rows
 
 CHANGES = "changes"
+STATE_BUCKETS_OPTION = "spark.furrow.stateBuckets"
+
+_MERGED = "snapshots"
+_INDEX = "index"
+
+
+class Parts(NamedTuple):
+    """How a keyed table is partitioned: by `number`, a whole-number SQL expression over these of its key `columns`."""
+
+    columns: Sequence[str]
+    number: str
+
+    @classmethod
+    def by_day(cls, time: str) -> Self:
+        """For keys that hold a time, so that old days are neither read nor rewritten."""
+        return cls([time], f"unix_micros({quoted(time)}) div {micros(DAY)}")
+
+    @classmethod
+    def by_bucket(cls, like: DataFrame, columns: Sequence[str]) -> Self:
+        """As many hash buckets as the session's `spark.furrow.stateBuckets`, or else its shuffle partitions."""
+        conf = like.sparkSession.conf
+        buckets = int(conf.get(STATE_BUCKETS_OPTION, None) or conf.get("spark.sql.shuffle.partitions"))
+        return cls(list(columns), f"pmod(hash({', '.join(map(quoted, columns))}), {buckets})")
+
+
+class _Layer(NamedTuple):
+    """The files that one batch wrote for one part, as changes or by merging earlier layers."""
+
+    log: str
+    batch_id: int
+    size: int
 
 
 class KeyedTable:
-    """One row per key, stored as its own changelog: each batch writes only the keys it changes.
+    """One row per key, stored as its own changelog: each batch, numbered from 0, writes only the keys it changes.
 
-    Reading takes the last change of each key. Every `compact_after` batches the whole table is also
-    written out, so a read never has to go further back than that.
+    Reading takes the last change of each key. A part that has gathered `compact_after` layers gets its newest ones
+    merged, down to the first that outweighs them, so a large layer is rewritten only once as much has changed. An
+    index of each part's live layers, written last, spares readers a listing of all batches. A table keeps the
+    `parts` that it was created with.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        parts: Parts | None = None,
+        compact_after: int = 16,
+    ):
         self.keys = list(keys)
         self.schema = StructType([field for field in as_schema(schema) if field.name != TOMBSTONE])
-        stored = StructType(list(self.schema)).add(TOMBSTONE, "boolean")
-        self.changelog = RecordLog(folder / CHANGES, stored)
-        self._snapshots = RecordLog(folder / "snapshots", stored)
+        self.changelog = RecordLog(folder / CHANGES, StructType(list(self.schema)).add(TOMBSTONE, "boolean"))
+        self._folder = folder
+        self._index = folder / _INDEX
         self._compact_after = compact_after
+        if (self._index / "0.json").exists():
+            parts = json.loads(self._index.read_text("0.json"))["parts"]
+        self._parts = parts and Parts(*parts)
 
     @classmethod
     def open(cls, folder: Folder) -> Self:
         """An existing table, with the columns and keys that it was written with."""
-        changelog = RecordLog.open(folder / CHANGES)
-        return cls(folder, changelog.schema, json.loads(changelog.note(0)))
+        first = json.loads((folder / _INDEX).read_text("0.json"))
+        return cls(folder, StructType.fromJson(first["schema"]), first["keys"])
 
     def upsert(self, changes: DataFrame, batch_id: int) -> bool:
         """Apply at most one change per key, a true `is_tombstone` deleting it. False for a repeated batch."""
         if TOMBSTONE not in changes.columns:
             changes = changes.withColumn(TOMBSTONE, F.lit(False))
-        was_written = self.changelog.append(changes, batch_id, note=json.dumps(self.keys) if batch_id == 0 else None)
-        _, since_snapshot = self._parts(before=batch_id + 1)
-        if len(since_snapshot) >= self._compact_after:
-            self._snapshots.append(self.read(before=batch_id + 1).withColumn(TOMBSTONE, F.lit(False)), batch_id)
+        was_written = self._write(CHANGES, changes, batch_id)
+        if not (self._index / f"{batch_id}.json").exists():
+            layers = self._layers(before=batch_id)
+            for part, layer in self._written(CHANGES, batch_id).items():
+                layers.setdefault(part, []).append(layer)
+            index = {"keys": self.keys, "schema": self.schema.jsonValue(), "parts": self._parts}
+            self._index.write_text(f"{batch_id}.json", json.dumps(index | {"layers": self._compact(layers, batch_id)}))
         return was_written
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int, stamp: Mapping[str, Column] | None = None) -> None:
@@ -61,7 +110,7 @@ class KeyedTable:
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether nothing at all had been written by then."""
-        return not any(self._parts(before))
+        return not self._layers(before)
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
@@ -70,18 +119,20 @@ class KeyedTable:
 
         `matching` keeps the keys that agree with one of its rows, and `where` those that pass a test.
         Both are applied before the shuffle, so a key that passes them once must pass in all later versions.
+        If `matching` has the columns that the table is partitioned by, only the parts of its rows are opened.
         """
-        snapshot, since_snapshot = self._parts(before)
-        if not snapshot and not since_snapshot:
-            return no_rows(self.changelog.folder.spark, self.schema)
-        rows = self.changelog.read_batches(since_snapshot)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
+        layers = self._layers(before)
+        if layers and self._parts and matching is not None and set(self._parts.columns) <= set(matching.columns):
+            wanted = {_part_name(row[0]) for row in matching.select(self._part_number()).distinct().collect()}
+            layers = {part: layers[part] for part in wanted & layers.keys()}
+        if not layers:
+            return no_rows(self._folder.spark, self.schema)
+        rows = self._read_layers(layers)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = having_keys(rows, matching)
-        if len(snapshot) + len(since_snapshot) > 1:
+        if max(map(len, layers.values())) > 1:
             rows = latest_by_key(rows, self.keys, [BATCH_ID])
         return rows.where(~F.col(TOMBSTONE)).select(self.schema.names)
 
@@ -89,27 +140,90 @@ class KeyedTable:
         """Every upsert and delete as a stream."""
         return self.changelog.read_stream()
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [batch_id for batch_id in self.changelog.batch_ids(before) if batch_id > covered]
+    def _layers(self, before: int | None) -> dict[str, list[_Layer]]:
+        """The live layers of each part, oldest first."""
+        if before is None:
+            written = [int(name.removesuffix(".json")) for name in self._index.names() if name.endswith(".json")]
+            before = max(written, default=-1) + 1
+        if before == 0:
+            return {}
+        stored = json.loads(self._index.read_text(f"{before - 1}.json"))["layers"]
+        return {part: [_Layer(*layer) for layer in layers] for part, layers in stored.items() if layers}
+
+    def _compact(self, layers: dict[str, list[_Layer]], batch_id: int) -> dict[str, list[_Layer]]:
+        kept = {part: _layers_to_keep(own) for part, own in layers.items() if len(own) >= self._compact_after}
+        if not kept:
+            return layers
+        rows = self._read_layers({part: layers[part][count:] for part, count in kept.items()})
+        # A tombstone is needed for as long as an older layer may hold its key.
+        has_older = self._is_in([part for part, count in kept.items() if count])
+        self._write(_MERGED, latest_by_key(rows, self.keys, [BATCH_ID]).where(has_older | ~F.col(TOMBSTONE)), batch_id)
+        layers = layers | {part: layers[part][:count] for part, count in kept.items()}
+        for part, layer in self._written(_MERGED, batch_id).items():
+            layers[part].append(layer)
+        return layers
+
+    def _write(self, log: str, rows: DataFrame, batch_id: int) -> bool:
+        schema = StructType(list(self.changelog.schema))
+        if not self._parts:
+            return RecordLog(self._folder / log, schema).append(rows, batch_id)
+        rows = rows.withColumn(PART, self._part_number()).hint("rebalance", PART)
+        return RecordLog(self._folder / log, schema.add(PART, "long")).append(rows, batch_id, [PART])
+
+    def _written(self, log: str, batch_id: int) -> dict[str, _Layer]:
+        folder = self._folder / f"{log}/{BATCH_ID}={batch_id}"
+        parts = [name for name in folder.names() if name.startswith(f"{PART}=")] if self._parts else [""]
+        return {part: _Layer(log, batch_id, (folder / part).size()) for part in parts}
+
+    def _read_layers(self, layers: Mapping[str, Sequence[_Layer]]) -> DataFrame:
+        schema, paths = StructType(list(self.changelog.schema)).add(BATCH_ID, "long"), {}
+        for part, own in layers.items():
+            for log, batch_id, _ in own:
+                base = f"{self._folder}/{log}"
+                paths.setdefault(base, []).append(f"{base}/{BATCH_ID}={batch_id}/{part}")
+        spark = self._folder.spark
+        logs = [spark.read.schema(schema).option("basePath", base).parquet(*own) for base, own in paths.items()]
+        return reduce(DataFrame.unionByName, logs).drop(PART)
+
+    def _part_number(self) -> Column:
+        return F.zeroifnull(F.expr(self._parts.number)).cast("long")
+
+    def _is_in(self, parts: Sequence[str]) -> Column:
+        if not self._parts:
+            return F.lit(bool(parts))
+        return self._part_number().isin([int(part.partition("=")[2]) for part in parts])
+
+
+def _part_name(number: int) -> str:
+    return f"{PART}={number}"
+
+
+def _layers_to_keep(layers: Sequence[_Layer]) -> int:
+    """How many of the oldest layers a merge leaves alone: those up to the last that outweighs all newer ones."""
+    keep = max(len(layers) - 2, 0)
+    while keep and layers[keep - 1].size <= sum(layer.size for layer in layers[keep:]):
+        keep -= 1
+    return keep
 
 
 class VersionedTable:
     """A table that batch jobs recompute. Each run adds a version, and readers switch to it at once.
 
-    With `partition_by`, a version replaces only the partitions it holds and the others stay as they were.
+    With `partition_by`, a version replaces only the partitions it holds or covers, and the others stay as they were.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str, partition_by: str | None = None):
         self._versions = RecordLog(folder, schema)
         self._partition_by = partition_by
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Store `rows` as the next version."""
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
-        self._versions.append(rows, self._versions.next_batch_id(), [self._partition_by] if self._partition_by else [])
+    def replace(self, rows: DataFrame, covers: Callable[[str], bool] = lambda _: False) -> Self:
+        """Store `rows` as the next version. Stored partitions whose values `covers` accepts go in any case."""
+        if not self._partition_by:
+            self._versions.append(rows, self._versions.next_batch_id())
+            return self
+        kept = {name: version for name, version in self._partitions().items() if not covers(name.partition("=")[2])}
+        rows = rows.hint("rebalance", self._partition_by)
+        self._versions.append(rows, self._versions.next_batch_id(), [self._partition_by], note=json.dumps(kept))
         return self
 
     def read(self) -> DataFrame:
@@ -117,13 +231,17 @@ class VersionedTable:
         versions, schema = self._versions, self._versions.schema
         if not self._partition_by:
             return versions.read_batches(versions.batch_ids()[-1:]).drop(BATCH_ID)
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in map(versions.batch_folder, versions.batch_ids())
-            for name in folder.names()
-            if name.startswith(f"{self._partition_by}=")
-        }
-        if not newest:
+        paths = [f"{versions.batch_folder(version)}/{name}" for name, version in self._partitions().items()]
+        if not paths:
             return no_rows(versions.folder.spark, schema)
         reader = versions.folder.spark.read.schema(schema).option("basePath", versions.folder.path)
-        return reader.parquet(*newest.values()).select(schema.names)
+        return reader.parquet(*paths).select(schema.names)
+
+    def _partitions(self) -> dict[str, int]:
+        """The version that holds each live partition: the newest, or the one that the newest names in its note."""
+        newest = self._versions.next_batch_id() - 1
+        if newest < 0:
+            return {}
+        names = self._versions.batch_folder(newest).names()
+        own = [name for name in names if name.startswith(f"{self._partition_by}=")]
+        return json.loads(self._versions.note(newest)) | dict.fromkeys(own, newest)

@@ -13,11 +13,13 @@ ARRIVAL = ("log_offset", "log_partition")
 
 TOPIC_RECORDS = "topic_records"
 SCHEMA_VERSIONS = "schema_versions"
+SCHEMA_ADDITIONS = "schema_additions"
 
 RAW_COLUMNS = ("topic", *POSITION, "record_ts", "ts_type", "record_key", "record_value", "headers")
 
 _LOG = "log_partition int, log_offset bigint, record_ts timestamp"
 _SALE = "transaction_id string, product_id string, category string, quantity int"
+_REGISTRY_ENTRY = "schema_id bigint, subject string, schema_version int, schema_json string"
 
 SCHEMAS = {
     "sensor_telemetry": (
@@ -41,7 +43,8 @@ SCHEMAS = {
         f"topic string, {_LOG}, ts_type int, record_key binary, record_value binary, "
         "headers array<struct<header_key: string, header_value: binary>>"
     ),
-    "schema_versions": "schema_id bigint, subject string, schema_version int, schema_json string",
+    "schema_versions": _REGISTRY_ENTRY,
+    "schema_additions": _REGISTRY_ENTRY,
     "consumer_offsets": (
         "consumer_group string, topic string, log_partition int, next_offset bigint, committed_at timestamp"
     ),
@@ -61,6 +64,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def registry_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema registry: `schema_versions`, and `schema_additions` where there is such a table."""
+    entries = read_table(spark, data_dir, SCHEMA_VERSIONS)
+    if Folder(spark, table_path(data_dir, SCHEMA_ADDITIONS)).exists():
+        return entries.union(read_table(spark, data_dir, SCHEMA_ADDITIONS))
+    return entries
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, oldest first. By default a batch takes all that are new."""
     path = table_path(data_dir, name)

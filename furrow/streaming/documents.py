@@ -1,12 +1,22 @@
-"""Deliver a stream to a document collection."""
+"""Deliver a typed stream, or encoded topics, to document collections."""
 
-from collections.abc import Sequence
+import json
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from furrow.formats.avro_decode import UNDECODED, is_decoded, unpack_any, with_values, written_value
+from furrow.formats.documents import as_json_document
+from furrow.formats.schemas import Schema, subject_of
 from furrow.functions.time import MILLISECOND, floor_time
+from furrow.session import cached
+from furrow.sinks.quarantine import checked
+from furrow.sinks.record_log import RecordLog
+from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job
 
 _JSON_LINES = {
@@ -43,3 +53,71 @@ class Collection:
     def read(self) -> DataFrame:
         """The documents as the store holds them now."""
         return self._spark.read.format(self._format).schema(self._schema).options(**self._options).load()
+
+
+class TopicCollections:
+    """A collection of JSON lines for each encoded topic, with one document per decodable record.
+
+    A document's `_id` is its record's partition and offset. With `Settings.documents` each batch also goes to that
+    store, where a replayed record overwrites its own document.
+    """
+
+    def __init__(self, job: Job, collections: Mapping[str, str]):
+        """Start a stage that fills the `collections`, given by topic, and quarantines the undecodable records."""
+        if len(set(collections.values())) < len(collections):
+            raise ValueError("each topic needs a collection of its own")
+        self._job, self._names = job, collections
+        self._logs = {
+            topic: RecordLog(job.root / f"collections/{quote(name, safe='')}", "value string")
+            for topic, name in collections.items()
+        }
+        self._counts = job.state_folder("decodable")
+        self._identity = F.concat_ws(":", *POSITION)
+        self._supported = job.registry.supported()
+        records = with_values(job.records(*collections))
+        self._quarantine = job.quarantine("records", checked(self._unpack(records), [], UNDECODED))
+        job.for_each_batch("documents", records, self._deliver)
+
+    def read(self, topic: str) -> DataFrame:
+        """The lines of a topic's collection, in the column `value`."""
+        return self._job.spark.read.text(self._logs[topic].folder.create().path, recursiveFileLookup=True)
+
+    def check_counts(self) -> None:
+        """Raise unless each collection has as many documents as its topic had decodable records."""
+        batches = [int(name.removesuffix(".json")) for name in self._counts.names() if name.endswith(".json")]
+        expected = self._decodable(before=max(batches, default=-1) + 1)
+        for topic, name in self._names.items():
+            if (stored := self.read(topic).count()) != expected[topic]:
+                raise RuntimeError(f"collection {name!r} has {stored} documents for {expected[topic]} records")
+
+    def _unpack(self, records: DataFrame) -> DataFrame:
+        names = {name for topic in self._names for writer in self._writers(topic) for name in writer.names}
+        return unpack_any(records, self._job.registry, self._supported, names)
+
+    def _writers(self, topic: str) -> list[Schema]:
+        return [writer for writer in self._supported if writer.subject == subject_of(topic)]
+
+    def _deliver(self, records: DataFrame, batch_id: int) -> None:
+        with cached(self._unpack(records)) as unpacked:
+            self._quarantine.append(checked(unpacked, [], UNDECODED), batch_id)
+            decodable = Counter(dict(unpacked.where(is_decoded()).groupBy("topic").count().collect()))
+            for topic in decodable:
+                own, log = unpacked.where(is_decoded() & (F.col("topic") == topic)), self._logs[topic]
+                if self._job.settings.documents:
+                    self._send_to_store(own, topic)
+                if not log.has_batch(batch_id):
+                    staged = log.folder.staging()
+                    own.select(as_json_document(self._identity, self._writers(topic))).write.text(staged.path)
+                    log.commit(staged, batch_id)
+        if not (self._counts / f"{batch_id}.json").exists():
+            self._counts.write_text(f"{batch_id}.json", json.dumps(self._decodable(before=batch_id) + decodable))
+
+    def _send_to_store(self, records: DataFrame, topic: str) -> None:
+        options = {**self._job.settings.documents, "collection": self._names[topic]}
+        for writer in self._writers(topic):
+            fields = [field.present(written_value(field)).alias(field.name) for field in writer.fields]
+            documents = records.where(F.col("schema_id") == writer.id).select(self._identity.alias("_id"), *fields)
+            documents.write.save(mode="append", **options)
+
+    def _decodable(self, before: int) -> Counter:
+        return Counter(json.loads(self._counts.read_text(f"{before - 1}.json")) if before else {})

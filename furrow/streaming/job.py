@@ -7,23 +7,35 @@ import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from furrow.folders import Folder
-from furrow.formats.schemas import Registry, Schema
+from furrow.formats.schemas import Registry, Schema, StoredRegistry
+from furrow.functions.columns import ColumnOrName, as_column
 from furrow.session import is_local, new_shared_path, session_defaults
 from furrow.sinks.jdbc import JdbcTable
 from furrow.sinks.quarantine import Quarantine, accepted
 from furrow.sinks.record_log import RecordLog
 from furrow.sinks.relational import FileTable, RelationalTable
-from furrow.sinks.tables import KeyedTable, VersionedTable
-from furrow.sources.tables import SCHEMA_VERSIONS, SCHEMAS, read_table, stream_table, table_path
+from furrow.sinks.tables import KeyedTable, Parts, VersionedTable
+from furrow.sinks.topics import NumberedTopic
+from furrow.sources.tables import (
+    SCHEMA_VERSIONS,
+    SCHEMAS,
+    TOPIC_RECORDS,
+    read_table,
+    registry_entries,
+    stream_table,
+    table_path,
+)
+from furrow.streaming.backlog import OrderedIntake
 from furrow.streaming.stages import PollStage, StreamStage
 
 _log = logging.getLogger(__name__)
@@ -66,8 +78,11 @@ class Settings:
         run_seconds: When following, stop after this long.
         stop: When following, stop once this event is set.
         stop_grace_seconds: How long a stop waits for a batch in flight.
-        files_per_batch: Work off a backlog in batches of this many files. Jobs that depend on arrival
-            order take later batches as later arrivals, so the files must have been written in log order.
+        files_per_batch: Work off a backlog in batches of this many files. Jobs that depend on the order
+            of their log make as many batches, but cut them along the log, so files may come in any order.
+        producers: For encoded topics that are not in `topic_records`, the job that writes each below the same
+            `output_dir`.
+        topic_partitions: How many partitions a new topic gets, where a job gives out its own positions.
         jdbc: Options of Spark's JDBC source. With them relational tables live in that database, and
             without them in Parquet files.
         documents: Options of a document store's Spark connector, its name under `format`. Without them
@@ -81,6 +96,8 @@ class Settings:
     stop: threading.Event | None = None
     stop_grace_seconds: float = 300.0
     files_per_batch: int | None = None
+    producers: Mapping[str, str] = field(default_factory=dict)
+    topic_partitions: int = 3
     jdbc: Mapping[str, str] | None = None
     documents: Mapping[str, str] | None = None
 
@@ -127,19 +144,33 @@ class Job:
         """An input table as it is now."""
         return read_table(self.spark, self._data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream, from its first record."""
-        return stream_table(self.spark, self._data_dir, name, self.settings.files_per_batch)
+    def stream(self, name: str, in_order: bool = False) -> DataFrame:
+        """An input table as a stream, from its first record. Say `in_order` if it is for `for_each_in_order`."""
+        return stream_table(self.spark, self._data_dir, name, None if in_order else self.settings.files_per_batch)
+
+    def records(self, *topics: str, in_order: bool = False) -> DataFrame:
+        """The raw records of encoded topics as one stream, from `topic_records` or from the jobs that produce them."""
+        streams = [self._produced(topic).read_stream() for topic in topics if topic in self.settings.producers]
+        stored = [topic for topic in topics if topic not in self.settings.producers]
+        if stored or not streams:
+            streams.append(self.stream(TOPIC_RECORDS, in_order).where(F.col("topic").isin(stored)))
+        return reduce(DataFrame.unionByName, streams)
+
+    def stored_records(self, topic: str) -> DataFrame:
+        """The raw records of one encoded topic as they are now."""
+        if topic in self.settings.producers:
+            return self._produced(topic).read()
+        return self.table(TOPIC_RECORDS).where(F.col("topic") == topic)
 
     @cached_property
     def registry(self) -> Registry:
-        """The registered schemas, read when first needed."""
-        return Registry.load(self.table(SCHEMA_VERSIONS))
+        """The registered schemas, each subject read when first needed."""
+        return StoredRegistry(registry_entries(self.spark, self._data_dir))
 
     def register_schema(self, topic: str, schema_json: str) -> Schema:
         """Add a schema to the registry as the topic's next version, unless it is there. See `Registry.propose`."""
         schema = self.registry.propose(topic, schema_json)
-        if schema not in self.registry.schemas:
+        if schema.id not in self.registry.ids:
             entry = (schema.id, schema.subject, schema.version, schema_json)
             self.add_input(SCHEMA_VERSIONS, self.spark.createDataFrame([entry], SCHEMAS[SCHEMA_VERSIONS]))
             del self.registry
@@ -156,17 +187,25 @@ class Job:
         """An output topic, to which a stage appends its batches."""
         return RecordLog(self.topic_folder(name), schema)
 
-    def revised_topic(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def numbered_topic(self, name: str, order: Sequence[ColumnOrName], extra: str = "") -> NumberedTopic:
+        """An encoded output topic with partitions and offsets of its own."""
+        return NumberedTopic(self.topic_folder(name), name, order, self.settings.topic_partitions, extra)
+
+    def revised_topic(
+        self, name: str, schema: StructType | str, keys: Sequence[str], parts: Parts | None = None
+    ) -> KeyedTable:
         """A topic of revisions: its changelog holds them all, and reading it gives the last of each key."""
-        return KeyedTable(self.topic_folder(name), schema, keys)
+        return KeyedTable(self.topic_folder(name), schema, keys, parts)
 
     def quarantine(self, name: str, like: DataFrame) -> Quarantine:
         """The quarantine for checked rows shaped like `like`."""
         return Quarantine(self.root / f"quarantine/{name}", like)
 
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        """An output table that stages upsert into."""
-        return KeyedTable(self.root / f"tables/{name}", schema, keys)
+    def keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], parts: Parts | None = None
+    ) -> KeyedTable:
+        """An output table that stages upsert into. Give it `parts` if they also look keys up in it."""
+        return KeyedTable(self.root / f"tables/{name}", schema, keys, parts)
 
     def relational_table(self, name: str) -> RelationalTable:
         """A table in the database that the settings name, or else in the job's folder."""
@@ -178,9 +217,13 @@ class Job:
         """A folder for what a stage has to remember between batches."""
         return self.root / f"state/{name}"
 
+    def versioned_table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> VersionedTable:
+        """An output table that a batch job recomputes, whole or in part."""
+        return VersionedTable(self.root / f"tables/{name}", schema, partition_by)
+
     def save_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a recomputed table as its next version, and return it as read back."""
-        return VersionedTable(self.root / f"tables/{name}", rows.schema, partition_by).replace(rows).read()
+        return self.versioned_table(name, rows.schema, partition_by).replace(rows).read()
 
     def save_quarantine(self, name: str, rows: DataFrame) -> None:
         """Store what a batch job refused, as the next version of that list."""
@@ -226,6 +269,14 @@ class Job:
         """Start a stage that calls `process(batch, batch_id)`. After a failure the last call is repeated."""
         self.start(name, stream.writeStream.foreachBatch(process))
 
+    def for_each_in_order(
+        self, name: str, stream: DataFrame, position: ColumnOrName, process: Callable[[DataFrame, int], object]
+    ) -> None:
+        """Like `for_each_batch`, but the batches of a backlog follow each other along the whole number `position`."""
+        folder = self.state_folder(f"{name}-batches")
+        intake = OrderedIntake(folder, as_column(position), self.settings.files_per_batch, process)
+        self.for_each_batch(name, stream, intake)
+
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start any streaming write as a stage, with a checkpoint under its name."""
         _log.info("starting stage %s", name)
@@ -257,6 +308,10 @@ class Job:
         """The same for all runs that share the job's checkpoints, and so its batch numbers."""
         return self._remember("_identity", uuid.uuid4().hex)
 
+    def _produced(self, topic: str) -> RecordLog:
+        folder = self.output_folder / f"{self.settings.producers[topic]}/topics/{topic}"
+        return RecordLog(folder, SCHEMAS[TOPIC_RECORDS])
+
     def _remember(self, name: str, first_text: str) -> str:
         """The text that the job's first run stored under the name."""
         if (self.root / name).exists():

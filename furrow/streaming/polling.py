@@ -1,16 +1,17 @@
 """Export the rows that a table gains, by polling it with a cursor."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from furrow.sinks.record_log import RecordLog
+from furrow.sinks.relational import Cursor
 
-# Gives the whole table as it is now. The saved cursor, if there is one, says where the new rows start.
-TableReader = Callable[[Mapping[str, int] | None], DataFrame]
+# Gives the whole table as it is now. The cursor, if there is one, says where the new rows start.
+TableReader = Callable[[Cursor | None], DataFrame]
 
 
 class TablePoller:
@@ -49,7 +50,7 @@ class TablePoller:
         """The rows past the saved cursor, as a filter that reaches the files or the database."""
         saved = self.topic.last_note()
         if saved is None:
-            return self._read_table(None)
+            return self._read_table(dict.fromkeys(self._cursor))
         position = json.loads(saved)
         if list(position) != self._cursor:
             raise ValueError(f"{self.topic.folder} was exported with the cursor {list(position)}, not {self._cursor}")

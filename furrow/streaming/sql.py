@@ -13,6 +13,10 @@ from furrow.sinks.record_log import RecordLog
 from furrow.sinks.tables import CHANGES, KeyedTable
 from furrow.sources.tables import SCHEMAS
 from furrow.streaming.job import Job
+from furrow.streaming.state import REACHED
+
+# Columns that jobs store for their own use.
+_OWN = (REFUSED, REACHED)
 
 
 def open_sources(job: Job, streams: Sequence[str] = (), tables: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -22,9 +26,9 @@ def open_sources(job: Job, streams: Sequence[str] = (), tables: Sequence[str] =
     """
     sources = {}
     for name in streams:
-        sources[name] = job.stream(name) if name in SCHEMAS else _find_output(job, name).read_stream().drop(REFUSED)
+        sources[name] = job.stream(name) if name in SCHEMAS else _find_output(job, name).read_stream().drop(*_OWN)
     for name in tables:
-        sources[name] = job.table(name) if name in SCHEMAS else _find_output(job, name).read().drop(REFUSED)
+        sources[name] = job.table(name) if name in SCHEMAS else _find_output(job, name).read().drop(*_OWN)
     return sources
 
 

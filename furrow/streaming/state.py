@@ -13,62 +13,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.folders import Folder
-from furrow.functions.columns import ColumnOrName
 from furrow.functions.time import shift, time_literal, within_times_of
 from furrow.operators.changelog import first_by_key
+from furrow.operators.joins import lookup_join
 from furrow.operators.running import Running, with_running
 from furrow.operators.sessions import activity_spans, merge_spans
 from furrow.operators.windows import ClosingWindows
 from furrow.session import cached
+from furrow.sinks.quarantine import all_refused
 from furrow.sinks.record_log import RecordLog
-from furrow.sinks.tables import KeyedTable
+from furrow.sinks.tables import KeyedTable, Parts
 from furrow.sources.tables import ARRIVAL
 from furrow.streaming.job import Job
 
-_IS_NEW = "_is_new"
+OUT_OF_ORDER = "out_of_order"
+REACHED = "reached"
+
+BY_WINDOW_DAY = Parts.by_day("window_start")
 
+_IS_NEW = "_is_new"
 
-class OutOfOrderError(RuntimeError):
-    """A batch holds records from before those already processed, in a job whose result depends on their order."""
 
+class Strays:
+    """Sets aside the records that come before one which an earlier batch has processed for the same key.
 
-def check_log_order(earlier: DataFrame, batch: DataFrame, partition: Sequence[str], offset: str) -> None:
-    """Raise unless the batch continues each partition after the `earlier` records. Reads only their tail."""
-    starts = batch.groupBy(*partition).agg(F.min(offset).alias("start"))
-    tail = earlier.where(F.col(offset) >= F.lit(starts.agg(F.min("start")).first()[0]))
-    ends = tail.groupBy(*partition).agg(F.max(offset).alias("end"))
-    both = starts.unionByName(ends, allowMissingColumns=True).groupBy(*partition)
-    if clash := both.agg(F.min("start").alias("start"), F.max("end").alias("end")).where("start <= end").first():
-        raise OutOfOrderError(
-            f"{offset} {clash.start} arrived after {clash.end}; write the input files in log order, "
-            "or run the job into a new output folder without files_per_batch"
-        )
+    What was published for that key cannot be taken back. So such a record goes to the quarantine `<name>-strays`, with
+    the reason out_of_order, and the job goes on. A record that is merely behind those of other keys does no harm.
+    """
 
+    def __init__(self, job: Job, name: str, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._quarantine = job.quarantine(f"{name}-strays", all_refused(like, F.lit(OUT_OF_ORDER)))
+        self._key = F.struct(F.lit(0), *keys).alias("_key")
+        self._order = order
 
-def check_continues(topic: RecordLog, batch: DataFrame, batch_id: int) -> None:
-    """Like `check_log_order`, against the source positions that the batch before wrote to `topic`."""
-    if batch_id > 0:
-        check_log_order(topic.read_batch(batch_id - 1), batch, ["log_partition"], "log_offset")
+    def without(self, batch: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+        """The rest of the batch. `stored` has each known key once, with the struct of the order that it `reached`."""
+        compared = lookup_join(batch.select("*", self._key), stored.select(self._key, REACHED), ["_key"], "left")
+        is_stray = F.isnotnull(REACHED) & (F.struct(*self._order) <= F.col(REACHED))
+        strays = compared.where(is_stray).select(batch.columns)
+        self._quarantine.append(all_refused(strays, F.lit(OUT_OF_ORDER)), batch_id)
+        return compared.where(~is_stray).select(batch.columns)
 
 
 class StreamClock:
     """Drops late records from batch to batch. The state is the last offset and greatest time of each clock."""
 
-    def __init__(self, folder: Folder, windows: ClosingWindows, like: DataFrame):
+    def __init__(self, job: Job, name: str, windows: ClosingWindows, like: DataFrame):
         self._windows = windows
         self._clock = clock = windows.clock
-        self._table = KeyedTable(folder, like.select(*clock.keys, clock.offset, clock.time).schema, clock.keys)
+        schema = like.select(*clock.keys, clock.offset, clock.time).schema
+        self._table = KeyedTable(job.state_folder(f"{name}-clocks"), schema, clock.keys)
+        self._strays = Strays(job, name, like, clock.keys, [clock.offset])
 
     @contextmanager
     def on_time(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Store the clocks after this batch, and lend out its records that are not late, with their windows."""
         clock = self._clock
-        ticks = batch.select(self._table.schema.names)
+        stored = self._table.read(before=batch_id)
         if not self._table.is_empty(before=batch_id):
-            # A stored clock closes the same windows as one record that has its last offset and greatest time.
-            stored = self._table.read(before=batch_id)
-            check_log_order(stored, batch, clock.keys, clock.offset)
-            ticks = ticks.unionByName(stored)
+            batch = self._strays.without(batch, stored.withColumn(REACHED, F.struct(clock.offset)), batch_id)
+        # A stored clock closes the same windows as one record that has its last offset and greatest time.
+        ticks = batch.select(stored.columns).unionByName(stored)
         with cached(self._windows.crossings(ticks)) as crossings:
             self._table.upsert(crossings.groupBy(*clock.keys).agg(*clock.furthest()), batch_id)
             yield self._windows.judge(batch, crossings).where(~self._windows.is_late())
@@ -81,65 +86,78 @@ class StreamClock:
 
 
 class RunningState:
-    """Running aggregates that continue from batch to batch. The state is one row per key."""
+    """Running aggregates that continue from batch to batch. The state is one row per key.
+
+    Without `strays`, a later batch counts as later whatever its `order` says.
+    """
 
     def __init__(
-        self, folder: Folder, keys: Sequence[str], order: Sequence[ColumnOrName], aggregates: Mapping[str, Running]
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        order: Sequence[str],
+        aggregates: Mapping[str, Running],
+        strays: Strays | None = None,
     ):
         self._folder = folder
         self._keys = list(keys)
-        self._order = [_IS_NEW, *order]
+        self._order = list(order)
         self._aggregates = aggregates
+        self._strays = strays
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the state after this batch, and return the batch with its running columns."""
-        table = self._table(batch)
+        table, aggregates = self._table(batch), self._aggregates
         rows = batch.withColumn(_IS_NEW, F.lit(True))
-        aggregates = self._aggregates
         if not table.is_empty(before=batch_id):
+            stored = table.read(before=batch_id, matching=batch.select(self._keys))
+            if self._strays:
+                rows = self._strays.without(batch, stored, batch_id).withColumn(_IS_NEW, F.lit(True))
             # A key's stored state joins the batch as one more row, ahead of all the others.
-            stored = table.read(before=batch_id, matching=batch.select(self._keys) if self._keys else None)
-            rows = rows.unionByName(stored.withColumn(_IS_NEW, F.lit(False)), allowMissingColumns=True)
+            carried = stored.select(*self._keys, *aggregates, f"{REACHED}.*", F.lit(False).alias(_IS_NEW))
+            rows = rows.unionByName(carried, allowMissingColumns=True)
             aggregates = {
                 name: replace(aggregate, value=F.when(F.col(_IS_NEW), aggregate.value).otherwise(F.col(name)))
                 for name, aggregate in aggregates.items()
             }
         table.upsert(self._finals(rows, aggregates), batch_id)
-        return with_running(rows, self._keys, self._order, aggregates).where(_IS_NEW).drop(_IS_NEW)
+        return with_running(rows, self._keys, [_IS_NEW, *self._order], aggregates).where(_IS_NEW).drop(_IS_NEW)
 
     def _table(self, like: DataFrame) -> KeyedTable:
-        """The stored state for input shaped like `like`: the keys, and each aggregate over all rows so far."""
+        """The stored state for input shaped like `like`: the keys, each aggregate so far, and the order reached."""
         schema = self._finals(like.withColumn(_IS_NEW, F.lit(True)), self._aggregates).schema
-        return KeyedTable(self._folder, schema, self._keys)
+        return KeyedTable(self._folder, schema, self._keys, Parts.by_bucket(like, self._keys))
 
     def _finals(self, rows: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
-        finals = [aggregate.final(self._order).alias(name) for name, aggregate in aggregates.items()]
-        return rows.groupBy(*self._keys).agg(*finals)
+        finals = [aggregate.final([_IS_NEW, *self._order]).alias(name) for name, aggregate in aggregates.items()]
+        return rows.groupBy(*self._keys).agg(*finals, F.max(F.struct(*self._order)).alias(REACHED))
 
 
 def deduplicate(job: Job, name: str, records: DataFrame, key: str, time: str) -> RecordLog:
     """Start a stage that publishes only the first record of each key and time, however late a repeat comes.
 
     `dropDuplicates` would keep any one of the records that share a batch, and hold every key on the
-    executors for ever. Here the topic is its own memory: its files are sorted by time, so a batch reads
-    back only the stretches that it could repeat.
+    executors for ever. Here what has been published is stored by day, and a batch opens only the days that it could
+    repeat. A record that belongs before the one published in its place is a stray.
     """
     topic = job.topic(name, records.schema)
+    memory = [time, key, F.struct(*ARRIVAL).alias(REACHED)]
+    published = KeyedTable(job.state_folder(name), records.select(memory).schema, [time, key], Parts.by_day(time))
+    strays = Strays(job, name, records, [time, key], ARRIVAL)
 
     def publish_new(batch: DataFrame, batch_id: int) -> None:
-        check_continues(topic, batch, batch_id)
-        firsts = first_by_key(batch, [time, key], ARRIVAL)
-        if batch_id > 0:
-            published = topic.read_before(batch_id).where(within_times_of(batch, time))
-            firsts = firsts.join(published, [time, key], "left_anti")
-        topic.append(firsts, batch_id)
-
-    job.for_each_batch(name, records, publish_new)
+        if not published.is_empty(before=batch_id):
+            known = published.read(batch_id, matching=batch.select(time, key), where=within_times_of(batch, time))
+            batch = strays.without(batch, known, batch_id).join(known, [time, key], "left_anti")
+        topic.append(first_by_key(batch, [time, key], ARRIVAL), batch_id)
+        published.upsert(topic.read_batch(batch_id).select(memory), batch_id)
+
+    job.for_each_in_order(name, records, "log_offset", publish_new)
     return topic
 
 
 def add_to_windows(table: KeyedTable, parts: DataFrame, batch_id: int, merge: Mapping[str, Column]) -> None:
-    """Fold a batch into a table of aggregates whose key includes `window_start`.
+    """Fold a batch into a table of aggregates whose key includes `window_start`, best stored `BY_WINDOW_DAY`.
 
     `parts` has the table's columns, with any number of rows per key; `merge` gives the aggregate that
     combines each value column. Stored windows outside the times of the batch are not read.
@@ -165,7 +183,7 @@ def maintain_sessions(
     """
     events = events.select(key, *details, time)
     schema = activity_spans(events, [key, *details], time, gap_seconds).schema
-    table = job.keyed_table(name, schema, [key, *details, "span_start"])
+    table = job.keyed_table(name, schema, [key, *details, "span_start"], Parts.by_bucket(events, [key]))
 
     def sessions_in_reach(spans: DataFrame, batch_id: int) -> DataFrame:
         if table.is_empty(before=batch_id):

@@ -4,24 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.formats.avro_decode import decode, typed_fields
+from furrow.formats.schemas import Registry
 from furrow.functions.text import utf8_text
 from furrow.operators.changelog import TOMBSTONE, without_tombstones
-from furrow.sources.tables import POSITION, TOPIC_RECORDS
+from furrow.sources.tables import POSITION
 from furrow.streaming.job import Job
 
 
-def bind_changelog(job: Job, topic: str, version: int | None = None) -> DataFrame:
+def as_changelog(records: DataFrame, registry: Registry, topic: str, version: int | None = None) -> DataFrame:
     """A topic's position, time, text key, `is_tombstone`, and the fields of its latest or the given schema.
 
     Undecodable records are passed over. A topic without a subject is refused.
     """
-    fields = job.registry.schema(topic, version).fields
-    sound = decode(job.stream(TOPIC_RECORDS), job.registry, topic, fields).where(F.isnull("reason"))
+    fields = registry.schema(topic, version).fields
+    sound = decode(records, registry, topic, fields).where(F.isnull("reason"))
     key = utf8_text("record_key").alias("record_key")
     is_tombstone = F.isnull("record_value").alias(TOMBSTONE)
     return sound.select(*POSITION, "record_ts", key, is_tombstone, *typed_fields(fields))
 
 
+def bind_changelog(job: Job, topic: str, version: int | None = None) -> DataFrame:
+    """A topic as a stream of changes; see `as_changelog`."""
+    return as_changelog(job.records(topic), job.registry, topic, version)
+
+
 def bind_stream(job: Job, topic: str, version: int | None = None) -> DataFrame:
     """Like `bind_changelog`, for a topic of independent events, in which a tombstone deletes nothing."""
     return without_tombstones(bind_changelog(job, topic, version))

@@ -20,7 +20,7 @@ from furrow.plans.productions import titles_table
 from furrow.sinks.record_log import RecordLog
 from furrow.sources.tables import SCHEMAS
 from tests.support.awkward_tables import awkward_tables
-from tests.support.plain_avro import registry_records
+from tests.support.plain_avro import addition_records, registry_records
 from tests.support.tables import DataFolder
 
 # The tests run thousands of tiny Spark jobs, for which the JVM's optimising compiler only costs time.
@@ -78,6 +78,8 @@ def shared_spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample() -> DataFolder:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables' sf0.01", pytest.ExitCode.USAGE_ERROR)
     return DataFolder(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -93,8 +95,9 @@ def awkward(shared_spark, tmp_path_factory) -> DataFolder:
 def empty(shared_spark, tmp_path_factory) -> DataFolder:
     """A registry, and no row in any other table."""
     folder = DataFolder(tmp_path_factory.mktemp("empty"))
+    registry = {"schema_versions": registry_records(), "schema_additions": addition_records()}
     for name in SCHEMAS:
-        folder.add(name, registry_records() if name == "schema_versions" else [])
+        folder.add(name, registry.get(name, []))
     return folder
 
 

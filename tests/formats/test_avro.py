@@ -68,15 +68,31 @@ def test_every_type_plain_and_optional(spark, column_type, avro_type, values):
     assert_same_rows(decoded(encoded, schema), rows, tolerance=0)
 
 
-def test_decimals_take_the_fewest_bytes_and_come_back_exactly(spark):
-    cents = [number for number in POWERS if abs(number) < 10**18]
-    schema, prices = schema_of(record_schema(price=MONEY)), [(Decimal(number).scaleb(-2),) for number in cents]
-    encoded = encode(table(spark, "price decimal(18,2)", prices), schema)
-    sizes = [(max(number, ~number).bit_length() // 8 + 1,) for number in cents]
-    assert_same_rows(encoded.select(F.length("record_value") - 6), sizes)
+@pytest.mark.parametrize("digits, scale", [(18, 2), (38, 0), (38, 30)])
+def test_decimals_take_the_fewest_bytes_and_come_back_exactly(spark, digits, scale):
+    large = [10**digits - 1, 1 - 10**digits, *[number * 2**63 + step for number in POWERS for step in (-1, 0)]]
+    numbers = [number for number in POWERS + large if abs(number) < 10**digits]
+    schema = schema_of(record_schema(price=MONEY | {"precision": digits, "scale": scale}))
+    prices = [(Decimal(f"{number}E-{scale}"),) for number in numbers]
+    encoded = encode(table(spark, f"price decimal({digits},{scale})", prices), schema)
+    shortest = [(number.to_bytes(max(number, ~number).bit_length() // 8 + 1, signed=True),) for number in numbers]
+    assert_same_rows(encoded.select(F.substr("record_value", F.lit(7))), shortest)
     assert_same_rows(decoded(encoded, schema), prices)
 
 
+def test_all_bytes_of_a_decimal_count_and_one_beyond_its_type_is_undecodable(spark):
+    text = record_schema(price=MONEY)
+    cases = {
+        "010000000000000064": (None, "bad_body"),
+        f"{10**18:016x}": (None, "bad_body"),
+        "00" * 30 + "64": (Decimal("1.00"), None),
+        "ff" * 30 + "9c": (Decimal("-1.00"), None),
+    }
+    values = [("t", frame({"schema_id": 1, "schema_json": text}, {"price": bytes.fromhex(data)})) for data in cases]
+    records = decode(table(spark, "topic string, record_value binary", values), Registry([schema_of(text)]), "t")
+    assert_same_rows(records.select(*typed_fields(schema_of(text).fields), "reason"), cases.values())
+
+
 def test_a_row_that_does_not_fit_gets_no_value(spark):
     rows = [(1, 1.0, "RED"), (None, 1.0, "RED"), (2**31, 1.0, "RED"), (1, 1e39, "RED"), (1, 1.0, "red")]
     schema = schema_of(record_schema(count="int", size=["null", "float"], colour=COLOUR))

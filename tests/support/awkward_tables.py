@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from typing import Any
 
-from tests.support.plain_avro import frame, registry_records
+from tests.support.plain_avro import addition_records, frame, registry_records
 from tests.support.tables import Record
 
 _MIDNIGHT = datetime(2026, 7, 11, tzinfo=UTC)
@@ -46,6 +46,7 @@ def awkward_tables(seed: int) -> dict[str, list[Record]]:
         "console_lines": _console_lines(draw),
         "topic_records": _topic_records(draw),
         "schema_versions": registry_records(),
+        "schema_additions": addition_records(),
         "consumer_offsets": [_commit(draw) for _ in range(90)] * 2,
     }
     for records in tables.values():

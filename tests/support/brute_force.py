@@ -69,7 +69,7 @@ def decoded(data: DataFolder, topic: str) -> Iterator[tuple[Record, Record, Reco
 
 
 def _versions(data: DataFolder, topic: str) -> dict[int, Record]:
-    schemas = data.records("schema_versions")
+    schemas = data.records("schema_versions") + data.records("schema_additions")
     return {schema["schema_version"]: schema for schema in schemas if schema["subject"] == f"{topic}-value"}
 
 
@@ -379,3 +379,81 @@ def production_changes_with_titles(data):
         version = max(earlier, key=itemgetter("record_ts", "log_offset", "log_partition"), default=None)
         found = version is not None and not version["is_tombstone"]
         yield partition, offset, time, title_id, kind, found, version["title"] if found else None
+
+
+def _nearest_float(number: Decimal) -> float:
+    """The nearest 32-bit float, without the second rounding of a detour through a double."""
+    near = np.float32(number)
+    candidates = [near, np.nextafter(near, np.float32("inf")), np.nextafter(near, np.float32("-inf"))]
+    return float(min(candidates, key=lambda value: abs(Fraction(float(value)) - Fraction(number))))
+
+
+@job
+def sales_topic_chain(data):
+    totals, schema = defaultdict(lambda: [0, 0]), _versions(data, "sales-summary")[1]
+    for sale in data.records("sales_transactions"):
+        if (price := to_cents(_nearest_float(sale["price"]))) is not None:
+            total = totals[sale["category"], _minute(sale["sold_at"])]
+            total[0] += sale["quantity"]
+            total[1] += sale["quantity"] * price
+    for (category, start), (quantity, revenue) in totals.items():
+        fields = {"category": category, "total_quantity": quantity, "total_revenue": _nearest_float(revenue)}
+        value = frame(schema, fields | {"window_start": _millis(start), "window_end": _millis(start + _MINUTE)})
+        fits = _integer(quantity, 32) is not None
+        yield category, start, start + _MINUTE, quantity, revenue, value.hex() if fits else None
+
+
+@job
+def temperature_topic_fanout(data):
+    low, high = "temperature-telemetry-low-temperature", "temperature-telemetry-max-temperature"
+    clocks, windows, schema = {}, defaultdict(list), _versions(data, low)[1]
+    for record, _, reading in sorted(decoded(data, "temperature-telemetry"), key=lambda found: arrival(found[0])):
+        if (key := record["record_key"]) is None:
+            continue
+        if reading["temperature"] < 30:
+            yield low, key.hex(), record["record_ts"], frame(schema, reading).hex()
+        minute = _minute(record["record_ts"])
+        if clocks.get(record["log_partition"], minute) <= minute:
+            clocks[record["log_partition"]] = minute
+            windows[key, minute].append((record["record_ts"], reading["temperature"]))
+    for (key, _), kept in windows.items():
+        times, temperatures = zip(*kept)
+        yield high, key.hex(), max(times), str(max(0, *temperatures)).encode().hex()
+
+
+@job
+def sql_changing_table_join(data):
+    registry, records = data.records("schema_versions"), grouped(data.records("topic_records"), itemgetter("topic"))
+    sound = [record for record in records["devices"] if not unframe(record, registry)[0]]
+    updates = grouped(sound, itemgetter("record_key")) | {None: []}
+    for record in records["temperature-telemetry"]:
+        if (members := _json_object(_text(record["record_value"]))) is not None:
+            earlier = [change for change in updates[record["record_key"]] if change["record_ts"] <= record["record_ts"]]
+            update = max(earlier, key=itemgetter("record_ts", "log_offset", "log_partition"), default=None)
+            device = (update and unframe(update, registry)[2]) or {}
+            key = None if record["record_key"] is None else record["record_key"].hex()
+            reading = _integer(members.get("id")), _integer(members.get("temperature"), 32)
+            yield *position(record), key, *reading, *map(device.get, ["model", "firmware", "temperature_threshold"])
+
+
+@job
+def users_sql_script(data):
+    records = sorted((record | fields for record, _, fields in decoded(data, "users")), key=arrival)
+    for user, own in grouped(records, itemgetter("userid")).items():
+        per_minute = Counter(_minute(record["record_ts"]) for record in own)
+        for so_far, record in enumerate(own, 1):
+            time = _local_time(record["registertime"])
+            counts = so_far, len(own), per_minute[_minute(record["record_ts"])]
+            yield *position(record), user, time and time.replace(tzinfo=UTC), *counts
+
+
+@job
+def topic_documents(data):
+    kinds = {type(None): "null", str: "text", int: "whole", float: "real"}
+    for topic in {record["topic"] for record in data.records("topic_records")}:
+        for record, schema, values in decoded(data, topic):
+            for field in json.loads(schema["schema_json"])["fields"]:
+                value = values[field["name"]]
+                kind = "time" if value is not None and "timestamp" in str(field["type"]) else kinds[type(value)]
+                by_type = [value if type(value) is column else None for column in (str, int, float)]
+                yield topic, *position(record), field["name"], "{}:{}".format(*position(record)), kind, *by_type

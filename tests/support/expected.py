@@ -1,9 +1,13 @@
 """The exact result of every job that has one, from its SQL or from its brute-force version."""
 
+import tomllib
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furrow import Settings
 from furrow.plans.catalog import JOBS
@@ -11,15 +15,20 @@ from furrow.plans.definitions import sql_definitions
 from tests.support.brute_force import BRUTE_FORCE
 from tests.support.tables import DataFolder
 
-# Jobs whose result is stated under another name. A wall-clock column cannot be stated and is left out.
+# Jobs whose result is stated under another name. A wall-clock column cannot be stated, only checked for nulls.
 _STATED_AS = {"critical_temperature": "critical_alerts", "all_flows": "all_jobs_launch"}
 _WALL_CLOCK = "alert_timestamp"
 
 EXACT_JOBS = sorted({*sql_definitions(), *BRUTE_FORCE, *_STATED_AS} & JOBS.keys())
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text(encoding="utf-8"))
 
 
 def run_job(spark: SparkSession, name: str, data: DataFolder, *settings: Settings) -> DataFrame:
-    return JOBS[name](spark, data.path, *settings).drop(_WALL_CLOCK)
+    """The job's result, once its column names and types are known to be right."""
+    result = JOBS[name](spark, data.path, *settings)
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+    assert _WALL_CLOCK not in result.columns or result.where(F.isnull(_WALL_CLOCK)).isEmpty()
+    return result.drop(_WALL_CLOCK)
 
 
 def expected_result(name: str, data: DataFolder) -> pa.Table | Iterable[tuple]:

@@ -46,6 +46,22 @@ def registry_records() -> list[Record]:
         (12, "users", 2, {"registertime": _TIMESTAMP} | user),
         (23, "devices", 1, device | {"latitude": "double", "longitude": "double"}),
     ]
+    return _as_entries(entries)
+
+
+def addition_records() -> list[Record]:
+    """Further registry entries, for two output topics."""
+    reading = {"id": "long", "temperature": "int"}
+    excess = {"temperature_threshold": "int", "excess": "long"}
+    alert = reading | excess | {"alert_level": "string", "alert_timestamp": _LOCAL_TIMESTAMP}
+    entries = [
+        (410, "temperature-telemetry-critical-temperature", 1, alert),
+        (411, "temperature-telemetry-low-temperature", 1, reading),
+    ]
+    return _as_entries(entries)
+
+
+def _as_entries(entries: list[tuple]) -> list[Record]:
     return [
         dict(schema_id=id_, subject=f"{topic}-value", schema_version=version, schema_json=record_schema(**types))
         for id_, topic, version, types in entries
