@@ -33,9 +33,9 @@ WEIGHTS = {
     "is_heading": 0.3,
     "is_headline": 3.5,
     "in_furniture": -15.0,
-    "in_article": 4.0,
-    "in_content": 0.8,
-    "beside_content": -3.5,
+    "in_article": 4.5,
+    "in_content": 0.3,
+    "beside_content": -4.0,
     "in_densest": 1.8,
     "beside_densest": -2.4,
 }
@@ -110,8 +110,10 @@ def _graph(blocks: Column, costs: Costs) -> Column:
         whole = [(capacity * _UNIT).cast("int").alias(name) for name, capacity in capacities.items()]
         return F.struct(*whole, block["sibling"].alias("sibling"))
 
-    marks_content = F.exists(blocks, lambda block: block["in_content"] & block["in_densest"] & ~block["in_furniture"])
-    return let(marks_content, lambda marked: F.transform(blocks, lambda block: node(block, marked)))
+    def is_marked_text(block: Column) -> Column:
+        return (block["in_article"] | (block["in_content"] & block["in_densest"])) & ~block["in_furniture"]
+
+    return let(F.exists(blocks, is_marked_text), lambda marked: F.transform(blocks, lambda block: node(block, marked)))
 
 
 def _cut_pages(graphs: pa.Array) -> pa.Array:

@@ -63,6 +63,7 @@ class _Element:
     depth: int = 0
     block: "_Element | None" = None
     container: "_Element | None" = None
+    article: "_Element | None" = None
     names: str = ""
     is_unseen: bool = False
     is_link: bool = False
@@ -72,7 +73,7 @@ class _Element:
     in_densest: bool = False
     has_landmark: bool = False
     blocks: int = 0
-    characters: int = 0
+    characters: float = 0
 
 
 class _Segmenter(HTMLParser):
@@ -99,7 +100,7 @@ class _Segmenter(HTMLParser):
         element.container = element if tag in _CONTAINERS else parent.container
         element.is_unseen = parent.is_unseen or tag in _UNSEEN
         element.in_furniture = tag in _FURNITURE
-        element.in_article, element.in_content = tag == "article", tag == "main"
+        element.in_content = tag in ("article", "main")
         element.has_landmark = tag in ("h1", "main")
         if attributes and tag not in ("html", "body"):
             _read_attributes(element, dict(attributes))
@@ -167,13 +168,13 @@ def _read_attributes(element: _Element, attributes: dict[str, str | None]) -> No
 
 
 def _find_headline(page: _Segmenter) -> _Element | None:
-    """The heading that the page's title repeats, or else its longest top heading."""
+    """The block that the page's title starts with, a heading if possible; or else the longest top heading."""
     rated = [
-        (len(text) > 3 and page.title.startswith(text), element.tag == "h1", len(text), -place)
-        for place, (text, _, element) in enumerate(page.texts)
-        if element.tag in _HEADINGS
+        (page.title.startswith(text), element.tag == "h1", element.tag in _HEADINGS, len(text), -place)
+        for place, (text, link_share, element) in enumerate(page.texts)
+        if element.tag in _HEADINGS or (not link_share and 2 * len(text) > len(page.title))
     ]
-    in_title, is_top, _, place = max(rated, default=(False, False, 0, 0))
+    in_title, is_top, *_, place = max(rated, default=(False, False, 0))
     return page.texts[-place][2] if in_title or is_top else None
 
 
@@ -189,19 +190,25 @@ def _mark_regions(page: _Segmenter, headline: _Element | None) -> None:
 
     for element in elements:
         parent = element.parent
+        element.article = parent.article or (element if element.tag == "article" else None)
+        # HTML nests an article in another to say that it comments on it.
+        is_named_furniture = element.in_furniture or (element.tag == "article" and element.article is not element)
         # A layout wrapper around the whole article is no furniture, whatever its name. Nor is the article's own head.
         wraps_article = element.has_landmark and element.characters > root.characters / 2 and element.tag != "header"
-        element.in_furniture = parent.in_furniture or (element.in_furniture and not wraps_article)
-        element.in_article = parent.in_article or (element.in_article and not element.in_furniture)
+        element.in_furniture = parent.in_furniture or (is_named_furniture and not wraps_article)
         element.in_content = parent.in_content or (element.in_content and not element.in_furniture)
-        element.in_content |= element.in_article
     if headline and headline.in_content:
         headline.in_furniture = False
 
-    for container in _find_densest(page, headline):
+    densest = _find_densest(page, headline)
+    for container in densest:
         container.in_densest = True
+    # Other articles on the page are teasers, and what surrounds the main one is not part of it.
+    article = (headline.article if headline and not headline.in_furniture else None) or densest[0].article
     for element in elements:
         element.in_densest |= element.parent.in_densest
+        if article:
+            element.in_article = element.in_content = element.article is article
 
 
 def _find_densest(page: _Segmenter, headline: _Element | None) -> list[_Element]:

@@ -25,6 +25,9 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1></header>
         {BODY}<footer>{NOISE}</footer></article><section id="comments"><article>{COMMENTS}</article></section></main>
         <aside>{NOISE}</aside><form><label>Your name</label><input><button>Send</button></form><footer>{NOISE}""",
+    "among articles": f"""<main><article><h3>A teaser</h3>{NOISE}</article><article><h1>{TITLE}</h1>{BODY}
+        <div><article>{NOISE}</article></div></article><div>{NOISE * 30}</div></main>""",
+    "without headings": f"""<div>{NOISE * 2}</div><div><div>{TITLE}</div>{BODY}</div><div>{NOISE * 7}</div>""",
     "named": f"""<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div id="menu">{LINKS}</div>
         <div class="post-body"><h2>{TITLE}</h2>{BODY}<div class="ad-slot">{NOISE}</div></div>
         <div class="sidebar"><div class="content">{NOISE * 3}</div></div>
