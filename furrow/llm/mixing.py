@@ -4,7 +4,7 @@ A source's target fixes how often each of its documents should appear on average
 document would miss the target by the noise of its longest documents. The pivotal method (Deville and Tillé, 1998)
 instead lets two undecided documents duel: probability moves from one to the other until one of them is at 0 or 1.
 Every duel keeps both documents' expected copies and the pair's words, so only a source's last undecided document
-can miss the target.
+can miss the target. That one goes to whichever side is nearer, so the miss is at most half its size.
 """
 
 from collections.abc import Sequence
@@ -113,8 +113,8 @@ def _tournament(entrants: DataFrame, groups: int, fan_in: int, seed: int) -> Dat
         if groups == 1:
             break
         groups = -(-groups // fan_in)
-    lucky = _uniform(F.lit(seed), F.col("key"), F.col("doc_id")) * F.col("size") < F.col("mass")
-    return reduce(DataFrame.unionByName, settled, entrants.withColumn("copies", F.col("copies") + lucky.cast("long")))
+    nearest = F.col("copies") + (2 * F.col("mass") >= F.col("size")).cast("long")
+    return reduce(DataFrame.unionByName, settled, entrants.withColumn("copies", nearest))
 
 
 def _play_groups(entrants: DataFrame, salt: Column) -> DataFrame:
