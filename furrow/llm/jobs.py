@@ -102,7 +102,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack all documents, and list where each piece lies."""
-    return standard_packing(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = standard_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +129,11 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of `docs`, with a checksum for its ids. The folder defaults to `$TOKENIZER_DIR`."""
+def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` with their `ids` and a checksum of those. The folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _predictions(scored: DataFrame, test_fold: Fold) -> DataFrame:
