@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.frames import nest, unnest
-from furrow.llm.jobs import PASS_MARK, quality_model, standard_mix, standard_packing
+from furrow.llm.jobs import PASS_MARK, SEQUENCE_TOKENS, quality_model, standard_mix, standard_pieces
 from furrow.llm.mixing import apply_mix
 from furrow.llm.near_duplicates import drop_near_duplicates
+from furrow.llm.packing import pack_pieces
 from furrow.llm.quality_rules import with_rule_verdicts
 from furrow.llm.quality_vote import with_quality
 from furrow.llm.tables import read_corpus_table
@@ -43,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row, repeated ones included, their places in the training sequences."""
-    return standard_packing(docs)
+    """Tokenise every row, repeated ones included, and give each piece its place in a training sequence.
+
+    The pieces carry their token ids, which `furrow.llm.packing.assemble_sequences` joins into whole sequences.
+    """
+    return pack_pieces(standard_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
