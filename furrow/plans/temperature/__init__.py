@@ -7,7 +7,7 @@ from furrow.plans.temperature.critical import (
     readings_lookup_join,
     threshold_backtest,
 )
-from furrow.plans.temperature.fanout import temperature_topic_fanout
+from furrow.plans.temperature.fanout import low_temperature_wire, max_temperature_wire, temperature_topic_fanout
 from furrow.plans.temperature.publishing import table_auto_evolve, temperature_avro_publish, temperature_json_publish
 from furrow.plans.temperature.routing import (
     high_temperature,
@@ -31,7 +31,9 @@ __all__ = [
     "low_temperature",
     "low_temperature_changelog",
     "low_temperature_table",
+    "low_temperature_wire",
     "max_temperature",
+    "max_temperature_wire",
     "readings_asof_join",
     "readings_lookup_join",
     "table_auto_evolve",

@@ -1,4 +1,4 @@
-"""The encoded readings, decoded once and fed to two topics in the formats that their readers expect."""
+"""The encoded readings, decoded once and fed to further topics in the formats that their readers expect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,73 @@ from furrow.plans.temperature.windows import (
 )
 from furrow.session import cached
 from furrow.sinks.quarantine import accepted, checked
+from furrow.sinks.record_log import as_schema, no_rows
 from furrow.sources.tables import ARRIVAL, POSITION
 from furrow.streaming.job import Job, Settings
 from furrow.streaming.state import BY_WINDOW_DAY, StreamClock
 
+_READING = "log_partition int, log_offset bigint, record_ts timestamp, record_key binary, temperature int"
+
+
+class _CoolReadings:
+    """The readings below `warm_from`, as framed Avro."""
+
+    def __init__(self, job: Job, warm_from: int):
+        self._schema = job.registry.schema(LOW_TOPIC)
+        self._topic = job.numbered_topic(LOW_TOPIC, order=ARRIVAL)
+        self._is_cool = F.col("temperature") < warm_from
+
+    def publish(self, readings: DataFrame, batch_id: int) -> None:
+        self._topic.append(encode(readings.where(self._is_cool), self._schema), batch_id)
+
+    def read(self) -> DataFrame:
+        return _for_display(self._topic.read())
+
+
+class _Maxima:
+    """Each device's highest temperature per window as text, revised as readings come and timed by the latest."""
+
+    def __init__(self, job: Job, window_seconds: float, start_from: int | None):
+        windows = ClosingWindows(PARTITION_CLOCK, window_seconds)
+        self._clocks = StreamClock(job, TEMPERATURE_TOPIC, windows, no_rows(job.spark, as_schema(_READING)))
+        self._maxima = job.keyed_table("maxima", f"record_key binary, {MAXIMUM}", DEVICE_WINDOW, BY_WINDOW_DAY)
+        self._topic = job.numbered_topic(MAXIMA_TOPIC, order=["record_ts", "record_key"])
+        self._window_start = floor_time("record_ts", window_seconds)
+        self._start_from = start_from
+
+    def publish(self, readings: DataFrame, batch_id: int) -> None:
+        revise_maxima(self._clocks, self._maxima, self._start_from, readings.select(*TIMED_READING), batch_id)
+        self._topic.append(self._maxima.written_by(batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        """The last revision of each maximum."""
+        revisions = self._topic.read().withColumn("window_start", self._window_start)
+        return _for_display(latest_by_key(revisions, DEVICE_WINDOW, ["log_offset"]))
+
+
+def low_temperature_wire(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), *, warm_from: int = WARM_FROM
+) -> DataFrame:
+    """Publish the encoded readings below `warm_from` degrees as framed Avro under the output topic's own schema."""
+    with Job("low_temperature_wire", spark, data_dir, settings) as job:
+        _feed(job, cool := _CoolReadings(job, warm_from))
+    return cool.read()
+
+
+def max_temperature_wire(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = Settings(),
+    *,
+    window_seconds: float = MINUTE,
+    start_from: int | None = 0,
+) -> DataFrame:
+    """Publish each device's maximum per window as text, from the encoded readings that come before it has closed."""
+    with Job("max_temperature_wire", spark, data_dir, settings) as job:
+        job.pin(window_seconds=window_seconds, start_from=start_from)
+        _feed(job, maxima := _Maxima(job, window_seconds, start_from))
+    return maxima.read()
+
 
 def temperature_topic_fanout(
     spark: SparkSession,
@@ -35,37 +98,32 @@ def temperature_topic_fanout(
     window_seconds: float = MINUTE,
     start_from: int | None = 0,
 ) -> DataFrame:
-    """Publish the cool readings as framed Avro and each device's maximum per window as text, from the encoded topic.
-
-    Readings without a key are passed over, and undecodable records are quarantined. Only the maxima drop readings
-    that come after their window has closed. Returns every cool reading and the last revision of each maximum.
-    """
+    """Feed the topics of `low_temperature_wire` and `max_temperature_wire` from one pass over the encoded readings."""
     with Job("temperature_topic_fanout", spark, data_dir, settings) as job:
-        cool_schema = job.registry.schema(LOW_TOPIC)
-        job.pin(warm_from=warm_from, window_seconds=window_seconds, start_from=start_from)
-        records = with_values(job.records(TEMPERATURE_TOPIC, in_order=True))
+        cool, maxima = _CoolReadings(job, warm_from), _Maxima(job, window_seconds, start_from)
+        job.pin(window_seconds=window_seconds, start_from=start_from)
+        _feed(job, cool, maxima)
+    return cool.read().union(maxima.read())
 
-        def decoded(raw: DataFrame) -> DataFrame:
-            columns = [*POSITION, "record_ts", "record_key", "payload.id", "payload.temperature"]
-            return checked(decode(raw, job.registry, TEMPERATURE_TOPIC), columns, UNDECODED)
 
-        like = decoded(records)
-        quarantine = job.quarantine(TEMPERATURE_TOPIC, like)
-        windows = ClosingWindows(PARTITION_CLOCK, window_seconds)
-        clocks = StreamClock(job, TEMPERATURE_TOPIC, windows, like.select(*TIMED_READING))
-        maxima = job.keyed_table("maxima", f"record_key binary, {MAXIMUM}", DEVICE_WINDOW, BY_WINDOW_DAY)
-        cool_topic = job.numbered_topic(LOW_TOPIC, order=ARRIVAL)
-        maxima_topic = job.numbered_topic(MAXIMA_TOPIC, order=["record_ts", "record_key"])
-
-        def fan_out(raw: DataFrame, batch_id: int) -> None:
-            with cached(decoded(raw)) as batch:
-                quarantine.append(batch, batch_id)
-                readings = accepted(batch).where(F.isnotnull("record_key"))
-                cool_topic.append(encode(readings.where(F.col("temperature") < warm_from), cool_schema), batch_id)
-                revise_maxima(clocks, maxima, start_from, readings.select(*TIMED_READING), batch_id)
-            maxima_topic.append(maxima.written_by(batch_id), batch_id)
-
-        job.for_each_in_order("fan-out", records, "log_offset", fan_out)
-    revisions = maxima_topic.read().withColumn("window_start", floor_time("record_ts", window_seconds))
-    both = cool_topic.read().union(latest_by_key(revisions, DEVICE_WINDOW, ["log_offset"]).drop("window_start"))
-    return both.select("topic", key_hex(), "record_ts", value_hex())
+def _feed(job: Job, *outputs: _CoolReadings | _Maxima) -> None:
+    """Start a stage that hands the readings with a key to every output, and quarantines undecodable records."""
+
+    def decoded(records: DataFrame) -> DataFrame:
+        columns = [*POSITION, "record_ts", "record_key", "payload.id", "payload.temperature"]
+        return checked(decode(records, job.registry, TEMPERATURE_TOPIC), columns, UNDECODED)
+
+    stream = with_values(job.records(TEMPERATURE_TOPIC, in_order=True))
+    quarantine = job.quarantine(TEMPERATURE_TOPIC, decoded(stream))
+
+    def fan_out(records: DataFrame, batch_id: int) -> None:
+        with cached(decoded(records)) as batch:
+            quarantine.append(batch, batch_id)
+            for output in outputs:
+                output.publish(accepted(batch).where(F.isnotnull("record_key")), batch_id)
+
+    job.for_each_in_order("fan-out", stream, "log_offset", fan_out)
+
+
+def _for_display(records: DataFrame) -> DataFrame:
+    return records.select("topic", key_hex(), "record_ts", value_hex())

@@ -421,6 +421,16 @@ def temperature_topic_fanout(data):
         yield high, key.hex(), max(times), str(max(0, *temperatures)).encode().hex()
 
 
+@job
+def low_temperature_wire(data):
+    return [row for row in temperature_topic_fanout(data) if row[0].endswith("low-temperature")]
+
+
+@job
+def max_temperature_wire(data):
+    return [row for row in temperature_topic_fanout(data) if row[0].endswith("max-temperature")]
+
+
 @job
 def sql_changing_table_join(data):
     registry, records = data.records("schema_versions"), grouped(data.records("topic_records"), itemgetter("topic"))
