@@ -21,6 +21,7 @@ DEFAULT_CHUNK_ROWS = 16_384
 # On inputs with more rows than this many chunks would hold, the chunks grow instead of the plan.
 MAX_CUTS = 16_384
 
+_LEAST_CHUNK_ROWS = 64
 _CUTS_PER_PARTITION = 16
 _SAMPLES_PER_CHUNK = 16
 _FEW_PARTITIONS = 64
@@ -92,14 +93,18 @@ def rows_per_chunk(spark: SparkSession, default: int = DEFAULT_CHUNK_ROWS) -> in
     return int(spark.conf.get(CHUNK_ROWS_OPTION, str(default)))
 
 
-def plan_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> Chunks | None:
+def plan_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = (), row_count: int | None = None
+) -> Chunks | None:
     """Scan the key and order columns once and plan the cuts; None if every key fits in one chunk.
 
-    Rows that tie on all of `order` share a chunk, so end it with something unique.
+    Rows that tie on all of `order` share a chunk, so end it with something unique. Given the
+    `row_count`, chunks are made small enough to fill all partitions, which pays when rows are wide.
     """
-    chunk_rows = rows_per_chunk(rows.sparkSession)
-    per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even = DEFAULT_CHUNK_ROWS if row_count is None else max(row_count // (4 * partitions), _LEAST_CHUNK_ROWS)
+    chunk_rows = rows_per_chunk(rows.sparkSession, min(even, DEFAULT_CHUNK_ROWS))
+    per_chunk = min(_SAMPLES_PER_CHUNK, chunk_rows)
     sample = rows.select(_position(keys, order).alias("position"), F.rand(0).alias("draw"))
     sample = sample.where(F.col("draw") < per_chunk / chunk_rows)
     if partitions > _FEW_PARTITIONS:

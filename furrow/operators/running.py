@@ -82,6 +82,7 @@ def with_running(
     order: Sequence[ColumnOrName],
     *steps: Mapping[str, Running],
     sample_from: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add one column for each named aggregate, running along ascending `order` within `keys`.
 
@@ -89,9 +90,9 @@ def with_running(
     is a key like any other, and no keys means one order over the whole table.
 
     `rows` is scanned once more to find heavy keys. If that is costly, give a cheaper table with about
-    the same keys and order values as `sample_from`.
+    the same keys and order values as `sample_from`. See `plan_chunks` for `row_count`.
     """
-    chunks = plan_chunks(rows if sample_from is None else sample_from, keys, order)
+    chunks = plan_chunks(rows if sample_from is None else sample_from, keys, order, row_count)
     if chunks is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         for step in steps:
