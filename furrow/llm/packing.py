@@ -58,9 +58,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     places = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=_Places._fields))
     rank = F.col("number") - 1
     fits = (F.col("length") == F.col("piece_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
-    dealt = with_running(pieces, ["length"], ["order"], {"number": count()}).join(F.broadcast(places), fits, "left")
+    numbered = with_running(pieces, ["length"], ["order"], {"number": count()}, row_count=sum(histogram.values()))
     turn = rank - F.col("first_rank")
-    placed = dealt.withColumns(
+    placed = numbered.join(F.broadcast(places), fits, "left").withColumns(
         {
             "sequence_id": F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence")),
             "offset": F.col("first_offset") + turn % F.col("per_sequence") * F.col("length"),
