@@ -1,5 +1,6 @@
 """Tokenise documents and cut them into pieces that fit a training sequence."""
 
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -14,8 +15,7 @@ from furrow.llm.words import binary_array, bytes_of, or_empty, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 8 << 20
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 
 # The tokenizer is fastest on strings of about this many words, and takes this many bytes in a call.
 _WORDS_PER_STRING = 64
@@ -81,12 +81,15 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, en
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and every further thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
             encoder = encoder or CachingEncoder(definition.value)
-            for part in text_slices(batch["text"], _SLICE_BYTES, len(batch)):
+            for part in text_slices(batch["text"], most_rows=len(batch)):
                 ids, offsets = encoder.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
