@@ -25,7 +25,8 @@ def as_changelog(records: DataFrame, registry: Registry, topic: str, version: in
 
 def bind_changelog(job: Job, topic: str, version: int | None = None) -> DataFrame:
     """A topic as a stream of changes; see `as_changelog`."""
-    return as_changelog(job.records(topic), job.registry, topic, version)
+    schema = job.registry.schema(topic, version)
+    return as_changelog(job.records(topic), job.registry, topic, schema.version)
 
 
 def bind_stream(job: Job, topic: str, version: int | None = None) -> DataFrame:
