@@ -115,7 +115,8 @@ def _with_position(rows: DataFrame, grid: Grid) -> DataFrame:
 def _cut_runs(rows: DataFrame, shards: int, files_per_shard: int) -> list[_Run]:
     """Cut the curve into stretches of equal weight, leaving out those that no row falls into."""
     points = materialize(rows.groupBy("position").agg(F.sum("weight").alias("own"), F.count("*").alias("rows")))
-    along = with_running(points, [], ["position"], {"through": total("own"), "whole": total("own").overall()})
+    sums = {"through": total("own"), "whole": total("own").overall()}
+    along = with_running(points, [], ["position"], sums, row_count=points.count())
     number = share_of(F.col("through"), F.col("own"), F.col("whole"), shards * files_per_shard)
     runs = along.groupBy(number.alias("number")).agg(F.min("position").alias("first"), F.sum("rows").alias("rows"))
     in_shard = Window.partitionBy(floor_div("number", files_per_shard)).orderBy("number")
