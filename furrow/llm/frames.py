@@ -31,6 +31,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle Python worker would otherwise keep its peak beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of rows that agree in all `columns` begins."""
     begins = np.zeros(len(columns[0]), bool)
@@ -53,5 +59,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.
                 held = []
             held.append(batch.slice(start, end - start))
             held_key = key
+        release_memory()
     if held:
         yield pa.Table.from_batches(held)
+        release_memory()

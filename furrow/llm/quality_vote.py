@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from furrow.llm.frames import release_memory
 from furrow.llm.labelled import Sample, draw_sample, score_column
 from furrow.llm.words import Words, bytes_of, extend_hash, hash_strings, split_words, text_slices
 
@@ -56,7 +57,9 @@ def fit_quality(
     `rows_per_label` and `sample_bytes` bound the sample, and with it the model that is broadcast: about a megabyte
     by default.
     """
-    return _fit(draw_sample(docs, labels, rows_per_label, sample_bytes), dimensions, neighbours)
+    model = _fit(draw_sample(docs, labels, rows_per_label, sample_bytes), dimensions, neighbours)
+    release_memory()
+    return model
 
 
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from furrow.llm.frames import release_memory
 from furrow.llm.words import binary_array, bytes_of, or_empty, text_slices
 
 ID_TYPE = np.dtype("<u4")
@@ -89,7 +90,9 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, en
             for part in text_slices(batch["text"], most_rows=len(batch)):
                 ids, offsets = encoder.encode(batch["text"][part])
                 yield _cut(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
-                pa.default_memory_pool().release_unused()
+                release_memory()
+        del encoder
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
+from furrow.llm.frames import release_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,6 +59,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int =
         end = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, end)
         start = end
+    release_memory()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
