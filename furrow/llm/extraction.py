@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -23,8 +25,9 @@ from furrow.llm.frames import nest, unnest
 from furrow.llm.html_blocks import Block, split_blocks
 from furrow.llm.min_cut import source_side
 from furrow.llm.words import or_empty
+from furrow.session import materialize
 
-# What each feature of a block adds to the log-odds that it is content.
+# What each feature of a block adds to the log-odds that it is content. These are set by hand; see `fit_costs`.
 WEIGHTS = {
     "bias": -1.5,
     "length": 2.7,
@@ -65,10 +68,6 @@ def with_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
     get the same text.
     """
 
-    @F.arrow_udf(from_arrow_type(_BLOCKS))
-    def segment(html: pa.Array) -> pa.Array:
-        return pa.array((split_blocks(page.as_py().decode(errors="replace")) for page in html), _BLOCKS, size=len(html))
-
     @F.arrow_udf("array<boolean>")
     def cut(graphs: pa.Array) -> pa.Array:
         return _cut_pages(graphs)
@@ -77,7 +76,7 @@ def with_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
         return F.struct(block["text"].alias("text"), is_content.alias("is_content"))
 
     rows = (
-        nest(pages, blocks=segment(or_empty("html").cast("binary")))
+        nest(pages, blocks=_blocks_of("html"))
         # The generator keeps the graph a step of its own; Spark cannot plan lambdas between two nested Python calls.
         .withColumn("graph", F.explode(F.array(_graph(F.col("blocks"), costs))))
         .withColumn("blocks", F.zip_with("blocks", cut("graph"), labelled))
@@ -86,6 +85,41 @@ def with_main_text(pages: DataFrame, costs: Costs = Costs()) -> DataFrame:
     return unnest(rows, "text", "blocks")
 
 
+def fit_costs(pages: DataFrame, regularisation: float = 1e-5) -> Costs:
+    """Learn the classifier's weights by logistic regression, from all pages whose `html` has a known `main_text`.
+
+    A block is content if it is a line of that text. Both kinds of block must occur, and the pages should cover the
+    layouts that the weights are for: a few examples say little about other layouts.
+    """
+    known = pages.where(F.isnotnull("main_text")).select(_blocks_of("html").alias("blocks"), "main_text")
+    known = known.withColumns({"marked": _marks_content(F.col("blocks")), "lines": F.split("main_text", "\n")})
+    features = {name: value for name, value in _features(F.col("block"), F.col("marked")).items() if name != "bias"}
+    examples = known.withColumn("block", F.explode("blocks")).select(
+        array_to_vector(F.array(*[value.cast("double") for value in features.values()])).alias("features"),
+        F.array_contains("lines", F.col("block.text")).cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=regularisation).fit(materialize(examples))
+    return Costs({"bias": model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))})
+
+
+def _blocks_of(html: str) -> Column:
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
+    def segment(pages: pa.Array) -> pa.Array:
+        texts = (page.as_py().decode(errors="replace") for page in pages)
+        return pa.array(map(split_blocks, texts), _BLOCKS, size=len(pages))
+
+    return segment(or_empty(html).cast("binary"))
+
+
+def _marks_content(blocks: Column) -> Column:
+    """Whether a page's markup says where its main text is, so that being outside counts against a block."""
+
+    def is_marked_text(block: Column) -> Column:
+        return (block["in_article"] | (block["in_content"] & block["in_densest"])) & ~block["in_furniture"]
+
+    return F.exists(blocks, is_marked_text)
+
+
 def _features(block: Column, page_marks_content: Column) -> dict[str, Column]:
     given = ("link_share", "is_heading", "is_headline", "in_furniture", "in_article", "in_content", "in_densest")
     return {
@@ -110,10 +144,7 @@ def _graph(blocks: Column, costs: Costs) -> Column:
         whole = [(capacity * _UNIT).cast("int").alias(name) for name, capacity in capacities.items()]
         return F.struct(*whole, block["sibling"].alias("sibling"))
 
-    def is_marked_text(block: Column) -> Column:
-        return (block["in_article"] | (block["in_content"] & block["in_densest"])) & ~block["in_furniture"]
-
-    return let(F.exists(blocks, is_marked_text), lambda marked: F.transform(blocks, lambda block: node(block, marked)))
+    return let(_marks_content(blocks), lambda marked: F.transform(blocks, lambda block: node(block, marked)))
 
 
 def _cut_pages(graphs: pa.Array) -> pa.Array:

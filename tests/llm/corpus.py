@@ -4,12 +4,16 @@ import random
 import re
 from collections.abc import Iterable
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.tables import SCHEMAS
 from tests.support.tables import table
 
+# Property tests share the machine with Spark tests that run beside them.
+patiently = settings(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+
 _SYLLABLES = "ba ke li mo nu ra se ti vo wu dan fel gor hin jas".split()
 _FUNCTION_WORDS = "the of and to a in is that".split()
 

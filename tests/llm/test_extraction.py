@@ -7,17 +7,17 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from furrow.llm.extraction import Costs, with_main_text
+from furrow.llm.extraction import Costs, fit_costs, with_main_text
 from furrow.llm.html_blocks import split_blocks
 from furrow.llm.jobs import page_texts
 from furrow.llm.min_cut import source_side
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import patiently, prose, with_clashing_columns
 from tests.support.tables import plan_of, records_of, table
 
 TITLE = "A headline for the day"
 LINES = [" ".join(prose(n, length).split()) for n, length in enumerate([60, 2, 45, 70, 3])]
 BODY = "".join(f"<p>{line}</p>" for line in LINES)
-LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(6)) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n + 100, 3)}</a>' for n in range(6)) + "</ul>"
 NOISE = f"<p>{prose('noise', 40)}</p>"
 COMMENTS = "".join(f"<div class=c><b>Reader {n}</b><p>{prose(-n, 70)}</p></div>" for n in range(1, 6))
 
@@ -48,6 +48,7 @@ def main_texts(spark, pages, *costs):
     return [row["text"] for row in records_of(rows.orderBy("page_id"))]
 
 
+@patiently
 @given(st.data())
 def test_the_cut_is_the_cheapest_of_all_labellings(data):
     leanings = data.draw(st.lists(st.integers(-9, 9), min_size=2, max_size=7))
@@ -61,6 +62,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings(data):
     assert cost(source_side(leanings, edges)) == min(map(cost, itertools.product([False, True], repeat=len(leanings))))
 
 
+@patiently
 @given(st.lists(st.sampled_from([*"<>/!-[&#;='\" x9", "<p", "</p>", "<li>", "<td>", "<a href", "<script>", "<!["])))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in split_blocks("".join(parts)))
@@ -72,6 +74,17 @@ def test_every_layout_gives_just_the_article(spark):
     assert dict(zip(LAYOUTS, found)) == dict.fromkeys(LAYOUTS, "\n".join([TITLE, *LINES]))
 
 
+def test_learnt_weights_find_other_articles_in_the_same_layouts(spark):
+    pages, article = [f"<title>{TITLE}</title>{layout}" for layout in LAYOUTS.values()], "\n".join([TITLE, *LINES])
+    known = [(page, article) for page in pages] + [(None, ""), (BODY, None)]
+    costs = fit_costs(table(spark, "html string, main_text string", known))
+
+    others = {line: " ".join(prose(line, len(line.split()) + 9).split()) for line in LINES}
+    any_line = re.compile("|".join(map(re.escape, LINES)))
+    *pages, article = (any_line.sub(lambda line: others[line[0]], text) for text in [*pages, article])
+    assert main_texts(spark, pages, costs) == [article] * len(pages)
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop(spark):
     page = f'<div><p>{LINES[0]}<p>Now see <a href="/">this</a><p>{LINES[2]}</div><div>{LINKS}</div>'
     assert main_texts(spark, [page]) == [f"{LINES[0]}\nNow see this\n{LINES[2]}"]

@@ -8,14 +8,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from furrow.llm.jobs import TOKENIZER_FILE, packed_documents
 from furrow.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from furrow.llm.tokens import CachingEncoder, tokenize_into_pieces
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, patiently, prose, with_clashing_columns
 from tests.support.tables import assert_same_rows, records_of, small_and_large, table
 
 PIECES = "doc_id long, piece int, length long"
@@ -64,8 +64,8 @@ def test_two_pieces_replace_one_where_greedy_filling_would_need_a_third_sequence
     assert list(best_two_fit({4: 2, 3: 4}, 10)) == [((4, 3, 3), 1), ((4, 3, 3), 1)]
 
 
+@patiently
 @given(st.lists(st.integers(1, 24), max_size=70))
-@settings(deadline=None)
 def test_patterns_are_the_sequences_of_the_plain_algorithm(lengths):
     patterns = best_two_fit(Counter(lengths), 24)
     assert [filled for filled, repeats in patterns for _ in range(repeats)] == list(one_sequence_at_a_time(lengths, 24))

@@ -15,7 +15,7 @@ from furrow.llm.jobs import archive_pages
 from furrow.llm.loser_tree import merge_runs
 from furrow.llm.tables import SCHEMAS
 from furrow.llm.warc import read_archives, write_archives
-from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, patiently, with_clashing_columns
 from tests.support.tables import assert_same_rows, at, records_of, small_and_large, table
 
 PAGES = SCHEMAS["pages"]
@@ -32,6 +32,7 @@ def records_by_hand(pages):
         yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
 
 
+@patiently
 @given(st.lists(st.lists(st.integers(0, 9) | st.integers(0, 9).map(float)).map(sorted), max_size=12))
 def test_the_loser_tree_merges_stably(runs):
     assert list(map(repr, merge_runs(runs))) == list(map(repr, heapq.merge(*runs)))
