@@ -1,6 +1,7 @@
 """Small DataFrame and Arrow helpers that the corpus operators share."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import fits_broadcast
+from furrow.session import session_defaults
 
 
 def nest(rows: DataFrame, **working: Column) -> DataFrame:
@@ -31,6 +33,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager[None]:
+    """While this lasts, texts go to Python a few megabytes at a time. Both sides hold several copies of a batch."""
+    return session_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. An idle Python worker would otherwise keep its peak beside the JVM."""
     pa.default_memory_pool().release_unused()

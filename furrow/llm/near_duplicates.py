@@ -22,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import broadcast_if_small, nest, run_starts, shuffle_partitions, sorted_groups, unnest
+from furrow.llm.frames import (
+    broadcast_if_small,
+    nest,
+    run_starts,
+    shuffle_partitions,
+    small_batches,
+    sorted_groups,
+    unnest,
+)
 from furrow.llm.parity_sketch import FIRST_BAND, SEGMENT, Similarity
 from furrow.llm.words import binary_array, bytes_of, or_empty, text_slices
 from furrow.operators.chunks import rows_per_chunk
@@ -64,9 +72,10 @@ def similar_groups(docs: DataFrame, *, shingle_words: int = 5, threshold: float
 
     all_bytes = copies.where(F.col("doc_id") == F.col("original")).agg(F.sum("bytes")).first()[0] or 0
     buckets = max(math.ceil(all_bytes / _BUCKET_TEXT_BYTES), shuffle_partitions(docs))
-    members = materialize(_neighbourhoods(_shared_segments(texts, similarity, buckets)))
-    sets = materialize(_shingle_sets(texts, members, similarity))
-    roots = _components(members, sets.where(F.col("shingles").isNotNull()).drop("n_shingles"), similarity)
+    with small_batches(docs):
+        members = materialize(_neighbourhoods(_shared_segments(texts, similarity, buckets)))
+        sets = materialize(_shingle_sets(texts, members, similarity))
+        roots = _components(members, sets.where(F.col("shingles").isNotNull()).drop("n_shingles"), similarity)
 
     originals = sets.join(roots, F.col("doc_id") == F.col("node"), "left")
     originals = originals.select(F.col("doc_id").alias("original"), "n_shingles", "root")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import nest, unnest
+from furrow.llm.frames import nest, small_batches, unnest
 from furrow.operators.running import count, with_running
 from furrow.session import materialize
 
@@ -48,7 +48,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     with a null length or no tokens gets nulls, and one longer than `capacity` is an error.
     """
     order = F.struct("doc_id", "piece")
-    pieces = materialize(nest(pieces, length=F.col("length").cast("long"), order=order))
+    with small_batches(pieces):
+        pieces = materialize(nest(pieces, length=F.col("length").cast("long"), order=order))
     counted = pieces.where(F.col("length") > 0).groupBy(F.least("length", F.lit(capacity + 1))).count()
     histogram = dict(counted.collect())
     if capacity + 1 in histogram:
