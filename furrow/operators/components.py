@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.running import minimum, with_running
-from furrow.session import materialize
+from furrow.session import Intermediates, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,10 +13,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The edges never grow in number, and a chain of n nodes takes about log n passes.
     """
-    edges = materialize(_pointing_down(edges))
-    while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
+    with Intermediates() as passes:
+        edges = materialize(_pointing_down(edges))
+        while not _is_stars(edges):
+            edges = passes.supersede(_large_star(edges))
+            edges = passes.supersede(_small_star(edges))
+        return passes.keep(edges).toDF("node", "root")
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:

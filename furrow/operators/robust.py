@@ -21,7 +21,7 @@ from furrow.operators.chunks import rows_per_chunk
 from furrow.operators.exact_moments import Moments
 from furrow.operators.joins import lookup_join
 from furrow.operators.running import minimum, total, with_running
-from furrow.session import materialize
+from furrow.session import Intermediates, materialize
 
 cloudpickle.register_pickle_by_value(exact_moments)
 
@@ -125,20 +125,20 @@ def _clip_across_tasks(chunks: DataFrame, keys: list[str], deviations: float) ->
         return parts.groupBy(*keys).agg(add_up(F.collect_list("part")).alias("new"))
 
     state = measure(chunks).select(*keys, "new.*", F.lit(0).alias("rounds"), F.lit(0).cast("long").alias("removed"))
-    state = materialize(state.withColumn("is_open", F.lit(True)))
     within = F.filter("bins", lambda entry: entry["value"].between(F.col("low"), F.col("high")))
     lost = F.col("kept") - F.col("new.kept")
-    while not state.where("is_open").isEmpty():
-        measured = measure(lookup_join(chunks, state, keys).withColumn("bins", within))
-        state = materialize(
-            state.join(measured, keys).select(
-                *keys,
-                *[f"new.{name}" for name in ("kept", "mean", "stddev")],
-                F.greatest("low", "new.low").alias("low"),
-                F.least("high", "new.high").alias("high"),
-                (F.col("rounds") + (lost > 0).cast("int")).alias("rounds"),
-                (F.col("removed") + lost).alias("removed"),
-                (lost > 0).alias("is_open"),
-            )
-        )
-    return state.select(*keys, "kept", "removed", "rounds", "mean", "stddev")
+    next_state = [
+        *keys,
+        *[f"new.{name}" for name in ("kept", "mean", "stddev")],
+        F.greatest("low", "new.low").alias("low"),
+        F.least("high", "new.high").alias("high"),
+        (F.col("rounds") + (lost > 0).cast("int")).alias("rounds"),
+        (F.col("removed") + lost).alias("removed"),
+        (lost > 0).alias("is_open"),
+    ]
+    with Intermediates() as passes:
+        state = materialize(state.withColumn("is_open", F.lit(True)))
+        while not state.where("is_open").isEmpty():
+            measured = measure(lookup_join(chunks, state, keys).withColumn("bins", within))
+            state = passes.supersede(state.join(measured, keys).select(next_state))
+        return passes.keep(state).select(*keys, "kept", "removed", "rounds", "mean", "stddev")

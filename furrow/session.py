@@ -1,13 +1,21 @@
 """Session setup, and the shared folder that holds results which must outlive an executor."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from contextvars import ContextVar
+from typing import Any, Self
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
+# The innermost `Intermediates` block that the current thread is in.
+_OWNER: ContextVar["Intermediates | None"] = ContextVar("intermediates", default=None)
+
 
 def build_session(app_name: str = "furrow", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from `conf` or from spark-submit."""
@@ -48,11 +56,68 @@ def new_shared_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Cut lineage by writing `rows` to the shared folder, where losing an executor cannot lose them."""
+    """Cut lineage by writing `rows` to the shared folder, where losing an executor cannot lose them.
+
+    The table lasts as long as the `Intermediates` block around the call, and for good if there is none.
+    """
     spark = rows.sparkSession
     path = new_shared_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if owner := _OWNER.get():
+        owner._paths[table] = path
+    return table
+
+
+class Intermediates:
+    """Owns the tables that its thread materialises inside `with`, and deletes them when the block ends.
+
+    It takes tables and never paths, so it can delete nothing but the new folders that `materialize` has written.
+    """
+
+    def __enter__(self) -> Self:
+        self._paths: dict[DataFrame, str] = {}
+        self._outer = _OWNER.get()
+        _OWNER.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _OWNER.set(self._outer)
+        self._release(list(self._paths))
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Materialise `rows`, and then delete all earlier tables of the block. This is one pass of a loop."""
+        earlier = list(self._paths)
+        table = materialize(rows)
+        self._release(earlier)
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was materialised in the block outlive it. The block around this one, if any, takes over."""
+        path = self._paths.pop(table)
+        if self._outer:
+            self._outer._paths[table] = path
+        return table
+
+    def _release(self, tables: Sequence[DataFrame]) -> None:
+        for table in tables:
+            spark, path = table.sparkSession, self._paths.pop(table)
+            try:
+                folder = jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            except Py4JError:
+                # A folder left behind must neither fail finished work nor hide the error that ended the block.
+                _log.warning("could not delete the intermediate table %s", path, exc_info=True)
+
+
+def releasing_intermediates(step: Callable[..., object]) -> Callable[..., None]:
+    """Wrap a step that stores its own results, such as a micro-batch, so that it leaves no intermediate table."""
+
+    def run(*arguments: object) -> None:
+        with Intermediates():
+            step(*arguments)
+
+    return run
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.folders import Folder
 from furrow.operators.chunks import with_bounds_passed
-from furrow.session import materialize
+from furrow.session import materialize, releasing_intermediates
 
 
 class OrderedIntake:
@@ -25,7 +25,7 @@ class OrderedIntake:
         self._folder = folder
         self._position = position.cast("long")
         self._files_per_batch = files_per_batch
-        self._process = process
+        self._process = releasing_intermediates(process)
 
     def __call__(self, backlog: DataFrame, trigger: int) -> None:
         if not (self._folder / f"{trigger}.json").exists():

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from furrow.folders import Folder
 from furrow.formats.schemas import Registry, Schema, StoredRegistry
 from furrow.functions.columns import ColumnOrName, as_column
-from furrow.session import is_local, new_shared_path, session_defaults
+from furrow.session import is_local, new_shared_path, releasing_intermediates, session_defaults
 from furrow.sinks.jdbc import JdbcTable
 from furrow.sinks.quarantine import Quarantine, accepted
 from furrow.sinks.record_log import RecordLog
@@ -263,11 +263,14 @@ class Job:
             if not write(changes, batch_id):
                 changes.write.format("noop").mode("append").save()
 
-        self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(write_or_replay))
+        self.start(name, aggregate.writeStream.outputMode("update").foreachBatch(releasing_intermediates(write_or_replay)))
 
     def for_each_batch(self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], object]) -> None:
-        """Start a stage that calls `process(batch, batch_id)`. After a failure the last call is repeated."""
-        self.start(name, stream.writeStream.foreachBatch(process))
+        """Start a stage that calls `process(batch, batch_id)`. After a failure the last call is repeated.
+
+        Tables that a call materialises are deleted when it returns.
+        """
+        self.start(name, stream.writeStream.foreachBatch(releasing_intermediates(process)))
 
     def for_each_in_order(
         self, name: str, stream: DataFrame, position: ColumnOrName, process: Callable[[DataFrame, int], object]
@@ -293,6 +296,7 @@ class Job:
 
     def poll(self, poll: Callable[[], object]) -> None:
         """Start a stage that calls `poll`: once, or on every trigger when following."""
+        poll = releasing_intermediates(poll)
         if self.settings.follow:
             self._stages.append(PollStage(poll, self.settings.trigger_seconds))
         else:

@@ -57,6 +57,13 @@ class DataFolder:
         return self.query(sql_definitions()[name])
 
 
+def own_shared_folder(spark: SparkSession, scratch: Path) -> Path:
+    """Give the session a shared folder that no other test writes to."""
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    spark.conf.set("spark.checkpoint.dir", str(scratch / "shared"))
+    return scratch / "shared"
+
+
 @contextmanager
 def options(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Set session options for a while."""
