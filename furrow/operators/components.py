@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.running import minimum, with_running
+from furrow.operators.joins import lookup_join
 from furrow.session import Intermediates, materialize
 
 
@@ -27,8 +27,9 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = minimum(F.least("node", "other")).overall()
-    return with_running(edges, ["node"], ["other"], {"least": least})
+    """The minimum is pre-aggregated and brought to the edges, so those of a hub never gather in one task."""
+    least = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
+    return lookup_join(edges, least, ["node"], no_larger_than=edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
