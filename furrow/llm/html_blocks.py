@@ -1,9 +1,10 @@
 """Cut an HTML page into blocks of text, and describe where each stands in the document tree."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 # Elements by their role in HTML.
@@ -39,6 +40,14 @@ _FAR = 8
 
 _LEAST_WEIGHT = 0.25
 
+# Lengths in characters: a name or date is at most a label, and running text is at least a sentence.
+_LABEL = 24
+_SENTENCE = 100
+
+# Comments and teasers come as lists of entries of a few blocks each. Their text counts for this much.
+_ENTRY_BLOCKS = 6
+_ENTRY_WEIGHT = 0.2
+
 
 class Block(NamedTuple):
     """A stretch of text between two block boundaries, with what its markup says about it."""
@@ -71,8 +80,12 @@ class _Element:
     in_article: bool = False
     in_content: bool = False
     in_densest: bool = False
+    in_entry: bool = False
+    with_headline: bool = False
     has_landmark: bool = False
     blocks: int = 0
+    # The positions of all blocks below the element.
+    span: range = range(0)
     characters: float = 0
 
 
@@ -145,6 +158,7 @@ def split_blocks(html: str) -> list[Block]:
     page.end_block()
     headline = _find_headline(page)
     _mark_regions(page, headline)
+    headline = headline or _opening_heading(page)
 
     blocks, before, last_of_kind = [], page.elements[0], {}
     for place, (text, link_share, element) in enumerate(page.texts):
@@ -168,24 +182,41 @@ def _read_attributes(element: _Element, attributes: dict[str, str | None]) -> No
 
 
 def _find_headline(page: _Segmenter) -> _Element | None:
-    """The block that the page's title starts with, a heading if possible; or else the longest top heading."""
-    rated = [
-        (page.title.startswith(text), element.tag == "h1", element.tag in _HEADINGS, len(text), -place)
+    """The block most like a headline, if the page's title quotes it or it is a top heading.
+
+    Titles also quote the site's name. That is short, often a link, and followed by a menu and not by running text.
+    """
+
+    def likeness(place: int) -> float:
+        text, link_share, element = page.texts[place]
+        fullness = min(len(text) / _LABEL, 1)
+        following = takewhile(lambda block: block[1] < 0.5, page.texts[place + 1 : place + 4])
+        leads_text = min(sum(len(block[0]) for block in following) / _SENTENCE, 1)
+        rank = {"h1": 1.75, "h2": 0.5}.get(element.tag, 0)
+        return rank + fullness + 2 * (text in page.title) * fullness**2 + leads_text - link_share
+
+    candidates = [
+        place
         for place, (text, link_share, element) in enumerate(page.texts)
-        if element.tag in _HEADINGS or (not link_share and 2 * len(text) > len(page.title))
+        if element.tag in _HEADINGS or (not link_share and 2 * len(text) > len(page.title) and text in page.title)
     ]
-    in_title, is_top, *_, place = max(rated, default=(False, False, 0))
-    return page.texts[-place][2] if in_title or is_top else None
+    if not candidates:
+        return None
+    text, _, element = page.texts[max(candidates, key=likeness)]
+    return element if text in page.title or element.tag == "h1" else None
 
 
 def _mark_regions(page: _Segmenter, headline: _Element | None) -> None:
     """Hand what elements say about themselves down to all that they contain."""
     root, *elements = page.elements
-    for text, link_share, element in page.texts:
+    for place, (text, link_share, element) in enumerate(page.texts):
         element.blocks += 1
+        element.span = _covering(element.span, range(place, place + 1))
         element.characters += len(text) * (1 - link_share)
     for element in reversed(elements):
-        element.parent.characters += element.characters
+        if element.span:
+            element.parent.span = _covering(element.parent.span, element.span)
+            element.parent.characters += element.characters
         element.parent.has_landmark |= element.has_landmark or element is headline
 
     for element in elements:
@@ -200,6 +231,7 @@ def _mark_regions(page: _Segmenter, headline: _Element | None) -> None:
     if headline and headline.in_content:
         headline.in_furniture = False
 
+    _mark_entries(page)
     densest = _find_densest(page, headline)
     for container in densest:
         container.in_densest = True
@@ -211,14 +243,48 @@ def _mark_regions(page: _Segmenter, headline: _Element | None) -> None:
             element.in_article = element.in_content = element.article is article
 
 
+def _covering(span: range, other: range) -> range:
+    return range(min(span.start, other.start), max(span.stop, other.stop)) if span else other
+
+
+def _mark_entries(page: _Segmenter) -> None:
+    """Find comments and teasers by their form: short siblings of one build that each open with a name or a link."""
+    alike = defaultdict(list)
+    for element in page.elements:
+        if 1 < len(element.span) <= _ENTRY_BLOCKS and element.tag != "tr" and not element.has_landmark:
+            text, link_share, first = page.texts[element.span.start]
+            is_label = link_share > 0.5 or (len(text) <= 2 * _LABEL and first.tag not in _HEADINGS and text[-1] != ".")
+            if is_label and element.characters > len(text):
+                alike[element.parent, element.tag, element.names, first.tag].append(element)
+    for entries in alike.values():
+        for entry in entries:
+            entry.in_entry = len(entries) > 1
+    for element in page.elements[1:]:
+        element.in_entry |= element.parent.in_entry
+
+
+def _mark_headline_section(page: _Segmenter, headline: _Element) -> float:
+    """Mark the smallest element that holds the headline and some running text, and return that text's length."""
+    section = headline
+    while section.parent and section.characters - headline.characters < _SENTENCE:
+        section = section.parent
+    section.with_headline = True
+    for element in page.elements[1:]:
+        element.with_headline |= element.parent.with_headline
+    return section.characters - headline.characters
+
+
 def _find_densest(page: _Segmenter, headline: _Element | None) -> list[_Element]:
     """The container with the most plain text close below it, and any like it that stand with it under the headline.
 
-    Text counts in full right after the headline, and less with every change of container.
+    Text counts in full right after the headline, and less with every change of container. The more text the
+    headline's own section has, the less likely it is a mere lead-in, and the less the text outside it counts.
     """
     density, holders = Counter(), set()
-    weight, current = 1.0 if headline is None or headline.in_furniture else _LEAST_WEIGHT, None
-    least = weight
+    is_anchored = headline is not None and not headline.in_furniture
+    outside = _SENTENCE / (_SENTENCE + _mark_headline_section(page, headline)) if is_anchored else 1.0
+    least = _LEAST_WEIGHT if is_anchored else 1.0
+    weight, current = least, None
     for text, link_share, element in page.texts:
         if element is headline:
             weight, current = 1.0, None
@@ -229,9 +295,11 @@ def _find_densest(page: _Segmenter, headline: _Element | None) -> list[_Element]
             container = element.parent.container
         if current not in (None, container):
             weight = max(weight / 2, least)
-        density[container] += weight * len(text)
+        counted = len(text) * (weight if element.with_headline else min(weight, outside))
+        counted *= _ENTRY_WEIGHT if element.in_entry else 1
+        density[container] += counted
         if container.parent:
-            density[container.parent.container] += weight * len(text) / 2
+            density[container.parent.container] += counted / 2
         holders.add(current := container)
 
     best = max(density, key=density.get, default=page.elements[0])
@@ -241,6 +309,15 @@ def _find_densest(page: _Segmenter, headline: _Element | None) -> list[_Element]
     return [best, *[other for other in holders if (other.parent, other.tag, other.names) == kind]]
 
 
+def _opening_heading(page: _Segmenter) -> _Element | None:
+    """The heading right above the densest text, which stands in for a headline that nothing else points to."""
+    for (_, link_share, above), (_, _, element) in pairwise(page.texts):
+        if element.in_densest:
+            is_heading = above.tag in _HEADINGS and not link_share and not above.in_furniture
+            return above if is_heading and above.parent.span.stop > above.span.stop else None
+    return None
+
+
 def _steps(first: _Element, second: _Element) -> int:
     steps = 0
     while first is not second and steps < _FAR:

@@ -4,6 +4,7 @@ import html
 import itertools
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -12,6 +13,7 @@ from furrow.llm.html_blocks import split_blocks
 from furrow.llm.jobs import page_texts
 from furrow.llm.min_cut import source_side
 from tests.llm.corpus import patiently, prose, with_clashing_columns
+from tests.llm.layouts import MARKUP_STYLES, PageMaker
 from tests.support.tables import plan_of, records_of, table
 
 TITLE = "A headline for the day"
@@ -74,6 +76,19 @@ def test_every_layout_gives_just_the_article(spark):
     assert dict(zip(LAYOUTS, found)) == dict.fromkeys(LAYOUTS, "\n".join([TITLE, *LINES]))
 
 
+@pytest.mark.parametrize("style", MARKUP_STYLES)
+def test_nearly_all_random_layouts_give_just_the_article(spark, style):
+    pages, articles = zip(*[PageMaker(seed, style).make() for seed in range(5000, 5250)])
+    exact = sum(found == article for found, article in zip(main_texts(spark, pages), articles))
+    assert exact >= 0.95 * len(pages)
+
+
+def test_neither_the_name_of_the_site_nor_a_long_thread_displaces_a_short_article(spark):
+    body = f"<div><div>The Site</div></div><div>{LINKS}</div><div><h1>{TITLE}</h1><div><p>{LINES[2]}</div></div>"
+    pages = [f"<title>{title}</title>{body}<div>{COMMENTS * 4}</div>" for title in ("The Site", f"The Site: {TITLE}")]
+    assert main_texts(spark, pages) == [f"{TITLE}\n{LINES[2]}"] * 2
+
+
 def test_learnt_weights_find_other_articles_in_the_same_layouts(spark):
     pages, article = [f"<title>{TITLE}</title>{layout}" for layout in LAYOUTS.values()], "\n".join([TITLE, *LINES])
     known = [(page, article) for page in pages] + [(None, ""), (BODY, None)]
