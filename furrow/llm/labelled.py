@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.words import or_empty, text_slices
+from furrow.session import Intermediates, materialize
 
 # No single text may use up more than this part of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
@@ -26,24 +27,28 @@ def draw_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, most_by
 
     `labels` has `doc_id` and `label`; labels other than 0 and 1 are ignored. The draw goes by hashes, so it does
     not depend on partitioning. Copies of a text count once, with the greater label if theirs differ. The ids are
-    chosen first, so no text outside the sample is shuffled.
+    chosen first, so no other text is shuffled, and the bytes are counted up without their texts, so no task holds
+    all that were chosen.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("doc_id").isNotNull())
     zeros, ones = (
         labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
         for label in (0, 1)
     )
-    order = [F.xxhash64("text"), "text"]
-    sample = (
+    chosen = (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(zeros.union(ones)), "doc_id")
         .where(F.octet_length("text") <= most_bytes * _LARGEST_SHARE)
         .groupBy("text")
         .agg(F.max("label").alias("label"))
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(Window.orderBy(*order)))
-        .where(F.col("bytes_so_far") <= most_bytes)
-        .toArrow()
+        .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
     )
+    with Intermediates():
+        chosen = materialize(chosen)
+        sizes = chosen.select("draw", F.sum("bytes").over(Window.orderBy("draw")).alias("bytes_so_far"))
+        last_draw = sizes.where(F.col("bytes_so_far") <= most_bytes).agg(F.max("draw")).first()[0]
+        sample = chosen.where(F.col("draw") <= F.lit(last_draw)).toArrow()
+    sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
