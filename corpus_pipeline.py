@@ -15,7 +15,7 @@ from furrow.llm.packing import pack_pieces
 from furrow.llm.quality_rules import with_rule_verdicts
 from furrow.llm.quality_vote import with_quality
 from furrow.llm.tables import read_corpus_table
-from furrow.session import materialize
+from furrow.session import Intermediates
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder, and read from there by the next."""
+    """Apply all stages to `documents`. Each result is written to the shared folder, and read from there by the next.
+
+    Once it is written, the stage's working tables and the result of the stage before are deleted.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with Intermediates() as results:
+        for _, stage in STAGES:
+            docs = results.supersede(stage(spark, docs, sf_dir))
+        return results.keep(docs)
