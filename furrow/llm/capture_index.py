@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ColumnOrName
@@ -21,7 +21,7 @@ from furrow.llm.loser_tree import merge_runs
 from furrow.llm.words import or_empty
 from furrow.operators.joins import lookup_join
 from furrow.operators.running import total, with_running
-from furrow.session import materialize
+from furrow.session import Intermediates, materialize
 
 _ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
 _DETAILS = ("url", "record_type", "payload_bytes", "payload_digest", "refers_to")
@@ -50,7 +50,7 @@ def url_key(url: ColumnOrName) -> Column:
 
 
 def write_capture_index(captures: DataFrame, path: str, *, range_rows: int = 200_000) -> DataFrame:
-    """Index the rows of `read_archives` in a new folder, whose files hold the captures in order, and return them.
+    """Index the rows of `read_archives` in a new folder, whose `entries` hold the captures in order, and return them.
 
     The order is `url_key`, `captured_at`, then `page_id` and the place in the archives; nulls come first. The result
     also has each capture's `position` in the whole index and its `visit` number in its URL's history, both from 0.
@@ -58,12 +58,31 @@ def write_capture_index(captures: DataFrame, path: str, *, range_rows: int = 200
     """
     spark = captures.sparkSession
     entries = captures.withColumn("url_key", url_key("url")).select(*_ORDER, *_DETAILS)
-    # Row numbers carry their task's number in the high bits, so they name both the run and the place in it.
-    runs = materialize(entries.sortWithinPartitions(*_ORDER).withColumn("place", F.monotonically_increasing_id()))
-    ranges = max(math.ceil(runs.count() / range_rows), spark.sparkContext.defaultParallelism)
     schema = f"{entries.schema.toNullable().toDDL()}, range int, position long, visit long"
-    runs.repartitionByRange(ranges, *_ORDER).mapInArrow(_merge_range, schema).write.parquet(path)
-    return _number_across_ranges(spark.read.schema(schema).parquet(path))
+    with Intermediates():
+        # Row numbers carry their task's number in the high bits, so they name both the run and the place in it.
+        runs = materialize(entries.sortWithinPartitions(*_ORDER).withColumn("place", F.monotonically_increasing_id()))
+        ranges = max(math.ceil(runs.count() / range_rows), spark.sparkContext.defaultParallelism)
+        runs.repartitionByRange(ranges, *_ORDER).mapInArrow(_merge_range, schema).write.parquet(f"{path}/entries")
+        _range_offsets(spark.read.schema(schema).parquet(f"{path}/entries")).write.parquet(f"{path}/ranges")
+    return read_capture_index(spark, path)
+
+
+def read_capture_index(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `write_capture_index` returned for this folder, from any later session."""
+    entries, offsets = (spark.read.parquet(f"{path}/{name}") for name in ("entries", "ranges"))
+    continued = F.when(F.col("url_key") == F.col("first_key"), F.col("visits_before")).otherwise(0)
+    return lookup_join(entries, offsets, ["range"]).select(
+        *_ORDER,
+        *_DETAILS,
+        (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
+        (F.col("visit") + continued).alias("visit"),
+    )
+
+
+def capture_history(index: DataFrame, url: str | None) -> DataFrame:
+    """The captures of `url` in any of its spellings, oldest first. The scan skips row groups that hold other keys."""
+    return index.where(F.col("url_key") == url_key(F.lit(url).cast("string"))).orderBy("visit")
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +114,8 @@ def _comparable(column: pa.ChunkedArray) -> list:
     return pc.fill_null(column.cast(pa.int64()), np.iinfo(np.int64).min).to_numpy().tolist()
 
 
-def _number_across_ranges(index: DataFrame) -> DataFrame:
-    """Turn the numbers within each range into global ones, from a table of one row per range."""
+def _range_offsets(index: DataFrame) -> DataFrame:
+    """Per range, what turns its own numbers into global ones: the captures before it, and those of its first URL."""
     ranges = materialize(
         index.groupBy("range").agg(
             F.count("*").alias("rows"),
@@ -111,12 +130,4 @@ def _number_across_ranges(index: DataFrame) -> DataFrame:
     carried = with_running(ends.union(starts), ["url_key"], ["range", "is_end"], {"visits_before": total("visits")})
     offsets = with_running(ranges, [], ["range"], {"rows_before": total("rows").before()})
     offsets = offsets.join(carried.where(~F.col("is_end")), "range")
-    offsets = offsets.select("range", "first_key", "rows_before", "visits_before")
-
-    continued = F.when(F.col("url_key") == F.col("first_key"), F.col("visits_before")).otherwise(0)
-    return lookup_join(index, offsets, ["range"], no_larger_than=ranges).select(
-        *_ORDER,
-        *_DETAILS,
-        (F.col("position") + F.zeroifnull("rows_before")).alias("position"),
-        (F.col("visit") + continued).alias("visit"),
-    )
+    return offsets.select("range", "first_key", "rows_before", "visits_before")

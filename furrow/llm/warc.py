@@ -7,6 +7,7 @@ Spark's own committer, so they can go to any file system and a lost task leaves
 import re
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ _GZIP = zlib.MAX_WBITS | 16
 _NO_URL = "about:invalid"
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 8 << 20
+_RENAMES_AT_ONCE = 32
 
 _RAW_RECORD = pa.schema(
     {
@@ -86,10 +88,7 @@ def write_archives(
 
     archives = records.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\0")
-    folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            (folder / name).publish_as(folder / (name.removesuffix(".txt") + SUFFIX))
+    _name_as_archives(Folder(pages.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -125,6 +124,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _name_as_archives(folder: Folder) -> None:
+    """Replace the text writer's suffix. On an object store each rename is a slow copy, so many run at once."""
+
+    def rename(name: str) -> None:
+        (folder / name).publish_as(folder / (name.removesuffix(".txt") + SUFFIX))
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in folder.names() if name.endswith(".txt")]))
+
+
 def _find_revisits(pages: DataFrame) -> DataFrame:
     """The pages that repeat a payload, and which page each `refers_to`. Only ids and digests are shuffled."""
     digests = materialize(pages.select("page_id", "digest"))

@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from furrow.llm.capture_index import url_key, write_capture_index
+from furrow.llm.capture_index import capture_history, read_capture_index, url_key, write_capture_index
 from furrow.llm.jobs import archive_pages
 from furrow.llm.loser_tree import merge_runs
 from furrow.llm.tables import SCHEMAS
 from furrow.llm.warc import read_archives, write_archives
+from furrow.session import Intermediates
 from tests.llm.corpus import ODD_TEXTS, patiently, with_clashing_columns
 from tests.support.tables import assert_same_rows, at, records_of, small_and_large, table
 
@@ -105,10 +106,26 @@ def test_histories_are_in_order_across_ranges_although_one_url_has_half_of_the_c
     for row in captures:
         assert row["visit"] == visits[row["url_key"]]
         visits[row["url_key"]] += 1
-    files = [pq.read_table(file)["page_id"].to_pylist() for file in sorted((scratch / "index").glob("part-*"))]
+    files = [pq.read_table(file)["page_id"].to_pylist() for file in sorted(scratch.glob("index/entries/part-*"))]
     assert sum(files, []) == [row["page_id"] for row in captures] and max(map(len, files)) < 100
 
 
+def test_a_stored_index_gives_a_history_without_the_tables_that_built_it(spark, scratch, capsys):
+    urls = ["https://www.example.org/a/", "http://example.org/a", "http://example.org/b", None]
+    pages = table(spark, f"{PAGES}, seen timestamp", [(n, urls[n % 4], "", at(100 - n)) for n in range(80)])
+    with Intermediates():
+        write_archives(pages, str(scratch / "archives"), captured_at="seen")
+        write_capture_index(read_archives(spark, str(scratch / "archives")), str(scratch / "index"), range_rows=10)
+
+    index = read_capture_index(spark, str(scratch / "index"))
+    history = capture_history(index, "EXAMPLE.org/a#top")
+    oldest_first = [n for n in reversed(range(80)) if n % 4 < 2]
+    assert [(row["visit"], row["page_id"]) for row in records_of(history)] == list(enumerate(oldest_first))
+    assert capture_history(index, None).count() == 20
+    history.explain("formatted")
+    assert "EqualTo(url_key,org,example)/a)" in capsys.readouterr().out
+
+
 def test_no_pages_give_an_empty_index(spark, scratch):
     table(spark, PAGES, []).write.parquet(str(scratch / "pages.parquet"))
     assert archive_pages(spark, str(scratch)).isEmpty()
