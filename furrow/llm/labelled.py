@@ -28,7 +28,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int, most_by
     `labels` has `doc_id` and `label`; labels other than 0 and 1 are ignored. The draw goes by hashes, so it does
     not depend on partitioning. Copies of a text count once, with the greater label if theirs differ. The ids are
     chosen first, so no other text is shuffled, and the bytes are counted up without their texts, so no task holds
-    all that were chosen.
+    all that were chosen. A text of more than a sixteenth of `most_bytes` is not drawn.
     """
     labels = labels.select("doc_id", F.col("label").cast("int")).where(F.col("doc_id").isNotNull())
     zeros, ones = (

@@ -22,6 +22,11 @@ _PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|"
 # A subword gets an embedding only if toxic texts use it this many times as often as others do.
 _LEAST_LIFT = 3.0
 
+# It also needs a log-likelihood ratio that chance reaches once in a thousand times. In a sample too small for that,
+# a share of the best subword's ratio will do.
+_LEAST_EVIDENCE = 5.4
+_LEAST_EVIDENCE_SHARE = 0.25
+
 # Averages are taken per hundred words, which brings a few telling words to about the size of one.
 _SCALE = 100.0
 
@@ -49,15 +54,21 @@ def fit_toxicity(
     dimensions: int = 16,
     epochs: int = 300,
     passage_words: int = 512,
+    label_noise: float = 0.01,
 ) -> ToxicityModel:
     """Train on a sample of `docs` (`doc_id`, `text`) whose `labels` (`doc_id`, `label`) are 1 for toxic.
 
-    `rows_per_label` and `sample_bytes` bound the sample. The `subwords` n-grams that say most about the label get
-    embeddings and all others are zero, so that harmless words add no noise to the average. Without labelled
-    texts the model finds nothing toxic; with texts of one label it gives that label to everything.
+    `rows_per_label` and `sample_bytes` bound the sample. At most `subwords` n-grams, the most telling, get
+    embeddings and all others are zero, so that harmless words add no noise to the average. `label_noise` is the
+    share of labels expected to be wrong; a text that plainly contradicts its label then stops pulling on the model.
+
+    Without labelled texts the model finds nothing toxic; with texts of one label it gives that label to everything.
     """
+    if not 0 < label_noise < 0.5:
+        raise ValueError("label_noise must lie between 0 and 0.5")
     sample = draw_sample(docs, labels, rows_per_label, sample_bytes)
-    return _train(sample, _telling_buckets(sample, subwords), dimensions, epochs, passage_words)
+    buckets, evidence = _telling_buckets(sample, subwords)
+    return ToxicityModel(buckets, *_train(sample, buckets, evidence, dimensions, epochs, label_noise), passage_words)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -110,8 +121,8 @@ def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _telling_buckets(sample: Sample, most: int) -> np.ndarray:
-    """The buckets whose excess in toxic texts is least likely to be chance, by a likelihood-ratio test."""
+def _telling_buckets(sample: Sample, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose excess in toxic texts is least likely to be chance, and the log-likelihood ratio of each."""
     uses = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for part in text_slices(sample.texts):
         words = split_words(sample.texts[part])
@@ -127,7 +138,9 @@ def _telling_buckets(sample: Sample, most: int) -> np.ndarray:
     seen = uses[:, lifted].astype(np.float64)
     expected = np.outer(totals / totals.sum(), seen.sum(axis=0))
     evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    return np.sort(lifted[np.argsort(-evidence, kind="stable")[:most]])
+    best = np.sort(np.argsort(-evidence, kind="stable")[:most])
+    best = best[evidence[best] > min(_LEAST_EVIDENCE, _LEAST_EVIDENCE_SHARE * evidence.max(initial=0))]
+    return lifted[best], evidence[best]
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,14 +164,23 @@ def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return cells >> 32, cells & 0xFFFFFFFF, weights
 
 
-def _train(sample: Sample, buckets: np.ndarray, dimensions: int, epochs: int, passage_words: int) -> ToxicityModel:
-    """Minimise the cross-entropy over embeddings, softmax weights and bias at once, with Adam."""
+def _train(
+    sample: Sample, buckets: np.ndarray, evidence: np.ndarray, dimensions: int, epochs: int, label_noise: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimise the cross-entropy over embeddings, softmax weights and bias at once, with Adam.
+
+    Each embedding is trained at a scale that grows with its subword's `evidence`. Weight decay then bears hardest on
+    the subwords that only a few texts speak for, which could otherwise learn those texts by heart.
+    """
     random = np.random.default_rng(0)
     embeddings = random.normal(0, 0.001, (len(buckets), dimensions))
     weights = random.normal(0, 0.1, (dimensions, 2))
     bias = np.log(np.bincount(sample.labels, minlength=2) + [0.5, 0.01])
     text, embedding, share = _bags(sample.texts, buckets)
-    wanted = np.eye(2)[sample.labels]
+    trust = np.sqrt(evidence / evidence.max(initial=0))
+    share = share * trust[embedding]
+    # How likely each text is to carry its label if it is in truth clean, and if it is in truth toxic.
+    label_fit = np.log(np.abs(np.eye(2)[sample.labels] - label_noise))
 
     def spread(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
         return np.stack([np.bincount(target, share * column[source], size) for column in values.T], axis=1)
@@ -166,8 +188,8 @@ def _train(sample: Sample, buckets: np.ndarray, dimensions: int, epochs: int, pa
     parameters = (embeddings, weights, bias)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for epoch in range(1, epochs + 1):
-        logits = spread(embeddings @ weights, embedding, text, len(wanted)) + bias
-        errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - wanted
+        logits = spread(embeddings @ weights, embedding, text, len(label_fit)) + bias
+        errors = _softmax(logits) - _softmax(logits + label_fit)
         by_embedding = spread(errors, text, embedding, len(buckets))
         gradients = (
             by_embedding @ weights.T + _WEIGHT_DECAY * embeddings,
@@ -179,4 +201,8 @@ def _train(sample: Sample, buckets: np.ndarray, dimensions: int, epochs: int, pa
             square += 0.01 * (gradient**2 - square)
             direction = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.99**epoch)) + 1e-8)
             values -= _STEP * min(1.0, 2 * (1 - epoch / (epochs + 1))) * direction
-    return ToxicityModel(buckets, embeddings, weights, bias, passage_words)
+    return embeddings * trust[:, None], weights, bias
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
